@@ -1,32 +1,33 @@
-"""Measuring the test error of many additive models for the price of one fit.
+"""Measuring the test error of many additive models for about the price of one fit.
 
-A trial is a shrinkage, tried on every split of an experiment. Ratings are never copied per trial or per split.
-While work is done per rating, each pair of a split and a distinct (movie, user) shrinkage is a column, a "slot".
-Once the ratings are totalled per cell of genres and years, the table is small enough to have a row per trial.
+A trial is a shrinkage, and a run is a trial on one split of an experiment. Ratings are never copied per run:
+
+1. They are totalled per movie, which gives the movie effect of every run.
+2. They are shuffled once, into buckets of whole users. A task fits the user effect of every run on its bucket, and
+   totals what remains per genres text, release year and rating year (see ``bucket_totals``).
+3. The last three effects, and the error that each removes, follow from these small totals.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import product
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, doubles, named
+from starsift.models import bucket_totals
+from starsift.models.bucket_totals import LATER_EFFECTS
 from starsift.models.effects import Shrinkage
 from starsift.operators.features import movie_levels, with_rating_year
-from starsift.operators.joins import cluster_by, lookup
+from starsift.operators.joins import equi_join, fits_broadcast, heavy_keys, lookup, parallelism
 from starsift.session import run_together
 from starsift.sources.scratch import materialize
 
-# Each slot takes two columns, and Spark generates one tight loop only for rows of up to 100 columns.
-SLOTS_PER_PASS = 45
-
-# What is totalled over the tested rows, apart from their errors, on the way from cells to results.
-CARRIED = {"n_test": "sum(n_test)", "squares_mean": "sum(squares_mean)", "n_train": "sum(n_train)"}
+# A bucket holds about this many numbers. A user with more ratings than the second limit is spread over several.
+VALUES_PER_BUCKET = 4_000_000
+RATINGS_PER_USER_SHARD = 20_000
 
 
 @dataclass(frozen=True)
@@ -41,16 +42,16 @@ class Split:
         return f"slice IN ({', '.join(map(str, self.train))})"
 
 
-class _Slot(NamedTuple):
-    split: int
-    movie_shrinkage: float
-    user_shrinkage: float
-
-
 class Experiment:
     """Valid ratings with an integer ``slice`` column, prepared once for any number of calls to ``errors``."""
 
-    def __init__(self, ratings: DataFrame, movies: DataFrame, splits: Sequence[Split]):
+    def __init__(
+        self,
+        ratings: DataFrame,
+        movies: DataFrame,
+        splits: Sequence[Split],
+        ratings_per_user_shard: int = RATINGS_PER_USER_SHARD,
+    ):
         if not splits or len({split.test for split in splits}) < len(splits):
             raise ValueError("an experiment needs at least one split, and each must test on a slice of its own")
         self.spark = ratings.sparkSession
@@ -59,15 +60,16 @@ class Experiment:
 
         totals = {}
         for s, split in enumerate(splits):
-            totals[f"movie_n_{s}"] = f"count_if({split.trains})"
-            totals[f"movie_total_{s}"] = f"sum(IF({split.trains}, rating, 0))"
-        per_movie = rows.groupBy("movie_id").agg(*named(**totals))
-        per_movie = materialize(per_movie.join(movie_levels(movies), "movie_id", "left"))
-        means = [f"try_divide(sum(movie_total_{s}), sum(movie_n_{s}))" for s in range(len(splits))]
-        self._means = [double(mean) for mean in per_movie.selectExpr(*means).first()]
-
-        # Clustering by user while rows are narrow lets the wide per-user totals be finished before their shuffle.
-        self._rows = materialize(cluster_by(lookup(rows, per_movie, "movie_id"), "user_id", keys_from=rows))
+            totals[f"n_{s}"] = f"count_if({split.trains})"
+            totals[f"total_{s}"] = f"sum(IF({split.trains}, rating, 0))"
+        per_movie = rows.groupBy("movie_id").agg(*named(**totals)).join(movie_levels(movies), "movie_id", "left")
+        per_year = rows.groupBy("slice", "rating_year").agg(*named(n="count(*)", total="sum(rating)"))
+        per_movie, self._years, self._heavy_users = run_together(
+            self.spark,
+            [partial(materialize, per_movie), per_year.collect, partial(heavy_keys, rows, "user_id", ratings_per_user_shard)],
+        )
+        rows = lookup(rows, per_movie, "movie_id")
+        self._rows = rows if fits_broadcast(per_movie) else materialize(rows)
 
     @classmethod
     def holdout(cls, train: DataFrame, test: DataFrame, movies: DataFrame) -> "Experiment":
@@ -75,105 +77,106 @@ class Experiment:
         rows = train.withColumn("slice", F.lit(0)).unionByName(test.withColumn("slice", F.lit(1)))
         return cls(rows, movies, [Split(train=(0,), test=1)])
 
-    def errors(self, shrinkages: Sequence[float | Shrinkage]) -> DataFrame:
-        """Totals over the tested rows, for which an unseen level adds nothing to the prediction.
+    @property
+    def means(self) -> list[float | None]:
+        """The mean training rating of each split."""
+        years = [self._training_years(split) for split in self._splits]
+        return [sum(year.total for year in some) / sum(year.n for year in some) if some else None for some in years]
+
+    def errors(self, shrinkages: Sequence[float | Shrinkage], *, score_unseen: bool = False) -> DataFrame:
+        """Per ``trial`` and ``split``, both counted from 0: the ``n`` scored rows and their summed error ``squares``.
 
-        There is a row per ``trial`` (a position in ``shrinkages``), tested ``slice``, ``known`` (user and movie both
-        occur in training) and ``known_year`` (the rating year does). ``n`` counts its rows, ``squares`` adds their
-        squared errors, and ``squares_mean`` does so for predicting the training mean alone.
+        Scored are the tested rows whose five levels all occur in training. With ``score_unseen`` all tested rows are,
+        an unseen level adds nothing, and ``n_cold`` counts those with an unseen user or movie.
         """
-        trials = dict(enumerate(map(Shrinkage.of, shrinkages)))
-        heads = sorted({shrinkage[:2] for shrinkage in trials.values()})
-        n_passes = math.ceil(len(heads) / max(SLOTS_PER_PASS // len(self._splits), 1))
-        passes = [
-            {trial: shrinkage for trial, shrinkage in trials.items() if shrinkage[:2] in heads[start::n_passes]}
-            for start in range(n_passes)
-        ]
-        results = run_together(self.spark, [partial(self._run_pass, some) for some in passes])
-        return reduce(DataFrame.union, results)
-
-    def _run_pass(self, trials: Mapping[int, Shrinkage]) -> DataFrame:
-        slot_of = {(s, t): _Slot(s, *trials[t][:2]) for s, t in product(range(len(self._splits)), trials)}
-        slots = sorted(set(slot_of.values()))
-        runs = [
-            f"named_struct('trial', {trial}, 'tested', {self._splits[s].test}, 'slot', {slots.index(slot)})"
-            for (s, trial), slot in slot_of.items()
+        trials = [Shrinkage.of(shrinkage) for shrinkage in shrinkages]
+        heads = sorted({(trial.movie, trial.user) for trial in trials})
+        totals = materialize(self._total_buckets(heads, score_unseen))
+
+        trials_of_head = [[str(t) for t, trial in enumerate(trials) if trial[:2] == head] for head in heads]
+        trial = "explode(array(" + ", ".join(f"array({', '.join(some)})" for some in trials_of_head) + ")[head])"
+        per_run = totals.where("head IS NOT NULL").select("*", *named(trial=trial))
+        n_splits = len(self._splits)
+        every_run = self.spark.range(len(trials) * n_splits, numPartitions=1)
+        parts = [
+            every_run.select(*named(trial=f"int(id DIV {n_splits})", split=f"int(id % {n_splits})", n_test="0L", n_cold="0L")),
+            per_run.where("effect IS NULL").select("trial", "split", "n_test", "n_cold", "squares"),
+            *_later_changes(per_run, totals.where("head IS NULL"), trials),
         ]
-        trains = "CASE tested " + " ".join(f"WHEN {split.test} THEN {split.trains}" for split in self._splits) + " END"
-        measures = named(
-            n_train=f"IF({trains}, n, 0)",
-            residual=f"IF({trains}, residuals[slot], 0)",
-            n_test="IF(slice = tested, n, 0)",
-            error="IF(slice = tested, residuals[slot], 0)",
-            squares="IF(slice = tested, squares[slot], 0)",
-            squares_mean="IF(slice = tested, squares_mean, 0)",
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return stacked.groupBy("trial", "split").agg(*named(n="sum(n_test)", n_cold="sum(n_cold)", squares="abs(sum(squares))"))
+
+    def _total_buckets(self, heads: Sequence[tuple[float, float]], score_unseen: bool) -> DataFrame:
+        """``bucket_totals`` for every split and head, which is a pair of a movie and a user shrinkage."""
+        n_values = sum(year.n for year in self._years) * len(self._rows.columns)
+        n_buckets = max(math.ceil(n_values / VALUES_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
+        n_tasks = min(n_buckets, 4 * parallelism(self.spark))
+
+        def by_bucket(rows: DataFrame, shard: str):
+            bucket = named(bucket=f"int((pmod(xxhash64(user_id), {n_buckets}) + {shard}) % {n_buckets})")
+            return rows.select("*", *bucket).drop("movie_id").repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+        splits = [(split.train, split.test, mean or 0.0) for split, mean in zip(self._splits, self.means)]
+        total = partial(bucket_totals.total_bucket, splits, heads, score_unseen)
+        rows = self._rows.select("*", *named(seen=self._is_seen(check_year=not score_unseen)))
+        if self._heavy_users is None:
+            return by_bucket(rows, "0").applyInArrow(lambda bucket: total(bucket, None), bucket_totals.SCHEMA)
+
+        rows = lookup(rows, self._heavy_users, "user_id")
+        spread = by_bucket(rows, "pmod(xxhash64(spark_partition_id(), movie_id), coalesce(n_shards, 1))")
+        copies = self._total_heavy_users(heads).select("*", *named(shard="explode(sequence(0L, n_shards - 1))"))
+        return spread.cogroup(by_bucket(copies, "shard")).applyInArrow(
+            lambda bucket, heavy: total(bucket, heavy), bucket_totals.SCHEMA
         )
-        cells = self._cells(slots).selectExpr("*", f"inline(array({', '.join(runs)}))")
-        cells = cells.select("trial", "tested", "known", "genres", "release_year", "rating_year", *measures)
-        return _fit_cell_effects(cells, trials)
-
-    def _cells(self, slots: Sequence[_Slot]) -> DataFrame:
-        """Fit the movie and user effects of each slot, and total per cell what they leave unexplained."""
-        splits = list(enumerate(self._splits))
-        user_columns = {f"user_n_{s}": f"count_if({split.trains})" for s, split in splits}
-        residuals = []
-        for i, (s, movie_shrinkage, user_shrinkage) in enumerate(slots):
-            mu, trains = self._means[s], self._splits[s].trains
-            b_movie = _shrunk(f"movie_total_{s} - movie_n_{s} * {mu}", f"movie_n_{s}", movie_shrinkage)
-            user_total = f"sum(IF({trains}, rating - {mu} - {b_movie}, 0))"
-            user_columns[f"b_user_{i}"] = _shrunk(user_total, f"count_if({trains})", user_shrinkage)
-            residuals.append(f"(rating - {mu} - {b_movie} - b_user_{i})")
-        per_user = materialize(self._rows.groupBy("user_id").agg(*named(**user_columns)))
-
-        known = " ".join(f"WHEN {split.test} THEN movie_n_{s} > 0 AND user_n_{s} > 0" for s, split in splits)
-        own_mean = " ".join(f"WHEN {split.test} THEN {self._means[s]}" for s, split in splits)
-        squares = [
-            f"sum(pow({residual}, 2)) FILTER (WHERE slice = {self._splits[slot.split].test})"
-            for slot, residual in zip(slots, residuals)
+
+    def _total_heavy_users(self, heads: Sequence[tuple[float, float]]) -> DataFrame:
+        """The training totals of the users that no single bucket holds whole, per split and head."""
+        splits = [
+            f"({s} AS split, {split.trains} AS trains, n_{s} AS movie_n, total_{s} AS movie_total, {double(mean)} AS mu)"
+            for s, (split, mean) in enumerate(zip(self._splits, self.means))
         ]
-        totals = named(
-            n="count(*)",
-            residuals=f"array({', '.join(f'sum{residual}' for residual in residuals)})",
-            squares=f"array({', '.join(squares)})",
-            squares_mean=f"sum(pow(rating - CASE slice {own_mean} END, 2))",
+        b_movie = "(movie_total - movie_n * mu) / (movie_n + shrinkage)"
+        return (
+            lookup(self._rows, self._heavy_users, "user_id", "inner")
+            .selectExpr("user_id", "n_shards", "rating", f"inline(array({', '.join(splits)}))")
+            .where("trains")
+            .selectExpr("*", f"posexplode({doubles(movie for movie, _ in heads)}) AS (head, shrinkage)")
+            .groupBy("user_id", "n_shards", "split", "head")
+            .agg(*named(n="count(*)", total=f"sum(rating - mu - {b_movie})"))
         )
-        keys = ["genres", "release_year", "rating_year", "slice", *named(known=f"CASE slice {known} ELSE true END")]
-        return materialize(lookup(self._rows, per_user, "user_id").groupBy(*keys).agg(*totals))
-
-
-def _fit_cell_effects(cells: DataFrame, trials: Mapping[int, Shrinkage]) -> DataFrame:
-    """Fit and remove the genres, release-year and rating-year effects of every run, a pair of trial and split."""
-    run = ["trial", "tested"]
-
-    def effect(name: str, window: str = "") -> str:
-        amounts = doubles(getattr(trials[t], name) if t in trials else None for t in range(max(trials) + 1))
-        return f"sum(residual) {window} / (greatest(sum(n_train) {window}, 1) + {amounts}[trial])"
-
-    genres = materialize(cells.groupBy(*run, "genres").agg(*named(coef=effect("genres"))))
-    years = _remove_effect(lookup(cells, genres, [*run, "genres"], null_safe=True), *run, "release_year", "rating_year")
-
-    # A run is now down to its grid of years, whose size is bounded, and can be finished without further shuffles.
-    by_release_year = "OVER (PARTITION BY trial, tested, release_year)"
-    years = years.repartition(*run).select("*", *named(coef=effect("release_year", by_release_year)))
-    by_rating_year = "OVER (PARTITION BY trial, tested, rating_year)"
-    last_effect = named(coef=effect("rating_year", by_rating_year), known_year=f"sum(n_train) {by_rating_year} > 0")
-    years = _remove_effect(years, *run, "rating_year").select("*", *last_effect)
-    return _remove_effect(years, *run, "known_year").select(
-        "trial", "known", "known_year", "squares_mean", *named(slice="tested", n="n_test", squares="abs(squares)")
-    )
-
-
-def _remove_effect(cells: DataFrame, *keys: str) -> DataFrame:
-    """Subtract each cell's ``coef`` from all its rows, and total the cells by ``keys``."""
-    remaining = named(
-        residual="sum(residual - n_train * coef)",
-        error="sum(error - n_test * coef)",
-        squares="sum(squares - 2 * coef * error + n_test * coef * coef)",
-        **CARRIED,
-    )
-    return cells.groupBy(*keys, "known").agg(*remaining)
-
-
-def _shrunk(total: str, n: str, shrinkage: float) -> str:
-    """SQL for a shrunk mean that is 0 for a level without training rows, even with no shrinkage."""
-    return f"({total}) / (greatest({n}, 1) + {double(shrinkage)})"
+
+    def _is_seen(self, *, check_year: bool) -> str:
+        """SQL for whether a row's movie, and its rating year, occur in the training of the split that tests it."""
+        cases = []
+        for s, split in enumerate(self._splits):
+            years = sorted({year.rating_year or 0 for year in self._training_years(split)})
+            has_year = f"coalesce(rating_year, 0) IN ({', '.join(map(str, years))})" if check_year and years else "true"
+            cases.append(f"WHEN {split.test} THEN n_{s} > 0 AND {has_year}")
+        return f"CASE slice {' '.join(cases)} ELSE false END"
+
+    def _training_years(self, split: Split) -> list[Row]:
+        return [year for year in self._years if year.slice in split.train]
+
+
+def _later_changes(levels: DataFrame, overlaps: DataFrame, trials: Sequence[Shrinkage]) -> list[DataFrame]:
+    """Fit the last three effects of every run, and return by how much each level changes the error ``squares``.
+
+    A level's coefficient lowers the totals of a later effect's level once for every row that the two share.
+    """
+    level_key = ["trial", "split", "effect", "level"]
+    counts = named(n_train="sum(n_train)", n_test="sum(n_test)")
+    levels = levels.select(*level_key, "n_train", "n_test", "residual", "error")
+    overlaps = overlaps.groupBy("split", "effect", "level", "later_effect", "later_level").agg(*counts)
+
+    changes = []
+    for effect in LATER_EFFECTS:
+        shrinkage = f"{doubles(getattr(trial, effect) for trial in trials)}[trial]"
+        coef = f"(sum(residual) / (greatest(sum(n_train), 1) + {shrinkage}))"
+        fitted = levels.where(f"effect = '{effect}'").groupBy("trial", "split", "level")
+        fitted = materialize(fitted.agg(*named(coef=coef, squares=f"{coef} * (sum(n_test) * {coef} - 2 * sum(error))")))
+        changes.append(fitted.select("trial", "split", "squares"))
+
+        shared = equi_join(overlaps.where(f"effect = '{effect}'"), fitted, ["split", "level"], "inner", null_safe=True)
+        lowered = named(effect="later_effect", level="later_level", residual="-n_train * coef", error="-n_test * coef")
+        levels = levels.unionByName(shared.select("trial", "split", *lowered), allowMissingColumns=True)
+    return changes

@@ -6,12 +6,13 @@ Unless stated otherwise, errors are taken over the tested rows whose five levels
 import logging
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import rating_year
-from starsift.functions.expressions import double, doubles, named
+from starsift.functions.expressions import bigints, double, doubles, named
 from starsift.models.effects import DEFAULT_SHRINKAGE, EFFECTS, Shrinkage
 from starsift.models.trials import Experiment, Split
 from starsift.sources.tables import empty_table
@@ -39,14 +40,14 @@ LADDER = tuple(Shrinkage(*[0.0] * used, *[math.inf] * (len(EFFECTS) - used)) for
 # The search for separate shrinkages ignores gains in error smaller than this.
 SEARCH_TOLERANCE = 5e-7
 
+RMSE = "sqrt(try_divide(squares, n))"
+
 BACKTEST_SCHEMA = "rating_year int, n_train bigint, n bigint, n_cold bigint, rmse_mean double, rmse double"
 
 
 def trial_scores(experiment: Experiment, shrinkages: Sequence[float | Shrinkage]) -> DataFrame:
     """One row per ``trial`` with the number ``n`` of scored rows and their ``rmse``, null if there are none."""
-    errors = experiment.errors(shrinkages)
-    every_trial = errors.sparkSession.range(len(shrinkages), numPartitions=1).select(*named(trial="int(id)"))
-    return _score(errors, every_trial).drop("squares")
+    return experiment.errors(shrinkages).select("trial", "n", *named(rmse=RMSE))
 
 
 def ladder(experiment: Experiment) -> DataFrame:
@@ -102,12 +103,9 @@ def cross_validate(
     fold = named(slice=f"int((pmod(user_id, {folds}) + pmod(movie_id, {folds})) % {folds})")
     splits = [Split(tuple(other for other in range(folds) if other != test), test) for test in range(folds)]
     errors = Experiment(ratings.select("*", *fold), movies, splits).errors(grid)
-
-    every_run = ratings.sparkSession.range(len(grid) * folds, numPartitions=1)
-    scores = _score(errors, every_run.select(*named(trial=f"int(id DIV {folds})", slice=f"int(id % {folds})")))
     pooled = "sqrt(try_divide(sum(squares) OVER (PARTITION BY trial), sum(n) OVER (PARTITION BY trial)))"
     lam = F.lit(list(grid))[F.col("trial")].alias("lam")
-    return scores.select(lam, *named(fold="slice"), "n", "rmse", *named(cv_rmse=pooled))
+    return errors.select(lam, *named(fold="split"), "n", *named(rmse=RMSE, cv_rmse=pooled))
 
 
 def backtest(ratings: DataFrame, movies: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
@@ -117,23 +115,24 @@ def backtest(ratings: DataFrame, movies: DataFrame, shrinkage: float = DEFAULT_S
     user or movie. The tested year is itself always unseen, so only the other four effects play a part.
     """
     dated = ratings.where("ts IS NOT NULL").withColumn("slice", rating_year())
-    rows_per_year = dict(dated.groupBy("slice").count().collect())
-    years = sorted(rows_per_year)
-    splits = [Split(tuple(years[:i]), year) for i, year in enumerate(years) if i > 0]
-    if not splits:
+    moments = named(n="count(*)", mean="avg(rating)", variance="var_pop(rating)")
+    years = sorted(dated.groupBy("slice").agg(*moments).collect())
+    if len(years) < 2:
         return empty_table(ratings.sparkSession, BACKTEST_SCHEMA)
 
-    n_train = " ".join(f"WHEN {split.test} THEN {sum(map(rows_per_year.get, split.train))}L" for split in splits)
-    errors = Experiment(dated, movies, splits).errors([shrinkage]).withColumnRenamed("slice", "rating_year")
-    return errors.groupBy("rating_year").agg(
-        *named(
-            n_train=f"CASE rating_year {n_train} END",
-            n="sum(n)",
-            n_cold="sum(IF(known, 0, n))",
-            rmse_mean="sqrt(sum(squares_mean) / sum(n))",
-            rmse="sqrt(sum(squares) / sum(n))",
-        )
+    tested = years[1:]
+    splits = [Split(tuple(earlier.slice for earlier in years if earlier < year), year.slice) for year in tested]
+    experiment = Experiment(dated, movies, splits)
+    errors_of_mean = [math.sqrt(year.variance + (year.mean - mu) ** 2) for year, mu in zip(tested, experiment.means)]
+    columns = named(
+        rating_year=f"int({bigints(year.slice for year in tested)}[split])",
+        n_train=f"{bigints(accumulate(year.n for year in years))}[split]",
+        n="n",
+        n_cold="n_cold",
+        rmse_mean=f"{doubles(errors_of_mean)}[split]",
+        rmse=RMSE,
     )
+    return experiment.errors([shrinkage], score_unseen=True).select(*columns)
 
 
 def search_shrinkages(experiment: Experiment, grid: Sequence[float] = SHRINKAGE_GRID) -> tuple[Shrinkage, float | None]:
@@ -170,12 +169,5 @@ def shrinkage_table(experiment: Experiment, grid: Sequence[float] = SHRINKAGE_GR
     return experiment.spark.sql(f"SELECT * FROM VALUES {rows} AS chosen(effect, lam, rmse)")
 
 
-def _score(errors: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Total the fully known part of ``errors`` for each row of ``wanted``, also where there is none."""
-    totals = named(n="coalesce(sum(n), 0)", squares="sum(squares)", rmse="sqrt(try_divide(sum(squares), sum(n)))")
-    rows = errors.where("known AND known_year").unionByName(wanted, allowMissingColumns=True)
-    return rows.groupBy(*wanted.columns).agg(*totals)
-
-
 def _label(index: str) -> str:
     return f"array({', '.join(map(repr, [*LADDER_LABELS, TUNED_LABEL]))})[{index}]"

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import named, quoted
+from starsift.functions.expressions import double, named, quoted
 from starsift.sources.scratch import materialize
 
 # Hot keys are found in a sample. It decides only how rows are spread over tasks, never which rows are returned.
@@ -70,12 +70,12 @@ def narrow_to(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> Dat
     return table.join(F.broadcast(rows.select(on)), on, "left_semi")
 
 
-def cluster_by(rows: DataFrame, key: str, *, keys_from: DataFrame | None = None) -> DataFrame:
-    """Bring the rows of each key together, except that hot keys are spread over several partitions."""
-    n_salts = _salts_per_key(rows if keys_from is None else keys_from, [key])
-    if n_salts is None:
-        return rows.repartition(key)
-    return _with_salt(rows, n_salts).repartition(key, SALT).drop(SALT)
+def heavy_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
+    """A stored table of the keys with about ``limit`` rows or more, and the ``n_shards`` each needs; None if empty."""
+    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    shards = sampled.groupBy(key).agg(*named(n_shards=f"ceil(count(*) / {double(SAMPLE_FRACTION * limit)})"))
+    heavy = materialize(shards.where("n_shards > 1"))
+    return None if heavy.isEmpty() else heavy
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -16,6 +16,8 @@ from starsift.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+VALUES_PER_RANGE = 32_768
+
 
 def count_values(rows: DataFrame, value: ColumnOrName, groups: Sequence[str] = ()) -> DataFrame:
     """Store how often (``n``) each ``value`` occurs per group, in numbered ranges of ascending values.
@@ -23,7 +25,8 @@ def count_values(rows: DataFrame, value: ColumnOrName, groups: Sequence[str] = (
     Null, NaN and infinite values are counted together under null.
     """
     counts = rows.groupBy(*groups, finite(value).alias("value")).agg(*named(n="count(*)"))
-    return materialize(counts.repartitionByRange(*groups, "value").withColumn("range", F.spark_partition_id()))
+    numbering = named(range=f"monotonically_increasing_id() DIV {VALUES_PER_RANGE}")
+    return materialize(counts.orderBy(*groups, "value").select("*", *numbering))
 
 
 def quantiles(counts: DataFrame, probabilities: Mapping[str, float], groups: Sequence[str] = ()) -> DataFrame:

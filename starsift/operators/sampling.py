@@ -130,8 +130,6 @@ def _band(n: int, quota: int) -> tuple[int, int]:
 
 
 def _is_drawn(last_tickets: Mapping[int, tuple]) -> Column:
-    cases = [
-        f"(stratum = {stratum} AND (_ticket.high < {high}L OR _ticket.high = {high}L AND _ticket.low <= {low}L))"
-        for stratum, (high, low) in last_tickets.items()
-    ]
-    return F.expr(" OR ".join(cases) or "false")
+    """One comparison, because a filter that is pushed down computes the ticket again for every mention of it."""
+    cases = [f"WHEN {stratum} THEN ({high}L AS high, {low}L AS low)" for stratum, (high, low) in last_tickets.items()]
+    return F.expr(f"_ticket <= CASE stratum {' '.join(cases)} END" if cases else "false")
