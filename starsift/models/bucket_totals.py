@@ -5,6 +5,7 @@ per-user table to be shuffled. Over a bucket of whole users, each run is a few a
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -20,8 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LATER_EFFECTS = ("genres", "release_year", "rating_year")
 
 SCHEMA = """
-    split int, head int, effect string, level string, later_effect string, later_level string,
-    n_train bigint, n_test bigint, n_cold bigint, residual double, error double, squares double"""
+    split int, effect string, level string, later_effect string, later_level string,
+    n_train bigint, n_test bigint, n_cold bigint, residual array<double>, error array<double>, squares array<double>"""
 
 
 class _Groups(NamedTuple):
@@ -52,10 +53,10 @@ def total_bucket(
 ) -> pa.Table:
     """Reduce a bucket to three kinds of rows, for each split, given as training slices, tested slice and mean.
 
-    * Per ``head`` (a movie and a user shrinkage) and ``level`` of a later effect: what these two effects leave of its
-      training ratings (``residual``) and of its scored ratings (``error``).
-    * Per head, without an effect: the sum of the ``squares`` of these errors.
-    * Without a head: how many training and scored rows a ``level`` shares with a ``later_level``.
+    * Per ``level`` of a later effect: what the movie and user effects leave of its training ratings (``residual``)
+      and of its scored ratings (``error``). Arrays have a value per head, a pair of a movie and a user shrinkage.
+    * One row without an effect: the sum of the ``squares`` of these errors.
+    * Without arrays: how many training and scored ratings a ``level`` shares with a ``later_level``.
 
     ``heavy_users`` has the complete training totals of users whose rows are spread over several buckets.
     """
@@ -80,16 +81,21 @@ def total_bucket(
         movie_n = bucket[f"n_{split}"].to_numpy()
         movie_excess, movie_n = bucket[f"total_{split}"].to_numpy() - movie_n * mu, np.maximum(movie_n, 1.0)
         sides = {effect: (groups.among(train), groups.among(test)) for effect, groups in levels.items()}
-        counts = {effect: {"n_train": one.add_up(), "n_test": other.add_up()} for effect, (one, other) in sides.items()}
+        residuals, errors, squares = defaultdict(list), defaultdict(list), []
         for head, (movie_shrinkage, user_shrinkage) in enumerate(heads):
             left = rating - mu - movie_excess / (movie_n + movie_shrinkage)
             user_total = _complete(train_users.add_up(left[train]), users, heavy_users, "total", split, head)
             left -= (user_total / (np.maximum(user_n, 1) + user_shrinkage))[users.of_row]
             residual, error = left[train], left[test]
-            tables.append(_table(split, head, n_test=[len(test)], n_cold=[len(test) - len(known)], squares=[error @ error]))
-            for effect, (one, other) in sides.items():
-                totals = {"residual": one.add_up(residual), "error": other.add_up(error), **counts[effect]}
-                tables.append(_table(split, head, effect, level=names[effect], **totals))
+            squares.append([error @ error])
+            for effect, (trained, scored) in sides.items():
+                residuals[effect].append(trained.add_up(residual))
+                errors[effect].append(scored.add_up(error))
+
+        tables.append(_table(split, n_test=[len(test)], n_cold=[len(test) - len(known)], squares=_per_head(squares)))
+        for effect, (trained, scored) in sides.items():
+            counts = {"level": names[effect], "n_train": trained.add_up(), "n_test": scored.add_up()}
+            tables.append(_table(split, effect, **counts, residual=_per_head(residuals[effect]), error=_per_head(errors[effect])))
     return pa.concat_tables(tables, promote_options="default").combine_chunks()
 
 
@@ -108,14 +114,19 @@ def _overlap_tables(
         level, later_level = np.divmod(groups.values.to_numpy(), len(names[second]))
         n_train, n_test = groups.among(train).add_up(), groups.among(test).add_up()
         columns = {"level": names[first].take(level), "later_level": names[second].take(later_level)}
-        yield _table(split, None, first, second, n_train=n_train, n_test=n_test, **columns).filter(n_train + n_test > 0)
+        yield _table(split, first, second, n_train=n_train, n_test=n_test, **columns).filter(n_train + n_test > 0)
 
 
-def _table(split: int, head: int | None, effect: str | None = None, later_effect: str | None = None, **columns) -> pa.Table:
+def _per_head(values_by_head: Sequence[Sequence[float]]) -> pa.Array:
+    """A column of arrays, from one column of values per head."""
+    values = np.column_stack(values_by_head)
+    return pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.float64()))
+
+
+def _table(split: int, effect: str | None = None, later_effect: str | None = None, **columns) -> pa.Table:
     """``columns``, with the other arguments repeated in every row."""
     constants = {
         "split": pa.scalar(split, pa.int32()),
-        "head": pa.scalar(head, pa.int32()),
         "effect": pa.scalar(effect, pa.string()),
         "later_effect": pa.scalar(later_effect, pa.string()),
     }

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, doubles, named
@@ -29,6 +29,9 @@ from starsift.sources.scratch import materialize
 VALUES_PER_BUCKET = 4_000_000
 RATINGS_PER_USER_SHARD = 20_000
 
+COUNTS = ("n_train", "n_test")
+MEASURES = (*COUNTS, "n_cold", "residual", "error", "squares")
+
 
 @dataclass(frozen=True)
 class Split:
@@ -91,20 +94,23 @@ class Experiment:
         """
         trials = [Shrinkage.of(shrinkage) for shrinkage in shrinkages]
         heads = sorted({(trial.movie, trial.user) for trial in trials})
-        totals = materialize(self._total_buckets(heads, score_unseen))
+        totals = materialize(_add_up_buckets(self._total_buckets(heads, score_unseen)))
+        overlaps = totals.where("head IS NULL").select("split", "effect", "level", "later_effect", "later_level", *COUNTS)
 
         trials_of_head = [[str(t) for t, trial in enumerate(trials) if trial[:2] == head] for head in heads]
         trial = "explode(array(" + ", ".join(f"array({', '.join(some)})" for some in trials_of_head) + ")[head])"
-        per_run = totals.where("head IS NOT NULL").select("*", *named(trial=trial))
+        runs = totals.where("head IS NOT NULL").select(*named(trial=trial), "split", "effect", "level", *MEASURES)
+        for effect in LATER_EFFECTS:
+            runs = _fit_effect(runs, overlaps, effect, [getattr(trial, effect) for trial in trials])
+            if effect != LATER_EFFECTS[-1]:
+                runs = materialize(runs.groupBy("trial", "split", "effect", "level").agg(*_sums(MEASURES)))
+
         n_splits = len(self._splits)
         every_run = self.spark.range(len(trials) * n_splits, numPartitions=1)
-        parts = [
-            every_run.select(*named(trial=f"int(id DIV {n_splits})", split=f"int(id % {n_splits})", n_test="0L", n_cold="0L")),
-            per_run.where("effect IS NULL").select("trial", "split", "n_test", "n_cold", "squares"),
-            *_later_changes(per_run, totals.where("head IS NULL"), trials),
-        ]
-        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        return stacked.groupBy("trial", "split").agg(*named(n="sum(n_test)", n_cold="sum(n_cold)", squares="abs(sum(squares))"))
+        every_run = every_run.select(*named(trial=f"int(id DIV {n_splits})", split=f"int(id % {n_splits})"))
+        outcome = named(n="coalesce(sum(n_test), 0)", n_cold="coalesce(sum(n_cold), 0)", squares="abs(sum(squares))")
+        stacked = runs.where("effect IS NULL").unionByName(every_run, allowMissingColumns=True)
+        return stacked.groupBy("trial", "split").agg(*outcome)
 
     def _total_buckets(self, heads: Sequence[tuple[float, float]], score_unseen: bool) -> DataFrame:
         """``bucket_totals`` for every split and head, which is a pair of a movie and a user shrinkage."""
@@ -158,25 +164,33 @@ class Experiment:
         return [year for year in self._years if year.slice in split.train]
 
 
-def _later_changes(levels: DataFrame, overlaps: DataFrame, trials: Sequence[Shrinkage]) -> list[DataFrame]:
-    """Fit the last three effects of every run, and return by how much each level changes the error ``squares``.
+def _add_up_buckets(totals: DataFrame) -> DataFrame:
+    """Add up ``bucket_totals`` with a row per ``head``. They are shuffled first, while the heads are still arrays."""
+    key = ["split", "effect", "level", "later_effect", "later_level"]
+    per_head = totals.repartition(*key).selectExpr("*", "posexplode_outer(coalesce(residual, squares)) AS (head, _)")
+    of_head = named(**{name: f"sum({name}[head])" for name in ("residual", "error", "squares")})
+    return per_head.groupBy(*key, "head").agg(*_sums([*COUNTS, "n_cold"]), *of_head)
+
 
-    A level's coefficient lowers the totals of a later effect's level once for every row that the two share.
+def _fit_effect(runs: DataFrame, overlaps: DataFrame, effect: str, shrinkages: Sequence[float]) -> DataFrame:
+    """Fit ``effect`` in every run, and replace the rows of its levels by corrections to the other rows.
+
+    A level's coefficient changes the run's error ``squares``. It also lowers the totals of a later effect's level,
+    once for every rating that the two levels share.
     """
-    level_key = ["trial", "split", "effect", "level"]
-    counts = named(n_train="sum(n_train)", n_test="sum(n_test)")
-    levels = levels.select(*level_key, "n_train", "n_test", "residual", "error")
-    overlaps = overlaps.groupBy("split", "effect", "level", "later_effect", "later_level").agg(*counts)
-
-    changes = []
-    for effect in LATER_EFFECTS:
-        shrinkage = f"{doubles(getattr(trial, effect) for trial in trials)}[trial]"
-        coef = f"(sum(residual) / (greatest(sum(n_train), 1) + {shrinkage}))"
-        fitted = levels.where(f"effect = '{effect}'").groupBy("trial", "split", "level")
-        fitted = materialize(fitted.agg(*named(coef=coef, squares=f"{coef} * (sum(n_test) * {coef} - 2 * sum(error))")))
-        changes.append(fitted.select("trial", "split", "squares"))
-
-        shared = equi_join(overlaps.where(f"effect = '{effect}'"), fitted, ["split", "level"], "inner", null_safe=True)
+    coef = named(coef=f"residual / (greatest(n_train, 1) + {doubles(shrinkages)}[trial])")
+    fitted = runs.where(f"effect = '{effect}'").select("*", *coef)
+    parts = [
+        runs.where(f"effect IS DISTINCT FROM '{effect}'"),
+        fitted.select("trial", "split", *named(squares="coef * (n_test * coef - 2 * error)")),
+    ]
+    if effect != LATER_EFFECTS[-1]:
+        coefs = fitted.select("trial", "split", "level", "coef")
+        shared = equi_join(coefs, overlaps.where(f"effect = '{effect}'"), ["split", "level"], "inner", null_safe=True)
         lowered = named(effect="later_effect", level="later_level", residual="-n_train * coef", error="-n_test * coef")
-        levels = levels.unionByName(shared.select("trial", "split", *lowered), allowMissingColumns=True)
-    return changes
+        parts.append(shared.select("trial", "split", *lowered))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _sums(names: Sequence[str]) -> list[Column]:
+    return named(**{name: f"sum({name})" for name in names})

@@ -8,8 +8,9 @@ the ticket range (Meng, "Scalable Simple Random Sampling and Stratified Sampling
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ BAND_WIDTH = 5.0
 # Identical rows are numbered in runs of this length, so that any number of copies is spread over the cluster.
 COPIES_PER_RUN = 10_000
 
+MAX_ATTEMPTS = 3
 MIN_TICKET, MAX_TICKET = -(2**63), 2**63 - 1
 
 
@@ -46,15 +48,17 @@ class Strata:
         self.cuts = cuts * 2 if len(cuts) == 1 else cuts
 
     def number_of(self, column: str) -> Column:
-        """The stratum of each value. A null, NaN or infinite value has none, and raises an error."""
-        value = quoted(column)
-        number = " + ".join(["1", *[f"int({value} > {double(cut)})" for cut in self.cuts[1:-1]]])
-        return F.expr(f"IF(abs({value}) < double('inf'), {number}, raise_error('the outcome must be a finite number'))")
+        """The stratum of each value in ``column``."""
+        return F.expr(" + ".join(["1", *[f"IF({quoted(column)} > {double(cut)}, 1, 0)" for cut in self.cuts[1:-1]]]))
 
     def table(self) -> DataFrame:
-        """``stratum``, ``lo``, ``hi`` and the number of rows ``n``, for empty strata too."""
+        """``stratum``, ``lo``, ``hi`` and the number of rows ``n``, for empty strata too.
+
+        A null, NaN or infinite outcome belongs to no stratum, and raises an error.
+        """
         numbers = self._counts.sparkSession.range(1, max(len(self.cuts), 1), numPartitions=1)
-        counted = self._counts.select(self.number_of("value").alias("stratum"), "n")
+        checked = named(n="IF(value IS NULL, raise_error('the outcome must be a finite number'), n)")
+        counted = self._counts.select(self.number_of("value").alias("stratum"), *checked)
         filled = counted.unionByName(numbers.select(*named(stratum="int(id)", n="0L")))
         cuts = doubles(self.cuts)
         return filled.groupBy("stratum").agg(*named(lo=f"{cuts}[stratum - 1]", hi=f"{cuts}[stratum]", n="sum(n)"))
@@ -67,17 +71,24 @@ def draw(rows: DataFrame, share: float, seed: int, outcome: str = "rating") -> D
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    distinct_rows = rows.groupBy(*map(quoted, rows.columns)).agg(*named(_copies="count(*)"))
-    strata, counted = run_together(rows.sparkSession, [lambda: Strata(rows, outcome), lambda: materialize(distinct_rows)])
-    sizes = [stratum.n for stratum in sorted(strata.table().collect())]
+    columns = list(map(quoted, rows.columns))
+    # Spark's hash skips nulls, so it is also told where they are.
+    row_hash = f"xxhash64({seed}L, {', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+    distinct_rows = rows.groupBy(*columns).agg(*named(_copies="count(*)", _hash=row_hash))
+    (strata, sizes), counted = run_together(
+        rows.sparkSession, [partial(_measure_strata, rows, outcome), partial(materialize, distinct_rows)]
+    )
     quotas = [math.ceil(Fraction(str(share)) * n) for n in sizes]
+    candidates = _number_copies(counted).withColumn("stratum", strata.number_of(outcome))
 
-    # The row count enters the tickets so that they are uniform even among rows that an earlier draw left over.
-    candidates = _number_copies(counted).withColumns(
-        {"stratum": strata.number_of(outcome), "_ticket": _ticket(rows.columns, seed, sum(sizes))}
-    )
-    last_tickets = _last_drawn_tickets(candidates, sizes, quotas)
-    return candidates.select(*map(quoted, rows.columns), "stratum", _is_drawn(last_tickets).alias("drawn"))
+    # New tickets are handed out in the freak case that a band misses or two tickets tie for the last place. The row
+    # count enters them so that they are uniform even among rows that a draw with the same seed left over.
+    for attempt in range(MAX_ATTEMPTS):
+        ticketed = candidates.select("*", *named(_ticket=f"xxhash64(_hash, _copy, {sum(sizes) + attempt}L)"))
+        last_tickets = _last_drawn_tickets(ticketed, sizes, quotas)
+        if last_tickets is not None:
+            return ticketed.select(*columns, "stratum", *named(drawn=f"_ticket <= {bigints(last_tickets)}[stratum - 1]"))
+    raise RuntimeError("the quotas could not be met; did the input change during the draw?")
 
 
 def sample(rows: DataFrame, share: float, seed: int, outcome: str = "rating") -> DataFrame:
@@ -85,31 +96,28 @@ def sample(rows: DataFrame, share: float, seed: int, outcome: str = "rating") ->
     return draw(rows, share, seed, outcome).where("drawn").drop("drawn")
 
 
-def _number_copies(counted: DataFrame) -> DataFrame:
-    """Repeat each distinct row ``_copies`` times, with a ``_copy`` number that tells the repeats apart."""
-    few = counted.where(f"_copies <= {COPIES_PER_RUN}").select("*", *named(_first="1L"))
-    runs = named(_first=f"explode(sequence(1L, _copies, {COPIES_PER_RUN}L))")
-    many = counted.where(f"_copies > {COPIES_PER_RUN}").select("*", *runs)
-    spread = many.repartition(parallelism(counted.sparkSession), *map(quoted, many.columns))
-    copies = named(_copy=f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_RUN - 1})))")
-    return few.unionByName(spread).select("*", *copies)
+def _measure_strata(rows: DataFrame, outcome: str) -> tuple[Strata, list[int]]:
+    strata = Strata(rows, outcome)
+    return strata, [stratum.n for stratum in sorted(strata.table().collect())]
 
 
-def _ticket(columns: Sequence[str], seed: int, n_rows: int) -> Column:
-    """128 pseudo-random bits. Spark's hash skips nulls, so it is also told where they are."""
-    identity = ", ".join(["_copy", *[f"{name}, {name} IS NULL" for name in map(quoted, columns)]])
-    halves = [f"xxhash64({half}, {seed}L, {n_rows}L, {identity})" for half in (0, 1)]
-    return F.expr(f"named_struct('high', {halves[0]}, 'low', {halves[1]})")
+def _number_copies(counted: DataFrame) -> DataFrame:
+    """Repeat each distinct row ``_copies`` times, with a ``_copy`` number that tells the repeats apart."""
+    originals = counted.select("*", *named(_copy="1L"))
+    runs = counted.where("_copies > 1").select("*", *named(_first=f"explode(sequence(2L, _copies, {COPIES_PER_RUN}L))"))
+    spread = runs.repartition(parallelism(counted.sparkSession), "_hash", "_first")
+    copy = named(_copy=f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_RUN - 1})))")
+    return originals.union(spread.select(*map(quoted, counted.columns), *copy))
 
 
-def _last_drawn_tickets(candidates: DataFrame, sizes: Sequence[int], quotas: Sequence[int]) -> dict[int, tuple]:
-    """For each stratum that has rows, the ticket at which its quota is reached."""
+def _last_drawn_tickets(candidates: DataFrame, sizes: Sequence[int], quotas: Sequence[int]) -> list[int] | None:
+    """For each stratum, the ticket at which exactly its quota is reached; None if one has no such ticket."""
     bands = [_band(n, quota) for n, quota in zip(sizes, quotas)]
     band_start = f"{bigints(start for start, _ in bands)}[stratum - 1]"
     band_end = f"{bigints(end for _, end in bands)}[stratum - 1]"
     found = dict(
-        candidates.where(f"_ticket.high <= {band_end}")
-        .groupBy("stratum", *named(ticket=f"IF(_ticket.high >= {band_start}, _ticket, NULL)"))
+        candidates.where(f"_ticket <= {band_end}")
+        .groupBy("stratum", *named(ticket=f"IF(_ticket >= {band_start}, _ticket, NULL)"))
         .agg(*named(n="count(*)"))
         .select("*", *named(reached="sum(n) OVER (PARTITION BY stratum ORDER BY ticket NULLS FIRST)"))
         .where(f"ticket IS NOT NULL AND reached = {bigints(quotas)}[stratum - 1]")
@@ -117,8 +125,8 @@ def _last_drawn_tickets(candidates: DataFrame, sizes: Sequence[int], quotas: Seq
         .collect()
     )
     if len(found) != sum(n > 0 for n in sizes):
-        raise RuntimeError("a stratum's quota could not be met; did the input change during the draw?")
-    return found
+        return None
+    return [found.get(stratum, MIN_TICKET) for stratum in range(1, len(sizes) + 1)]
 
 
 def _band(n: int, quota: int) -> tuple[int, int]:
@@ -127,9 +135,3 @@ def _band(n: int, quota: int) -> tuple[int, int]:
     centre = MIN_TICKET + 2**64 * quota // n
     reach = int(2**64 * BAND_WIDTH / math.sqrt(n))
     return max(centre - reach, MIN_TICKET), min(centre + reach, MAX_TICKET)
-
-
-def _is_drawn(last_tickets: Mapping[int, tuple]) -> Column:
-    """One comparison, because a filter that is pushed down computes the ticket again for every mention of it."""
-    cases = [f"WHEN {stratum} THEN ({high}L AS high, {low}L AS low)" for stratum, (high, low) in last_tickets.items()]
-    return F.expr(f"_ticket <= CASE stratum {' '.join(cases)} END" if cases else "false")

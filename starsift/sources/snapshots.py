@@ -78,6 +78,12 @@ def open_snapshot(spark: SparkSession, path: str, version: str | None = None) ->
     return newest
 
 
+def locate_table(spark: SparkSession, path: str, name: str) -> str:
+    """The Parquet folder of the newest table ``name`` if ``path`` is a job's output, and otherwise ``path`` itself."""
+    newest = find_snapshot(spark, path)
+    return path if newest is None else newest.location(name)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str, number: int | None = None) -> Iterator[Draft]:
     """Open the next version, or the one with ``number``, and publish it if the block ends without an error."""
