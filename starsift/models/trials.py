@@ -75,10 +75,10 @@ class Experiment:
         self._rows = rows if fits_broadcast(per_movie) else materialize(rows)
 
     @classmethod
-    def holdout(cls, train: DataFrame, test: DataFrame, movies: DataFrame) -> "Experiment":
+    def holdout(cls, train: DataFrame, test: DataFrame, movies: DataFrame, **options: int) -> "Experiment":
         """The experiment with one split, given as two tables."""
         rows = train.withColumn("slice", F.lit(0)).unionByName(test.withColumn("slice", F.lit(1)))
-        return cls(rows, movies, [Split(train=(0,), test=1)])
+        return cls(rows, movies, [Split(train=(0,), test=1)], **options)
 
     @property
     def means(self) -> list[float | None]:

@@ -51,3 +51,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
