@@ -130,7 +130,8 @@ class Experiment:
 
         rows = lookup(rows, self._heavy_users, "user_id")
         spread = by_bucket(rows, "pmod(xxhash64(spark_partition_id(), movie_id), coalesce(n_shards, 1))")
-        copies = self._total_heavy_users(heads).select("*", *named(shard="explode(sequence(0L, n_shards - 1))"))
+        complete = materialize(self._total_heavy_users(heads))
+        copies = complete.select("*", *named(shard="explode(sequence(0L, n_shards - 1))"))
         return spread.cogroup(by_bucket(copies, "shard")).applyInArrow(
             lambda bucket, heavy: total(bucket, heavy), bucket_totals.SCHEMA
         )

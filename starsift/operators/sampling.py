@@ -98,7 +98,7 @@ def sample(rows: DataFrame, share: float, seed: int, outcome: str = "rating") ->
 
 def _measure_strata(rows: DataFrame, outcome: str) -> tuple[Strata, list[int]]:
     strata = Strata(rows, outcome)
-    return strata, [stratum.n for stratum in sorted(strata.table().collect())]
+    return strata, [stratum.n for stratum in sorted(strata.table().collect())] or [0]
 
 
 def _number_copies(counted: DataFrame) -> DataFrame:
