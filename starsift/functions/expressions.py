@@ -32,6 +32,11 @@ def doubles(values: Iterable[float | None]) -> str:
     return f"CAST(array({', '.join(map(double, values))}) AS array<double>)"
 
 
+def strings(values: Iterable[str]) -> str:
+    """An array of strings as SQL text."""
+    return f"CAST(array({', '.join(map(repr, values))}) AS array<string>)"
+
+
 def bigints(values: Iterable[int]) -> str:
     """An array of 64-bit integers as SQL text."""
     return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS array<bigint>)"

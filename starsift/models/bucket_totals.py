@@ -6,7 +6,7 @@ per-user table to be shuffled. Over a bucket of whole users, each run is a few a
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -25,6 +25,31 @@ SCHEMA = """
     n_train bigint, n_test bigint, n_cold bigint, residual array<double>, error array<double>, squares array<double>"""
 
 
+class Runs(NamedTuple):
+    """What to measure: every head, a pair of a movie and a user shrinkage, on every split."""
+
+    train_slices: Sequence[Sequence[int]]
+    test_slices: Sequence[int]
+    means: Sequence[float]
+    heads: Sequence[tuple[float, float]]
+    score_unseen: bool
+
+
+def total_bucket(runs: Runs, rows: pa.Table, heavy_users: pa.Table | None = None) -> pa.Table:
+    """Reduce a bucket to three kinds of rows for each split.
+
+    * Per ``level`` of a later effect: what the movie and user effects leave of its training ratings (``residual``)
+      and of its scored ratings (``error``), as arrays with a value per head.
+    * One row without an effect: the sum of the ``squares`` of these errors.
+    * Without arrays: how many training and scored ratings a ``level`` shares with a ``later_level``.
+
+    ``heavy_users`` has the complete training totals of users whose ratings are spread over several buckets.
+    """
+    bucket = _Bucket(runs, rows, heavy_users)
+    tables = [table for split in range(len(runs.means)) for table in bucket.totals(split)]
+    return pa.concat_tables(tables, promote_options="default").combine_chunks()
+
+
 class _Groups(NamedTuple):
     """A grouping of the bucket's rows: each row's group number, and each group's value."""
 
@@ -44,77 +69,71 @@ class _Groups(NamedTuple):
         return np.bincount(self.of_row, weights, len(self.values)).astype(np.int64 if weights is None else float)
 
 
-def total_bucket(
-    splits: Sequence[tuple[Sequence[int], int, float]],
-    heads: Sequence[tuple[float, float]],
-    score_unseen: bool,
-    bucket: pa.Table,
-    heavy_users: pa.Table | None,
-) -> pa.Table:
-    """Reduce a bucket to three kinds of rows, for each split, given as training slices, tested slice and mean.
-
-    * Per ``level`` of a later effect: what the movie and user effects leave of its training ratings (``residual``)
-      and of its scored ratings (``error``). Arrays have a value per head, a pair of a movie and a user shrinkage.
-    * One row without an effect: the sum of the ``squares`` of these errors.
-    * Without arrays: how many training and scored ratings a ``level`` shares with a ``later_level``.
-
-    ``heavy_users`` has the complete training totals of users whose rows are spread over several buckets.
-    """
-    users = _Groups.by(bucket["user_id"].combine_chunks())
-    levels = {effect: _Groups.by(bucket[effect].combine_chunks()) for effect in LATER_EFFECTS}
-    overlaps = {
-        (first, second): _Groups.by(pa.array(levels[first].of_row * len(levels[second].values) + levels[second].of_row))
-        for first, second in combinations(levels, 2)
-    }
-    names = {effect: groups.values.cast(pa.string()) for effect, groups in levels.items()}
-    rating, slices, seen = (bucket[name].to_numpy() for name in ("rating", "slice", "seen"))
-
-    tables = []
-    for split, (train_slices, test_slice, mu) in enumerate(splits):
-        train, tested = np.flatnonzero(np.isin(slices, train_slices)), np.flatnonzero(slices == test_slice)
-        train_users = users.among(train)
-        user_n = _complete(train_users.add_up(), users, heavy_users, "n", split, 0)
-        known = tested[seen[tested] & (user_n[users.of_row[tested]] > 0)]
-        test = tested if score_unseen else known
-        tables.extend(_overlap_tables(split, overlaps, names, train, test))
-
-        movie_n = bucket[f"n_{split}"].to_numpy()
-        movie_excess, movie_n = bucket[f"total_{split}"].to_numpy() - movie_n * mu, np.maximum(movie_n, 1.0)
-        sides = {effect: (groups.among(train), groups.among(test)) for effect, groups in levels.items()}
+class _Bucket:
+    """A bucket's rows, grouped once in all the ways that the runs need."""
+
+    def __init__(self, runs: Runs, rows: pa.Table, heavy_users: pa.Table | None):
+        self.runs, self.rows, self.heavy_users = runs, rows, heavy_users
+        self.rating, self.slice, self.seen = (rows[name].to_numpy() for name in ("rating", "slice", "seen"))
+        self.users = _Groups.by(rows["user_id"].combine_chunks())
+        self.levels = {effect: _Groups.by(rows[effect].combine_chunks()) for effect in LATER_EFFECTS}
+        self.names = {effect: groups.values.cast(pa.string()) for effect, groups in self.levels.items()}
+        self.level_pairs = {
+            (effect, later_effect): _Groups.by(pa.array(first.of_row * len(second.values) + second.of_row))
+            for (effect, first), (later_effect, second) in combinations(self.levels.items(), 2)
+        }
+
+    def totals(self, split: int) -> Iterator[pa.Table]:
+        train = np.flatnonzero(np.isin(self.slice, self.runs.train_slices[split]))
+        tested = np.flatnonzero(self.slice == self.runs.test_slices[split])
+        user_n = self._completed(self.users.among(train).add_up(), "n", split, head=0)
+        known = tested[self.seen[tested] & (user_n[self.users.of_row[tested]] > 0)]
+        test = tested if self.runs.score_unseen else known
+        yield from self._overlaps(split, train, test)
+
+        trained = {effect: groups.among(train) for effect, groups in self.levels.items()}
+        scored = {effect: groups.among(test) for effect, groups in self.levels.items()}
         residuals, errors, squares = defaultdict(list), defaultdict(list), []
-        for head, (movie_shrinkage, user_shrinkage) in enumerate(heads):
-            left = rating - mu - movie_excess / (movie_n + movie_shrinkage)
-            user_total = _complete(train_users.add_up(left[train]), users, heavy_users, "total", split, head)
-            left -= (user_total / (np.maximum(user_n, 1) + user_shrinkage))[users.of_row]
-            residual, error = left[train], left[test]
+        for unexplained in self._unexplained(split, train, user_n):
+            residual, error = unexplained[train], unexplained[test]
             squares.append([error @ error])
-            for effect, (trained, scored) in sides.items():
-                residuals[effect].append(trained.add_up(residual))
-                errors[effect].append(scored.add_up(error))
-
-        tables.append(_table(split, n_test=[len(test)], n_cold=[len(test) - len(known)], squares=_per_head(squares)))
-        for effect, (trained, scored) in sides.items():
-            counts = {"level": names[effect], "n_train": trained.add_up(), "n_test": scored.add_up()}
-            tables.append(_table(split, effect, **counts, residual=_per_head(residuals[effect]), error=_per_head(errors[effect])))
-    return pa.concat_tables(tables, promote_options="default").combine_chunks()
-
-
-def _complete(local: np.ndarray, users: _Groups, heavy_users: pa.Table | None, column: str, split: int, head: int) -> np.ndarray:
-    """Per-user totals of the bucket, with those of heavy users replaced by their complete ones."""
-    if heavy_users is None:
-        return local
-    given = heavy_users.filter(pc.and_(pc.equal(heavy_users["split"], split), pc.equal(heavy_users["head"], head)))
-    return pc.coalesce(given[column].take(pc.index_in(users.values, given["user_id"])), pa.array(local)).to_numpy()
-
-
-def _overlap_tables(
-    split: int, overlaps: Mapping[tuple[str, str], _Groups], names: Mapping[str, pa.Array], train: np.ndarray, test: np.ndarray
-) -> Iterator[pa.Table]:
-    for (first, second), groups in overlaps.items():
-        level, later_level = np.divmod(groups.values.to_numpy(), len(names[second]))
-        n_train, n_test = groups.among(train).add_up(), groups.among(test).add_up()
-        columns = {"level": names[first].take(level), "later_level": names[second].take(later_level)}
-        yield _table(split, first, second, n_train=n_train, n_test=n_test, **columns).filter(n_train + n_test > 0)
+            for effect in LATER_EFFECTS:
+                residuals[effect].append(trained[effect].add_up(residual))
+                errors[effect].append(scored[effect].add_up(error))
+
+        yield _table(split, n_test=[len(test)], n_cold=[len(test) - len(known)], squares=_per_head(squares))
+        for effect in LATER_EFFECTS:
+            counts = {"n_train": trained[effect].add_up(), "n_test": scored[effect].add_up()}
+            sums = {"residual": _per_head(residuals[effect]), "error": _per_head(errors[effect])}
+            yield _table(split, effect, level=self.names[effect], **counts, **sums)
+
+    def _unexplained(self, split: int, train: np.ndarray, user_n: np.ndarray) -> Iterator[np.ndarray]:
+        """Per head, every rating minus the mean and its movie and user effects. Without training rows, these are 0."""
+        mu, training_users = self.runs.means[split], self.users.among(train)
+        movie_n = self.rows[f"n_{split}"].to_numpy()
+        movie_excess = self.rows[f"total_{split}"].to_numpy() - movie_n * mu
+        centred, movie_n, user_n = self.rating - mu, np.maximum(movie_n, 1.0), np.maximum(user_n, 1.0)
+        for head, (movie_shrinkage, user_shrinkage) in enumerate(self.runs.heads):
+            left = centred - movie_excess / (movie_n + movie_shrinkage)
+            user_total = self._completed(training_users.add_up(left[train]), "total", split, head)
+            left -= (user_total / (user_n + user_shrinkage))[self.users.of_row]
+            yield left
+
+    def _completed(self, local: np.ndarray, column: str, split: int, head: int) -> np.ndarray:
+        """Per-user totals of this bucket, with those of heavy users replaced by their complete ones."""
+        if self.heavy_users is None:
+            return local
+        given = self.heavy_users.filter((pc.field("split") == split) & (pc.field("head") == head))
+        complete = given[column].take(pc.index_in(self.users.values, given["user_id"]))
+        return pc.coalesce(complete, pa.array(local)).to_numpy()
+
+    def _overlaps(self, split: int, train: np.ndarray, test: np.ndarray) -> Iterator[pa.Table]:
+        for (effect, later_effect), pairs in self.level_pairs.items():
+            first, second = np.divmod(pairs.values.to_numpy(), len(self.names[later_effect]))
+            levels = {"level": self.names[effect].take(first), "later_level": self.names[later_effect].take(second)}
+            n_train, n_test = pairs.among(train).add_up(), pairs.among(test).add_up()
+            table = _table(split, effect, later_effect, n_train=n_train, n_test=n_test, **levels)
+            yield table.filter(n_train + n_test > 0)
 
 
 def _per_head(values_by_head: Sequence[Sequence[float]]) -> pa.Array:
@@ -130,4 +149,4 @@ def _table(split: int, effect: str | None = None, later_effect: str | None = Non
         "effect": pa.scalar(effect, pa.string()),
         "later_effect": pa.scalar(later_effect, pa.string()),
     }
-    return pa.table({**{name: pa.repeat(value, len(columns["n_test"])) for name, value in constants.items()}, **columns})
+    return pa.table({name: pa.repeat(value, len(columns["n_test"])) for name, value in constants.items()} | columns)

@@ -21,9 +21,11 @@ from starsift.functions.numbers import snap_to_zero
 from starsift.models.base import SavedModel
 from starsift.operators.aggregates import rating_stats
 from starsift.operators.features import movie_levels, with_rating_year
-from starsift.operators.joins import equi_join, fits_broadcast, lookup, lookup_all, narrow_to, sized
+from starsift.operators.joins import equi_join, lookup, lookup_all, narrow_to
 from starsift.sources.scratch import materialize
+from starsift.sources.sizes import fits_broadcast, sized
 from starsift.sources.snapshots import Draft, Snapshot
+from starsift.sources.tables import RATING_COLUMNS
 
 # The effects in the order of fitting, each with the column that holds its level.
 LEVEL_COLUMNS = {
@@ -134,9 +136,11 @@ def fit_effects(
     per_movie = per_movie.withColumn("coef", movie_effect(mu, shrinkage.movie))
 
     movie_side = per_movie.select("movie_id", "genres", "release_year", "coef")
-    rows = lookup(with_rating_year(ratings).select("user_id", "movie_id", "rating", "rating_year"), movie_side, "movie_id")
-    rows = rows.select("user_id", "genres", "release_year", "rating_year", *named(total=f"rating - {double(mu)} - coef"))
+    rows = lookup(with_rating_year(ratings.select(*RATING_COLUMNS)).drop("ts"), movie_side, "movie_id")
+    residual = named(total=f"rating - {double(mu)} - coef")
+    rows = rows.select("user_id", "genres", "release_year", "rating_year", *residual)
     if not fits_broadcast(movie_side):
+        # Two passes follow, and would otherwise both repeat the shuffle of the join.
         rows = materialize(rows)
     rows = rows.withColumn("n", F.lit(1))
 

@@ -1,15 +1,26 @@
-"""Where and how much the additive model errs. ``scored`` is the result of ``EffectsModel.predict`` on valid ratings."""
+"""Where and how much the additive model errs. ``scored`` is ``EffectsModel.predict`` applied to valid ratings."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import double, named
+from starsift.functions.expressions import double, named, strings
 from starsift.functions.numbers import clip_to_scale, rmse
 from starsift.models.effects import EffectsModel
 from starsift.operators.splits import coverage_label
 
+# The labels of the six nested models, from no effect to all five.
+LADDER_LABELS = (
+    "Mean",
+    "Movie Effect",
+    "Movie and User Effect",
+    "Movie, User and Genre Effect",
+    "Movie, User, Genre and Release year Effect",
+    "Movie, User, Genre, Release year and Rating year Effect",
+)
+
 SEGMENTS = ("genres", "release_year", "rating_year")
 
 
@@ -18,6 +29,18 @@ def overall_error(scored: DataFrame) -> DataFrame:
     return scored.agg(*named(n="count(prediction)"), rmse().alias("rmse"))
 
 
+def nested_errors(scored: DataFrame, model: EffectsModel) -> DataFrame:
+    """The error of the mean alone and after each further effect, on the same rows: ``step`` k uses k - 1 effects."""
+    predictions = accumulate(model.effects, lambda known, effect: f"{known} + b_{effect}", initial=double(model.mu))
+    errors = F.array(*[rmse(F.expr(prediction)) for prediction in predictions])
+    return (
+        scored.where("prediction IS NOT NULL")
+        .agg(*named(n="count(*)"), errors.alias("errors"))
+        .selectExpr("n", "posexplode(errors) AS (n_effects, rmse)")
+        .select(*named(step="n_effects + 1", model=f"{strings(LADDER_LABELS)}[n_effects]"), "n", "rmse")
+    )
+
+
 def covered_error(scored: DataFrame) -> DataFrame:
     """The error on rows with a known user and movie, without hiding those that still lack a prediction.
 
@@ -92,9 +115,10 @@ def effect_gains(scored: DataFrame, model: EffectsModel) -> DataFrame:
         gain = f"b_{effect} * (2 * ({before}) - b_{effect})"
         summaries[effect] = f"struct(avg({gain}) AS mean, stddev_samp({gain}) AS deviation)"
         before += f" - b_{effect}"
+    estimates = named(mse_gain="IF(n > 1, gain.mean, NULL)", std_error="try_divide(gain.deviation, sqrt(n))")
     return (
         scored.where("prediction IS NOT NULL")
         .agg(*named(n="count(*)", **summaries))
         .unpivot("n", list(summaries), "effect", "gain")
-        .select("effect", "n", *named(mse_gain="IF(n > 1, gain.mean, NULL)", std_error="try_divide(gain.deviation, sqrt(n))"))
+        .select("effect", "n", *estimates)
     )

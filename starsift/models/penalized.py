@@ -20,8 +20,9 @@ from starsift.models.base import SavedModel
 from starsift.models.effects import DEFAULT_SHRINKAGE, EffectsModel, attach_year_table, overall_mean
 from starsift.operators.aggregates import rating_stats
 from starsift.operators.features import movie_levels
-from starsift.operators.joins import lookup, sized
+from starsift.operators.joins import lookup
 from starsift.sources.scratch import materialize
+from starsift.sources.sizes import sized
 from starsift.sources.snapshots import Draft, Snapshot
 
 logger = logging.getLogger(__name__)

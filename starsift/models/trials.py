@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, doubles, named
@@ -21,14 +21,16 @@ from starsift.models import bucket_totals
 from starsift.models.bucket_totals import LATER_EFFECTS
 from starsift.models.effects import Shrinkage
 from starsift.operators.features import movie_levels, with_rating_year
-from starsift.operators.joins import equi_join, fits_broadcast, heavy_keys, lookup, parallelism
-from starsift.session import run_together
+from starsift.operators.joins import equi_join, heavy_keys, lookup
+from starsift.session import parallelism, run_together
 from starsift.sources.scratch import materialize
+from starsift.sources.sizes import fits_broadcast
 
 # A bucket holds about this many numbers. A user with more ratings than the second limit is spread over several.
 VALUES_PER_BUCKET = 4_000_000
 RATINGS_PER_USER_SHARD = 20_000
 
+TOTALS_KEY = ("split", "effect", "level", "later_effect", "later_level")
 COUNTS = ("n_train", "n_test")
 MEASURES = (*COUNTS, "n_cold", "residual", "error", "squares")
 
@@ -67,9 +69,9 @@ class Experiment:
             totals[f"total_{s}"] = f"sum(IF({split.trains}, rating, 0))"
         per_movie = rows.groupBy("movie_id").agg(*named(**totals)).join(movie_levels(movies), "movie_id", "left")
         per_year = rows.groupBy("slice", "rating_year").agg(*named(n="count(*)", total="sum(rating)"))
+        find_heavy_users = partial(heavy_keys, rows, "user_id", ratings_per_user_shard)
         per_movie, self._years, self._heavy_users = run_together(
-            self.spark,
-            [partial(materialize, per_movie), per_year.collect, partial(heavy_keys, rows, "user_id", ratings_per_user_shard)],
+            self.spark, [partial(materialize, per_movie), per_year.collect, find_heavy_users]
         )
         rows = lookup(rows, per_movie, "movie_id")
         self._rows = rows if fits_broadcast(per_movie) else materialize(rows)
@@ -95,7 +97,7 @@ class Experiment:
         trials = [Shrinkage.of(shrinkage) for shrinkage in shrinkages]
         heads = sorted({(trial.movie, trial.user) for trial in trials})
         totals = materialize(_add_up_buckets(self._total_buckets(heads, score_unseen)))
-        overlaps = totals.where("head IS NULL").select("split", "effect", "level", "later_effect", "later_level", *COUNTS)
+        overlaps = totals.where("head IS NULL").select(*TOTALS_KEY, *COUNTS)
 
         trials_of_head = [[str(t) for t, trial in enumerate(trials) if trial[:2] == head] for head in heads]
         trial = "explode(array(" + ", ".join(f"array({', '.join(some)})" for some in trials_of_head) + ")[head])"
@@ -118,15 +120,21 @@ class Experiment:
         n_buckets = max(math.ceil(n_values / VALUES_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
         n_tasks = min(n_buckets, 4 * parallelism(self.spark))
 
-        def by_bucket(rows: DataFrame, shard: str):
+        def by_bucket(rows: DataFrame, shard: str) -> GroupedData:
             bucket = named(bucket=f"int((pmod(xxhash64(user_id), {n_buckets}) + {shard}) % {n_buckets})")
             return rows.select("*", *bucket).drop("movie_id").repartitionById(n_tasks, "bucket").groupBy("bucket")
 
-        splits = [(split.train, split.test, mean or 0.0) for split, mean in zip(self._splits, self.means)]
-        total = partial(bucket_totals.total_bucket, splits, heads, score_unseen)
+        runs = bucket_totals.Runs(
+            train_slices=[split.train for split in self._splits],
+            test_slices=[split.test for split in self._splits],
+            means=[mean or 0.0 for mean in self.means],
+            heads=heads,
+            score_unseen=score_unseen,
+        )
+        total = partial(bucket_totals.total_bucket, runs)
         rows = self._rows.select("*", *named(seen=self._is_seen(check_year=not score_unseen)))
         if self._heavy_users is None:
-            return by_bucket(rows, "0").applyInArrow(lambda bucket: total(bucket, None), bucket_totals.SCHEMA)
+            return by_bucket(rows, "0").applyInArrow(lambda bucket: total(bucket), bucket_totals.SCHEMA)
 
         rows = lookup(rows, self._heavy_users, "user_id")
         spread = by_bucket(rows, "pmod(xxhash64(spark_partition_id(), movie_id), coalesce(n_shards, 1))")
@@ -138,14 +146,15 @@ class Experiment:
 
     def _total_heavy_users(self, heads: Sequence[tuple[float, float]]) -> DataFrame:
         """The training totals of the users that no single bucket holds whole, per split and head."""
-        splits = [
-            f"({s} AS split, {split.trains} AS trains, n_{s} AS movie_n, total_{s} AS movie_total, {double(mean)} AS mu)"
+        splits = ", ".join(
+            f"{s}, {split.trains}, n_{s}, total_{s}, {double(mean)}"
             for s, (split, mean) in enumerate(zip(self._splits, self.means))
-        ]
+        )
+        per_split = f"stack({len(self._splits)}, {splits}) AS (split, trains, movie_n, movie_total, mu)"
         b_movie = "(movie_total - movie_n * mu) / (movie_n + shrinkage)"
         return (
             lookup(self._rows, self._heavy_users, "user_id", "inner")
-            .selectExpr("user_id", "n_shards", "rating", f"inline(array({', '.join(splits)}))")
+            .selectExpr("user_id", "n_shards", "rating", per_split)
             .where("trains")
             .selectExpr("*", f"posexplode({doubles(movie for movie, _ in heads)}) AS (head, shrinkage)")
             .groupBy("user_id", "n_shards", "split", "head")
@@ -167,10 +176,10 @@ class Experiment:
 
 def _add_up_buckets(totals: DataFrame) -> DataFrame:
     """Add up ``bucket_totals`` with a row per ``head``. They are shuffled first, while the heads are still arrays."""
-    key = ["split", "effect", "level", "later_effect", "later_level"]
-    per_head = totals.repartition(*key).selectExpr("*", "posexplode_outer(coalesce(residual, squares)) AS (head, _)")
+    heads = "posexplode_outer(coalesce(residual, squares)) AS (head, _)"
+    per_head = totals.repartition(*TOTALS_KEY).selectExpr("*", heads)
     of_head = named(**{name: f"sum({name}[head])" for name in ("residual", "error", "squares")})
-    return per_head.groupBy(*key, "head").agg(*_sums([*COUNTS, "n_cold"]), *of_head)
+    return per_head.groupBy(*TOTALS_KEY, "head").agg(*_sums([*COUNTS, "n_cold"]), *of_head)
 
 
 def _fit_effect(runs: DataFrame, overlaps: DataFrame, effect: str, shrinkages: Sequence[float]) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import rating_year
-from starsift.functions.expressions import bigints, double, doubles, named
+from starsift.functions.expressions import bigints, double, doubles, named, strings
 from starsift.models.effects import DEFAULT_SHRINKAGE, EFFECTS, Shrinkage
+from starsift.models.evaluation import LADDER_LABELS
 from starsift.models.trials import Experiment, Split
 from starsift.sources.tables import empty_table
 
@@ -24,17 +25,9 @@ SHRINKAGE_GRID = tuple(tenths / 10 for tenths in range(20, 61))
 COARSE_GRID = (2, 3, 4, 5, 6)
 FOLDS = 5
 
-# The labels of the six nested models, from no effect to all five, and of the tuned one.
-LADDER_LABELS = (
-    "Mean",
-    "Movie Effect",
-    "Movie and User Effect",
-    "Movie, User and Genre Effect",
-    "Movie, User, Genre and Release year Effect",
-    "Movie, User, Genre, Release year and Rating year Effect",
-)
 TUNED_LABEL = "Regularization"
 
+# The six nested models as trials: no shrinkage for the effects that are used, and an infinite one for the rest.
 LADDER = tuple(Shrinkage(*[0.0] * used, *[math.inf] * (len(EFFECTS) - used)) for used in range(len(LADDER_LABELS)))
 
 # The search for separate shrinkages ignores gains in error smaller than this.
@@ -50,11 +43,6 @@ def trial_scores(experiment: Experiment, shrinkages: Sequence[float | Shrinkage]
     return experiment.errors(shrinkages).select("trial", "n", *named(rmse=RMSE))
 
 
-def ladder(experiment: Experiment) -> DataFrame:
-    """The error of the six nested models without shrinkage: ``step`` k uses the first k - 1 effects."""
-    return trial_scores(experiment, LADDER).select(*named(step="trial + 1", model=_label("trial")), "n", "rmse")
-
-
 def sweep(experiment: Experiment, grid: Sequence[float] = SHRINKAGE_GRID) -> DataFrame:
     """The error at each shrinkage ``lam``. ``is_best`` marks the lowest; the smallest shrinkage wins a tie."""
     return sweep_curve(trial_scores(experiment, grid), grid)
@@ -67,7 +55,8 @@ def comparison_scores(experiment: Experiment, grid: Sequence[float] = SHRINKAGE_
 
 def sweep_curve(scores: DataFrame, grid: Sequence[float] = SHRINKAGE_GRID) -> DataFrame:
     """The result of ``sweep``, from scores whose first trials are the ``grid``."""
-    curve = scores.where(f"trial < {len(grid)}").select(*named(step="trial + 1", lam=f"{doubles(grid)}[trial]"), "n", "rmse")
+    position = named(step="trial + 1", lam=f"{doubles(grid)}[trial]")
+    curve = scores.where(f"trial < {len(grid)}").select(*position, "n", "rmse")
     is_best = "rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse NULLS LAST, lam) = 1"
     return curve.select("*", *named(is_best=is_best))
 
@@ -79,11 +68,12 @@ def comparison_table(scores: DataFrame, grid: Sequence[float] = SHRINKAGE_GRID)
         step=f"IF({on_grid}, {len(LADDER)}, trial - {len(grid)}) + 1",
         lam=f"IF({on_grid}, {doubles(grid)}[trial], 0)",
     )
+    label = named(model=f"{strings([*LADDER_LABELS, TUNED_LABEL])}[step - 1]")
     return (
         scores.select(*steps, "n", "rmse")
         .groupBy("step")
         .agg(*named(best="min(struct(rmse, lam, n))"))
-        .select("step", *named(model=_label("step - 1")), "best.lam", "best.n", "best.rmse")
+        .select("step", *label, "best.lam", "best.n", "best.rmse")
         .select("*", *named(gain="lag(rmse) OVER (ORDER BY step) - rmse"))
     )
 
@@ -167,7 +157,3 @@ def shrinkage_table(experiment: Experiment, grid: Sequence[float] = SHRINKAGE_GR
     shrinkage, error = search_shrinkages(experiment, grid)
     rows = ", ".join(f"('{effect}', {double(lam)}, {double(error)})" for effect, lam in zip(EFFECTS, shrinkage))
     return experiment.spark.sql(f"SELECT * FROM VALUES {rows} AS chosen(effect, lam, rmse)")
-
-
-def _label(index: str) -> str:
-    return f"array({', '.join(map(repr, [*LADDER_LABELS, TUNED_LABEL]))})[{index}]"

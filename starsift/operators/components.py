@@ -10,8 +10,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import named
-from starsift.operators.joins import lookup, sized
+from starsift.operators.joins import lookup
 from starsift.sources.scratch import materialize
+from starsift.sources.sizes import sized
 
 # Keeping the priorities for a few contractions lets a hub collapse at once; renewing them keeps chains shrinking.
 CONTRACTIONS_PER_PRIORITY = 3
@@ -62,7 +63,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, as its ``label``, whichever of itself and its neighbours has the lowest priority."""
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
-    offers = ends.select("node", *named(offer=f"IF(xxhash64({seed}, neighbor) < xxhash64({seed}, node), neighbor, node)"))
+    lower = f"IF(xxhash64({seed}, neighbor) < xxhash64({seed}, node), neighbor, node)"
+    offers = ends.select("node", *named(offer=lower))
     return offers.groupBy("node").agg(*named(label=f"min_by(offer, xxhash64({seed}, offer))"))
 
 

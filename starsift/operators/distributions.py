@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import double, named, quoted
 from starsift.functions.numbers import NOISE, finite
-from starsift.operators.joins import lookup, sized
+from starsift.operators.joins import lookup
 from starsift.operators.quantiles import QUARTILES, count_values, quantiles
 from starsift.sources.scratch import materialize
+from starsift.sources.sizes import sized
 
 # Keeps a value that lies on the upper edge of a bin inside that bin, whatever the rounding error.
 EDGE_TOLERANCE = 1e-8

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, named, quoted
+from starsift.session import parallelism
 from starsift.sources.scratch import materialize
+from starsift.sources.sizes import fits_broadcast
 
 # Hot keys are found in a sample. It decides only how rows are spread over tasks, never which rows are returned.
 SAMPLE_FRACTION = 0.01
@@ -65,9 +67,10 @@ def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
 
 def narrow_to(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Before a join of a few stored ``rows`` to a large ``table``, discard what cannot match while it is scanned."""
-    if fits_broadcast(table) or not fits_broadcast(rows):
+    wanted = rows.select(_as_list(on))
+    if fits_broadcast(table) or not fits_broadcast(wanted):
         return table
-    return table.join(F.broadcast(rows.select(on)), on, "left_semi")
+    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 def heavy_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
@@ -78,26 +81,6 @@ def heavy_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
     return None if heavy.isEmpty() else heavy
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate. It comes from file sizes, and is far too high after a join or an aggregation."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def sized(table: DataFrame) -> DataFrame:
-    """Prepare a derived table for ``lookup``: unless even its estimate is small, store it to learn its true size."""
-    return table if fits_broadcast(table) else materialize(table)
-
-
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
     """An expression for the number of tasks that a row's key needs, or None if no key is hot.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import ColumnOrName, double, named
 from starsift.functions.numbers import finite
-from starsift.operators.joins import lookup, sized
+from starsift.operators.joins import lookup
 from starsift.sources.scratch import materialize
+from starsift.sources.sizes import sized
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

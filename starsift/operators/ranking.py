@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import ColumnOrName, named
+from starsift.functions.expressions import ColumnOrName, bigints, named
 from starsift.sources.scratch import materialize
 
 TOP_K = 10
@@ -29,13 +29,12 @@ def rank_all(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """All rows, with a 64-bit ``place`` that counts from 1 without gaps.
 
     A window over the whole table would run in one task. Here the rows are sorted into ranges and numbered within
-    each; only one row per range is then needed to find where the ranges start.
+    each; only one row per range is then collected, to find where the ranges start.
     """
     numbering = named(_range="spark_partition_id()", _row="monotonically_increasing_id()")
     ranges = materialize(rows.orderBy(*order).select("*", *numbering))
-    shifts = (
-        ranges.groupBy("_range")
-        .agg(*named(n="count(*)", last_row="max(_row)"))
-        .select("_range", *named(_shift="sum(n) OVER (ORDER BY _range) - last_row"))
-    )
-    return ranges.join(F.broadcast(shifts), "_range").select(*rows.columns, *named(place="_row + _shift"))
+    shifts, n_rows = [], 0
+    for number, n, last_row in sorted(ranges.groupBy("_range").agg(*named(n="count(*)", last="max(_row)")).collect()):
+        n_rows += n
+        shifts += [n_rows - last_row] * (number + 1 - len(shifts))
+    return ranges.select(*rows.columns, *named(place=f"_row + {bigints(shifts)}[_range]"))

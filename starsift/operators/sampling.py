@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import bigints, double, doubles, named, quoted
-from starsift.operators.joins import parallelism
 from starsift.operators.quantiles import count_values, quantiles
-from starsift.session import run_together
+from starsift.session import parallelism, run_together
 from starsift.sources.scratch import materialize
 
 # The quantiles of the outcome at which strata are cut.
@@ -87,7 +86,8 @@ def draw(rows: DataFrame, share: float, seed: int, outcome: str = "rating") -> D
         ticketed = candidates.select("*", *named(_ticket=f"xxhash64(_hash, _copy, {sum(sizes) + attempt}L)"))
         last_tickets = _last_drawn_tickets(ticketed, sizes, quotas)
         if last_tickets is not None:
-            return ticketed.select(*columns, "stratum", *named(drawn=f"_ticket <= {bigints(last_tickets)}[stratum - 1]"))
+            drawn = named(drawn=f"_ticket <= {bigints(last_tickets)}[stratum - 1]")
+            return ticketed.select(*columns, "stratum", *drawn)
     raise RuntimeError("the quotas could not be met; did the input change during the draw?")
 
 

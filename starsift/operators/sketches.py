@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import doubles, named, quoted
 from starsift.functions.numbers import finite
 from starsift.operators.features import with_rating_year
-from starsift.operators.joins import parallelism
 from starsift.operators.quantiles import QUARTILES
 from starsift.operators.ranking import TOP_K, top
+from starsift.session import parallelism
 from starsift.sources.scratch import materialize
 
 # An estimated quantile's rank is off by about one part in this many.

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
-from starsift.operators.joins import lookup, sized
+from starsift.operators.joins import lookup
 from starsift.operators.sampling import draw
+from starsift.sources.sizes import sized
 
 HOLDOUT_SHARE = 0.1
 VALIDATION_SHARE = 0.2
@@ -28,7 +29,8 @@ def with_coverage(rows: DataFrame, training: DataFrame) -> DataFrame:
     for key in ("movie_id", "user_id"):
         seen = sized(training.select(key).distinct()).withColumn(f"_has_{key}", F.lit(True))
         marked = lookup(marked, seen, key, keys_from=rows)
-    return marked.select(*rows.columns, *named(coverage=coverage_label("_has_user_id IS NULL", "_has_movie_id IS NULL")))
+    coverage = coverage_label("_has_user_id IS NULL", "_has_movie_id IS NULL")
+    return marked.select(*rows.columns, *named(coverage=coverage))
 
 
 def known_rows(rows: DataFrame, training: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from starsift.operators import profile
 from starsift.operators.aggregates import STATS, describe_movies, rating_stats, roll_up
 from starsift.operators.distributions import BoxPlot, histogram
 from starsift.operators.features import with_rating_year
+from starsift.operators.joins import narrow_to
 from starsift.operators.ranking import TOP_K, top
 from starsift.session import run_together
 from starsift.sources.scratch import materialize
@@ -49,8 +50,11 @@ def rating_years(ratings: DataFrame) -> DataFrame:
     return rating_stats(with_rating_year(ratings), "rating_year").select("rating_year", *STATS)
 
 
-def most_rated_movies(movie_stats: DataFrame, k: int = TOP_K) -> DataFrame:
-    return top(movie_stats, [F.desc("n"), "movie_id"], k).select("place", "movie_id", "title", *STATS)
+def most_rated_movies(stats: DataFrame, movies: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The leaders of per-movie ``stats``. Only their own titles are fetched from the catalogue."""
+    leaders = top(stats.select("movie_id", *STATS), [F.desc("n"), "movie_id"], k)
+    titles = narrow_to(movies.select("movie_id", "title"), leaders, "movie_id")
+    return leaders.join(titles, "movie_id", "left").select("place", "movie_id", "title", *STATS)
 
 
 def most_rated_genre_combinations(movie_stats: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -113,10 +117,8 @@ def group_statistics(movie_stats: DataFrame, user_stats: DataFrame, year_stats:
 
 def write_report(draft: Draft, ratings: DataFrame, movies: DataFrame) -> None:
     """Write every exploration table of valid ``ratings``. Movies and users are aggregated once for all of them."""
-    movie_stats, user_stats = run_together(
-        draft.spark,
-        [partial(materialize, describe_movies(ratings, movies)), partial(materialize, rating_stats(ratings, "user_id"))],
-    )
+    shared = describe_movies(ratings, movies), rating_stats(ratings, "user_id")
+    movie_stats, user_stats = run_together(draft.spark, [partial(materialize, table) for table in shared])
     tables = {
         "column_summary": lambda: profile.summarize(ratings, movie_stats),
         "shape": lambda: profile.shape(ratings, movie_stats),
@@ -127,7 +129,7 @@ def write_report(draft: Draft, ratings: DataFrame, movies: DataFrame) -> None:
         "hist_movie_counts": lambda: histogram(movie_stats, "n", COUNT_BINS),
         "hist_user_counts": lambda: histogram(user_stats, "n", COUNT_BINS),
         "release_extremes": lambda: release_extremes(movie_stats),
-        "most_rated_movies": lambda: most_rated_movies(movie_stats),
+        "most_rated_movies": lambda: most_rated_movies(movie_stats, movies),
         "most_rated_genre_combinations": lambda: most_rated_genre_combinations(movie_stats),
     }
 

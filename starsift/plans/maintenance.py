@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import on_scale
 from starsift.models.effects import DEFAULT_SHRINKAGE, EffectsModel, fit_effects
-from starsift.operators.joins import equi_join, narrow_to
-from starsift.operators.upserts import CLAIM_TYPE, PAIR, upsert_claims, upsert_movies, winning_claims
+from starsift.operators.joins import equi_join
+from starsift.operators.upserts import CLAIM_TYPE, PAIR, claims_that_win, strongest_claims, upsert_movies
 from starsift.plans.ingest import movie_tables
 from starsift.session import run_together
 from starsift.sources.incremental import IncrementalTable
@@ -25,8 +25,8 @@ def merge_catalog(spark: SparkSession, delivery_path: str, output: str, initial:
     if initial is not None and find_snapshot(spark, catalog_path) is None:
         publish(spark, catalog_path, movies=initial)
     delivery = movie_tables(spark, delivery_path)
-    merged = upsert_movies(open_snapshot(spark, catalog_path).table("movies"), delivery.pop("movies"))
-    merged, _ = run_together(spark, [lambda: materialize(merged), lambda: publish(spark, f"{output}/quarantine", **delivery)])
+    publish(spark, f"{output}/quarantine", rejected_movies=delivery["rejected_movies"])
+    merged = materialize(upsert_movies(open_snapshot(spark, catalog_path).table("movies"), delivery["movies"]))
     if not merged.where("action != 'unchanged'").isEmpty():
         publish(spark, catalog_path, movies=merged.drop("action"))
     return merged
@@ -43,7 +43,7 @@ class CurrentRatings:
 
     def seed(self, history: DataFrame) -> None:
         """Start the table from the valid ratings of ``history``, unless it has been started."""
-        self._claims.seed(winning_claims(history.where(on_scale())))
+        self._claims.seed(strongest_claims(history.where(on_scale())))
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Upsert rating events, and return every pair with what they did to it.
@@ -55,16 +55,16 @@ class CurrentRatings:
         delivered, _ = run_together(
             self._spark,
             [
-                lambda: materialize(winning_claims(feed.where(valid))),
+                lambda: materialize(strongest_claims(feed.where(valid))),
                 lambda: publish(self._spark, f"{self._output}/quarantine", rejected_events=feed.where(~valid)),
             ],
         )
         stored = self._claims.read()
-        contested = upsert_claims(narrow_to(stored, delivered, list(PAIR)), delivered)
-        winners = materialize(contested.where("action != 'kept'").drop("action"))
+        winners = materialize(claims_that_win(stored, delivered))
         if not winners.isEmpty():
-            self._claims.add(winners)
-        return upsert_claims(stored, delivered).select(*PAIR, "claim.rating", "claim.ts", "action")
+            self._claims.add(winners.drop("action"))
+        kept = stored.join(winners, list(PAIR), "left_anti").withColumn("action", F.lit("kept"))
+        return kept.unionByName(winners).select(*PAIR, "claim.rating", "claim.ts", "action")
 
     def read(self) -> DataFrame:
         return self._claims.read().select(*PAIR, "claim.rating", "claim.ts")

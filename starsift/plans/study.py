@@ -30,11 +30,11 @@ class Study:
 
         Each row also carries the chosen shrinkage ``lam`` and the ``holdout_rmse``.
         """
-        training = self.training
-        parts = {part: training.split.table(part).select("*", *named(prediction="double(NULL)")) for part in SPLIT_PARTS}
-        parts["holdout"] = training.evaluation.table("predictions")
+        split, evaluation = self.training.split, self.training.evaluation
+        parts = {part: split.table(part).select("*", *named(prediction="double(NULL)")) for part in SPLIT_PARTS}
+        parts["holdout"] = evaluation.table("predictions")
         rows = reduce(DataFrame.unionByName, [rows.withColumn("part", F.lit(part)) for part, rows in parts.items()])
-        lam, error = named(lam=double(training.tuning.info["lam"]), holdout_rmse=double(training.evaluation.info["rmse"]))
+        lam, error = named(lam=double(self.training.tuning.info["lam"]), holdout_rmse=double(evaluation.info["rmse"]))
         return rows.select(*RATING_COLUMNS, "part", lam, "prediction", error)
 
 

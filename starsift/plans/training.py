@@ -16,7 +16,7 @@ from starsift.operators.splits import VALIDATION_SEED, VALIDATION_SHARE, split_v
 from starsift.sources.files import fingerprint
 from starsift.sources.scratch import materialize
 from starsift.sources.snapshots import Draft, Snapshot, run_stage
-from starsift.sources.tables import MOVIES_SCHEMA, RATING_COLUMNS, RATINGS_SCHEMA
+from starsift.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, RATING_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -97,7 +97,12 @@ def train_and_judge(
 
 
 def train_from_tables(
-    spark: SparkSession, ratings_path: str, holdout_path: str, movies_path: str, output: str, seed: int = VALIDATION_SEED
+    spark: SparkSession,
+    ratings_path: str,
+    holdout_path: str,
+    movies_path: str,
+    output: str,
+    seed: int = VALIDATION_SEED,
 ) -> Training:
     """``train_and_judge`` on Parquet tables. Ratings off the scale are skipped."""
     dev, holdout = (

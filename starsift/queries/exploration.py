@@ -59,7 +59,7 @@ def earliest_and_latest_releases(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_movies_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-rated movies, with their titles and mean ratings."""
-    return exploration.most_rated_movies(_described_movies(spark, data_dir))
+    return exploration.most_rated_movies(_stats_by(spark, data_dir, "movie_id"), read_table(spark, data_dir, "movies"))
 
 
 def top_genre_combos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,8 @@ GENRE_COMBINATION_STATS = _stats_by("genres")
 PRIMARY_GENRE_MOVIES = f"SELECT * FROM ({_stats_by(f'movie_id, {PRIMARY_GENRE} AS genre')}) WHERE genre IS NOT NULL"
 
 SINGLE_GENRE_MOVIES = f"""
-    SELECT * FROM ({_stats_by("movie_id, genres AS genre")}) WHERE genre IN ('Drama', 'Comedy', 'Thriller', 'Romance')"""
+    SELECT * FROM ({_stats_by("movie_id, genres AS genre")})
+    WHERE genre IN ('Drama', 'Comedy', 'Thriller', 'Romance')"""
 
 RELEASE_EXTREMES = f"""
     WITH dated AS (SELECT movie_id, release_year, title FROM ({RATED_MOVIES}) WHERE release_year IS NOT NULL)
@@ -149,7 +150,8 @@ RELEASE_YEARS_BY_MEAN = f"""
 
 GENRE_AUDIENCES = f"""
     WITH named AS (
-        SELECT *, unnest(list_distinct([trim(part, ' ') FOR part IN string_split(genres, '|')])) AS genre FROM {facts()})
+        SELECT *, unnest(list_distinct([trim(part, ' ') FOR part IN string_split(genres, '|')])) AS genre
+        FROM {facts()})
     SELECT CASE WHEN grouping(rating_year) = 1 THEN 'total' ELSE 'year' END AS grain, genre, rating_year,
            count(*) AS n, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
     FROM named WHERE genre != '' GROUP BY GROUPING SETS ((genre, rating_year), (genre))"""

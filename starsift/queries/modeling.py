@@ -100,7 +100,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe error of six nested models without shrinkage, from the plain mean to all five effects."""
-    return tuning.ladder(_probe_experiment(spark, data_dir))
+    return evaluation.nested_errors(*_fit_and_score(spark, data_dir, shrinkage=0))
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

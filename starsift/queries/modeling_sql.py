@@ -1,6 +1,6 @@
 """What the queries on the additive model return, in DuckDB's SQL. Every shrinkage and split is a fit of its own."""
 
-from starsift.models.tuning import LADDER_LABELS
+from starsift.models.evaluation import LADDER_LABELS
 from starsift.queries.shared_sql import LEVELS, enriched, facts, fit, rmse, scored, single_fit, single_scored, snapped
 
 _PROBE = facts("probe_ratings")
@@ -15,7 +15,8 @@ _NESTED = [" + ".join(["mu", *[f"b_{effect}" for effect in list(LEVELS)[:used]]]
 
 def _coefficients(model: str) -> str:
     tables = [
-        f"SELECT '{effect}' AS effect, CAST(level AS VARCHAR) AS level, n, {snapped('coef')} AS coef FROM {model}_{effect}"
+        f"""SELECT '{effect}' AS effect, CAST(level AS VARCHAR) AS level, n, {snapped("coef")} AS coef
+            FROM {model}_{effect}"""
         for effect in LEVELS
     ]
     return " UNION ALL ".join([*tables, f"SELECT 'mu', NULL, count(*), max(mu) FROM {model}_0"])

@@ -1,7 +1,17 @@
 """What the streaming jobs have stored once the whole feed has arrived, in DuckDB's SQL."""
 
 from starsift.queries.loading_sql import DELIVERED_RATINGS
-from starsift.queries.shared_sql import RATING_DAY, RATING_YEAR, VALID, enriched, facts, rmse, single_fit, single_scored, snapped
+from starsift.queries.shared_sql import (
+    RATING_DAY,
+    RATING_YEAR,
+    VALID,
+    enriched,
+    facts,
+    rmse,
+    single_fit,
+    single_scored,
+    snapped,
+)
 
 _EVENTS = "(SELECT DISTINCT * FROM rating_feed)"
 

@@ -14,6 +14,8 @@ MAX_CONCURRENT_ACTIONS = 8
 SETTINGS = {
     # Recording the Python call site of every column expression costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No streaming job waits for the watermark to emit rows, so state can be expired with the next batch of data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -25,6 +27,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that the cluster is not idle during their small stages.
 

@@ -3,8 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
+from starsift.sources.sizes import fits_broadcast
 from starsift.sources.snapshots import list_versions, publishing, version_number
 from starsift.sources.tables import empty_table
 
@@ -14,12 +16,12 @@ COMPACT_AFTER = 64
 class IncrementalTable:
     """A ``base`` and numbered ``changes``, each published whole, and combined when the table is read.
 
-    Adding a change under the same number again replaces it, so a micro-batch that is run twice counts once. There
-    must be only one writer at a time.
+    Adding a change under the same number again replaces it, so a micro-batch that is run twice counts once. The
+    starting rows and each change must have at most one row per key, and there must be one writer at a time.
 
     Args:
         schema: the columns of the table and of every change.
-        keys: the columns that identify a row. Without keys, changes are simply appended.
+        keys: the leading columns, never null, that identify a row. Without keys, changes are simply appended.
         merge: for each other column, the SQL aggregate that combines the rows of one key, in any order or grouping.
         compact_after: how many changes a keyed table collects before they are folded into a new base.
     """
@@ -52,24 +54,39 @@ class IncrementalTable:
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Publish a change. Numbers start at 1; by default the change gets the next one."""
         number = self._publish(rows, self._changes_path, number)
-        if self._keys and len(self._live_folders()) > self._compact_after:
+        if self._keys and len(self._live_folders()[1]) >= self._compact_after:
             self._publish(self.read(), self._base_path, number)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys are applied before the rows are merged."""
-        folders = self._live_folders()
+        base, changes = self._live_folders()
+        if not self._keys or len(base + changes) <= 1:
+            return self._scan(base + changes)
+        stored, changed = self._scan(base), self._scan(changes)
+        touched = changed.select(*self._keys)
+        if fits_broadcast(stored) or not fits_broadcast(touched):
+            return self._merged(stored.union(changed))
+        # Few changes to a large base: its other rows are passed on without a shuffle.
+        kept, affected = (stored.join(F.broadcast(touched), touched.columns, how) for how in ("anti", "semi"))
+        return kept.unionByName(self._merged(affected.unionByName(changed)))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self._spark, self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        return rows.groupBy(*self._keys).agg(*named(**self._merge)) if self._keys else rows
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(*named(**self._merge))
 
-    def _live_folders(self) -> list[str]:
-        """The newest base, and one attempt at each later change."""
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The folder of the newest base, if any, and those of one attempt at each later change."""
         bases = list_versions(self._spark, self._base_path)[-1:]
         covered = max(map(version_number, bases), default=0)
-        changes = {version_number(version): version for version in list_versions(self._spark, self._changes_path)}
-        folders = [f"{self._base_path}/{version}/rows" for version in bases]
-        return folders + [f"{self._changes_path}/{version}/rows" for number, version in changes.items() if number > covered]
+        attempts = {version_number(version): version for version in list_versions(self._spark, self._changes_path)}
+        return (
+            [f"{self._base_path}/{version}/rows" for version in bases],
+            [f"{self._changes_path}/{version}/rows" for number, version in attempts.items() if number > covered],
+        )
 
     def _publish(self, rows: DataFrame, path: str, number: int | None) -> int:
         with publishing(self._spark, path, number) as draft:

@@ -39,7 +39,7 @@ def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None)
 
 
 class FeedJob(ABC):
-    """A job that keeps tables under ``output`` up to date. Its checkpoint is there too, so it resumes where it stopped."""
+    """A job that keeps tables under ``output`` up to date, and resumes from the checkpoint that it keeps there."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark

@@ -20,7 +20,9 @@ class RatingFileIngest:
         self.spark = spark
         self.output = output
 
-    def start(self, folder: str, interval: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
+    def start(
+        self, folder: str, interval: str | None = None, files_per_batch: int | None = None
+    ) -> list[StreamingQuery]:
         """Start or resume both queries. A file is loaded however old its modification time is."""
         reader = self.spark.readStream.schema(delimited.TEXT_SCHEMA).option("maxFileAge", "36500d")
         if files_per_batch:

@@ -41,7 +41,9 @@ class ScoredEvents(FeedJob):
 class ErrorMonitor(FeedJob):
     """The saved model's error on the valid events of each UTC day of arrival, and whether it ``meets_target``."""
 
-    def __init__(self, spark: SparkSession, output: str, model_path: str, movies: DataFrame, target: float = TARGET_RMSE):
+    def __init__(
+        self, spark: SparkSession, output: str, model_path: str, movies: DataFrame, target: float = TARGET_RMSE
+    ):
         super().__init__(spark, output)
         self._model = EffectsModel.load(spark, model_path)
         self._movies = movies
@@ -58,7 +60,9 @@ class ErrorMonitor(FeedJob):
         return events.where(on_scale()).withColumn("received_day", utc_date(F.unix_seconds("received_at")))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        totals = named(n="count(*)", n_missing="count_if(prediction IS NULL)", squares="sum(pow(prediction - rating, 2))")
+        totals = named(
+            n="count(*)", n_missing="count_if(prediction IS NULL)", squares="sum(pow(prediction - rating, 2))"
+        )
         self._days.add(score_batch(self._model, self._movies, batch).groupBy("received_day").agg(*totals), number)
 
     def result(self) -> DataFrame:

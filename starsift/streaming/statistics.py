@@ -22,7 +22,7 @@ RUNNING_TOTALS = {"n": "sum(n)", "n_new": "sum(n_new)", "total": "sum(total)"}
 
 
 class MovieStats(FeedJob):
-    """Each movie's count and mean over the valid ratings of ``history`` and of the feed; ``n_new`` counts the latter."""
+    """Each movie's count and mean over the valid ratings of ``history`` and the ``n_new`` ones of the feed."""
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame):
         super().__init__(spark, output)
@@ -93,7 +93,8 @@ class DailyRatings(FeedJob):
         )
         if first_day is not None:
             revised = self._raters.read().where(F.col("rating_day") >= first_day).groupBy("rating_day")
-            self._days.add(revised.agg(*named(n="sum(n)", n_users="count(*)", avg_rating="sum(total) / sum(n)")), number)
+            figures = named(n="sum(n)", n_users="count(*)", avg_rating="sum(total) / sum(n)")
+            self._days.add(revised.agg(*figures), number)
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -121,9 +122,10 @@ class WeeklyTopMovies(FeedJob):
         return rating_stats(dated, week_start("ts").alias("week_start"), "movie_id").drop("total")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        contenders = batch.unionByName(self._charts().drop("place"))
-        newest = contenders.groupBy("week_start", "movie_id").agg(*named(n="max(n)", avg_rating="max_by(avg_rating, n)"))
-        publish(self.spark, self._charts_path, charts=top_per_group(newest, "week_start", [F.desc("n"), "movie_id"], self._k))
+        contenders = batch.unionByName(self._charts().drop("place")).groupBy("week_start", "movie_id")
+        newest = contenders.agg(*named(n="max(n)", avg_rating="max_by(avg_rating, n)"))
+        charts = top_per_group(newest, "week_start", [F.desc("n"), "movie_id"], self._k)
+        publish(self.spark, self._charts_path, charts=charts)
 
     def result(self) -> DataFrame:
         charts = self._charts()

@@ -8,7 +8,12 @@ import pyarrow.parquet as pq
 
 from starsift.sources.tables import SCHEMAS, table_path
 
-ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 MAX_ID = 2**63 - 1
 NEW_YEAR_2000 = 946_684_800
@@ -90,7 +95,8 @@ def awkward_tables():
     rng = random.Random(7)
     movie_ids = [*range(1, 91), MAX_ID, -5]
     titles = ODD_TITLES + [f"Tale {i} ({1990 + i % 4})" for i in range(len(movie_ids))]
-    movies = [(movie, title, rng.choice(GENRES)) for movie, title in zip(movie_ids, titles)] + [(800, "Unrated (1901)", "Drama")]
+    movies = [(movie, title, rng.choice(GENRES)) for movie, title in zip(movie_ids, titles)]
+    movies.append((800, "Unrated (1901)", "Drama"))
 
     def ratings(n, strangers=()):
         rows = [
@@ -108,11 +114,14 @@ def awkward_tables():
     history += [(60, 702, 3.0, None), (60, 702, 2.0, None), (61, 702, 5.0, 0), (61, 703, 1.0, 0), (62, 704, None, 0)]
     unseen_year = [(1, 1, 4.0, 500_000_000)]
 
-    feed = []
-    for event, (user, movie, rating, ts) in enumerate(ratings(250, [800, 801]) + history[:40]):
+    # The last events keep the pair and the time of a row of the history, and so tie with it.
+    feed, fresh = [], ratings(250, [800, 801])
+    for event, (user, movie, rating, ts) in enumerate(fresh + history[:40]):
         received = FEED_START + timedelta(seconds=rng.randrange(56 * DAY), milliseconds=rng.choice([0, 999]))
         delay = rng.choice([0, 0, 60, -1, 7 * DAY, 7 * DAY + 1, -400 * DAY, None])
-        feed.append((event, user, movie, rating, ts if delay is None or event >= 275 else int(received.timestamp()) - delay, received))
+        if delay is not None and event < len(fresh):
+            ts = int(received.timestamp()) - delay
+        feed.append((event, user, movie, rating, ts, received))
 
     rating_lines = ODD_RATING_LINES + ["::".join(map(str, row)) for row in ratings(400)]
     movie_lines = [f"{movie}::{title or ''}::{genres or ''}" for movie, title, genres in movies[:70]] + ODD_MOVIE_LINES

@@ -56,11 +56,13 @@ def run_sql(sql, data_dir):
 
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order, up to summation noise."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + inexact]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + inexact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null()), name

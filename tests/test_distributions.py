@@ -35,7 +35,8 @@ def test_quantiles_equal_numpy_across_partitions_and_ranges(spark, many_partitio
 
     counts = quantiles.count_values(frame(spark, rows, "g string, x double"), "x", ["g"])
     found = {row[0]: row[1:] for row in quantiles.quantiles(counts, probabilities, ["g"]).collect()}
-    assert found == {group: pytest.approx(np.quantile(values, list(probabilities.values()))) for group, values in groups.items()}
+    expected = {group: np.quantile(values, list(probabilities.values())) for group, values in groups.items()}
+    assert found == {group: pytest.approx(values) for group, values in expected.items()}
 
 
 @pytest.mark.parametrize(

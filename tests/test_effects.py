@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from starsift.models import tuning
-from starsift.models.effects import EFFECTS, LEVEL_COLUMNS, EffectsModel, Shrinkage, fit_effects
+from starsift.models.effects import EFFECTS, EffectsModel, Shrinkage, fit_effects
 from starsift.models.penalized import JointFit, fit_jointly
 from starsift.models.trials import Experiment
 from starsift.queries import modeling
@@ -46,7 +46,8 @@ def test_coefficients_worked_out_by_hand(spark, shrinkage):
 
 
 def test_errors_worked_out_by_hand(spark):
-    experiment = Experiment.holdout(ratings_frame(spark, TRAIN), ratings_frame(spark, VALIDATION), movies_frame(spark, MOVIES))
+    train, validation = ratings_frame(spark, TRAIN), ratings_frame(spark, VALIDATION)
+    experiment = Experiment.holdout(train, validation, movies_frame(spark, MOVIES))
     table = sorted(tuning.comparison_table(tuning.comparison_scores(experiment, [2]), [2]).collect())
     expected = [1.118034, 0.883883, 0.565962, 0.414201, 0.356743, 0.448309, 0.571368]
     assert [row.rmse for row in table] == pytest.approx(expected, abs=1e-6)
@@ -79,13 +80,15 @@ def test_trials_stay_exact_when_heavy_users_are_spread_over_buckets(spark, data_
     """Two users are given a third and a sixth of all ratings."""
     reassign = "CASE WHEN ts % 3 = 0 THEN 1 WHEN ts % 6 = 1 THEN 2 ELSE user_id END AS user_id"
     tables = ("ratings", "probe_ratings")
-    train, test = (read_valid_ratings(spark, data_dir, name).selectExpr(reassign, "movie_id", "rating", "ts") for name in tables)
+    columns = [reassign, "movie_id", "rating", "ts"]
+    train, test = (read_valid_ratings(spark, data_dir, name).selectExpr(columns) for name in tables)
     trials = [Shrinkage.of(0), Shrinkage.of(3), Shrinkage(1, 20, 300, 4, 5)]
     experiment = Experiment.holdout(train, test, read_table(spark, data_dir, "movies"), ratings_per_user_shard=200)
 
     facts = [brute_force.load_facts(data_dir, f"(SELECT * REPLACE ({reassign}) FROM {name})") for name in tables]
     expected = [brute_force.error(*facts, trial) for trial in trials]
-    assert [row.rmse for row in sorted(tuning.trial_scores(experiment, trials).collect())] == pytest.approx(expected, rel=1e-10)
+    scores = sorted(tuning.trial_scores(experiment, trials).collect())
+    assert [row.rmse for row in scores] == pytest.approx(expected, rel=1e-10)
 
 
 def test_no_single_change_improves_the_searched_shrinkages(spark, data_dir):
@@ -101,7 +104,8 @@ def test_no_single_change_improves_the_searched_shrinkages(spark, data_dir):
 
 def ridge_problem(facts):
     """The dense design matrix of the four effects, with columns named by effect and level, and the centred ratings."""
-    levels = facts.astype({"release_year": "Int64"})[list(LEVEL_COLUMNS.values())[:4]].astype("string").fillna("missing")
+    levels = facts[["movie_id", "user_id", "genres", "release_year"]].astype({"release_year": "Int64"})
+    levels = levels.astype("string").fillna("missing")
     return pd.get_dummies(levels, prefix=list(EFFECTS[:4]), dtype=float), facts.rating - facts.rating.mean()
 
 

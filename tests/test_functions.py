@@ -1,7 +1,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.functions import dates, movies, numbers, text
 from starsift.functions.expressions import bigints, double, doubles, named
@@ -13,21 +12,52 @@ CASES = {
     "release_year": (
         movies.release_year,
         "string",
-        {"Alpha (1995)": 1995, "Alpha (1995) ": None, "1995": None, "0042)": 42, "X (+995)": None, "X (１９９５)": None, None: None},
+        {
+            "Alpha (1995)": 1995,
+            "Alpha (1995) ": None,
+            "1995": None,
+            "0042)": 42,
+            "X (+995)": None,
+            "X (１９９５)": None,
+            None: None,
+        },
     ),
     "primary_genre": (
         movies.primary_genre,
         "string",
-        {"Comedy|Drama": "Drama", "Thriller|Romance": "Romance", "Comedy|Thriller": "Thriller", "Dark Comedy": "Comedy", "Docudrama": None},
+        {
+            "Comedy|Drama": "Drama",
+            "Thriller|Romance": "Romance",
+            "Comedy|Thriller": "Thriller",
+            "Dark Comedy": "Comedy",
+            "Docudrama": None,
+        },
+    ),
+    "single_genre": (
+        movies.single_genre,
+        "string",
+        {"Drama": "Drama", "Drama ": None, "Drama|Drama": None, None: None},
     ),
-    "single_genre": (movies.single_genre, "string", {"Drama": "Drama", "Drama ": None, "Drama|Drama": None, None: None}),
     "genre_names": (movies.genre_names, "string", {" Sport |Drama||Drama ": ["Sport", "Drama"], "": [], None: None}),
     "rating_year": (dates.rating_year, "bigint", {946684799: 1999, 946684800: 2000, -1: 1969, 0: 1970, None: None}),
-    "week_start": (dates.week_start, "bigint", {0: date(1969, 12, 29), 345599: date(1969, 12, 29), 345600: date(1970, 1, 5)}),
+    "week_start": (
+        dates.week_start,
+        "bigint",
+        {0: date(1969, 12, 29), 345599: date(1969, 12, 29), 345600: date(1970, 1, 5)},
+    ),
     "parse_integer": (
         text.parse_integer,
         "string",
-        {" 12 ": 12, "+7": 7, "-007": -7, "3.7": None, "1\t": None, "": None, str(2**63 - 1): 2**63 - 1, str(2**63): None},
+        {
+            " 12 ": 12,
+            "+7": 7,
+            "-007": -7,
+            "3.7": None,
+            "1\t": None,
+            "": None,
+            str(2**63 - 1): 2**63 - 1,
+            str(2**63): None,
+        },
     ),
     "parse_decimal": (
         text.parse_decimal,
@@ -59,5 +89,5 @@ def test_rmse_divides_by_the_rows_that_have_a_prediction(spark):
 def test_literals_survive_the_trip_through_sql(spark):
     values = [0.1 + 0.2, -1e-300, INF, None]
     extremes = [-(2**63), 2**63 - 1]
-    row = spark.range(1).select(*named(one=double(4.8), many=doubles(values), none=doubles([])), F.expr(bigints(extremes)))
+    row = spark.range(1).select(*named(a=double(4.8), b=doubles(values), c=doubles([]), d=bigints(extremes)))
     assert tuple(row.first()) == (4.8, values, [], extremes)

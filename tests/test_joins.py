@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import fits_broadcast, heavy_keys, lookup, lookup_all, narrow_to
+from starsift.operators.joins import heavy_keys, lookup, lookup_all, narrow_to
+from starsift.sources.sizes import fits_broadcast
 from tests.support import plan_of, rows_of, settings
 
 N_ROWS = 90_000
@@ -47,7 +48,8 @@ def test_only_tables_under_the_threshold_are_broadcast(spark):
 
 def test_lookup_all_keeps_keys_that_only_one_table_has(spark, either_join):
     tables = [spark.range(0, 2).selectExpr("id", "'a' AS a"), spark.range(1, 3).selectExpr("id", "'b' AS b")]
-    assert rows_of(lookup_all(spark.range(4), tables, "id")) == [(0, "a", None), (1, "a", "b"), (2, None, "b"), (3, None, None)]
+    joined = lookup_all(spark.range(4), tables, "id")
+    assert rows_of(joined) == [(0, "a", None), (1, "a", "b"), (2, None, "b"), (3, None, None)]
 
 
 def test_narrowing_leaves_the_rows_that_can_match(spark):

@@ -30,7 +30,8 @@ def ensemble(spark, data_dir, training, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def exam_errors(spark, data_dir, training, ensemble):
-    scored = ensemble.predict(read_valid_ratings(spark, data_dir, "exam_ratings"), training[1]).dropna(subset="baseline").toPandas()
+    scored = ensemble.predict(read_valid_ratings(spark, data_dir, "exam_ratings"), training[1])
+    scored = scored.dropna(subset="baseline").toPandas()
     return {name: rmse(scored[name], scored.rating) for name in (*MEMBERS, "prediction")}
 
 
@@ -77,9 +78,11 @@ def test_the_pruned_search_equals_scoring_every_pair(training, ensemble, block_s
     pairs["score"] = model.additive.mu + pairs.b_user + pairs.appeal + affinity
     rated = {row[:2] for row in ratings.collect()}
     pairs = pairs[[pair not in rated for pair in zip(pairs.user_id, pairs.movie_id)]]
-    expected = pairs.sort_values(["user_id", "score", "movie_id"], ascending=[True, False, True]).groupby("user_id").head(10)
+    pairs = pairs.sort_values(["user_id", "score", "movie_id"], ascending=[True, False, True])
+    expected = pairs.groupby("user_id").head(10)
 
-    found = recommend_by_factors(model, ratings, movies, block_size=block_size).toPandas().sort_values(["user_id", "place"])
+    found = recommend_by_factors(model, ratings, movies, block_size=block_size).toPandas()
+    found = found.sort_values(["user_id", "place"])
     assert found[["user_id", "movie_id"]].to_numpy().tolist() == expected[["user_id", "movie_id"]].to_numpy().tolist()
     np.testing.assert_allclose(found.score, expected.score)
 

@@ -8,6 +8,7 @@ import pytest
 
 from starsift.models import tuning
 from starsift.models.effects import EffectsModel, Shrinkage, fit_effects
+from starsift.models.evaluation import LADDER_LABELS
 from starsift.operators.features import enrich
 from starsift.plans import exploration, holdout, ingest, maintenance, training
 from starsift.plans.study import run_study
@@ -80,7 +81,7 @@ def test_the_report_describes_the_development_set(study):
 def test_training_from_tables_scores_the_exam_with_the_train_mean(spark, awkward_dir):
     *compared, final = sorted(modeling.train_tune_evaluate(spark, awkward_dir).collect())
     facts = brute_force.load_facts(awkward_dir), brute_force.load_facts(awkward_dir, "exam_ratings")
-    assert [row.model for row in compared] == [*tuning.LADDER_LABELS, "Regularization"]
+    assert [row.model for row in compared] == [*LADDER_LABELS, "Regularization"]
     assert (final.model, final.lam) == ("Final hold-out", compared[-1].lam)
     assert final.mu != facts[0].rating.mean()
     assert final.rmse == pytest.approx(brute_force.error(*facts, Shrinkage.of(final.lam), final.mu))
@@ -118,11 +119,13 @@ def test_merging_a_catalogue_is_all_or_nothing_and_a_rerun_changes_nothing(spark
         maintenance.merge_catalog(*arguments)
     assert rows_of(open_snapshot(spark, catalog).table("movies")) == stored
 
-    assert [row[-1] for row in rows_of(maintenance.merge_catalog(*arguments))] == ["updated", "unchanged", "unchanged", "inserted"]
+    actions = [row[-1] for row in rows_of(maintenance.merge_catalog(*arguments))]
+    assert actions == ["updated", "unchanged", "unchanged", "inserted"]
     versions = list_versions(spark, catalog)
     assert {row.action for row in maintenance.merge_catalog(*arguments).collect()} == {"unchanged"}
     assert list_versions(spark, catalog) == versions
-    assert rows_of(open_snapshot(spark, catalog).table("movies")) == [(1, "New Title", None), *stored[1:], (4, "Added", "Comedy")]
+    merged = rows_of(open_snapshot(spark, catalog).table("movies"))
+    assert merged == [(1, "New Title", None), *stored[1:], (4, "Added", "Comedy")]
     assert open_snapshot(spark, str(tmp_path / "quarantine")).table("rejected_movies").first().line == "no id"
 
 
@@ -131,14 +134,17 @@ def test_merging_feeds_in_any_order_and_again_gives_the_same_ratings(spark, tmp_
         return frame(spark, [(*event, FEED_START) for event in events], FEED_SCHEMA)
 
     current = maintenance.CurrentRatings(spark, str(tmp_path))
-    current.seed(ratings_frame(spark, [(1, 1, 2.0, 50), (1, 1, 3.0, 50), (1, 2, 5.0, 50), (1, 3, 4.0, None), (1, 5, 1.0, 0)]))
+    history = [(1, 1, 2.0, 50), (1, 1, 3.0, 50), (1, 2, 5.0, 50), (1, 3, 4.0, None), (1, 5, 1.0, 0)]
+    current.seed(ratings_frame(spark, history))
     later = feed((9, 1, 2, 1.0, 50), (8, 1, 1, 5.0, 49), (7, 1, 3, 0.5, None), (6, 1, 4, 2.5, 1), (5, 1, 1, None, 99))
     assert [row[-1] for row in rows_of(current.merge(later))] == ["kept", "updated", "updated", "inserted", "kept"]
-    assert [row.event_id for row in open_snapshot(spark, f"{tmp_path}/quarantine").table("rejected_events").collect()] == [5]
+    rejected = open_snapshot(spark, f"{tmp_path}/quarantine").table("rejected_events")
+    assert [row.event_id for row in rejected.collect()] == [5]
 
     for no_news in (feed((4, 1, 2, 4.5, 50)), later):
         assert {row.action for row in current.merge(no_news).collect()} == {"kept"}
-    assert rows_of(current.read()) == [(1, 1, 3.0, 50), (1, 2, 1.0, 50), (1, 3, 0.5, None), (1, 4, 2.5, 1), (1, 5, 1.0, 0)]
+    expected = [(1, 1, 3.0, 50), (1, 2, 1.0, 50), (1, 3, 0.5, None), (1, 4, 2.5, 1), (1, 5, 1.0, 0)]
+    assert rows_of(current.read()) == expected
     assert len(list_versions(spark, f"{tmp_path}/current_ratings/changes")) == 1
 
 
@@ -149,4 +155,5 @@ def test_refreshing_twice_counts_no_event_twice_and_keeps_the_old_model(spark, a
     tables = [read_table(spark, awkward_dir, name) for name in ("ratings", "rating_feed", "movies")]
     first, second = (maintenance.refresh_model(path, *tables).drop("old_coef").toArrow() for _ in range(2))
     assert_same_table(second, first)
-    assert EffectsModel.load(spark, path, list_versions(spark, path)[0]).n == original.n < EffectsModel.load(spark, path).n
+    oldest, newest = EffectsModel.load(spark, path, list_versions(spark, path)[0]), EffectsModel.load(spark, path)
+    assert oldest.n == original.n < newest.n

@@ -34,7 +34,8 @@ def test_holdout_split_returns_uncovered_rows_to_dev(spark, any_dir):
     assert Counter(row[:4] for row in rows) == Counter(rows_of(read_valid_ratings(spark, any_dir)))
     assert_stratified(rows, lambda row: row.drawn, Fraction(1, 10))
     assert_parts(rows, lambda row: row.drawn, "dev", "holdout", "dev")
-    assert Counter(rows_of(splitting.stratified_sample(spark, any_dir))) == Counter(row[:5] for row in rows if row.drawn)
+    sampled = rows_of(splitting.stratified_sample(spark, any_dir))
+    assert Counter(sampled) == Counter(row[:5] for row in rows if row.drawn)
 
 
 def test_validation_split_drops_uncovered_rows(spark, any_dir, no_broadcast):
@@ -63,7 +64,8 @@ def test_the_draw_depends_on_the_seed_but_not_on_order_or_partitioning(spark, da
 
 def test_the_draw_favours_no_user_and_treats_copies_as_separate_rows(spark):
     """User 0 has one row 60,000 times, and ten other users have 12,000 different rows each."""
-    ratings = spark.range(180_000).selectExpr("IF(id % 3 = 0, 0, id % 10 + 1) AS user_id", "sign(id % 3) * id AS ts", "4D AS rating")
+    columns = ["IF(id % 3 = 0, 0, id % 10 + 1) AS user_id", "sign(id % 3) * id AS ts", "4D AS rating"]
+    ratings = spark.range(180_000).selectExpr(columns)
     drawn = dict(sample(ratings, 0.1, seed=1).groupBy("user_id").count().collect())
     assert sum(drawn.values()) == 18_000
     assert drawn == pytest.approx({0: 6000} | dict.fromkeys(range(1, 11), 1200), rel=0.1)

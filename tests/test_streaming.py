@@ -38,15 +38,19 @@ def inputs(spark, awkward_dir):
     }
 
 
+def three_deliveries(spark, data_dir):
+    return cut_into_deliveries(read_table(spark, data_dir, "rating_feed"), F.unix_micros("received_at"), 3)
+
+
 def land(events, folder):
     events.coalesce(1).write.mode("append").parquet(str(folder))
 
 
 @pytest.mark.parametrize("job_type", JOBS)
-def test_a_crash_between_writing_and_committing_loses_and_doubles_nothing(spark, awkward_dir, inputs, tmp_path, job_type):
+def test_a_crash_before_the_commit_loses_and_doubles_nothing(spark, awkward_dir, inputs, tmp_path, job_type):
     needed, expected = JOBS[job_type]
     landing = str(tmp_path / "landing")
-    first, second, third = cut_into_deliveries(read_table(spark, awkward_dir, "rating_feed"), F.unix_micros("received_at"), 3)
+    first, second, third = three_deliveries(spark, awkward_dir)
 
     def new_job():
         return job_type(spark, str(tmp_path / "output"), **{name: inputs[name] for name in needed})
@@ -69,7 +73,8 @@ def test_a_crash_between_writing_and_committing_loses_and_doubles_nothing(spark,
 
 def test_each_event_is_judged_by_its_own_delay(spark, tmp_path):
     now = int(FEED_START.timestamp())
-    events = [(4.0, now + 400 * DAY), (4.0, now), (2.0, now - 7 * DAY), (4.0, now - 7 * DAY - 1), (4.0, None), (None, now)]
+    limit = now - 7 * DAY
+    events = [(4.0, now + 400 * DAY), (4.0, now), (2.0, limit), (4.0, limit - 1), (4.0, None), (None, now)]
     feed = frame(spark, [(i, i, 1, *event, FEED_START) for i, event in enumerate(events)] * 2, FEED_SCHEMA)
     job = DailyRatings(spark, str(tmp_path / "output"))
     days = job.backfill(feed, str(tmp_path / "landing"), n_deliveries=1)
@@ -84,7 +89,7 @@ def test_without_a_horizon_files_may_land_in_any_order(spark, awkward_dir, tmp_p
     job = LatestRatings(spark, str(tmp_path / "output"))
     query = job.start(read_events(spark, str(landing), horizon=None), interval="100 milliseconds")
     try:
-        for delivery in cut_into_deliveries(read_table(spark, awkward_dir, "rating_feed"), F.unix_micros("received_at"), 3)[::-1]:
+        for delivery in reversed(three_deliveries(spark, awkward_dir)):
             land(delivery, landing)
             query.processAllAvailable()
     finally:
@@ -96,7 +101,8 @@ def test_each_landed_line_is_loaded_or_quarantined_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     # The files, and their corrupted lines, are made up for this test.
-    for name, content in (("a.dat", "1::2::3::0\n1::2::3::0\nbroken\n"), ("b.dat", "1::2::3::0\n1::2::9::0\n"), ("c.dat", "")):
+    files = {"a.dat": "1::2::3::0\n1::2::3::0\nbroken\n", "b.dat": "1::2::3::0\n1::2::9::0\n", "c.dat": ""}
+    for name, content in files.items():
         (landing / name).write_text(content)
         job = RatingFileIngest(spark, str(tmp_path / "output"))
         for query in job.start(str(landing)):
