@@ -14,6 +14,8 @@ MAX_CONCURRENT_ACTIONS = 8
 SETTINGS = {
     # Recording the Python call site of every column expression costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A study compiles several hundred classes, and its fits and iterations use the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No streaming job waits for the watermark to emit rows, so state can be expired with the next batch of data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.ui.enabled": "false",

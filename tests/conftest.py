@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # On tiny inputs, the JVM's optimizing compiler and checksum files cost more than they give.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Honolulu",
             "spark.sql.shuffle.partitions": "8",
