@@ -78,6 +78,18 @@ def comparison_table(scores: DataFrame, grid: Sequence[float] = SHRINKAGE_GRID)
     )
 
 
+def ablation(experiment: Experiment, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
+    """The error of a refit without each ``effect`` in turn, and its ``increase`` over the error with all five.
+
+    The nested models credit whatever two effects share to the one that comes first. This shows what each adds alone.
+    """
+    full = Shrinkage.of(shrinkage)
+    scores = trial_scores(experiment, [*[full._replace(**{effect: math.inf}) for effect in EFFECTS], full])
+    increase = named(increase=f"rmse - max(IF(trial = {len(EFFECTS)}, rmse, NULL)) OVER ()")
+    without_one = scores.select("*", *increase).where(f"trial < {len(EFFECTS)}")
+    return without_one.select(*named(effect=f"{strings(EFFECTS)}[trial]"), "n", "rmse", "increase")
+
+
 def best_shrinkage(curve: DataFrame) -> float:
     """The best shrinkage of a sweep. If no row could be scored, all tie and the smallest is taken."""
     return curve.orderBy(F.desc("is_best"), "lam").first().lam

@@ -32,12 +32,12 @@ QUALITY_CHECKS = (
 )
 
 
-def shape(ratings: DataFrame, movie_stats: DataFrame) -> DataFrame:
+def shape(movie_stats: DataFrame, user_stats: DataFrame) -> DataFrame:
     """One row with the numbers of rows, columns, users, movies and genre combinations."""
-    users = ratings.agg(*named(n_users="count(DISTINCT user_id)"))
+    users = user_stats.agg(*named(n_users="count(*)"))
     combinations = movie_stats.groupBy("genres").agg(*named(n="sum(n)", n_movies="count(*)"))
     others = combinations.agg(*named(n_rows="sum(n)", n_movies="sum(n_movies)", n_genre_combos="count(genres)"))
-    n_cols = F.lit(len(ratings.columns) + len(TEXT_COLUMNS)).alias("n_cols")
+    n_cols = F.lit(len(RATING_COLUMNS) + len(TEXT_COLUMNS)).alias("n_cols")
     return _side_by_side(users, others).fillna(0).select("n_rows", n_cols, "n_users", "n_movies", "n_genre_combos")
 
 

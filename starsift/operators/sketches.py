@@ -1,6 +1,6 @@
 """Approximate statistics from mergeable sketches: one scan, and nothing but the sketches is shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import doubles, named, quoted
@@ -81,5 +81,5 @@ def _quartiles(column: str) -> str:
     return f"percentile_approx({quoted(column)}, {doubles(QUARTILES.values())}, {QUANTILE_ACCURACY})"
 
 
-def _unpack_quartiles() -> list:
+def _unpack_quartiles() -> list[Column]:
     return named(**{name: f"quartiles[{index}]" for index, name in enumerate(QUARTILES)})

@@ -1,11 +1,15 @@
 """Splitting ratings so that a model is judged only on users and movies that it was trained on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
 from starsift.operators.joins import lookup
 from starsift.operators.sampling import draw
+from starsift.session import run_together
+from starsift.sources.scratch import materialize
 from starsift.sources.sizes import sized
 
 HOLDOUT_SHARE = 0.1
@@ -26,9 +30,8 @@ def coverage_label(user_is_new: str, movie_is_new: str) -> str:
 def with_coverage(rows: DataFrame, training: DataFrame) -> DataFrame:
     """``rows`` with their ``coverage``. A known user and a known movie need not occur in the same training row."""
     marked = rows
-    for key in ("movie_id", "user_id"):
-        seen = sized(training.select(key).distinct()).withColumn(f"_has_{key}", F.lit(True))
-        marked = lookup(marked, seen, key, keys_from=rows)
+    for key, seen in _seen_ids(training).items():
+        marked = lookup(marked, seen.withColumn(f"_has_{key}", F.lit(True)), key, keys_from=rows)
     coverage = coverage_label("_has_user_id IS NULL", "_has_movie_id IS NULL")
     return marked.select(*rows.columns, *named(coverage=coverage))
 
@@ -36,8 +39,8 @@ def with_coverage(rows: DataFrame, training: DataFrame) -> DataFrame:
 def known_rows(rows: DataFrame, training: DataFrame) -> DataFrame:
     """The rows whose user and movie both occur in ``training``."""
     known = rows
-    for key in ("movie_id", "user_id"):
-        known = lookup(known, sized(training.select(key).distinct()), key, "left_semi", keys_from=rows)
+    for key, seen in _seen_ids(training).items():
+        known = lookup(known, seen, key, "left_semi", keys_from=rows)
     return known.select(*rows.columns)
 
 
@@ -62,10 +65,20 @@ def split_validation(ratings: DataFrame, share: float = VALIDATION_SHARE, seed:
     return _split(ratings, share, seed, kept="train", withheld="validation", uncovered="dropped").drop("drawn")
 
 
+def _seen_ids(training: DataFrame) -> dict[str, DataFrame]:
+    """The distinct movie ids and the distinct user ids, ready for ``lookup``."""
+    keys = ("movie_id", "user_id")
+    tables = run_together(training.sparkSession, [partial(sized, training.select(key).distinct()) for key in keys])
+    return dict(zip(keys, tables))
+
+
 def _split(ratings: DataFrame, share: float, seed: int, *, kept: str, withheld: str, uncovered: str) -> DataFrame:
-    """Label the rows of a stratified draw. Only the drawn ones go through the coverage joins."""
+    """Label the rows of a stratified draw. The result is cheap to read again, whole or by part.
+
+    Only the drawn rows go through the coverage joins, and are then stored. The others are a filter on a stored table.
+    """
     marked = draw(ratings, share, seed)
     undrawn = marked.where("NOT drawn")
     part = named(part=f"IF(coverage = 'known', '{withheld}', '{uncovered}')")
-    drawn = with_coverage(marked.where("drawn"), undrawn).select(*marked.columns, *part)
+    drawn = materialize(with_coverage(marked.where("drawn"), undrawn).select(*marked.columns, *part))
     return undrawn.withColumn("part", F.lit(kept)).unionByName(drawn)

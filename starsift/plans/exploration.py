@@ -121,7 +121,7 @@ def write_report(draft: Draft, ratings: DataFrame, movies: DataFrame) -> None:
     movie_stats, user_stats = run_together(draft.spark, [partial(materialize, table) for table in shared])
     tables = {
         "column_summary": lambda: profile.summarize(ratings, movie_stats),
-        "shape": lambda: profile.shape(ratings, movie_stats),
+        "shape": lambda: profile.shape(movie_stats, user_stats),
         "ranges": lambda: profile.ranges(ratings, movie_stats),
         "group_statistics": lambda: group_statistics(movie_stats, user_stats, rating_years(ratings)),
         "movies_by_primary_genre": lambda: movies_by_primary_genre(movie_stats),

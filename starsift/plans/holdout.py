@@ -6,7 +6,6 @@ from starsift.operators.features import enrich
 from starsift.operators.splits import HOLDOUT_SEED, HOLDOUT_SHARE, cold_rows, split_holdout
 from starsift.plans.ingest import movie_tables, rating_tables
 from starsift.sources.files import fingerprint
-from starsift.sources.scratch import materialize
 from starsift.sources.snapshots import Draft, Snapshot, run_stage
 
 
@@ -24,7 +23,7 @@ def split_delivery(delivery: Snapshot, output: str, share: float = HOLDOUT_SHARE
     """The stage ``output/holdout_split``: ``dev`` and ``holdout``, published only once their coverage is verified."""
 
     def build(draft: Draft) -> None:
-        split = materialize(split_holdout(delivery.table("ratings"), share, seed))
+        split = split_holdout(delivery.table("ratings"), share, seed)
         movies = delivery.table("movies")
         draft.write(**{part: enrich(split.where(split.part == part), movies) for part in ("dev", "holdout")})
         require_coverage(draft.table("holdout"), draft.table("dev"))

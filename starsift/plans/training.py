@@ -67,7 +67,7 @@ def train_and_judge(
     spark = dev.sparkSession
 
     def build_split(draft: Draft) -> None:
-        rows = materialize(split_validation(dev, share, seed))
+        rows = split_validation(dev, share, seed)
         draft.write(**{part: rows.where(rows.part == part).select(*RATING_COLUMNS) for part in SPLIT_PARTS})
 
     split = run_stage(spark, f"{output}/validation_split", [source, share, seed], build_split)

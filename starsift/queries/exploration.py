@@ -37,7 +37,8 @@ def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_and_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of rows, columns, users, movies and genre combinations, over all rows."""
-    return profile.shape(*_all_rows_and_movies(spark, data_dir))
+    ratings, movie_stats = _all_rows_and_movies(spark, data_dir)
+    return profile.shape(movie_stats, rating_stats(ratings, "user_id"))
 
 
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

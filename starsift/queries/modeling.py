@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.expressions import double, named
-from starsift.models import evaluation, tuning
+from starsift.models import evaluation, tuning, variance
 from starsift.models.effects import DEFAULT_SHRINKAGE, EFFECTS, EffectsModel, fit_effects
 from starsift.models.ensemble import fit_ensemble
 from starsift.models.factors import fit_factors
@@ -118,6 +118,21 @@ def per_effect_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.shrinkage_table(_probe_experiment(spark, data_dir))
 
 
+def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which effects the model could do without: the probe error when each one alone is left out."""
+    return tuning.ablation(_probe_experiment(spark, data_dir))
+
+
+def estimated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie and user shrinkage that the variances of the ratings suggest, without fitting anything."""
+    return variance.estimate_shrinkage(read_valid_ratings(spark, data_dir))
+
+
+def rating_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much users disagree with their own earlier ratings, which limits the error that a model can reach."""
+    return variance.noise_floor(read_valid_ratings(spark, data_dir))
+
+
 def cross_validated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of five shrinkages under five-fold cross-validation, instead of on a single split."""
     return tuning.cross_validate(*training_tables(spark, data_dir))

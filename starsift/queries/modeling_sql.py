@@ -117,6 +117,32 @@ MODEL_COMPARISON = f"""
           UNION ALL
           SELECT 7, 'Regularization', lam, rmse FROM {_BEST_OF_SWEEP})"""
 
+_ABLATIONS = "SELECT range AS run, 4.8::DOUBLE AS lam FROM range(6)"
+
+ABLATION_ERRORS = f"""
+    WITH {fit("ablated", _with_mean(_runs(_ABLATIONS, facts())), omitted_step="run")},
+    errors AS (
+        SELECT run, count(prediction) AS n, {rmse()} AS rmse
+        FROM {scored("ablated", _runs(_ABLATIONS, _PROBE))} GROUP BY run)
+    SELECT {list(LEVELS)}[run + 1] AS effect, coalesce(n, 0) AS n, rmse,
+           rmse - (SELECT rmse FROM errors WHERE run = 5) AS increase
+    FROM ({_ABLATIONS}) LEFT JOIN errors USING (run) WHERE run < 5"""
+
+ESTIMATED_SHRINKAGES = " UNION ALL ".join(
+    f"""SELECT '{effect}' AS effect, count(*) AS n_levels, sum(spread * (n - 1)) / sum(n - 1) AS within_variance,
+               var_samp(mean) - within_variance * avg(1 / n) AS between_variance,
+               CASE WHEN between_variance > 0 THEN within_variance / between_variance END AS lam
+        FROM (SELECT count(*) AS n, avg(rating) AS mean, var_samp(rating) AS spread
+              FROM {facts()} GROUP BY {LEVELS[effect]})"""
+    for effect in ("movie", "user")
+)
+
+NOISE_FLOOR = f"""
+    SELECT count(*) AS n_pairs, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_ratings,
+           count(*) FILTER (n_values > 1) AS n_changed, sqrt(sum(spread * (n - 1)) / sum(n - 1)) AS rmse_floor
+    FROM (SELECT count(*) AS n, count(DISTINCT rating) AS n_values, var_samp(rating) AS spread
+          FROM (SELECT DISTINCT * FROM {facts()}) GROUP BY user_id, movie_id HAVING n > 1)"""
+
 _DEVELOPMENT = facts("(SELECT * FROM ratings UNION ALL SELECT * FROM probe_ratings)")
 
 FINAL_ERROR = f"""

@@ -43,10 +43,11 @@ def snapped(value: str) -> str:
     return f"CASE WHEN abs({value}) <= 1e-9 THEN 0 ELSE {value} END"
 
 
-def fit(model: str, training: str) -> str:
+def fit(model: str, training: str, omitted_step: str = "NULL") -> str:
     """Common table expressions ``<model>_mean`` and ``<model>_<effect>``: a separate row-by-row fit per ``run``.
 
-    ``training`` selects facts with the further columns ``run``, ``lam`` and ``mu``.
+    ``training`` selects facts with the further columns ``run``, ``lam`` and ``mu``. ``omitted_step`` is SQL for
+    the position, from 0, of an effect that a run leaves out.
     """
     tables = [
         f"{model}_0 AS (SELECT * EXCLUDE (title), rating - mu AS residual FROM ({training}))",
@@ -54,7 +55,8 @@ def fit(model: str, training: str) -> str:
     ]
     for step, (effect, level) in enumerate(LEVELS.items()):
         tables.append(f"""{model}_{effect} AS (
-            SELECT run, {level} AS level, count(*) AS n, sum(residual) / (count(*) + lam) AS coef
+            SELECT run, {level} AS level, count(*) AS n,
+                   CASE WHEN {omitted_step} = {step} THEN 0 ELSE sum(residual) / (count(*) + lam) END AS coef
             FROM {model}_{step} GROUP BY run, lam, {level})""")
         tables.append(f"""{model}_{step + 1} AS (
             SELECT r.* REPLACE (residual - coef AS residual)

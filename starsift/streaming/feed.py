@@ -8,10 +8,11 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from starsift.sources.replay import cut_into_deliveries
 from starsift.sources.tables import FEED_SCHEMA
+from starsift.streaming.running import file_reader, start_query
 
 ARRIVAL_HORIZON = "7 days"
 
@@ -25,19 +26,12 @@ def read_events(
     future ``ts`` can lose or double an event. Files must land in the order of ``received_at``, give or take
     ``horizon``. With ``horizon=None`` any order will do, but every event id is then remembered forever.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    events = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    events = file_reader(spark, FEED_SCHEMA, files_per_batch).parquet(folder)
     if horizon is not None:
         events = events.withWatermark("received_at", horizon)
     return events.dropDuplicates(["event_id", "received_at"])
 
 
-def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``, such as '1 minute'; without one, work off what has arrived and stop."""
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", checkpoint).start()
-
-
 class FeedJob(ABC):
     """A job that keeps tables under ``output`` up to date, and resumes from the checkpoint that it keeps there."""
 

@@ -7,7 +7,7 @@ from starsift.operators.features import with_rating_year
 from starsift.sources import delimited
 from starsift.sources.replay import cut_into_deliveries, export_lines
 from starsift.sources.tables import RATINGS_SCHEMA
-from starsift.streaming.feed import start_query
+from starsift.streaming.running import file_reader, start_query
 
 
 class RatingFileIngest:
@@ -23,11 +23,9 @@ class RatingFileIngest:
     def start(
         self, folder: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> list[StreamingQuery]:
-        """Start or resume both queries. A file is loaded however old its modification time is."""
-        reader = self.spark.readStream.schema(delimited.TEXT_SCHEMA).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        parsed = delimited.parse_rating_lines(reader.text(folder))
+        """Start or resume the queries of both tables."""
+        lines = file_reader(self.spark, delimited.TEXT_SCHEMA, files_per_batch).text(folder)
+        parsed = delimited.parse_rating_lines(lines)
         tables = {
             "ratings": with_rating_year(delimited.accepted_ratings(parsed)),
             "rejected_ratings": delimited.rejected_lines(parsed),

@@ -116,6 +116,11 @@ def test_every_covered_row_gets_finite_predictions(request, spark, query, table,
     assert np.isfinite(result.drop_columns(list(RATING_COLUMNS)).to_pandas()).all(axis=None)
 
 
+def test_an_empty_catalogue_gives_no_recommendations(training, ensemble):
+    ratings, movies = training
+    assert recommend_by_factors(ensemble.factors, ratings, movies.where("movie_id < 0")).isEmpty()
+
+
 def test_factor_recommendations_on_odd_tables(spark, awkward_dir, empty_dir):
     """User 50 has rated all but three of the candidates."""
     lists = recommending.factor_model_recommendations(spark, awkward_dir).toPandas()
