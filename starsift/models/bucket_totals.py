@@ -29,6 +29,7 @@ class Runs(NamedTuple):
     """What to measure: every head, a pair of a movie and a user shrinkage, on every split."""
 
     train_slices: Sequence[Sequence[int]]
+    train_years: Sequence[Sequence[int | None]]
     test_slices: Sequence[int]
     means: Sequence[float]
     heads: Sequence[tuple[float, float]]
@@ -73,8 +74,9 @@ class _Bucket:
     """A bucket's rows, grouped once in all the ways that the runs need."""
 
     def __init__(self, runs: Runs, rows: pa.Table, heavy_users: pa.Table | None):
-        self.runs, self.rows, self.heavy_users = runs, rows, heavy_users
-        self.rating, self.slice, self.seen = (rows[name].to_numpy() for name in ("rating", "slice", "seen"))
+        self.runs, self.heavy_users = runs, heavy_users
+        self.rating, self.slice = rows["rating"].to_numpy(), rows["slice"].to_numpy()
+        self.movie_totals = pc.list_flatten(rows["movie_totals"]).to_numpy().reshape(len(rows), -1, 2)
         self.users = _Groups.by(rows["user_id"].combine_chunks())
         self.levels = {effect: _Groups.by(rows[effect].combine_chunks()) for effect in LATER_EFFECTS}
         self.names = {effect: groups.values.cast(pa.string()) for effect, groups in self.levels.items()}
@@ -87,7 +89,7 @@ class _Bucket:
         train = np.flatnonzero(np.isin(self.slice, self.runs.train_slices[split]))
         tested = np.flatnonzero(self.slice == self.runs.test_slices[split])
         user_n = self._completed(self.users.among(train).add_up(), "n", split, head=0)
-        known = tested[self.seen[tested] & (user_n[self.users.of_row[tested]] > 0)]
+        known = self._with_known_levels(tested, split, user_n)
         test = tested if self.runs.score_unseen else known
         yield from self._overlaps(split, train, test)
 
@@ -107,11 +109,18 @@ class _Bucket:
             sums = {"residual": _per_head(residuals[effect]), "error": _per_head(errors[effect])}
             yield _table(split, effect, level=self.names[effect], **counts, **sums)
 
+    def _with_known_levels(self, rows: np.ndarray, split: int, user_n: np.ndarray) -> np.ndarray:
+        """The rows whose user and movie occur in training; unless unseen levels are scored, their year must too."""
+        years = self.levels["rating_year"]
+        year_known = np.array([year in self.runs.train_years[split] for year in years.values.to_pylist()])
+        known = (self.movie_totals[rows, split, 0] > 0) & (user_n[self.users.of_row[rows]] > 0)
+        return rows[known & (year_known[years.of_row[rows]] | self.runs.score_unseen)]
+
     def _unexplained(self, split: int, train: np.ndarray, user_n: np.ndarray) -> Iterator[np.ndarray]:
         """Per head, every rating minus the mean and its movie and user effects. Without training rows, these are 0."""
         mu, training_users = self.runs.means[split], self.users.among(train)
-        movie_n = self.rows[f"n_{split}"].to_numpy()
-        movie_excess = self.rows[f"total_{split}"].to_numpy() - movie_n * mu
+        movie_n, movie_total = self.movie_totals[:, split].T
+        movie_excess = movie_total - movie_n * mu
         centred, movie_n, user_n = self.rating - mu, np.maximum(movie_n, 1.0), np.maximum(user_n, 1.0)
         for head, (movie_shrinkage, user_shrinkage) in enumerate(self.runs.heads):
             left = centred - movie_excess / (movie_n + movie_shrinkage)

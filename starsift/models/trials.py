@@ -63,11 +63,10 @@ class Experiment:
         self._splits = list(splits)
         rows = with_rating_year(ratings).select("user_id", "movie_id", "rating", "rating_year", "slice")
 
-        totals = {}
-        for s, split in enumerate(splits):
-            totals[f"n_{s}"] = f"count_if({split.trains})"
-            totals[f"total_{s}"] = f"sum(IF({split.trains}, rating, 0))"
-        per_movie = rows.groupBy("movie_id").agg(*named(**totals)).join(movie_levels(movies), "movie_id", "left")
+        # One array holds the movie's training count and total for each split in turn.
+        totals = ", ".join(f"count_if({split.trains}), sum(IF({split.trains}, rating, 0))" for split in splits)
+        per_movie = rows.groupBy("movie_id").agg(*named(movie_totals=f"array({totals})"))
+        per_movie = per_movie.join(movie_levels(movies), "movie_id", "left")
         per_year = rows.groupBy("slice", "rating_year").agg(*named(n="count(*)", total="sum(rating)"))
         find_heavy_users = partial(heavy_keys, rows, "user_id", ratings_per_user_shard)
         per_movie, self._years, self._heavy_users = run_together(
@@ -116,7 +115,7 @@ class Experiment:
 
     def _total_buckets(self, heads: Sequence[tuple[float, float]], score_unseen: bool) -> DataFrame:
         """``bucket_totals`` for every split and head, which is a pair of a movie and a user shrinkage."""
-        n_values = sum(year.n for year in self._years) * len(self._rows.columns)
+        n_values = sum(year.n for year in self._years) * (len(self._rows.columns) + 2 * len(self._splits))
         n_buckets = max(math.ceil(n_values / VALUES_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
         n_tasks = min(n_buckets, 4 * parallelism(self.spark))
 
@@ -126,17 +125,17 @@ class Experiment:
 
         runs = bucket_totals.Runs(
             train_slices=[split.train for split in self._splits],
+            train_years=[list({year.rating_year for year in self._training_years(split)}) for split in self._splits],
             test_slices=[split.test for split in self._splits],
             means=[mean or 0.0 for mean in self.means],
             heads=heads,
             score_unseen=score_unseen,
         )
         total = partial(bucket_totals.total_bucket, runs)
-        rows = self._rows.select("*", *named(seen=self._is_seen(check_year=not score_unseen)))
         if self._heavy_users is None:
-            return by_bucket(rows, "0").applyInArrow(lambda bucket: total(bucket), bucket_totals.SCHEMA)
+            return by_bucket(self._rows, "0").applyInArrow(lambda bucket: total(bucket), bucket_totals.SCHEMA)
 
-        rows = lookup(rows, self._heavy_users, "user_id")
+        rows = lookup(self._rows, self._heavy_users, "user_id")
         spread = by_bucket(rows, "pmod(xxhash64(spark_partition_id(), movie_id), coalesce(n_shards, 1))")
         complete = materialize(self._total_heavy_users(heads))
         copies = complete.select("*", *named(shard="explode(sequence(0L, n_shards - 1))"))
@@ -147,7 +146,7 @@ class Experiment:
     def _total_heavy_users(self, heads: Sequence[tuple[float, float]]) -> DataFrame:
         """The training totals of the users that no single bucket holds whole, per split and head."""
         splits = ", ".join(
-            f"{s}, {split.trains}, n_{s}, total_{s}, {double(mean)}"
+            f"{s}, {split.trains}, movie_totals[{2 * s}], movie_totals[{2 * s + 1}], {double(mean)}"
             for s, (split, mean) in enumerate(zip(self._splits, self.means))
         )
         per_split = f"stack({len(self._splits)}, {splits}) AS (split, trains, movie_n, movie_total, mu)"
@@ -161,15 +160,6 @@ class Experiment:
             .agg(*named(n="count(*)", total=f"sum(rating - mu - {b_movie})"))
         )
 
-    def _is_seen(self, *, check_year: bool) -> str:
-        """SQL for whether a row's movie, and its rating year, occur in the training of the split that tests it."""
-        cases = []
-        for s, split in enumerate(self._splits):
-            years = sorted({year.rating_year or 0 for year in self._training_years(split)})
-            has_year = f"coalesce(rating_year, 0) IN ({', '.join(map(str, years))})" if check_year and years else "true"
-            cases.append(f"WHEN {split.test} THEN n_{s} > 0 AND {has_year}")
-        return f"CASE slice {' '.join(cases)} ELSE false END"
-
     def _training_years(self, split: Split) -> list[Row]:
         return [year for year in self._years if year.slice in split.train]
 

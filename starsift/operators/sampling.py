@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import bigints, double, doubles, named, quoted
 from starsift.operators.quantiles import count_values, quantiles
-from starsift.session import parallelism, run_together
+from starsift.session import run_together, tasks_for
 from starsift.sources.scratch import materialize
 
 # The quantiles of the outcome at which strata are cut.
@@ -29,6 +29,7 @@ BAND_WIDTH = 5.0
 
 # Identical rows are numbered in runs of this length, so that any number of copies is spread over the cluster.
 COPIES_PER_RUN = 10_000
+COPIES_PER_TASK = 1_000_000
 
 MAX_ATTEMPTS = 3
 MIN_TICKET, MAX_TICKET = -(2**63), 2**63 - 1
@@ -78,7 +79,7 @@ def draw(rows: DataFrame, share: float, seed: int, outcome: str = "rating") -> D
         rows.sparkSession, [partial(_measure_strata, rows, outcome), partial(materialize, distinct_rows)]
     )
     quotas = [math.ceil(Fraction(str(share)) * n) for n in sizes]
-    candidates = _number_copies(counted).withColumn("stratum", strata.number_of(outcome))
+    candidates = _number_copies(counted, sum(sizes)).withColumn("stratum", strata.number_of(outcome))
 
     # New tickets are handed out in the freak case that a band misses or two tickets tie for the last place. The row
     # count enters them so that they are uniform even among rows that a draw with the same seed left over.
@@ -101,11 +102,11 @@ def _measure_strata(rows: DataFrame, outcome: str) -> tuple[Strata, list[int]]:
     return strata, [stratum.n for stratum in sorted(strata.table().collect())] or [0]
 
 
-def _number_copies(counted: DataFrame) -> DataFrame:
+def _number_copies(counted: DataFrame, n_rows: int) -> DataFrame:
     """Repeat each distinct row ``_copies`` times, with a ``_copy`` number that tells the repeats apart."""
     originals = counted.select("*", *named(_copy="1L"))
     runs = counted.where("_copies > 1").select("*", *named(_first=f"explode(sequence(2L, _copies, {COPIES_PER_RUN}L))"))
-    spread = runs.repartition(parallelism(counted.sparkSession), "_hash", "_first")
+    spread = runs.repartition(tasks_for(counted.sparkSession, n_rows, COPIES_PER_TASK), "_hash", "_first")
     copy = named(_copy=f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_RUN - 1})))")
     return originals.union(spread.select(*map(quoted, counted.columns), *copy))
 

@@ -1,7 +1,9 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,24 +18,40 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A study compiles several hundred classes, and its fits and iterations use the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # No streaming job waits for the watermark to emit rows, so state can be expired with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. No result depends on them, nor on the time zone."""
-    builder = SparkSession.builder.appName("starsift").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("starsift").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session until the block ends."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Enough tasks for ``n_rows``: at least one per core, and at most the session's ``parallelism``."""
+    return min(max(math.ceil(n_rows / rows_per_task), spark.sparkContext.defaultParallelism), parallelism(spark))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that the cluster is not idle during their small stages.
 

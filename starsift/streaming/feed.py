@@ -4,17 +4,22 @@ Spark's state store holds what a watermark can expire. Totals that live forever,
 an ``IncrementalTable`` instead, to which each micro-batch adds only its own contribution under its batch number.
 """
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.session import settings, tasks_for
 from starsift.sources.replay import cut_into_deliveries
 from starsift.sources.tables import FEED_SCHEMA
 from starsift.streaming.running import file_reader, start_query
 
 ARRIVAL_HORIZON = "7 days"
+EVENTS_PER_STATE_PARTITION = 100_000
+
+_starting = threading.Lock()
 
 
 def read_events(
@@ -51,20 +56,32 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as it is now."""
 
-    def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job on the result of ``read_events``."""
+    def start(
+        self, events: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job on the result of ``read_events``.
+
+        The first start fixes the number of ``state_partitions``, by default at the session's shuffle partitions.
+        """
         writer = self.transform(events).writeStream.outputMode("update").foreachBatch(self._process)
-        return start_query(writer, f"{self.output}/checkpoint", interval)
+        # No job waits for the watermark to emit rows, so state can be expired along with the next batch of data.
+        query_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if state_partitions:
+            query_settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A query takes its own copy of the session's settings when it starts.
+        with _starting, settings(self.spark, query_settings):
+            return start_query(writer, f"{self.output}/checkpoint", interval)
 
     def backfill(self, feed: DataFrame, folder: str, n_deliveries: int) -> DataFrame:
         """Play an archived ``feed`` into ``folder`` in arrival order, resuming the job after each delivery."""
+        state_partitions = tasks_for(self.spark, feed.count(), EVENTS_PER_STATE_PARTITION)
         for delivery in cut_into_deliveries(feed, F.unix_micros("received_at"), n_deliveries):
             delivery.write.mode("append").parquet(folder)
-            self.start(read_events(self.spark, folder)).awaitTermination()
+            self.start(read_events(self.spark, folder), state_partitions=state_partitions).awaitTermination()
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        """Compute the batch once, which also gives it a true size. Batches that only expire state are empty."""
+        """Compute the batch once, which also gives it a true size. One of nothing but redeliveries is empty."""
         batch.persist()
         try:
             if batch.count():

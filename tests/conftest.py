@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from starsift.session import build_session
+from starsift.session import build_session, settings
 from tests import datasets
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

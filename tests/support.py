@@ -1,7 +1,5 @@
 """Building small inputs and comparing results."""
 
-from contextlib import contextmanager
-
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -34,18 +32,6 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as connection:

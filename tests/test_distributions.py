@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from starsift.operators import quantiles
 from starsift.operators.distributions import BoxPlot, histogram
 from starsift.operators.ranking import rank_all, top, top_per_group
-from tests.support import frame, plan_of, rows_of, settings
+from starsift.session import settings
+from tests.support import frame, plan_of, rows_of
 
 
 @pytest.fixture

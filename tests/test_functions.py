@@ -4,7 +4,8 @@ import pytest
 
 from starsift.functions import dates, movies, numbers, text
 from starsift.functions.expressions import bigints, double, doubles, named
-from tests.support import frame, settings
+from starsift.session import settings
+from tests.support import frame
 
 NAN, INF = float("nan"), float("inf")
 

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import heavy_keys, lookup, lookup_all, narrow_to
+from starsift.session import settings
 from starsift.sources.sizes import fits_broadcast
-from tests.support import plan_of, rows_of, settings
+from tests.support import plan_of, rows_of
 
 N_ROWS = 90_000
 

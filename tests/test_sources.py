@@ -3,12 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from starsift.session import settings
 from starsift.sources import delimited, files, replay, snapshots
 from starsift.sources.incremental import IncrementalTable
 from starsift.sources.scratch import materialize, shared_folder
 from starsift.sources.tables import LINES_SCHEMA
 from tests.datasets import ODD_RATING_LINES
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 
 
 def test_lines_come_back_from_files_unchanged_and_in_order(spark, tmp_path, monkeypatch):
