@@ -1,7 +1,5 @@
 """Splitting delimited text and parsing its fields strictly."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +11,11 @@ DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *\z"
 
 
 def split_fields(line: ColumnOrName, delimiter: str) -> Column:
-    """The fields between occurrences of a literal delimiter. Quotes are plain text and empty fields are kept."""
-    return F.split(line, re.escape(delimiter))
+    """The fields of one line between occurrences of a literal delimiter. Quotes are plain text; empty fields stay.
+
+    The delimiter first becomes a line break, since splitting at more than one character compiles a pattern per row.
+    """
+    return F.split(F.replace(line, F.lit(delimiter), F.lit("\n")), "\n")
 
 
 def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:

@@ -13,7 +13,7 @@ class SavedModel(ABC):
 
     @abstractmethod
     def write_to(self, draft: Draft) -> None:
-        """Add the model's tables and settings to ``draft``."""
+        """Add the model's tables and settings to ``draft``, and name its ``kind`` in ``draft.info``."""
 
     @classmethod
     @abstractmethod

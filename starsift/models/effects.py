@@ -66,6 +66,7 @@ class EffectsModel(SavedModel):
 
     mu: float | None
     n: int
+    shrinkage: Shrinkage
     effects: Mapping[str, DataFrame]
 
     def predict(self, rows: DataFrame, movies: DataFrame) -> DataFrame:
@@ -113,12 +114,12 @@ class EffectsModel(SavedModel):
 
     def write_to(self, draft: Draft) -> None:
         draft.write(**{f"{effect}_effect": table for effect, table in self.effects.items()})
-        draft.info.update(mu=self.mu, n=self.n, effects=list(self.effects))
+        draft.info.update(kind="effects", mu=self.mu, n=self.n, shrinkage=self.shrinkage, effects=list(self.effects))
 
     @classmethod
     def read_from(cls, snapshot: Snapshot) -> Self:
         effects = {effect: snapshot.table(f"{effect}_effect") for effect in snapshot.info["effects"]}
-        return cls(snapshot.info["mu"], snapshot.info["n"], effects)
+        return cls(snapshot.info["mu"], snapshot.info["n"], Shrinkage(*snapshot.info["shrinkage"]), effects)
 
 
 def fit_effects(
@@ -157,7 +158,7 @@ def fit_effects(
     rating_year = _fit_level(_subtract(cells, "release_year", "rating_year"), "rating_year", shrinkage.rating_year)
 
     movie = per_movie.select("movie_id", "n", "coef")
-    return EffectsModel(mu, n, dict(zip(EFFECTS, [movie, user, genres, release_year, rating_year])))
+    return EffectsModel(mu, n, shrinkage, dict(zip(EFFECTS, [movie, user, genres, release_year, rating_year])))
 
 
 def overall_mean(stats: DataFrame) -> tuple[int, float | None]:

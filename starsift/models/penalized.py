@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import double, named
 from starsift.models.base import SavedModel
-from starsift.models.effects import DEFAULT_SHRINKAGE, EffectsModel, attach_year_table, overall_mean
+from starsift.models.effects import DEFAULT_SHRINKAGE, EffectsModel, Shrinkage, attach_year_table, overall_mean
 from starsift.operators.aggregates import rating_stats
 from starsift.operators.features import movie_levels
 from starsift.operators.joins import lookup
@@ -42,7 +42,7 @@ class JointFit(SavedModel):
 
     def write_to(self, draft: Draft) -> None:
         self.model.write_to(draft)
-        draft.info.update(loss=self.loss, lower_bound=self.lower_bound, iterations=self.iterations)
+        draft.info.update(kind="joint", loss=self.loss, lower_bound=self.lower_bound, iterations=self.iterations)
 
     @classmethod
     def read_from(cls, snapshot: Snapshot) -> Self:
@@ -73,7 +73,8 @@ def fit_jointly(
         loss, lower_bound = _bracket_minimum(movie_side, users, lam)
         logger.info("iteration %d: loss %.4f, minimum at least %.4f", iteration, loss, lower_bound)
         if loss <= (1 + tolerance) * lower_bound:
-            return JointFit(EffectsModel(mu, n, _effect_tables(movie_side, users)), loss, lower_bound, iteration)
+            model = EffectsModel(mu, n, Shrinkage.of(penalty), _effect_tables(movie_side, users))
+            return JointFit(model, loss, lower_bound, iteration)
         movie_totals = materialize(_total_per_movie(rows, users, movie_side))
     raise RuntimeError(f"the joint fit did not converge in {max_iterations} iterations")
 
@@ -147,7 +148,7 @@ def _bracket_minimum(movie_side: DataFrame, users: DataFrame, lam: str) -> tuple
     ]
     stacked = reduce(DataFrame.union, [part.select("loss", "slack") for part in parts])
     loss, slack = stacked.selectExpr("coalesce(sum(loss), 0)", "coalesce(sum(slack), 0)").first()
-    return loss, loss - slack
+    return loss, max(loss - slack, 0.0)
 
 
 def _effect_tables(movie_side: DataFrame, users: DataFrame) -> dict[str, DataFrame]:

@@ -15,13 +15,13 @@ logger = logging.getLogger(__name__)
 def rating_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The ``ratings`` and the ``rejected_ratings`` in the text files at ``path``."""
     parsed = delimited.parse_rating_lines(delimited.read_lines(spark, path))
-    return {"ratings": delimited.accepted_ratings(parsed), "rejected_ratings": delimited.rejected_lines(parsed)}
+    return {"ratings": delimited.accepted_ratings(parsed), "rejected_ratings": delimited.rejected_ratings(parsed)}
 
 
 def movie_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The ``movies`` and the ``rejected_movies`` in the text files at ``path``."""
     parsed = delimited.parse_movie_lines(delimited.read_lines(spark, path))
-    return {"movies": delimited.accepted_movies(parsed), "rejected_movies": delimited.rejected_lines(parsed)}
+    return {"movies": delimited.accepted_movies(parsed), "rejected_movies": delimited.rejected_movies(parsed)}
 
 
 def ingest_ratings(spark: SparkSession, ratings_path: str, output: str) -> Snapshot:

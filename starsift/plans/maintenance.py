@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import on_scale
-from starsift.models.effects import DEFAULT_SHRINKAGE, EffectsModel, fit_effects
+from starsift.models.effects import EffectsModel, fit_effects
 from starsift.operators.joins import equi_join
 from starsift.operators.upserts import CLAIM_TYPE, PAIR, claims_that_win, strongest_claims, upsert_movies
 from starsift.plans.ingest import movie_tables
@@ -70,17 +70,19 @@ class CurrentRatings:
         return self._claims.read().select(*PAIR, "claim.rating", "claim.ts")
 
 
-def refresh_model(
-    model_path: str, history: DataFrame, feed: DataFrame, movies: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE
-) -> DataFrame:
+def refresh_model(model_path: str, history: DataFrame, feed: DataFrame, movies: DataFrame) -> DataFrame:
     """Publish a new version of a saved model, and return its coefficients beside the ones before (``old_coef``).
 
-    New ratings move the mean and with it every effect, so the model is fitted anew, on the valid ratings of
-    ``history`` and each valid event of ``feed`` once. Nothing is accumulated, so a rerun counts no event twice.
+    New ratings move the mean and with it every effect, so the model is fitted anew with its own shrinkage, on the
+    valid ratings of ``history`` and each valid event of ``feed`` once. Nothing is accumulated, so a rerun counts no
+    event twice.
     """
     spark = history.sparkSession
-    old = EffectsModel.load(spark, model_path)
+    saved = open_snapshot(spark, model_path)
+    if saved.info.get("kind") != "effects":
+        raise ValueError(f"{model_path} does not hold a plain additive model, the only kind that can be refreshed")
+    old = EffectsModel.read_from(saved)
     events = materialize(feed.where(on_scale()).select("event_id", *RATING_COLUMNS).distinct().drop("event_id"))
-    new = fit_effects(history.where(on_scale()).unionByName(events), movies, shrinkage).save(spark, model_path)
+    new = fit_effects(history.where(on_scale()).unionByName(events), movies, old.shrinkage).save(spark, model_path)
     before = old.coefficients().selectExpr("effect", "level", "coef AS old_coef")
     return equi_join(new.coefficients(), before, ["effect", "level"], "left", null_safe=True)

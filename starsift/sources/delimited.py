@@ -11,6 +11,9 @@ from starsift.sources.tables import RATING_COLUMNS
 DELIMITER = "::"
 TEXT_SCHEMA = "line string"
 
+# Nearly every rating line has this form, and is then certainly 'ok'.
+PLAIN_RATING_LINE = r"\A[0-9]{1,18}::[0-9]{1,18}::(?:0\.5|[1-4](?:\.[05])?|5(?:\.0)?)::1?[0-9]{1,9}\z"
+
 RATING_STATUS = f"""
     CASE WHEN n_fields != {len(RATING_COLUMNS)} THEN 'bad_shape'
          WHEN user_id IS NULL OR movie_id IS NULL THEN 'bad_id'
@@ -67,9 +70,13 @@ def accepted_movies(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'ok'").groupBy("movie_id").agg(*last).select("movie_id", "last.*", "n_lines")
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to quarantine, with their raw text, their status and whichever fields did parse."""
-    return parsed.where("status != 'ok'").drop("position")
+def rejected_ratings(parsed: DataFrame) -> DataFrame:
+    """The lines to quarantine, with their status and whichever fields did parse. Plain lines are not even parsed."""
+    return parsed.where(~F.col("line").rlike(PLAIN_RATING_LINE)).where("status != 'ok'")
+
+
+def rejected_movies(parsed: DataFrame) -> DataFrame:
+    return parsed.where("status != 'ok'").select("line", "status")
 
 
 def _parse(lines: DataFrame, **columns: Column) -> DataFrame:

@@ -41,8 +41,13 @@ class Snapshot:
         return f"{self.path}/{self.version}/{name}"
 
     def table(self, name: str) -> DataFrame:
+        self.require(name)
         return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.location(name))
 
+    def require(self, name: str) -> None:
+        if name not in self.schemas:
+            raise FileNotFoundError(f"{self.path} has no table {name}, only {', '.join(sorted(self.schemas))}")
+
 
 class Draft(Snapshot):
     """A version that is still being written."""
@@ -81,7 +86,10 @@ def open_snapshot(spark: SparkSession, path: str, version: str | None = None) ->
 def locate_table(spark: SparkSession, path: str, name: str) -> str:
     """The Parquet folder of the newest table ``name`` if ``path`` is a job's output, and otherwise ``path`` itself."""
     newest = find_snapshot(spark, path)
-    return path if newest is None else newest.location(name)
+    if newest is None:
+        return path
+    newest.require(name)
+    return newest.location(name)
 
 
 @contextmanager

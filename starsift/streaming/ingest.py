@@ -28,7 +28,7 @@ class RatingFileIngest:
         parsed = delimited.parse_rating_lines(lines)
         tables = {
             "ratings": with_rating_year(delimited.accepted_ratings(parsed)),
-            "rejected_ratings": delimited.rejected_lines(parsed),
+            "rejected_ratings": delimited.rejected_ratings(parsed),
         }
         return [
             start_query(
@@ -40,7 +40,7 @@ class RatingFileIngest:
         ]
 
     def backfill(self, lines: DataFrame, folder: str, n_deliveries: int) -> DataFrame:
-        """Play archived ``lines`` into ``folder``, resuming the job after each delivery."""
+        """Play archived ``lines`` into ``folder``, resuming after each delivery. Every call adds them anew."""
         for delivery in cut_into_deliveries(lines, "line_no", n_deliveries):
             for query in self.start(export_lines(delivery, folder)):
                 query.awaitTermination()

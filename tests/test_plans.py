@@ -9,6 +9,7 @@ import pytest
 from starsift.models import tuning
 from starsift.models.effects import EffectsModel, Shrinkage, fit_effects
 from starsift.models.evaluation import LADDER_LABELS
+from starsift.models.penalized import JointFit
 from starsift.operators.features import enrich
 from starsift.plans import exploration, holdout, ingest, maintenance, training
 from starsift.plans.study import run_study
@@ -150,10 +151,15 @@ def test_merging_feeds_in_any_order_and_again_gives_the_same_ratings(spark, tmp_
 
 def test_refreshing_twice_counts_no_event_twice_and_keeps_the_old_model(spark, awkward_dir, tmp_path):
     path = str(tmp_path)
-    original = fit_effects(*modeling.training_tables(spark, awkward_dir))
+    original = fit_effects(*modeling.training_tables(spark, awkward_dir), Shrinkage(1, 2, 3, 4, 5))
     original.save(spark, path)
     tables = [read_table(spark, awkward_dir, name) for name in ("ratings", "rating_feed", "movies")]
     first, second = (maintenance.refresh_model(path, *tables).drop("old_coef").toArrow() for _ in range(2))
     assert_same_table(second, first)
     oldest, newest = EffectsModel.load(spark, path, list_versions(spark, path)[0]), EffectsModel.load(spark, path)
     assert oldest.n == original.n < newest.n
+    assert newest.shrinkage == original.shrinkage
+
+    JointFit(original, loss=1.0, lower_bound=1.0, iterations=1).save(spark, path)
+    with pytest.raises(ValueError, match="plain additive model"):
+        maintenance.refresh_model(path, *tables)
