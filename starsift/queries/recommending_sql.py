@@ -1,4 +1,4 @@
-"""What the list queries return, in DuckDB's SQL. It tries every pair, so it suits small tables only."""
+"""What the list queries return, in DuckDB's SQL."""
 
 from starsift.queries.shared_sql import PRIMARY_GENRE, VALID, facts, single_fit, single_scored
 
@@ -12,22 +12,25 @@ BEST_MOVIES_PER_GENRE = f"""
            movie_id, title, n, avg_rating, score
     FROM scores WHERE genre IS NOT NULL QUALIFY place <= 10"""
 
-_UNRATED_CANDIDATES = f"""
+_USERS_AND_CANDIDATES = f"""
     {single_fit("shrunk", 4.8)},
     training AS {single_scored("shrunk", facts())},
-    unrated AS (
-        SELECT * FROM (
-            SELECT * FROM (SELECT DISTINCT user_id, mu + b_user AS base FROM training),
-                          (SELECT DISTINCT movie_id, n_movie, b_movie + b_genres + b_release_year AS appeal
-                           FROM training SEMI JOIN movies USING (movie_id)))
-        ANTI JOIN training USING (user_id, movie_id))"""
+    users AS (SELECT DISTINCT user_id, n_user, mu + b_user AS base FROM training),
+    candidates AS (
+        SELECT DISTINCT movie_id, n_movie, b_movie + b_genres + b_release_year AS appeal
+        FROM training SEMI JOIN movies USING (movie_id))"""
 
 
 def _lists(order: str) -> str:
+    """A user with n ratings has ten unrated candidates among the first n + 10, if there are that many."""
     return f"""
-        SELECT user_id, CAST(place AS INTEGER) AS place, movie_id, base + appeal AS score
-        FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {order} DESC, movie_id) AS place FROM unrated)
-        WHERE place <= 10"""
+        SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY position) AS INTEGER) AS place,
+               movie_id, base + appeal AS score
+        FROM (SELECT *, unnest(generate_series(1, n_user + 10)) AS position FROM users)
+        JOIN (SELECT *, row_number() OVER (ORDER BY {order} DESC, movie_id) AS position FROM candidates)
+            USING (position)
+        ANTI JOIN training USING (user_id, movie_id)
+        QUALIFY place <= 10"""
 
 
 def _list_quality(method: str, order: str) -> str:
@@ -39,10 +42,10 @@ def _list_quality(method: str, order: str) -> str:
               FROM liked LEFT JOIN ({_lists(order)}) USING (user_id, movie_id) GROUP BY user_id)"""
 
 
-RECOMMENDATIONS = f"WITH {_UNRATED_CANDIDATES} {_lists('round(appeal, 9)')}"
+RECOMMENDATIONS = f"WITH {_USERS_AND_CANDIDATES} {_lists('round(appeal, 9)')}"
 
 RECOMMENDATION_QUALITY = f"""
-    WITH {_UNRATED_CANDIDATES},
+    WITH {_USERS_AND_CANDIDATES},
     liked AS (
         SELECT DISTINCT user_id, movie_id FROM exam_ratings ANTI JOIN training USING (user_id, movie_id)
         WHERE rating BETWEEN 4 AND 5 AND user_id IN (SELECT user_id FROM training))
