@@ -1,6 +1,7 @@
 """Measuring the test error of many additive models for about the price of one fit.
 
-A trial is a shrinkage, and a run is a trial on one split of an experiment. Ratings are never copied per run:
+A trial is a shrinkage, and a run is a trial on one split of an experiment. A trial's head is its movie and its user
+shrinkage; trials with the same head share all work on single ratings. Ratings are never copied per run:
 
 1. They are totalled per movie, which gives the movie effect of every run.
 2. They are shuffled once, into buckets of whole users. A task fits the user effect of every run on its bucket, and
@@ -98,9 +99,8 @@ class Experiment:
         totals = materialize(_add_up_buckets(self._total_buckets(heads, score_unseen)))
         overlaps = totals.where("head IS NULL").select(*TOTALS_KEY, *COUNTS)
 
-        trials_of_head = [[str(t) for t, trial in enumerate(trials) if trial[:2] == head] for head in heads]
-        trial = "explode(array(" + ", ".join(f"array({', '.join(some)})" for some in trials_of_head) + ")[head])"
-        runs = totals.where("head IS NOT NULL").select(*named(trial=trial), "split", "effect", "level", *MEASURES)
+        trial = _trials_of_head(trials, heads).alias("trial")
+        runs = totals.where("head IS NOT NULL").select(trial, "split", "effect", "level", *MEASURES)
         for effect in LATER_EFFECTS:
             runs = _fit_effect(runs, overlaps, effect, [getattr(trial, effect) for trial in trials])
             if effect != LATER_EFFECTS[-1]:
@@ -114,7 +114,7 @@ class Experiment:
         return stacked.groupBy("trial", "split").agg(*outcome)
 
     def _total_buckets(self, heads: Sequence[tuple[float, float]], score_unseen: bool) -> DataFrame:
-        """``bucket_totals`` for every split and head, which is a pair of a movie and a user shrinkage."""
+        """``bucket_totals`` for every split and head."""
         n_values = sum(year.n for year in self._years) * (len(self._rows.columns) + 2 * len(self._splits))
         n_buckets = max(math.ceil(n_values / VALUES_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
         n_tasks = min(n_buckets, 4 * parallelism(self.spark))
@@ -172,6 +172,13 @@ def _add_up_buckets(totals: DataFrame) -> DataFrame:
     return per_head.groupBy(*TOTALS_KEY, "head").agg(*_sums([*COUNTS, "n_cold"]), *of_head)
 
 
+def _trials_of_head(trials: Sequence[Shrinkage], heads: Sequence[tuple[float, float]]) -> Column:
+    """A generator of the numbers of the trials that share a row's ``head``."""
+    numbers = [", ".join(str(number) for number, trial in enumerate(trials) if trial[:2] == head) for head in heads]
+    table = ", ".join(f"array({of_head})" for of_head in numbers)
+    return F.explode(F.expr(f"array({table})[head]"))
+
+
 def _fit_effect(runs: DataFrame, overlaps: DataFrame, effect: str, shrinkages: Sequence[float]) -> DataFrame:
     """Fit ``effect`` in every run, and replace the rows of its levels by corrections to the other rows.
 

@@ -23,7 +23,8 @@ VALUES_PER_RANGE = 32_768
 def count_values(rows: DataFrame, value: ColumnOrName, groups: Sequence[str] = ()) -> DataFrame:
     """Store how often (``n``) each ``value`` occurs per group, in numbered ranges of ascending values.
 
-    Null, NaN and infinite values are counted together under null.
+    Null, NaN and infinite values are counted together under null. Values that are sums of doubles must come from a
+    stored table: a retried task could add them in another order, and shuffle the result to another place.
     """
     counts = rows.groupBy(*groups, finite(value).alias("value")).agg(*named(n="count(*)"))
     numbering = named(range=f"monotonically_increasing_id() DIV {VALUES_PER_RANGE}")

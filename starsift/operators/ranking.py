@@ -29,7 +29,8 @@ def rank_all(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """All rows, with a 64-bit ``place`` that counts from 1 without gaps.
 
     A window over the whole table would run in one task. Here the rows are sorted into ranges and numbered within
-    each; only one row per range is then collected, to find where the ranges start.
+    each; only one row per range is then collected, to find where the ranges start. To order by sums of doubles, store
+    them first: a retried task could add them in another order, and send a row to another range.
     """
     numbering = named(_range="spark_partition_id()", _row="monotonically_increasing_id()")
     ranges = materialize(rows.orderBy(*order).select("*", *numbering))

@@ -10,7 +10,7 @@ from starsift.operators.components import rating_components
 from starsift.operators.distributions import histogram
 from starsift.operators.ranking import rank_all
 from starsift.plans import exploration
-from starsift.sources.scratch import scratch_path
+from starsift.sources.scratch import materialize, scratch_path
 from starsift.sources.snapshots import publish
 from starsift.sources.tables import read_table, read_valid_ratings
 
@@ -70,7 +70,7 @@ def top_genre_combos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rated movies, placed by mean rating, however few ratings they have."""
-    return rank_all(_stats_by(spark, data_dir, "movie_id"), [F.desc("avg_rating"), "movie_id"])
+    return rank_all(materialize(_stats_by(spark, data_dir, "movie_id")), [F.desc("avg_rating"), "movie_id"])
 
 
 def users_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,27 +131,27 @@ def hist_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_rating_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the movies' mean ratings, per release year."""
-    return exploration.rating_box_by_release_year(_described_movies(spark, data_dir)).statistics()
+    return exploration.rating_box_by_release_year(_stored_movie_means(spark, data_dir)).statistics()
 
 
 def box_rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the movies' mean ratings, per primary genre."""
-    return exploration.rating_box_by_genre(_described_movies(spark, data_dir)).statistics()
+    return exploration.rating_box_by_genre(_stored_movie_means(spark, data_dir)).statistics()
 
 
 def box_count_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the movies' numbers of ratings, per primary genre."""
-    return exploration.count_box_by_genre(_described_movies(spark, data_dir)).statistics()
+    return exploration.count_box_by_genre(_stored_movie_means(spark, data_dir)).statistics()
 
 
 def box_rating_by_single_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the mean ratings of movies that have just one common genre."""
-    return exploration.rating_box_by_single_genre(_described_movies(spark, data_dir)).statistics()
+    return exploration.rating_box_by_single_genre(_stored_movie_means(spark, data_dir)).statistics()
 
 
 def box_outlier_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies whose mean rating lies beyond the whiskers of their primary genre."""
-    return exploration.rating_box_by_genre(_described_movies(spark, data_dir)).outliers()
+    return exploration.rating_box_by_genre(_stored_movie_means(spark, data_dir)).outliers()
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +187,10 @@ def _described_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_movies(read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
+def _stored_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_described_movies(spark, data_dir).drop("title", "total"))
+
+
 def _all_rows_and_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     ratings = read_table(spark, data_dir, "ratings")
     return ratings, describe_movies(ratings, read_table(spark, data_dir, "movies"))
