@@ -24,7 +24,7 @@ def with_rating_year(ratings: DataFrame) -> DataFrame:
 
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating with ``title``, ``genres``, ``release_year`` and ``rating_year``; an unlisted movie gives nulls."""
-    joined = lookup(ratings, movie_attributes(movies), "movie_id")
+    joined = lookup(ratings, movie_attributes(movies), "movie_id", long_text=True)
     return with_rating_year(joined.select(*ratings.columns, "title", "genres", "release_year"))
 
 

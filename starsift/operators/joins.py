@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import double, named, quoted
 from starsift.session import parallelism
 from starsift.sources.scratch import materialize
-from starsift.sources.sizes import fits_broadcast
+from starsift.sources.sizes import fits_broadcast, text_fits_broadcast
 
 # Hot keys are found in a sample. It decides only how rows are spread over tasks, never which rows are returned.
 SAMPLE_FRACTION = 0.01
@@ -26,6 +26,7 @@ def lookup(
     *,
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    long_text: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -36,10 +37,13 @@ def lookup(
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         null_safe: let a null key match the table's null key.
         keys_from: a cheaper DataFrame with the same keys as ``rows``, in which to look for hot ones.
+        long_text: the table may hold long texts, which are then measured before it is broadcast.
     """
     keys = _as_list(on)
     if fits_broadcast(table):
-        return equi_join(rows, F.broadcast(table), keys, how, null_safe=null_safe)
+        if not long_text or text_fits_broadcast(table):
+            return equi_join(rows, F.broadcast(table), keys, how, null_safe=null_safe)
+        table = table.hint("merge")
     n_salts = _salts_per_key(rows if keys_from is None else keys_from, keys)
     if n_salts is None:
         return equi_join(rows, table, keys, how, null_safe=null_safe)

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from starsift.functions.expressions import quoted
 from starsift.sources.scratch import materialize
 
+MAX_BROADCAST_TEXT_BYTES = 128 * 2**20
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -14,6 +17,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def text_fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's text is small once decoded. File sizes can't tell, as a repeated long text takes no room."""
+    lengths = [f"coalesce(sum(octet_length({quoted(name)})), 0)" for name, kind in table.dtypes if kind == "string"]
+    return not lengths or table.selectExpr(" + ".join(lengths)).first()[0] <= MAX_BROADCAST_TEXT_BYTES
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Prepare a derived table for the check: unless even its estimate is small, store it to learn its true size."""
     return table if fits_broadcast(table) else materialize(table)

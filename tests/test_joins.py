@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.joins import heavy_keys, lookup, lookup_all, narrow_to
 from starsift.session import settings
+from starsift.sources.scratch import materialize
 from starsift.sources.sizes import fits_broadcast
 from tests.support import plan_of, rows_of
 
@@ -47,6 +48,14 @@ def test_only_tables_under_the_threshold_are_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed(spark, hot_key=7), table(spark), "key"))
 
 
+def test_a_small_file_of_long_repeated_titles_is_not_broadcast(spark):
+    titles = materialize(spark.range(50_000).selectExpr("id AS key", "repeat('Long ', 600) AS title"))
+    assert fits_broadcast(titles)
+    joined = lookup(spark.range(3).toDF("key"), titles, "key", long_text=True)
+    assert [len(title) for _, title in rows_of(joined)] == [3000] * 3
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_lookup_all_keeps_keys_that_only_one_table_has(spark, either_join):
     tables = [spark.range(0, 2).selectExpr("id", "'a' AS a"), spark.range(1, 3).selectExpr("id", "'b' AS b")]
     joined = lookup_all(spark.range(4), tables, "id")
