@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def test_a_hot_key_is_spread_over_several_tasks(spark, no_broadcast):
     assert max(size["count"] for size in sizes) < N_ROWS / 4
 
 
+def test_rows_keep_their_salt_when_shuffle_output_is_lost(spark, no_broadcast):
+    """Half of the join's tasks run before all shuffle output is lost, and the others after it has been made again."""
+    context, rows = spark.sparkContext, skewed(spark, hot_key=7).repartition(6, "payload")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, table(spark), "key").rdd
+        tasks = list(range(joined.getNumPartitions()))
+        found = context.runJob(joined, list, tasks[::2])
+        context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+        found += context.runJob(joined, list, tasks[1::2])
+    assert Counter(found) == Counter(rows.join(table(spark), "key", "left").collect())
+
+
 def test_only_tables_under_the_threshold_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
