@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import named
 from starsift.operators.joins import lookup
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release
 from starsift.sources.sizes import sized
 
 # Keeping the priorities for a few contractions lets a hub collapse at once; renewing them keeps chains shrinking.
@@ -49,14 +49,18 @@ def component_labels(edges: DataFrame) -> DataFrame:
         moved = edges
         for end in ("a", "b"):
             moved = lookup(moved, merges[-1].toDF(end, f"new_{end}"), end, keys_from=edges)
-        edges = materialize(_simplify(moved.select(*named(a="new_a", b="new_b"))))
+        previous, edges = edges, materialize(_simplify(moved.select(*named(a="new_a", b="new_b"))))
+        release(previous)
         if edges.isEmpty():
             break
+    release(edges)
 
     # Going backwards, from the smallest table to the largest, touches each of them once.
     labels = merges.pop()
     while merges:
-        labels = sized(_relabel(merges.pop(), labels))
+        steps = merges.pop(), labels
+        labels = materialize(_relabel(*steps))
+        release(*steps)
     return labels
 
 

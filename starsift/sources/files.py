@@ -33,8 +33,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not file_system.rename(partial, _locate(spark, path)[1]):
-        raise OSError(f"could not create {path}")
+    rename(spark, f"{path}.partial", path)
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
@@ -46,6 +45,18 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application has made for itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not create {new_path}")
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A text that changes when a file under ``paths`` is added, removed or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

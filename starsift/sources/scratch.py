@@ -1,27 +1,33 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import tempfile
+import os
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.files import make_temporary_folder
+from starsift.sources.files import make_temporary_folder, remove_folder
+
+WORK_FOLDER_VARIABLE = "STARSIFT_WORK_DIR"
 
 _lock = threading.Lock()
 _application_folders: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then works in ``$STARSIFT_WORK_DIR``, or else in its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
-    return context.getCheckpointDir()
+    return os.environ.get(WORK_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -35,13 +41,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[root]}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table without lineage.
 
     The table survives the loss of any executor. Unlike a checkpoint it has a true size, which decides whether it
-    may be broadcast, and later steps read only the columns and row groups that they need.
+    may be broadcast, and later steps read only the columns, row groups and ``partition_by`` values that they need.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    table = spark.read.schema(rows.schema).parquet(path)
+    with _lock:
+        _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the room of tables from ``materialize`` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        with _lock:
+            path = _table_paths.pop(table, None)
+        if path:
+            remove_folder(table.sparkSession, path)
