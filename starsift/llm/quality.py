@@ -99,8 +99,8 @@ def calibrate(
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Nulls label nothing; an id with both labels is
     good; repeated documents count once. The null stratum is a stratum. Of its certified settings, a stratum gets the
-    one with the fewest errors on the labels, and the loosest of those. It gets no row if none is certified, as with too
-    few labels, or if none does better than keeping everything.
+    one with the fewest errors on the labels; of several rungs that sort the labels alike, the middle one. It gets no
+    row if none is certified, as with too few labels, or if none does better than keeping everything.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("the rate and the confidence must lie between 0 and 1")
@@ -115,7 +115,8 @@ def calibrate(
     certified = tested.where(f"p_value * {n_ladders} <= {double(1 - confidence)}")
 
     preference = [F.expr("good_rejected - bad_rejected"), "good_rejected", "rung", "skipped"]
-    cutoffs = [f"{rule.name!r}, IF(skipped = {i}, NULL, {doubles(rule.ladder())}[rung])" for i, rule in enumerate(rules)]
+    middles = [f"{doubles(rule.ladder())}[int((rung + last_alike) DIV 2)]" for rule in rules]
+    cutoffs = [f"{rule.name!r}, IF(skipped = {i}, NULL, {middles[i]})" for i, rule in enumerate(rules)]
     evidence = ["n_good", "good_rejected", "n_bad", "bad_rejected", "p_value"]
     best = top_per_group(certified, "stratum", preference, k=1)
     chosen = store(best.select("stratum", *named(cutoffs=f"named_struct({', '.join(cutoffs)})"), *evidence))
@@ -163,6 +164,7 @@ def _rejections(labelled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ladder = Window.partitionBy("stratum", "skipped")
     return counts.agg(*named(good="count_if(good)", bad="count_if(NOT good)")).withColumns(
         {
+            "last_alike": F.lead("rung", default=N_RUNGS).over(ladder.orderBy("rung")) - 1,
             "n_good": F.sum("good").over(ladder),
             "n_bad": F.sum("bad").over(ladder),
             "good_rejected": F.sum("good").over(ladder.orderBy("rung")),
