@@ -109,7 +109,8 @@ def _route_queries(groups: DataFrame, percent: int, group_tokens: int) -> DataFr
     senders = groups.select("members", *named(query_group="group")).hint("merge")
     queries = named(queries=f"filter(members, m -> arrays_overlap({probing}, tokens))")
     routed = routes.join(senders, "query_group").select("query_group", "group", *queries)
-    return routed.withColumn("weight", F.expr(f"aggregate(queries, 0L, (n, m) -> n + {_weight('m.size', group_tokens)})"))
+    weight = f"aggregate(queries, 0L, (n, m) -> n + {_weight('m.size', group_tokens)})"
+    return routed.withColumn("weight", F.expr(weight))
 
 
 class _Sets(NamedTuple):

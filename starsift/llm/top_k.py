@@ -112,7 +112,8 @@ class SortedLists:
             seen, depth = seen | met, read.stop
 
             scores, allowed = inner_products(walking, self.vectors[rows]), query_ids[active, None] != self.ids[rows]
-            best_scores[active], best_rows[active] = _merge(best_scores[active], best_rows[active], scores, rows, allowed)
+            merged = _merge(best_scores[active], best_rows[active], scores, rows, allowed)
+            best_scores[active], best_rows[active] = merged
             self.n_scored += scores.size
             if seen.all():
                 break

@@ -137,7 +137,7 @@ def restore_pages(records: DataFrame) -> DataFrame:
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     revisited = responses.join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
     payloads = store(revisited.select("payload_digest", "html").dropDuplicates(["payload_digest"]))
-    filled = lookup(revisits.drop("html"), payloads, "payload_digest", long_text=True)
+    filled = lookup(revisits.drop("html"), payloads, "payload_digest")
     return responses.unionByName(filled).select("page_id", "url", "html")
 
 
