@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import ColumnOrName, named
 from starsift.functions.movies import genre_names
 from starsift.operators.features import movie_attributes, with_rating_year
-from starsift.operators.joins import lookup
+from starsift.operators.joins import guarded, lookup
 
 STATS = ("n", "avg_rating")
 
@@ -27,7 +27,7 @@ def roll_up(stats: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 def describe_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``rating_stats`` of every rated movie, with its title, genres and release year if it is listed."""
-    return rating_stats(ratings, "movie_id").join(movie_attributes(movies), "movie_id", "left")
+    return rating_stats(ratings, "movie_id").join(guarded(movie_attributes(movies)), "movie_id", "left")
 
 
 def genre_audiences(ratings: DataFrame, movies: DataFrame) -> DataFrame:

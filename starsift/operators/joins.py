@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import double, named, quoted
 from starsift.session import parallelism
 from starsift.sources.scratch import materialize
-from starsift.sources.sizes import fits_broadcast, text_fits_broadcast
+from starsift.sources.sizes import fits_broadcast, fits_decoded
 
 # Hot keys are found in a sample. It decides only how rows are spread over tasks, never which rows are returned.
 SAMPLE_FRACTION = 0.01
@@ -26,25 +26,26 @@ def lookup(
     *,
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
-    long_text: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    A table under the session's broadcast threshold is broadcast, and ``rows`` stay where they are. Otherwise both
-    are shuffled; the rows of each hot key are spread over several tasks, and its table row is copied to each.
+    A table under the session's broadcast threshold, whose texts and arrays are also small once decoded, is broadcast,
+    and ``rows`` stay where they are. Otherwise both are shuffled; the rows of each hot key are spread over several
+    tasks, and its table row is copied to each.
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         null_safe: let a null key match the table's null key.
         keys_from: a cheaper DataFrame with the same keys as ``rows``, in which to look for hot ones.
-        long_text: the table may hold long texts, which are then measured before it is broadcast.
+        key_counts: a stored table of each key's number ``n`` of rows, which saves looking for hot ones at all.
     """
     keys = _as_list(on)
     if fits_broadcast(table):
-        if not long_text or text_fits_broadcast(table):
+        if fits_decoded(table):
             return equi_join(rows, F.broadcast(table), keys, how, null_safe=null_safe)
         table = table.hint("merge")
-    n_salts = _salts_per_key(rows if keys_from is None else keys_from, keys)
+    n_salts = _salts_per_key(rows if keys_from is None else keys_from, keys, key_counts)
     if n_salts is None:
         return equi_join(rows, table, keys, how, null_safe=null_safe)
     same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
@@ -52,11 +53,16 @@ def lookup(
     return equi_join(_with_salt(rows, n_salts), copies, [*keys, SALT], how, null_safe=null_safe).drop(SALT)
 
 
-def lookup_all(rows: DataFrame, tables: Sequence[DataFrame], on: str) -> DataFrame:
+def lookup_all(rows: DataFrame, tables: Sequence[DataFrame], on: str, keys_from: DataFrame | None = None) -> DataFrame:
     """Left-join several tables on one non-null key, shuffling ``rows`` at most once."""
-    if all(map(fits_broadcast, tables)):
+    if all(map(fits_broadcast, tables)) and all(map(fits_decoded, tables)):
         return reduce(lambda joined, table: joined.join(F.broadcast(table), on, "left"), tables, rows)
-    return lookup(rows, reduce(lambda joined, table: joined.join(table, on, "full"), tables), on)
+    return lookup(rows, reduce(lambda joined, table: joined.join(table, on, "full"), tables), on, keys_from=keys_from)
+
+
+def guarded(table: DataFrame) -> DataFrame:
+    """For a plain join: keep Spark from broadcasting a table whose files are small but whose content is not."""
+    return table.hint("merge") if fits_broadcast(table) and not fits_decoded(table) else table
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str, *, null_safe: bool) -> DataFrame:
@@ -72,7 +78,7 @@ def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
 def narrow_to(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Before a join of a few stored ``rows`` to a large ``table``, discard what cannot match while it is scanned."""
     wanted = rows.select(_as_list(on))
-    if fits_broadcast(table) or not fits_broadcast(wanted):
+    if fits_broadcast(table) or not (fits_broadcast(wanted) and fits_decoded(wanted)):
         return table
     return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
@@ -85,16 +91,20 @@ def heavy_keys(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
     return None if heavy.isEmpty() else heavy
 
 
-def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
+def _salts_per_key(rows: DataFrame, keys: list[str], key_counts: DataFrame | None) -> Column | None:
     """An expression for the number of tasks that a row's key needs, or None if no key is hot.
 
     A key is hot if it would fill more than half a task, so there are fewer hot keys than twice the tasks.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     slots = 2 * parallelism(rows.sparkSession)
-    counts = rows.select(*named(key=key_hash)).sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
-    heaviest = dict(counts.orderBy(F.desc("count"), "key").limit(slots + 1).collect())
-    rows_per_slot = max(heaviest.pop(None, 0) / slots, MIN_SAMPLED_ROWS)
+    if key_counts is None:
+        sampled = rows.select(*named(key=key_hash)).sample(SAMPLE_FRACTION, seed=0)
+        counts = sampled.rollup("key").agg(*named(n=f"count(*) / {double(SAMPLE_FRACTION)}"))
+    else:
+        counts = key_counts.select(*named(key=key_hash), "n").union(key_counts.selectExpr("NULL", "sum(n)"))
+    heaviest = dict(counts.orderBy(F.desc("n"), "key").limit(slots + 1).collect())
+    rows_per_slot = max((heaviest.pop(None, 0) or 0) / slots, MIN_SAMPLED_ROWS / SAMPLE_FRACTION)
 
     keys_by_salts: dict[int, list[str]] = {}
     for key, count in heaviest.items():

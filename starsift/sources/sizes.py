@@ -1,28 +1,49 @@
-"""The size check that guards every broadcast of a table that grows with the data."""
+"""The size checks that guard every broadcast of a table that grows with the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from starsift.functions.expressions import quoted
 from starsift.sources.scratch import materialize
 
-MAX_BROADCAST_TEXT_BYTES = 128 * 2**20
+MAX_DECODED_BYTES = 128 * 2**20
+BYTES_PER_ELEMENT = 8
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+def stored_bytes(table: DataFrame) -> int:
+    """Spark's estimate, from file sizes. After a join or an aggregation it is far too high; see ``sized``."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
-    The estimate comes from file sizes. After a join or an aggregation it is far too high; see ``sized``.
-    """
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's ``stored_bytes`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def text_fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's text is small once decoded. File sizes can't tell, as a repeated long text takes no room."""
-    lengths = [f"coalesce(sum(octet_length({quoted(name)})), 0)" for name, kind in table.dtypes if kind == "string"]
-    return not lengths or table.selectExpr(" + ".join(lengths)).first()[0] <= MAX_BROADCAST_TEXT_BYTES
+def fits_decoded(table: DataFrame) -> bool:
+    """Whether the table's texts and arrays are small in memory. File sizes can't tell, as repeats take no room."""
+    size = _variable_bytes(F.struct("*"), table.schema)
+    return size is None or (table.agg(F.sum(size)).collect()[0][0] or 0) <= MAX_DECODED_BYTES
 
 
 def sized(table: DataFrame) -> DataFrame:
     """Prepare a derived table for the check: unless even its estimate is small, store it to learn its true size."""
     return table if fits_broadcast(table) else materialize(table)
+
+
+def _variable_bytes(value: Column, kind: DataType) -> Column | None:
+    """The bytes that a value takes beyond a fixed size, or None if its type has no such part."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)).cast("bigint")
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _variable_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, StructType):
+        sizes = [size for field in kind if (size := _variable_bytes(value[field.name], field.dataType)) is not None]
+        return sum(sizes) if sizes else None
+    if not isinstance(kind, ArrayType):
+        return None
+    slots = F.array_size(value).cast("bigint") * BYTES_PER_ELEMENT
+    if _variable_bytes(value[0], kind.elementType) is not None:
+        slots = F.aggregate(value, slots, lambda total, element: total + _variable_bytes(element, kind.elementType))
+    return F.zeroifnull(slots)

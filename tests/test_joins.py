@@ -62,12 +62,23 @@ def test_only_tables_under_the_threshold_are_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed(spark, hot_key=7), table(spark), "key"))
 
 
-def test_a_small_file_of_long_repeated_titles_is_not_broadcast(spark):
-    titles = materialize(spark.range(50_000).selectExpr("id AS key", "repeat('Long ', 600) AS title"))
-    assert fits_broadcast(titles)
-    joined = lookup(spark.range(3).toDF("key"), titles, "key", long_text=True)
-    assert [len(title) for _, title in rows_of(joined)] == [3000] * 3
-    assert "Broadcast" not in plan_of(joined)
+@pytest.mark.parametrize(
+    "value", ["repeat('Long ', 600)", "array_repeat(1D, 400)", "array(struct(map(1, repeat('Long ', 600))))"]
+)
+def test_a_small_file_of_long_repeated_values_is_not_broadcast(spark, value):
+    long_values = materialize(spark.range(50_000).selectExpr("id AS key", f"{value} AS value"))
+    assert fits_broadcast(long_values)
+    rows = spark.range(3).toDF("key")
+    for joined in (lookup(rows, long_values, "key"), lookup_all(rows, [long_values], "key")):
+        assert joined.where("value IS NOT NULL").count() == 3
+        assert "Broadcast" not in plan_of(joined)
+
+
+def test_known_counts_spread_a_hot_key_without_a_look_at_the_rows(spark, no_broadcast):
+    rows = skewed(spark, hot_key=7)
+    counts = materialize(rows.groupBy("key").agg(F.count("*").alias("n")))
+    unreadable = rows.where("raise_error('the rows were read') IS NULL")
+    assert "_salt" in plan_of(lookup(unreadable, table(spark), "key", key_counts=counts))
 
 
 def test_lookup_all_keeps_keys_that_only_one_table_has(spark, either_join):
