@@ -1,29 +1,37 @@
 """A Parquet table that takes changes at a cost that depends on the change, not on the table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
-from starsift.sources.sizes import fits_broadcast
+from starsift.sources.files import list_names
+from starsift.sources.sizes import fits_broadcast, fits_decoded, stored_bytes
 from starsift.sources.snapshots import list_versions, publishing, version_number
 from starsift.sources.tables import empty_table
 
-COMPACT_AFTER = 64
+COMPACT_AFTER = 16
+
+# Each level holds what was merged from the one before it, under the number of the last change that it covers.
+LEVELS = ("changes", "merged-1", "merged-2", "merged-3", "merged-4")
 
 
 class IncrementalTable:
     """A ``base`` and numbered ``changes``, each published whole, and combined when the table is read.
 
-    Adding a change under the same number again replaces it, so a micro-batch that is run twice counts once. The
+    Adding the last change again replaces it, so a micro-batch that is run twice counts once, with its newer rows. The
     starting rows and each change must have at most one row per key, and there must be one writer at a time.
 
+    Changes are merged level by level, so the number of folders to read, and of times that a row is rewritten, grows
+    with the logarithm of their number. A keyed table gets a new base only once the changes are as large as the old one.
+
     Args:
         schema: the columns of the table and of every change.
         keys: the leading columns, never null, that identify a row. Without keys, changes are simply appended.
         merge: for each other column, the SQL aggregate that combines the rows of one key, in any order or grouping.
-        compact_after: how many changes a keyed table collects before they are folded into a new base.
+        compact_after: how many folders a level collects before they are merged into one of the next.
+        partition_by: SQL for an integer by which rows are filed, so that ``read`` can open some partitions alone.
     """
 
     def __init__(
@@ -34,61 +42,86 @@ class IncrementalTable:
         keys: Sequence[str] = (),
         merge: Mapping[str, str] | None = None,
         compact_after: int = COMPACT_AFTER,
+        partition_by: str | None = None,
     ):
         self._spark = spark
-        self._base_path = f"{path}/base"
-        self._changes_path = f"{path}/changes"
+        self._path = path
         self._schema = schema
         self._keys = keys
         self._merge = merge
         self._compact_after = compact_after
+        self._partition_by = partition_by
 
     def has_base(self) -> bool:
-        return bool(list_versions(self._spark, self._base_path))
+        return bool(list_versions(self._spark, f"{self._path}/base"))
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless it has a base already."""
         if not self.has_base():
-            self._publish(rows, self._base_path, 0)
+            self._publish(rows, "base", 0)
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Publish a change. Numbers start at 1; by default the change gets the next one."""
-        number = self._publish(rows, self._changes_path, number)
-        if self._keys and len(self._live_folders()[1]) >= self._compact_after:
-            self._publish(self.read(), self._base_path, number)
+        self._compact(before=self._publish(rows, LEVELS[0], number))
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the keys are applied before the rows are merged."""
-        base, changes = self._live_folders()
+    def read(self, before: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are, or were ``before`` a change. Filters on the keys are applied before rows are merged."""
+        live = self._live_folders(before)
+        base, changes = live["base"], [folder for level in LEVELS for folder in live[level]]
         if not self._keys or len(base + changes) <= 1:
-            return self._scan(base + changes)
-        stored, changed = self._scan(base), self._scan(changes)
+            return self._scan(base + changes, partitions)
+        stored, changed = self._scan(base, partitions), self._scan(changes, partitions)
         touched = changed.select(*self._keys)
-        if fits_broadcast(stored) or not fits_broadcast(touched):
+        if fits_broadcast(stored) or not (fits_broadcast(touched) and fits_decoded(touched)):
             return self._merged(stored.union(changed))
         # Few changes to a large base: its other rows are passed on without a shuffle.
         kept, affected = (stored.join(F.broadcast(touched), touched.columns, how) for how in ("anti", "semi"))
         return kept.unionByName(self._merged(affected.unionByName(changed)))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _compact(self, before: int) -> None:
+        """Merge full levels. The last change stays apart, since it may yet be replaced."""
+        for level, next_level in zip(LEVELS, LEVELS[1:]):
+            live = self._live_folders(before)
+            if len(live[level]) < self._compact_after:
+                return
+            rows = self._scan(live[level])
+            if self._keys and stored_bytes(rows) >= stored_bytes(self._scan(live["base"])):
+                self._publish(self.read(before), "base", before - 1)
+            else:
+                self._publish(self._merged(rows) if self._keys else rows, next_level, before - 1)
+
+    def _scan(self, folders: Sequence[str], partitions: Collection[int] | None = None) -> DataFrame:
+        if self._partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in list_names(self._spark, folder)
+                if name.startswith("part=") and (partitions is None or int(name.removeprefix("part=")) in partitions)
+            ]
         if not folders:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*named(**self._merge))
 
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The folder of the newest base, if any, and those of one attempt at each later change."""
-        bases = list_versions(self._spark, self._base_path)[-1:]
-        covered = max(map(version_number, bases), default=0)
-        attempts = {version_number(version): version for version in list_versions(self._spark, self._changes_path)}
-        return (
-            [f"{self._base_path}/{version}/rows" for version in bases],
-            [f"{self._changes_path}/{version}/rows" for number, version in attempts.items() if number > covered],
-        )
-
-    def _publish(self, rows: DataFrame, path: str, number: int | None) -> int:
-        with publishing(self._spark, path, number) as draft:
-            draft.write(rows=rows)
+    def _live_folders(self, before: int | None) -> dict[str, list[str]]:
+        """Per level, the newest attempt at each version that no higher level covers. Of the base, the newest alone."""
+        present, live, covered = list_names(self._spark, self._path), {}, -1
+        for level in ("base", *reversed(LEVELS)):
+            versions = list_versions(self._spark, f"{self._path}/{level}") if level in present else []
+            newest = {version_number(version): version for version in versions}
+            numbers = [number for number in newest if covered < number and (before is None or number < before)]
+            numbers = numbers[-1:] if level == "base" else numbers
+            live[level] = [f"{self._path}/{level}/{newest[number]}/rows" for number in numbers]
+            covered = max(numbers, default=covered)
+        return live
+
+    def _publish(self, rows: DataFrame, level: str, number: int | None) -> int:
+        with publishing(self._spark, f"{self._path}/{level}", number) as draft:
+            if self._partition_by:
+                filed = rows.withColumn("part", F.expr(self._partition_by)).hint("rebalance", "part")
+                filed.write.parquet(draft.location("rows"), partitionBy="part")
+            else:
+                draft.write(rows=rows)
         return version_number(draft.version)

@@ -3,11 +3,12 @@
 import os
 import threading
 import uuid
+from collections.abc import Iterable
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.files import make_temporary_folder, remove_folder
+from starsift.sources.files import list_names, make_temporary_folder, remove_folder
 
 WORK_FOLDER_VARIABLE = "STARSIFT_WORK_DIR"
 
@@ -56,6 +57,16 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return table
 
 
+def materialize_parts(rows: DataFrame, column: str, values: Iterable[int]) -> list[DataFrame]:
+    """Compute ``rows`` once, and return for each of the ``values`` of ``column`` a table of the other columns."""
+    whole = materialize(rows, partition_by=column)
+    with _lock:
+        path = _table_paths[whole]
+    empty, written = whole.drop(column).limit(0), list_names(rows.sparkSession, path)
+    reader, names = rows.sparkSession.read.schema(empty.schema), [f"{column}={value}" for value in values]
+    return [reader.parquet(f"{path}/{name}") if name in written else empty for name in names]
+
+
 def release(*tables: DataFrame) -> None:
     """Free the room of tables from ``materialize`` that nothing will read again. Other DataFrames are left alone."""
     for table in tables:

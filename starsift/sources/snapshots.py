@@ -2,8 +2,8 @@
 
 Each run writes plain Parquet tables into a new version folder, and then one small manifest::
 
-    output/0000000002-5f1c9a0e/ratings/part-*.parquet
-    output/_published/0000000002-5f1c9a0e.json
+    output/0000000002-0000-5f1c9a0e/ratings/part-*.parquet
+    output/_published/0000000002-0000-5f1c9a0e.json
 
 Readers take the newest version that has a manifest. So a rerun replaces the output, a run that stops midway changes
 nothing, and older versions stay readable until their owner expires them.
@@ -94,10 +94,11 @@ def locate_table(spark: SparkSession, path: str, name: str) -> str:
 
 @contextmanager
 def publishing(spark: SparkSession, path: str, number: int | None = None) -> Iterator[Draft]:
-    """Open the next version, or the one with ``number``, and publish it if the block ends without an error."""
+    """Open the next version, or a new attempt at ``number``, and publish it if the block ends without an error."""
+    numbers = list(map(version_number, list_versions(spark, path)))
     if number is None:
-        number = 1 + max(map(version_number, list_versions(spark, path)), default=0)
-    draft = Draft(spark, path, f"{number:010d}-{uuid.uuid4().hex[:8]}")
+        number = 1 + max(numbers, default=0)
+    draft = Draft(spark, path, f"{number:010d}-{numbers.count(number):04d}-{uuid.uuid4().hex[:8]}")
     yield draft
     manifest = json.dumps({"info": draft.info, "schemas": draft.schemas})
     files.write_text(spark, _manifest_path(path, draft.version), manifest)

@@ -1,4 +1,5 @@
 import gzip
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from starsift.session import settings
 from starsift.sources import delimited, files, replay, snapshots
 from starsift.sources.incremental import IncrementalTable
-from starsift.sources.scratch import materialize, shared_folder
+from starsift.sources.scratch import materialize, release, shared_folder
 from starsift.sources.tables import LINES_SCHEMA
 from tests.datasets import ODD_RATING_LINES
 from tests.support import frame, rows_of
@@ -37,8 +38,17 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_materialized_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, own = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3))
+    paths = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (given, own)]
+    release(given, own)
+    assert [path.exists() for path in paths] == [True, False]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -87,3 +97,22 @@ def test_an_incremental_table_counts_a_repeated_change_once_also_across_compacti
         table.add(frame(spark, [("a", number), ("b", 1)], schema), number)
     assert rows_of(table.read()) == [("a", 106), ("b", 3), ("untouched", 100)]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_the_newest_attempt_at_a_change_wins(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), "id bigint")
+    for attempt in range(6):
+        table.add(spark.range(attempt, attempt + 1), number=1)
+        assert rows_of(table.read()) == [(attempt,)]
+
+
+@pytest.mark.parametrize("options", [{}, {"partition_by": "id % 2"}, {"keys": ["id"], "merge": {"n": "sum(n)"}}])
+def test_small_changes_are_merged_into_few_folders_without_rewriting_a_large_base(spark, tmp_path, options):
+    table = IncrementalTable(spark, str(tmp_path), "id bigint, n bigint", compact_after=2, **options)
+    table.seed(spark.range(100, 10_100).selectExpr("id", "1L AS n"))
+    for number in range(1, 10):
+        table.add(frame(spark, [(number, 2)], "id bigint, n bigint"))
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 10_000), (2, 9)]
+    assert table.read(before=9).count() == 10_008
+    assert len({path.partition("/rows/")[0] for path in table.read().inputFiles()}) == 3
+    assert len(snapshots.list_versions(spark, f"{tmp_path}/base")) == 1
