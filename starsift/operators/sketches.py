@@ -1,5 +1,12 @@
-"""Approximate statistics from mergeable sketches: one scan, and nothing but the sketches is shuffled."""
+"""Approximate statistics from mergeable sketches: one scan, and nothing but the sketches is shuffled.
 
+Every task of the scan makes its own sketches. They are merged in two levels, so no task has to take them all.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,25 +15,33 @@ from starsift.functions.numbers import finite
 from starsift.operators.features import with_rating_year
 from starsift.operators.quantiles import QUARTILES
 from starsift.operators.ranking import TOP_K, top
-from starsift.session import parallelism
 from starsift.sources.scratch import materialize
 
 # An estimated quantile's rank is off by about one part in this many.
 QUANTILE_ACCURACY = 10_000
+KLL_SIZE = 2 * QUANTILE_ACCURACY
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 DISTINCT_PRECISION = 15
 
-# With this many counters, an estimated frequency is off by at most 0.011% of all rows.
-TRACKED_ITEMS = 20_000
+# With this many counters, an estimated frequency is off by at most 0.01% of all rows.
+TRACKED_ITEMS = 10_000
+
+# The sketches of the scan's tasks are first merged into this many.
+MERGE_LANES = 256
 
 
 def column_quartiles(rows: DataFrame) -> DataFrame:
     """Per column of an all-numeric table: the number ``n`` of finite values and their estimated quartiles."""
-    values = _one_sketch_per_task_slot(rows.select([finite(quoted(name)).alias(name) for name in rows.columns]))
-    summaries = {name: f"struct(count({quoted(name)}) AS n, {_quartiles(name)} AS quartiles)" for name in rows.columns}
-    stacked = values.agg(*named(**summaries)).unpivot([], list(map(quoted, rows.columns)), "column_name", "summary")
-    return stacked.select("column_name", "summary.*").select("column_name", "n", *_unpack_quartiles())
+    names = list(map(quoted, rows.columns))
+    values = _with_lane(rows.select([finite(quoted(name)).alias(name) for name in rows.columns]))
+    first = "struct(count({0}) AS n, kll_sketch_agg_double({0}, {1}) AS sketch) AS {0}"
+    second = "struct(coalesce(sum({0}.n), 0) AS n, kll_merge_agg_double({0}.sketch, {1}) AS sketch) AS {0}"
+    lanes = values.groupBy("_lane").agg(*(F.expr(first.format(name, KLL_SIZE)) for name in names))
+    merged = lanes.selectExpr(*(second.format(name, KLL_SIZE) for name in names))
+    stacked = merged.unpivot([], names, "column_name", "summary").select("column_name", "summary.*")
+    quartiles = f"IF(n > 0, kll_sketch_get_quantile_double(sketch, {doubles(QUARTILES.values())}), NULL)"
+    return stacked.select("*", *named(quartiles=quartiles)).select("column_name", "n", *_unpack_quartiles())
 
 
 def group_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
@@ -38,14 +53,16 @@ def group_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 def distinct_by_year(ratings: DataFrame) -> DataFrame:
     """Estimated distinct users and movies in each rating year, and up to it by merging the yearly sketches."""
-    dated = _one_sketch_per_task_slot(with_rating_year(ratings.where("ts IS NOT NULL")))
-    years = dated.groupBy("rating_year").agg(
+    dated = _with_lane(with_rating_year(ratings.where("ts IS NOT NULL")))
+    lanes = dated.groupBy("rating_year", "_lane").agg(
         *named(
             n="count(*)",
             users=f"hll_sketch_agg(user_id, {DISTINCT_PRECISION})",
             movies=f"hll_sketch_agg(movie_id, {DISTINCT_PRECISION})",
         )
     )
+    merged = named(n="sum(n)", users="hll_union_agg(users)", movies="hll_union_agg(movies)")
+    years = lanes.groupBy("rating_year").agg(*merged)
     estimates = named(
         n_users="hll_sketch_estimate(users)",
         n_movies="hll_sketch_estimate(movies)",
@@ -56,25 +73,38 @@ def distinct_by_year(ratings: DataFrame) -> DataFrame:
 
 
 def most_frequent(rows: DataFrame, key: str, k: int = TOP_K, tracked: int = TRACKED_ITEMS) -> DataFrame:
-    """The ``k`` most frequent non-null values of ``key``, with ``place``, ``n_estimate`` and the exact ``n_total``."""
-    items = rows.select(F.col(key).alias("item")).where("item IS NOT NULL")
-    summary = named(n_total="count(*)", frequent=f"approx_top_k(item, {k}, {tracked})")
-    sketched = materialize(_one_sketch_per_task_slot(items).agg(*summary))
-    n_total, n_found = sketched.selectExpr("n_total", "size(frequent)").first()
-    candidates = sketched.selectExpr("inline(frequent)")
-    if n_found < k:
-        # The sketch names only the values that stand out from its error. All others are equally rare as far as it
-        # can tell, so any of them can complete the list; those few are counted exactly.
-        fillers = materialize(items.distinct().limit(k))
-        candidates = candidates.unionByName(items.join(F.broadcast(fillers), "item").groupBy("item").count())
-    estimates = candidates.groupBy(F.col("item").alias(key)).agg(*named(n_estimate="max(count)"))
+    """The ``k`` most frequent values of an integer ``key``, with ``place``, ``n_estimate`` and the exact ``n_total``.
+
+    Each task keeps ``tracked`` counters (Misra and Gries, 1982), and reports how often it saw each value while it had a
+    counter for it. The reports are added up by value. An estimate is never too high, and too low by at most one part in
+    ``tracked`` of all rows. Nulls are not counted.
+    """
+    tracked = max(tracked, k)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, counters, seen, n_rows = np.empty(0, np.int64), np.empty(0), np.empty(0), 0
+        for batch in batches:
+            new, counts = np.unique(batch["item"].to_numpy(), return_counts=True)
+            items, slots = np.unique(np.append(items, new), return_inverse=True)
+            counters, seen = (np.bincount(slots, np.append(old, counts)) for old in (counters, seen))
+            n_rows += batch.num_rows
+            if len(items) > tracked:
+                order = np.argpartition(-counters, tracked)
+                kept, first_lost = order[:tracked], order[tracked]
+                items, counters, seen = items[kept], counters[kept] - counters[first_lost], seen[kept]
+        yield pa.record_batch({"item": items, "n": seen.astype(np.int64)})
+        yield pa.record_batch({"item": pa.nulls(1, pa.int64()), "n": [n_rows]})
+
+    items = rows.select(F.col(key).cast("bigint").alias("item")).where("item IS NOT NULL")
+    reports = materialize(items.mapInArrow(summarize, "item bigint, n bigint"))
+    n_total = reports.where("item IS NULL").agg(F.sum("n")).first()[0] or 0
+    estimates = reports.where("item IS NOT NULL").groupBy(F.col("item").alias(key)).agg(*named(n_estimate="sum(n)"))
     ranked = top(estimates, [F.desc("n_estimate"), key], k)
     return ranked.select("place", key, "n_estimate", *named(n_total=f"{n_total}L"))
 
 
-def _one_sketch_per_task_slot(rows: DataFrame) -> DataFrame:
-    """Let the number of sketches to merge depend on the size of the cluster instead of the number of input files."""
-    return rows.coalesce(parallelism(rows.sparkSession))
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
 
 
 def _quartiles(column: str) -> str:
