@@ -74,10 +74,10 @@ def draw(rows: DataFrame, share: float, seed: int, outcome: str = "rating") -> D
     columns = list(map(quoted, rows.columns))
     # Spark's hash skips nulls, so it is also told where they are.
     row_hash = f"xxhash64({seed}L, {', '.join(f'{name}, {name} IS NULL' for name in columns)})"
-    distinct_rows = rows.groupBy(*columns).agg(*named(_copies="count(*)", _hash=row_hash))
-    (strata, sizes), counted = run_together(
-        rows.sparkSession, [partial(_measure_strata, rows, outcome), partial(materialize, distinct_rows)]
-    )
+    counts = named(_copies="count(*)", _hash=row_hash, _repeated="int(count(*) > 1)")
+    # The few repeated rows are filed apart, so that numbering their copies does not read the others again.
+    store_counts = partial(materialize, rows.groupBy(*columns).agg(*counts), partition_by="_repeated")
+    (strata, sizes), counted = run_together(rows.sparkSession, [partial(_measure_strata, rows, outcome), store_counts])
     quotas = [math.ceil(Fraction(str(share)) * n) for n in sizes]
     candidates = _number_copies(counted, sum(sizes)).withColumn("stratum", strata.number_of(outcome))
 
@@ -105,7 +105,8 @@ def _measure_strata(rows: DataFrame, outcome: str) -> tuple[Strata, list[int]]:
 def _number_copies(counted: DataFrame, n_rows: int) -> DataFrame:
     """Repeat each distinct row ``_copies`` times, with a ``_copy`` number that tells the repeats apart."""
     originals = counted.select("*", *named(_copy="1L"))
-    runs = counted.where("_copies > 1").select("*", *named(_first=f"explode(sequence(2L, _copies, {COPIES_PER_RUN}L))"))
+    starts = named(_first=f"explode(sequence(2L, _copies, {COPIES_PER_RUN}L))")
+    runs = counted.where("_repeated = 1").select("*", *starts)
     spread = runs.repartition(tasks_for(counted.sparkSession, n_rows, COPIES_PER_TASK), "_hash", "_first")
     copy = named(_copy=f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_RUN - 1})))")
     return originals.union(spread.select(*map(quoted, counted.columns), *copy))

@@ -1,16 +1,12 @@
 """Splitting ratings so that a model is judged only on users and movies that it was trained on."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
 from starsift.operators.joins import lookup
 from starsift.operators.sampling import draw
-from starsift.session import run_together
-from starsift.sources.scratch import materialize
-from starsift.sources.sizes import sized
+from starsift.sources.scratch import materialize, materialize_parts, release
 
 HOLDOUT_SHARE = 0.1
 VALIDATION_SHARE = 0.2
@@ -57,28 +53,42 @@ def append_cold_rows(training: DataFrame, withheld: DataFrame) -> DataFrame:
 
 def split_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = HOLDOUT_SEED) -> DataFrame:
     """Add ``stratum``, ``drawn`` and ``part``: 'dev' or 'holdout'. Drawn rows that dev can't cover go back to it."""
-    return _split(ratings, share, seed, kept="dev", withheld="holdout", uncovered="dev")
+    return _label(draw(ratings, share, seed), kept="dev", withheld="holdout", uncovered="dev")
 
 
 def split_validation(ratings: DataFrame, share: float = VALIDATION_SHARE, seed: int = VALIDATION_SEED) -> DataFrame:
     """Add ``stratum`` and ``part``: 'train' or 'validation'. Drawn rows that train can't cover are 'dropped'."""
-    return _split(ratings, share, seed, kept="train", withheld="validation", uncovered="dropped").drop("drawn")
+    return _label(draw(ratings, share, seed), kept="train", withheld="validation", uncovered="dropped").drop("drawn")
+
+
+def split_latest(ratings: DataFrame) -> DataFrame:
+    """Add ``drawn`` for each user's latest rating and all its copies, and ``part`` as ``split_holdout`` does.
+
+    No model is then trained on a user's future. A missing time is oldest, and ties go to the greatest movie id and then
+    the greatest rating. The latest rating is an aggregate, so no user's ratings are sorted or meet in one task.
+    """
+    recency = "struct(ts, movie_id, rating)"
+    users = materialize(ratings.groupBy("user_id").agg(*named(_latest=f"max({recency})", n="count(*)")))
+    joined = lookup(ratings, users.drop("n"), "user_id", key_counts=users)
+    marked = materialize(joined.select(*ratings.columns, *named(drawn=f"{recency} = _latest")), partition_by="drawn")
+    release(users)
+    return _label(marked, kept="dev", withheld="holdout", uncovered="dev")
 
 
 def _seen_ids(training: DataFrame) -> dict[str, DataFrame]:
-    """The distinct movie ids and the distinct user ids, ready for ``lookup``."""
+    """The distinct movie ids and the distinct user ids, from one pass, and each with its own size for ``lookup``."""
     keys = ("movie_id", "user_id")
-    tables = run_together(training.sparkSession, [partial(sized, training.select(key).distinct()) for key in keys])
-    return dict(zip(keys, tables))
+    ids = materialize_parts(training.select(F.posexplode(F.array(*keys))).distinct(), "pos", range(len(keys)))
+    return {key: table.toDF(key) for key, table in zip(keys, ids)}
 
 
-def _split(ratings: DataFrame, share: float, seed: int, *, kept: str, withheld: str, uncovered: str) -> DataFrame:
-    """Label the rows of a stratified draw. The result is cheap to read again, whole or by part.
+def _label(marked: DataFrame, *, kept: str, withheld: str, uncovered: str) -> DataFrame:
+    """Add the ``part`` to rows that are ``drawn`` or not. The result is cheap to read again, whole or by part.
 
     Only the drawn rows go through the coverage joins, and are then stored. The others are a filter on a stored table.
     """
-    marked = draw(ratings, share, seed)
-    undrawn = marked.where("NOT drawn")
+    undrawn, drawn = marked.where("NOT drawn"), materialize(marked.where("drawn"))
     part = named(part=f"IF(coverage = 'known', '{withheld}', '{uncovered}')")
-    drawn = materialize(with_coverage(marked.where("drawn"), undrawn).select(*marked.columns, *part))
-    return undrawn.withColumn("part", F.lit(kept)).unionByName(drawn)
+    labelled = materialize(with_coverage(drawn, undrawn).select(*marked.columns, *part))
+    release(drawn)
+    return undrawn.withColumn("part", F.lit(kept)).unionByName(labelled)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators import sampling, splits
 from starsift.plans.holdout import prepare_holdout
 from starsift.queries.loading import delivery_files
-from starsift.sources.scratch import scratch_path
+from starsift.sources.outputs import output_path
 from starsift.sources.tables import RATING_COLUMNS, read_valid_ratings
 
 
@@ -29,9 +29,14 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_validation(read_valid_ratings(spark, data_dir))
 
 
+def latest_rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withhold each user's latest rating, so that a model is never trained on that user's future."""
+    return splits.split_latest(read_valid_ratings(spark, data_dir))
+
+
 def prepare_dev_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the delivered files to written dev and holdout tables; returns the rows of both."""
-    split = prepare_holdout(spark, *delivery_files(spark, data_dir), scratch_path(spark, "holdout"))
+    split = prepare_holdout(spark, *delivery_files(spark, data_dir), output_path(spark, "holdout"))
     rows = split.table("dev").unionByName(split.table("holdout"))
     return rows.select(*RATING_COLUMNS, "title", "genres", "stratum", "drawn", "part")
 

@@ -29,3 +29,14 @@ HISTORY_WITH_COLD_ROWS = f"""
     SELECT user_id, movie_id, rating, ts, false AS returned FROM ratings WHERE {VALID}
     UNION ALL
     SELECT user_id, movie_id, rating, ts, true FROM ({COLD_PROBE_RATINGS})"""
+
+LATEST_RATING_SPLIT = f"""
+    WITH marked AS (
+        SELECT *,
+               rank() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, movie_id DESC, rating DESC) = 1 AS drawn
+        FROM ratings WHERE {VALID}),
+    undrawn AS (FROM marked WHERE NOT drawn)
+    SELECT *, CASE WHEN drawn AND user_id IN (SELECT user_id FROM undrawn)
+                              AND movie_id IN (SELECT movie_id FROM undrawn)
+                   THEN 'holdout' ELSE 'dev' END AS part
+    FROM marked"""
