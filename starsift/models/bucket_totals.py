@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 # These functions travel with the task, so that executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LATER_EFFECTS = ("genres", "release_year", "rating_year")
+OF_MOVIE = ("genres", "release_year")
+LATER_EFFECTS = (*OF_MOVIE, "rating_year")
 
 SCHEMA = """
     split int, effect string, level string, later_effect string, later_level string,
@@ -36,17 +37,20 @@ class Runs(NamedTuple):
     score_unseen: bool
 
 
-def total_bucket(runs: Runs, rows: pa.Table, heavy_users: pa.Table | None = None) -> pa.Table:
+def total_bucket(runs: Runs, rows: pa.Table, side: pa.Table) -> pa.Table:
     """Reduce a bucket to three kinds of rows for each split.
 
     * Per ``level`` of a later effect: what the movie and user effects leave of its training ratings (``residual``)
       and of its scored ratings (``error``), as arrays with a value per head.
     * One row without an effect: the sum of the ``squares`` of these errors.
-    * Without arrays: how many training and scored ratings a ``level`` shares with a ``later_level``.
+    * Without arrays: as a negative ``n_test``, the tested ratings of a ``level`` and ``later_level`` that go unscored.
 
-    ``heavy_users`` has the complete training totals of users whose ratings are spread over several buckets.
+    ``side`` has a row for each movie of the bucket. Its rows without a movie are the complete training totals of users
+    whose ratings are spread over several buckets.
     """
-    bucket = _Bucket(runs, rows, heavy_users)
+    is_movie = pc.is_valid(side["movie_id"])
+    heavy_users = side.filter(pc.invert(is_movie))
+    bucket = _Bucket(runs, rows, side.filter(is_movie), heavy_users if heavy_users.num_rows else None)
     tables = [table for split in range(len(runs.means)) for table in bucket.totals(split)]
     return pa.concat_tables(tables, promote_options="default").combine_chunks()
 
@@ -73,17 +77,15 @@ class _Groups(NamedTuple):
 class _Bucket:
     """A bucket's rows, grouped once in all the ways that the runs need."""
 
-    def __init__(self, runs: Runs, rows: pa.Table, heavy_users: pa.Table | None):
+    def __init__(self, runs: Runs, rows: pa.Table, movies: pa.Table, heavy_users: pa.Table | None):
         self.runs, self.heavy_users = runs, heavy_users
         self.rating, self.slice = rows["rating"].to_numpy(), rows["slice"].to_numpy()
-        self.movie_totals = pc.list_flatten(rows["movie_totals"]).to_numpy().reshape(len(rows), -1, 2)
+        self.movie = pc.index_in(rows["movie_id"], movies["movie_id"]).to_numpy()
+        self.movie_totals = pc.list_flatten(movies["movie_totals"]).to_numpy().reshape(len(movies), -1, 2)
         self.users = _Groups.by(rows["user_id"].combine_chunks())
-        self.levels = {effect: _Groups.by(rows[effect].combine_chunks()) for effect in LATER_EFFECTS}
+        self.levels = {effect: _Groups.by(movies[effect].combine_chunks()).among(self.movie) for effect in OF_MOVIE}
+        self.levels["rating_year"] = _Groups.by(rows["rating_year"].combine_chunks())
         self.names = {effect: groups.values.cast(pa.string()) for effect, groups in self.levels.items()}
-        self.level_pairs = {
-            (effect, later_effect): _Groups.by(pa.array(first.of_row * len(second.values) + second.of_row))
-            for (effect, first), (later_effect, second) in combinations(self.levels.items(), 2)
-        }
 
     def totals(self, split: int) -> Iterator[pa.Table]:
         train = np.flatnonzero(np.isin(self.slice, self.runs.train_slices[split]))
@@ -91,7 +93,7 @@ class _Bucket:
         user_n = self._completed(self.users.among(train).add_up(), "n", split, head=0)
         known = self._with_known_levels(tested, split, user_n)
         test = tested if self.runs.score_unseen else known
-        yield from self._overlaps(split, train, test)
+        yield from self._unscored_pairs(split, np.setdiff1d(tested, test, assume_unique=True))
 
         trained = {effect: groups.among(train) for effect, groups in self.levels.items()}
         scored = {effect: groups.among(test) for effect, groups in self.levels.items()}
@@ -107,13 +109,13 @@ class _Bucket:
         for effect in LATER_EFFECTS:
             counts = {"n_train": trained[effect].add_up(), "n_test": scored[effect].add_up()}
             sums = {"residual": _per_head(residuals[effect]), "error": _per_head(errors[effect])}
-            yield _table(split, effect, level=self.names[effect], **counts, **sums)
+            yield _table(split, effect, level=self.names[effect], **counts, **sums).filter(sum(counts.values()) > 0)
 
     def _with_known_levels(self, rows: np.ndarray, split: int, user_n: np.ndarray) -> np.ndarray:
         """The rows whose user and movie occur in training; unless unseen levels are scored, their year must too."""
         years = self.levels["rating_year"]
         year_known = np.array([year in self.runs.train_years[split] for year in years.values.to_pylist()])
-        known = (self.movie_totals[rows, split, 0] > 0) & (user_n[self.users.of_row[rows]] > 0)
+        known = (self.movie_totals[self.movie[rows], split, 0] > 0) & (user_n[self.users.of_row[rows]] > 0)
         return rows[known & (year_known[years.of_row[rows]] | self.runs.score_unseen)]
 
     def _unexplained(self, split: int, train: np.ndarray, user_n: np.ndarray) -> Iterator[np.ndarray]:
@@ -123,7 +125,7 @@ class _Bucket:
         movie_excess = movie_total - movie_n * mu
         centred, movie_n, user_n = self.rating - mu, np.maximum(movie_n, 1.0), np.maximum(user_n, 1.0)
         for head, (movie_shrinkage, user_shrinkage) in enumerate(self.runs.heads):
-            left = centred - movie_excess / (movie_n + movie_shrinkage)
+            left = centred - (movie_excess / (movie_n + movie_shrinkage))[self.movie]
             user_total = self._completed(training_users.add_up(left[train]), "total", split, head)
             left -= (user_total / (user_n + user_shrinkage))[self.users.of_row]
             yield left
@@ -136,13 +138,13 @@ class _Bucket:
         complete = given[column].take(pc.index_in(self.users.values, given["user_id"]))
         return pc.coalesce(complete, pa.array(local)).to_numpy()
 
-    def _overlaps(self, split: int, train: np.ndarray, test: np.ndarray) -> Iterator[pa.Table]:
-        for (effect, later_effect), pairs in self.level_pairs.items():
-            first, second = np.divmod(pairs.values.to_numpy(), len(self.names[later_effect]))
-            levels = {"level": self.names[effect].take(first), "later_level": self.names[later_effect].take(second)}
-            n_train, n_test = pairs.among(train).add_up(), pairs.among(test).add_up()
-            table = _table(split, effect, later_effect, n_train=n_train, n_test=n_test, **levels)
-            yield table.filter(n_train + n_test > 0)
+    def _unscored_pairs(self, split: int, unscored: np.ndarray) -> Iterator[pa.Table]:
+        for (effect, first), (later_effect, second) in combinations(self.levels.items(), 2):
+            width = len(second.values)
+            pairs, n = np.unique(first.of_row[unscored] * width + second.of_row[unscored], return_counts=True)
+            earlier, later = np.divmod(pairs, width)
+            levels = {"level": self.names[effect].take(earlier), "later_level": self.names[later_effect].take(later)}
+            yield _table(split, effect, later_effect, n_test=-n, **levels)
 
 
 def _per_head(values_by_head: Sequence[Sequence[float]]) -> pa.Array:

@@ -3,9 +3,10 @@
 A trial is a shrinkage, and a run is a trial on one split of an experiment. A trial's head is its movie and its user
 shrinkage; trials with the same head share all work on single ratings. Ratings are never copied per run:
 
-1. They are totalled per movie, which gives the movie effect of every run.
-2. They are shuffled once, into buckets of whole users. A task fits the user effect of every run on its bucket, and
-   totals what remains per genres text, release year and rating year (see ``bucket_totals``).
+1. They are totalled per movie, slice and year. That gives the movie effect of every run, and how many ratings each
+   genres text, release year and rating year share.
+2. They are shuffled once, into buckets of whole users, and each bucket gets the totals of its own movies once. A task
+   fits the user effect of every run on its bucket, and totals what remains per level (see ``bucket_totals``).
 3. The last three effects, and the error that each removes, follow from these small totals.
 """
 
@@ -13,16 +14,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, doubles, named
 from starsift.models import bucket_totals
-from starsift.models.bucket_totals import LATER_EFFECTS
+from starsift.models.bucket_totals import LATER_EFFECTS, OF_MOVIE
 from starsift.models.effects import Shrinkage
 from starsift.operators.features import movie_levels, with_rating_year
-from starsift.operators.joins import equi_join, heavy_keys, lookup
+from starsift.operators.joins import equi_join, guarded, heavy_keys, lookup
 from starsift.session import parallelism, run_together
 from starsift.sources.scratch import materialize
 from starsift.sources.sizes import fits_broadcast
@@ -64,17 +66,30 @@ class Experiment:
         self._splits = list(splits)
         rows = with_rating_year(ratings).select("user_id", "movie_id", "rating", "rating_year", "slice")
 
-        # One array holds the movie's training count and total for each split in turn.
-        totals = ", ".join(f"count_if({split.trains}), sum(IF({split.trains}, rating, 0))" for split in splits)
-        per_movie = rows.groupBy("movie_id").agg(*named(movie_totals=f"array({totals})"))
-        per_movie = per_movie.join(movie_levels(movies), "movie_id", "left")
-        per_year = rows.groupBy("slice", "rating_year").agg(*named(n="count(*)", total="sum(rating)"))
-        find_heavy_users = partial(heavy_keys, rows, "user_id", ratings_per_user_shard)
-        per_movie, self._years, self._heavy_users = run_together(
-            self.spark, [partial(materialize, per_movie), per_year.collect, find_heavy_users]
+        cells = rows.groupBy("movie_id", "slice", "rating_year").agg(*named(n="count(*)", total="sum(rating)"))
+        self._cells, self._heavy_users = run_together(
+            self.spark,
+            [
+                lambda: materialize(cells.join(guarded(movie_levels(movies)), "movie_id", "left")),
+                partial(heavy_keys, rows, "user_id", ratings_per_user_shard),
+            ],
         )
-        rows = lookup(rows, per_movie, "movie_id")
-        self._rows = rows if fits_broadcast(per_movie) else materialize(rows)
+        # One array holds the movie's training count and total for each split in turn.
+        totals = ", ".join(f"sum(IF({split.trains}, {name}, 0))" for split in splits for name in ("n", "total"))
+        per_movie = self._cells.groupBy("movie_id", *OF_MOVIE).agg(*named(movie_totals=f"array({totals})"))
+        per_year = self._cells.groupBy("slice", "rating_year").agg(*_sums(["n", "total"]))
+        self._movies, self._years = run_together(self.spark, [partial(materialize, per_movie), per_year.collect])
+
+        n_values = sum(year.n for year in self._years) * (len(rows.columns) + len(self._splits))
+        self._n_buckets = max(math.ceil(n_values / VALUES_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
+        if self._heavy_users is None:
+            self._rows = self._with_bucket(rows, shard="0")
+        else:
+            shard = "pmod(xxhash64(spark_partition_id(), movie_id), coalesce(n_shards, 1))"
+            self._rows = materialize(self._with_bucket(lookup(rows, self._heavy_users, "user_id"), shard))
+        visits = self._rows.select(*named(bucket="bucket", movie_id="movie_id")).distinct()
+        visits = visits.join(guarded(self._movies), "movie_id")
+        self._bucket_movies = visits if fits_broadcast(self._movies) else materialize(visits)
 
     @classmethod
     def holdout(cls, train: DataFrame, test: DataFrame, movies: DataFrame, **options: int) -> "Experiment":
@@ -82,6 +97,11 @@ class Experiment:
         rows = train.withColumn("slice", F.lit(0)).unionByName(test.withColumn("slice", F.lit(1)))
         return cls(rows, movies, [Split(train=(0,), test=1)], **options)
 
+    @property
+    def sizes(self) -> list[int]:
+        """The number of training ratings of each split."""
+        return [sum(year.n for year in self._training_years(split)) for split in self._splits]
+
     @property
     def means(self) -> list[float | None]:
         """The mean training rating of each split."""
@@ -96,7 +116,8 @@ class Experiment:
         """
         trials = [Shrinkage.of(shrinkage) for shrinkage in shrinkages]
         heads = sorted({(trial.movie, trial.user) for trial in trials})
-        totals = materialize(_add_up_buckets(self._total_buckets(heads, score_unseen)))
+        totals = self._total_buckets(heads, score_unseen).unionByName(self._level_pairs(), allowMissingColumns=True)
+        totals = materialize(_add_up(totals))
         overlaps = totals.where("head IS NULL").select(*TOTALS_KEY, *COUNTS)
 
         trial = _trials_of_head(trials, heads).alias("trial")
@@ -115,14 +136,6 @@ class Experiment:
 
     def _total_buckets(self, heads: Sequence[tuple[float, float]], score_unseen: bool) -> DataFrame:
         """``bucket_totals`` for every split and head."""
-        n_values = sum(year.n for year in self._years) * (len(self._rows.columns) + 2 * len(self._splits))
-        n_buckets = max(math.ceil(n_values / VALUES_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
-        n_tasks = min(n_buckets, 4 * parallelism(self.spark))
-
-        def by_bucket(rows: DataFrame, shard: str) -> GroupedData:
-            bucket = named(bucket=f"int((pmod(xxhash64(user_id), {n_buckets}) + {shard}) % {n_buckets})")
-            return rows.select("*", *bucket).drop("movie_id").repartitionById(n_tasks, "bucket").groupBy("bucket")
-
         runs = bucket_totals.Runs(
             train_slices=[split.train for split in self._splits],
             train_years=[list({year.rating_year for year in self._training_years(split)}) for split in self._splits],
@@ -131,18 +144,31 @@ class Experiment:
             heads=heads,
             score_unseen=score_unseen,
         )
-        total = partial(bucket_totals.total_bucket, runs)
-        if self._heavy_users is None:
-            return by_bucket(self._rows, "0").applyInArrow(lambda bucket: total(bucket), bucket_totals.SCHEMA)
-
-        rows = lookup(self._rows, self._heavy_users, "user_id")
-        spread = by_bucket(rows, "pmod(xxhash64(spark_partition_id(), movie_id), coalesce(n_shards, 1))")
-        complete = materialize(self._total_heavy_users(heads))
-        copies = complete.select("*", *named(shard="explode(sequence(0L, n_shards - 1))"))
-        return spread.cogroup(by_bucket(copies, "shard")).applyInArrow(
-            lambda bucket, heavy: total(bucket, heavy), bucket_totals.SCHEMA
+        sides = self._bucket_movies
+        if self._heavy_users is not None:
+            copies = self._total_heavy_users(heads).select("*", *named(shard="explode(sequence(0L, n_shards - 1))"))
+            sides = sides.unionByName(self._with_bucket(copies, "shard"), allowMissingColumns=True)
+        return self._by_bucket(self._rows).cogroup(self._by_bucket(sides)).applyInArrow(
+            lambda rows, side: bucket_totals.total_bucket(runs, rows, side), bucket_totals.SCHEMA
         )
 
+    def _with_bucket(self, rows: DataFrame, shard: str) -> DataFrame:
+        n = self._n_buckets
+        return rows.select("*", *named(bucket=f"int((pmod(xxhash64(user_id), {n}) + {shard}) % {n})"))
+
+    def _by_bucket(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(min(self._n_buckets, 4 * parallelism(self.spark)), "bucket").groupBy("bucket")
+
+    def _level_pairs(self) -> DataFrame:
+        """Per split, how many training and tested ratings each level shares with each level of a later effect."""
+        pairs = [f"'{a}', string({a}), '{b}', string({b})" for a, b in combinations(LATER_EFFECTS, 2)]
+        per_pair = f"stack({len(pairs)}, {', '.join(pairs)}) AS ({', '.join(TOTALS_KEY[1:])})"
+        stacked = self._cells.selectExpr("slice", "n", per_pair)
+        per_slice = stacked.groupBy("slice", *TOTALS_KEY[1:]).agg(*_sums(["n"]))
+        uses = [f"{i}, IF({s.trains}, n, 0), IF(slice = {s.test}, n, 0)" for i, s in enumerate(self._splits)]
+        per_split = f"stack({len(uses)}, {', '.join(uses)}) AS (split, n_train, n_test)"
+        return per_slice.selectExpr(*TOTALS_KEY[1:], per_split).where("n_train + n_test > 0")
+
     def _total_heavy_users(self, heads: Sequence[tuple[float, float]]) -> DataFrame:
         """The training totals of the users that no single bucket holds whole, per split and head."""
         splits = ", ".join(
@@ -151,8 +177,9 @@ class Experiment:
         )
         per_split = f"stack({len(self._splits)}, {splits}) AS (split, trains, movie_n, movie_total, mu)"
         b_movie = "(movie_total - movie_n * mu) / (movie_n + shrinkage)"
+        theirs = self._rows.where("n_shards IS NOT NULL")
         return (
-            lookup(self._rows, self._heavy_users, "user_id", "inner")
+            lookup(theirs, self._movies.select("movie_id", "movie_totals"), "movie_id")
             .selectExpr("user_id", "n_shards", "rating", per_split)
             .where("trains")
             .selectExpr("*", f"posexplode({doubles(movie for movie, _ in heads)}) AS (head, shrinkage)")
@@ -164,10 +191,9 @@ class Experiment:
         return [year for year in self._years if year.slice in split.train]
 
 
-def _add_up_buckets(totals: DataFrame) -> DataFrame:
-    """Add up ``bucket_totals`` with a row per ``head``. They are shuffled first, while the heads are still arrays."""
-    heads = "posexplode_outer(coalesce(residual, squares)) AS (head, _)"
-    per_head = totals.repartition(*TOTALS_KEY).selectExpr("*", heads)
+def _add_up(totals: DataFrame) -> DataFrame:
+    """Add up ``bucket_totals`` with a row per ``head``. Each task combines its own buckets before the shuffle."""
+    per_head = totals.selectExpr("*", "posexplode_outer(coalesce(residual, squares)) AS (head, _)")
     of_head = named(**{name: f"sum({name}[head])" for name in ("residual", "error", "squares")})
     return per_head.groupBy(*TOTALS_KEY, "head").agg(*_sums([*COUNTS, "n_cold"]), *of_head)
 
