@@ -21,8 +21,8 @@ from starsift.functions.numbers import snap_to_zero
 from starsift.models.base import SavedModel
 from starsift.operators.aggregates import rating_stats
 from starsift.operators.features import movie_levels, with_rating_year
-from starsift.operators.joins import equi_join, lookup, lookup_all, narrow_to
-from starsift.sources.scratch import materialize
+from starsift.operators.joins import equi_join, guarded, lookup, lookup_all, narrow_to
+from starsift.sources.scratch import materialize, release
 from starsift.sources.sizes import fits_broadcast, sized
 from starsift.sources.snapshots import Draft, Snapshot
 from starsift.sources.tables import RATING_COLUMNS
@@ -69,18 +69,20 @@ class EffectsModel(SavedModel):
     shrinkage: Shrinkage
     effects: Mapping[str, DataFrame]
 
-    def predict(self, rows: DataFrame, movies: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, movies: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
         """Score rows that have ``user_id``, ``movie_id`` and ``ts``.
 
         Adds the rows' levels; for each effect its contribution ``b_<effect>`` and its number of training rows
         ``n_<effect>``, both null for a level that training lacked; and the ``prediction``. That is not clipped to
-        the rating scale, and is null if any contribution is.
+        the rating scale, and is null if any contribution is. ``keys_from`` is as for ``lookup``.
         """
-        scored = lookup_all(with_rating_year(rows), [movie_levels(movies), self.contributions("movie")], "movie_id")
+        keys_from = rows if keys_from is None else keys_from
+        movie_tables = [movie_levels(movies), self.contributions("movie")]
+        scored = lookup_all(with_rating_year(rows), movie_tables, "movie_id", keys_from)
         scored = self.attach_attribute_effects(scored)
         if "rating_year" in self.effects:
             scored = attach_year_table(scored, self.contributions("rating_year"), "rating_year")
-        scored = lookup(scored, self.contributions("user"), "user_id", keys_from=rows)
+        scored = lookup(scored, self.contributions("user"), "user_id", keys_from=keys_from)
         total = " + ".join([double(self.mu), *[f"b_{effect}" for effect in self.effects]])
         return scored.select("*", *named(prediction=total))
 
@@ -131,23 +133,23 @@ def fit_effects(
     what remains per cell of genres, release year and rating year, and the last three effects follow from the cells.
     """
     shrinkage = Shrinkage.of(shrinkage)
-    per_movie = materialize(rating_stats(ratings, "movie_id").join(movie_levels(movies), "movie_id", "left"))
+    per_movie = total_per_movie(ratings, movies)
     n, mean = overall_mean(per_movie)
     mu = mean if mu is None else mu
     per_movie = per_movie.withColumn("coef", movie_effect(mu, shrinkage.movie))
 
     movie_side = per_movie.select("movie_id", "genres", "release_year", "coef")
-    rows = lookup(with_rating_year(ratings.select(*RATING_COLUMNS)).drop("ts"), movie_side, "movie_id")
-    residual = named(total=f"rating - {double(mu)} - coef")
+    rows = lookup(with_rating_year(ratings.select(*RATING_COLUMNS)), movie_side, "movie_id", key_counts=per_movie)
+    residual = named(n="1", total=f"rating - {double(mu)} - coef")
     rows = rows.select("user_id", "genres", "release_year", "rating_year", *residual)
     if not fits_broadcast(movie_side):
         # Two passes follow, and would otherwise both repeat the shuffle of the join.
         rows = materialize(rows)
-    rows = rows.withColumn("n", F.lit(1))
 
     user = materialize(_fit_level(rows, "user_id", shrinkage.user))
-    cells = lookup(rows, _contributions(user, "user"), "user_id")
+    cells = lookup(rows, _contributions(user, "user"), "user_id", key_counts=user)
     cells = materialize(_subtract(cells, "user", "genres", "release_year", "rating_year"))
+    release(rows)
 
     genres = sized(_fit_level(cells, "genres", shrinkage.genres))
     cells = lookup(cells, _contributions(genres, "genres"), "genres", null_safe=True)
@@ -161,6 +163,11 @@ def fit_effects(
     return EffectsModel(mu, n, shrinkage, dict(zip(EFFECTS, [movie, user, genres, release_year, rating_year])))
 
 
+def total_per_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """A stored table of each rated movie's ``rating_stats``, genres and release year."""
+    return materialize(rating_stats(ratings, "movie_id").join(guarded(movie_levels(movies)), "movie_id", "left"))
+
+
 def overall_mean(stats: DataFrame) -> tuple[int, float | None]:
     """The number and the mean of all ratings behind a table of ``rating_stats``."""
     return tuple(stats.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first())

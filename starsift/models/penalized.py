@@ -17,11 +17,16 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import double, named
 from starsift.models.base import SavedModel
-from starsift.models.effects import DEFAULT_SHRINKAGE, EffectsModel, Shrinkage, attach_year_table, overall_mean
-from starsift.operators.aggregates import rating_stats
-from starsift.operators.features import movie_levels
+from starsift.models.effects import (
+    DEFAULT_SHRINKAGE,
+    EffectsModel,
+    Shrinkage,
+    attach_year_table,
+    overall_mean,
+    total_per_movie,
+)
 from starsift.operators.joins import lookup
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release
 from starsift.sources.sizes import sized
 from starsift.sources.snapshots import Draft, Snapshot
 
@@ -60,7 +65,7 @@ def fit_jointly(
     """Fit on valid ``ratings``, around their mean, until the loss is within ``1 + tolerance`` times its minimum."""
     if penalty <= 0:
         raise ValueError("the loss has a single minimum only with a positive penalty")
-    per_movie = materialize(rating_stats(ratings, "movie_id").join(movie_levels(movies), "movie_id", "left"))
+    per_movie = total_per_movie(ratings, movies)
     n, mu = overall_mean(per_movie)
     rows = ratings.select("user_id", "movie_id", *named(centred=f"rating - {double(mu)}"))
     lam = double(penalty)
@@ -68,26 +73,28 @@ def fit_jointly(
     start = named(total=f"total - n * {double(mu)}", b_release_year="0D")
     movie_totals, users = per_movie.select("movie_id", "genres", "release_year", "n", *start), None
     for iteration in range(1, max_iterations + 1):
-        movie_side = materialize(_solve_movie_side(movie_totals, lam))
-        users = materialize(_solve_users(rows, movie_side, users, lam))
+        movie_side = _solve_movie_side(movie_totals, lam)
+        previous, users = users, materialize(_solve_users(rows, movie_side, users, lam))
+        release(movie_totals, per_movie if previous is None else previous)
         loss, lower_bound = _bracket_minimum(movie_side, users, lam)
         logger.info("iteration %d: loss %.4f, minimum at least %.4f", iteration, loss, lower_bound)
         if loss <= (1 + tolerance) * lower_bound:
             model = EffectsModel(mu, n, Shrinkage.of(penalty), _effect_tables(movie_side, users))
             return JointFit(model, loss, lower_bound, iteration)
-        movie_totals = materialize(_total_per_movie(rows, users, movie_side))
+        movie_totals = materialize(_left_by_users(rows, users, movie_side))
+        release(movie_side)
     raise RuntimeError(f"the joint fit did not converge in {max_iterations} iterations")
 
 
-def _total_per_movie(rows: DataFrame, users: DataFrame, movie_side: DataFrame) -> DataFrame:
+def _left_by_users(rows: DataFrame, users: DataFrame, movie_side: DataFrame) -> DataFrame:
     """Per movie, the ``total`` that the mean and the user effect leave, beside its current release-year effect."""
-    joined = lookup(rows, users.select("user_id", "coef"), "user_id")
+    joined = lookup(rows, users.select("user_id", "coef"), "user_id", key_counts=users)
     totals = joined.groupBy("movie_id").agg(*named(total="sum(centred - coef)"))
     return totals.join(movie_side.drop("b_movie", "b_genres"), "movie_id")
 
 
 def _solve_movie_side(movie_totals: DataFrame, lam: str) -> DataFrame:
-    """Update the genres and then the release-year effect, each together with the movie effect nested in it.
+    """Store an update of the genres and then the release-year effect, each together with the movie effect nested in it.
 
     Once its own effect is solved for, a movie passes on the share ``lam / (n + lam)`` of its residual. Genres and
     years can also trade a constant at almost no cost, which plain alternation would take very long to settle, so
@@ -100,23 +107,27 @@ def _solve_movie_side(movie_totals: DataFrame, lam: str) -> DataFrame:
             slope=f"sum(share * n) / (sum(share * n) + {lam})",
         )
     )
-    genres = sized(genres)
+    unshifted = sized(genres)
     years = movie_totals.groupBy("release_year").agg(*named(coef="-max(b_release_year)", slope="1D"))
-    shift = genres.drop("genres").union(years.drop("release_year")).selectExpr("sum(coef) / sum(slope)").first()[0]
+    shift = unshifted.drop("genres").union(years.drop("release_year")).selectExpr("sum(coef) / sum(slope)").first()[0]
 
-    genres = genres.select("genres", *named(b_genres=f"coef - slope * {double(shift)}"))
+    genres = unshifted.select("genres", *named(b_genres=f"coef - slope * {double(shift)}"))
     weighted = lookup(weighted.drop("b_release_year"), genres, "genres", null_safe=True)
     years = weighted.groupBy("release_year").agg(
         *named(b_release_year=f"sum(share * (total - n * b_genres)) / (sum(share * n) + {lam})")
     )
     b_movie = named(b_movie=f"(total - n * (b_genres + b_release_year)) / (n + {lam})")
-    return attach_year_table(weighted, years, "release_year").select("*", *b_movie).drop("total", "share")
+    weighted = attach_year_table(weighted, years, "release_year")
+    solved = materialize(weighted.select("*", *b_movie).drop("total", "share"))
+    release(unshifted)
+    return solved
 
 
 def _solve_users(rows: DataFrame, movie_side: DataFrame, previous: DataFrame | None, lam: str) -> DataFrame:
     """Per user: the best ``coef`` given the movie side, the user's part of the ``loss`` with it, and the ``step``."""
     offsets = movie_side.select("movie_id", *named(offset="b_movie + b_genres + b_release_year"))
-    residuals = lookup(rows, offsets, "movie_id").select("user_id", *named(residual="centred - offset"))
+    joined = lookup(rows, offsets, "movie_id", key_counts=movie_side)
+    residuals = joined.select("user_id", *named(residual="centred - offset"))
     users = residuals.groupBy("user_id").agg(
         *named(
             n="count(*)",

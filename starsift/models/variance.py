@@ -1,11 +1,11 @@
 """What the spread of the ratings says before any model is fitted: how much to shrink, and how low the error can go."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import named
-from starsift.models.effects import LEVEL_COLUMNS
+from starsift.models.effects import movie_effect, overall_mean
+from starsift.operators.joins import lookup
+from starsift.sources.scratch import materialize
 from starsift.sources.tables import RATING_COLUMNS
 
 POOLED_VARIANCE = "try_divide(sum(squares), sum(n - 1))"
@@ -17,18 +17,17 @@ def estimate_shrinkage(ratings: DataFrame) -> DataFrame:
     If a level's true mean is a random draw, the best shrinkage is the variance of ratings within a level divided by
     the variance of true means between levels. The latter is what sampling noise leaves of the variance of the
     observed means. Where it leaves nothing, the levels can't be told apart and ``lam`` is null.
+
+    As in the model, users are measured on what the movie effect leaves, at the shrinkage estimated for it.
     """
-    components = named(
-        n_levels="count(*)",
-        within_variance=POOLED_VARIANCE,
-        between_variance=f"var_samp(mean) - {POOLED_VARIANCE} * avg(1 / n)",
-    )
-    estimates = [
-        _spread(ratings, LEVEL_COLUMNS[effect]).agg(*named(effect=f"'{effect}'"), *components)
-        for effect in ("movie", "user")
-    ]
-    lam = named(lam="IF(between_variance > 0, within_variance / between_variance, NULL)")
-    return reduce(DataFrame.union, estimates).select("*", *lam)
+    movies = materialize(_spread(ratings, "movie_id").select("*", *named(total="n * mean")))
+    of_movies = _variance_components(movies, "movie")
+    shrinkage = of_movies.first().lam
+    if shrinkage is not None:
+        effect = movies.select("movie_id", movie_effect(overall_mean(movies)[1], shrinkage).alias("coef"))
+        joined = lookup(ratings, effect, "movie_id", key_counts=movies)
+        ratings = joined.select("user_id", *named(rating="rating - coef"))
+    return of_movies.union(_variance_components(_spread(ratings, "user_id"), "user"))
 
 
 def noise_floor(ratings: DataFrame) -> DataFrame:
@@ -48,6 +47,17 @@ def noise_floor(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _variance_components(levels: DataFrame, effect: str) -> DataFrame:
+    components = named(
+        effect=f"'{effect}'",
+        n_levels="count(*)",
+        within_variance=POOLED_VARIANCE,
+        between_variance=f"var_samp(mean) - {POOLED_VARIANCE} * avg(1 / n)",
+    )
+    lam = named(lam="IF(between_variance > 0, within_variance / between_variance, NULL)")
+    return levels.agg(*components).select("*", *lam)
+
+
 def _spread(ratings: DataFrame, *keys: str) -> DataFrame:
     """Per key: the count and mean of its ratings, their ``squares`` around that mean, and whether any differ."""
     moments = named(n="count(*)", mean="avg(rating)", squares="var_pop(rating) * count(*)")
