@@ -6,10 +6,12 @@ The archive is played in several deliveries, and the job is stopped and resumed
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.queries.modeling import saved_model_path
+from starsift.sources.outputs import output_path
 from starsift.sources.scratch import scratch_path
 from starsift.sources.tables import read_table
 from starsift.streaming.feed import FeedJob
 from starsift.streaming.ingest import RatingFileIngest
+from starsift.streaming.reconcile import ReconciledFeed
 from starsift.streaming.scoring import ErrorMonitor, ScoredEvents, UserEffects
 from starsift.streaming.statistics import DailyRatings, LatestRatings, MovieStats, WeeklyTopMovies
 
@@ -18,7 +20,7 @@ DELIVERIES = 2
 
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load rating files as they land in a folder, each line exactly once."""
-    job = RatingFileIngest(spark, scratch_path(spark, "stream"))
+    job = RatingFileIngest(spark, output_path(spark, RatingFileIngest.__name__))
     return job.backfill(read_table(spark, data_dir, "rating_lines"), scratch_path(spark, "landing"), DELIVERIES)
 
 
@@ -59,6 +61,11 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, data_dir, ErrorMonitor, model_path=saved_model_path(spark, data_dir), movies=movies)
 
 
+def stream_reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store or quarantine every event once, however late or often it comes, and account for each delivered row."""
+    return _backfill(spark, data_dir, ReconciledFeed)
+
+
 def _backfill(spark: SparkSession, data_dir: str, job_type: type[FeedJob], **inputs: object) -> DataFrame:
-    job = job_type(spark, scratch_path(spark, "stream"), **inputs)
+    job = job_type(spark, output_path(spark, job_type.__name__), **inputs)
     return job.backfill(read_table(spark, data_dir, "rating_feed"), scratch_path(spark, "landing"), DELIVERIES)

@@ -63,3 +63,10 @@ DAILY_ERRORS = f"""
     SELECT CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS received_day, count(*) AS n,
            count(*) - count(prediction) AS n_missing, {rmse()} AS rmse, {rmse()} < 0.8649 AS meets_target
     FROM {single_scored("frozen", facts(_EVENTS))} GROUP BY ALL"""
+
+DAILY_ACCOUNT = f"""
+    SELECT CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS received_day, count(*) AS n_delivered,
+           count(DISTINCT event_id) FILTER ({VALID}) AS n_stored,
+           count(DISTINCT event_id) FILTER (({VALID}) IS NOT TRUE) AS n_quarantined,
+           count(*) - count(DISTINCT event_id) AS n_copies
+    FROM rating_feed GROUP BY ALL"""

@@ -1,90 +1,87 @@
 """The stream of rating events, and what all jobs on it share.
 
-Spark's state store holds what a watermark can expire. Totals that live forever, per movie, user or pair, are kept in
-an ``IncrementalTable`` instead, to which each micro-batch adds only its own contribution under its batch number.
+No job uses a watermark or Spark's state store, so no event is ever too late. The ids of the events seen, and all totals
+per movie, user or pair, are kept in ``IncrementalTable``s, to which each micro-batch adds its own contribution under
+its batch number.
 """
 
-import threading
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.session import settings, tasks_for
+from starsift.functions.dates import SECONDS_PER_DAY, utc_date
+from starsift.operators.joins import narrow_to
+from starsift.session import run_together
+from starsift.sources.incremental import IncrementalTable
 from starsift.sources.replay import cut_into_deliveries
+from starsift.sources.scratch import materialize, release
 from starsift.sources.tables import FEED_SCHEMA
 from starsift.streaming.running import file_reader, start_query
 
-ARRIVAL_HORIZON = "7 days"
-EVENTS_PER_STATE_PARTITION = 100_000
+DAY_NUMBER = f"floor(unix_seconds(received_at) / {SECONDS_PER_DAY})"
 
-_starting = threading.Lock()
 
+def read_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every row of the Parquet files that land in ``folder``. Files may come in any order, and events many times."""
+    return file_reader(spark, FEED_SCHEMA, files_per_batch).parquet(folder)
 
-def read_events(
-    spark: SparkSession, folder: str, horizon: str | None = ARRIVAL_HORIZON, files_per_batch: int | None = None
-) -> DataFrame:
-    """Each event of the Parquet files that land in ``folder``, once.
 
-    The watermark is on ``received_at``, which all copies of an event share, so neither a redelivery nor an old or
-    future ``ts`` can lose or double an event. Files must land in the order of ``received_at``, give or take
-    ``horizon``. With ``horizon=None`` any order will do, but every event id is then remembered forever.
-    """
-    events = file_reader(spark, FEED_SCHEMA, files_per_batch).parquet(folder)
-    if horizon is not None:
-        events = events.withWatermark("received_at", horizon)
-    return events.dropDuplicates(["event_id", "received_at"])
+def received_day() -> Column:
+    return utc_date(F.unix_seconds("received_at")).alias("received_day")
 
 
 class FeedJob(ABC):
-    """A job that keeps tables under ``output`` up to date, and resumes from the checkpoint that it keeps there."""
+    """A job that sees each event once, keeps tables under ``output`` up to date, and resumes from a checkpoint there.
+
+    Seen ids are filed by the day of ``received_at``, which all copies of an event share. A batch is thus checked
+    against the days that it touches, however long the job has run.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        schema = "event_id bigint, received_at timestamp"
+        self._seen = IncrementalTable(spark, f"{output}/seen_events", schema, partition_by=DAY_NUMBER)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """What the job takes from a batch's new events."""
         return events
 
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:
         """Apply one micro-batch of ``transform``'s rows. After a failure it is called again with the same batch."""
 
+    def account(self, delivered: DataFrame, new: DataFrame, number: int) -> None:
+        """Take note of all rows of a batch, copies included, and of its ``new`` events, even if there are none."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored table as it is now."""
 
-    def start(
-        self, events: DataFrame, interval: str | None = None, state_partitions: int | None = None
-    ) -> StreamingQuery:
-        """Start or resume the job on the result of ``read_events``.
-
-        The first start fixes the number of ``state_partitions``, by default at the session's shuffle partitions.
-        """
-        writer = self.transform(events).writeStream.outputMode("update").foreachBatch(self._process)
-        # No job waits for the watermark to emit rows, so state can be expired along with the next batch of data.
-        query_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if state_partitions:
-            query_settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        # A query takes its own copy of the session's settings when it starts.
-        with _starting, settings(self.spark, query_settings):
-            return start_query(writer, f"{self.output}/checkpoint", interval)
+    def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job on the result of ``read_events``."""
+        return start_query(events.writeStream.foreachBatch(self._process), f"{self.output}/checkpoint", interval)
 
     def backfill(self, feed: DataFrame, folder: str, n_deliveries: int) -> DataFrame:
         """Play an archived ``feed`` into ``folder`` in arrival order, resuming the job after each delivery."""
-        state_partitions = tasks_for(self.spark, feed.count(), EVENTS_PER_STATE_PARTITION)
         for delivery in cut_into_deliveries(feed, F.unix_micros("received_at"), n_deliveries):
             delivery.write.mode("append").parquet(folder)
-            self.start(read_events(self.spark, folder), state_partitions=state_partitions).awaitTermination()
+            self.start(read_events(self.spark, folder)).awaitTermination()
         return self.result()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        """Compute the batch once, which also gives it a true size. One of nothing but redeliveries is empty."""
-        batch.persist()
+    def _process(self, delivered: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        days = {day for (day,) in delivered.selectExpr(DAY_NUMBER).distinct().collect()}
+        # A batch that is run again must not take its own first attempt for an earlier delivery.
+        seen = narrow_to(self._seen.read(before=number, partitions=days).select("event_id"), delivered, "event_id")
+        new = materialize(delivered.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti"))
         try:
-            if batch.count():
-                self.store(batch, batch_id + 1)
+            steps = [lambda: self.account(delivered, new, number)]
+            if not new.isEmpty():
+                steps.append(lambda: self._seen.add(new.select("event_id", "received_at"), number))
+                steps.append(lambda: self.store(self.transform(new), number))
+            run_together(self.spark, steps)
         finally:
-            batch.unpersist()
+            release(new)

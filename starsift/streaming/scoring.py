@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import utc_date
 from starsift.functions.expressions import double, named
 from starsift.functions.numbers import on_scale, snap_to_zero
 from starsift.models.effects import DEFAULT_SHRINKAGE, TARGET_RMSE, EffectsModel, movie_effect, overall_mean
@@ -11,7 +10,7 @@ from starsift.operators.aggregates import rating_stats
 from starsift.operators.joins import lookup, narrow_to
 from starsift.sources.incremental import IncrementalTable
 from starsift.sources.snapshots import Draft, run_stage
-from starsift.streaming.feed import FeedJob
+from starsift.streaming.feed import FeedJob, received_day
 from starsift.streaming.statistics import RUNNING_TOTALS
 
 
@@ -57,7 +56,7 @@ class ErrorMonitor(FeedJob):
         )
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return events.where(on_scale()).withColumn("received_day", utc_date(F.unix_seconds("received_at")))
+        return events.where(on_scale()).select("*", received_day())
 
     def store(self, batch: DataFrame, number: int) -> None:
         totals = named(

@@ -18,6 +18,8 @@ from starsift.streaming.feed import FeedJob
 
 ALLOWED_DELAY_SECONDS = 7 * SECONDS_PER_DAY
 
+WEEK_AND_MOVIE = ["week_start", "movie_id"]
+
 RUNNING_TOTALS = {"n": "sum(n)", "n_new": "sum(n_new)", "total": "sum(total)"}
 
 
@@ -83,16 +85,16 @@ class DailyRatings(FeedJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         accepted = batch.where("reason IS NULL").withColumn("rating_day", utc_date("ts"))
-        first_day, _, _ = run_together(
+        days, _, _ = run_together(
             self.spark,
             [
-                lambda: accepted.agg(F.min("rating_day")).first()[0],
+                lambda: accepted.agg(F.collect_set("rating_day")).first()[0],
                 lambda: self._raters.add(rating_stats(accepted, "rating_day", "user_id").drop("avg_rating"), number),
                 lambda: self._rejected.add(batch.where("reason IS NOT NULL"), number),
             ],
         )
-        if first_day is not None:
-            revised = self._raters.read().where(F.col("rating_day") >= first_day).groupBy("rating_day")
+        if days:
+            revised = self._raters.read().where(F.col("rating_day").isin(days)).groupBy("rating_day")
             figures = named(n="sum(n)", n_users="count(*)", avg_rating="sum(total) / sum(n)")
             self._days.add(revised.agg(*figures), number)
 
@@ -107,8 +109,8 @@ class DailyRatings(FeedJob):
 class WeeklyTopMovies(FeedJob):
     """Each week's ``k`` most-rated movies, revised however late a rating arrives.
 
-    No week ever closes, so Spark keeps a count per week and movie in its state, and reports those that change. Counts
-    only grow, so a new chart needs nothing but the old chart and these changes.
+    No week ever closes, so a total per week and movie is stored. Counts only grow, so a new chart needs nothing but
+    the old chart and the totals that a batch has changed.
     """
 
     def __init__(self, spark: SparkSession, output: str, movies: DataFrame, k: int = TOP_K):
@@ -116,13 +118,22 @@ class WeeklyTopMovies(FeedJob):
         self._titles = movies.select("movie_id", "title")
         self._k = k
         self._charts_path = f"{output}/weekly_charts"
+        self._totals = IncrementalTable(
+            spark,
+            f"{output}/weekly_totals",
+            "week_start date, movie_id bigint, n bigint, total double",
+            WEEK_AND_MOVIE,
+            {"n": "sum(n)", "total": "sum(total)"},
+        )
 
     def transform(self, events: DataFrame) -> DataFrame:
-        dated = events.where(on_scale()).where("ts IS NOT NULL")
-        return rating_stats(dated, week_start("ts").alias("week_start"), "movie_id").drop("total")
+        return events.where(on_scale()).where("ts IS NOT NULL").withColumn("week_start", week_start("ts"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        contenders = batch.unionByName(self._charts().drop("place")).groupBy("week_start", "movie_id")
+        self._totals.add(rating_stats(batch, *WEEK_AND_MOVIE).drop("avg_rating"), number)
+        changed = self._totals.read().join(batch.select(*WEEK_AND_MOVIE).distinct(), WEEK_AND_MOVIE, "left_semi")
+        changed = changed.select(*WEEK_AND_MOVIE, "n", *named(avg_rating="total / n"))
+        contenders = changed.unionByName(self._charts().drop("place")).groupBy(*WEEK_AND_MOVIE)
         newest = contenders.agg(*named(n="max(n)", avg_rating="max_by(avg_rating, n)"))
         charts = top_per_group(newest, "week_start", [F.desc("n"), "movie_id"], self._k)
         publish(self.spark, self._charts_path, charts=charts)
