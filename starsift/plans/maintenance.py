@@ -10,34 +10,39 @@ from starsift.operators.upserts import CLAIM_TYPE, PAIR, claims_that_win, strong
 from starsift.plans.ingest import movie_tables
 from starsift.session import run_together
 from starsift.sources.incremental import IncrementalTable
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release
 from starsift.sources.snapshots import find_snapshot, open_snapshot, publish
-from starsift.sources.tables import RATING_COLUMNS
+from starsift.sources.tables import FEED_SCHEMA, RATING_COLUMNS
 
 
 def merge_catalog(spark: SparkSession, delivery_path: str, output: str, initial: DataFrame | None = None) -> DataFrame:
     """Upsert delivered catalogue files into the table ``movies`` of ``output/catalog``, which starts as ``initial``.
 
     Returns every movie with what the delivery did to it. A delivery that changes nothing publishes no new catalogue.
-    Its rejected lines go to ``output/quarantine``.
+    Its rejected lines join those of earlier deliveries in ``catalog_quarantine``.
     """
     catalog_path = f"{output}/catalog"
     if initial is not None and find_snapshot(spark, catalog_path) is None:
         publish(spark, catalog_path, movies=initial)
     delivery = movie_tables(spark, delivery_path)
-    publish(spark, f"{output}/quarantine", rejected_movies=delivery["rejected_movies"])
+    _add_unseen(catalog_quarantine(spark, output), delivery["rejected_movies"], "line")
     merged = materialize(upsert_movies(open_snapshot(spark, catalog_path).table("movies"), delivery["movies"]))
     if not merged.where("action != 'unchanged'").isEmpty():
         publish(spark, catalog_path, movies=merged.drop("action"))
     return merged
 
 
+def catalog_quarantine(spark: SparkSession, output: str) -> IncrementalTable:
+    """The lines that ``merge_catalog`` has rejected, from the first delivery that had each."""
+    return IncrementalTable(spark, f"{output}/rejected_movies", "line string, status string")
+
+
 class CurrentRatings:
     """A stored table with each user's current rating of each movie."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._output = output
+        self.quarantine = IncrementalTable(spark, f"{output}/rejected_events", FEED_SCHEMA)
         schema = f"user_id bigint, movie_id bigint, claim {CLAIM_TYPE}"
         self._claims = IncrementalTable(spark, f"{output}/current_ratings", schema, PAIR, {"claim": "max(claim)"})
 
@@ -49,14 +54,14 @@ class CurrentRatings:
         """Upsert rating events, and return every pair with what they did to it.
 
         Only the events that win are written, so the same feed changes nothing a second time. Events without a valid
-        rating go to ``output/quarantine``.
+        rating join those of earlier deliveries in ``quarantine``.
         """
         valid = F.coalesce(on_scale(), F.lit(False))
         delivered, _ = run_together(
             self._spark,
             [
                 lambda: materialize(strongest_claims(feed.where(valid))),
-                lambda: publish(self._spark, f"{self._output}/quarantine", rejected_events=feed.where(~valid)),
+                lambda: _add_unseen(self.quarantine, feed.where(~valid), "event_id"),
             ],
         )
         stored = self._claims.read()
@@ -86,3 +91,10 @@ def refresh_model(model_path: str, history: DataFrame, feed: DataFrame, movies:
     new = fit_effects(history.where(on_scale()).unionByName(events), movies, old.shrinkage).save(spark, model_path)
     before = old.coefficients().selectExpr("effect", "level", "coef AS old_coef")
     return equi_join(new.coefficients(), before, ["effect", "level"], "left", null_safe=True)
+
+
+def _add_unseen(quarantine: IncrementalTable, rejected: DataFrame, key: str) -> None:
+    unseen = materialize(rejected.join(quarantine.read().select(key).distinct(), key, "left_anti"))
+    if not unseen.isEmpty():
+        quarantine.add(unseen)
+    release(unseen)

@@ -15,7 +15,7 @@ from starsift.models.trials import Experiment
 from starsift.operators.splits import VALIDATION_SEED, VALIDATION_SHARE, split_validation
 from starsift.sources.files import fingerprint
 from starsift.sources.scratch import materialize
-from starsift.sources.snapshots import Draft, Snapshot, run_stage
+from starsift.sources.snapshots import Draft, Snapshot, publishing, run_stage
 from starsift.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, RATING_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -76,12 +76,12 @@ def train_and_judge(
         experiment = Experiment.holdout(split.table("train"), split.table("validation"), movies)
         scores = materialize(tuning.comparison_scores(experiment, grid))
         draft.write(curve=tuning.sweep_curve(scores, grid), comparison=tuning.comparison_table(scores, grid))
-        draft.info["lam"] = tuning.best_shrinkage(draft.table("curve"))
+        draft.info.update(lam=tuning.best_shrinkage(draft.table("curve")), mu=experiment.means[0])
 
     tuned = run_stage(spark, f"{output}/tuning", [split.version, list(grid)], build_tuning)
 
     def build_model(draft: Draft) -> None:
-        refit(dev, split.table("train"), movies, tuned.info["lam"]).write_to(draft)
+        fit_effects(dev, movies, tuned.info["lam"], mu=tuned.info["mu"]).write_to(draft)
 
     model = run_stage(spark, f"{output}/model", tuned.version, build_model)
 
@@ -91,8 +91,7 @@ def train_and_judge(
         draft.info.update(judge(draft.table("predictions")).first().asDict())
 
     evaluation = run_stage(spark, f"{output}/evaluation", model.version, build_evaluation)
-    verdict = "below" if evaluation.info["meets_target"] else "not below"
-    logger.info("the hold-out error is %s, which is %s the target of %s", evaluation.info["rmse"], verdict, TARGET_RMSE)
+    _report(evaluation)
     return Training(split, tuned, model, evaluation)
 
 
@@ -113,11 +112,37 @@ def train_from_tables(
     return train_and_judge(dev, holdout, movies, output, [*paths, fingerprint(spark, *paths)], seed)
 
 
-def refit(dev: DataFrame, train: DataFrame, movies: DataFrame, shrinkage: float) -> EffectsModel:
-    """Fit on all ``dev`` ratings, around the mean of the ``train`` ratings that the shrinkage was tuned with."""
-    return fit_effects(dev, movies, shrinkage, mu=train.selectExpr("avg(rating)").first()[0])
+def publish_final_model(
+    train: DataFrame,
+    validation: DataFrame,
+    holdout: DataFrame,
+    movies: DataFrame,
+    output: str,
+    grid: Sequence[float] = tuning.SHRINKAGE_GRID,
+) -> Snapshot:
+    """From given tables of valid ratings: tune on ``validation``, refit on it and ``train``, and judge on ``holdout``.
+
+    The refit keeps the mean of ``train``, with which the shrinkage was tuned. One version is published under
+    ``output``, whole or not at all: the model, which ``EffectsModel.load`` reads without any rating table; the
+    ``curve`` of the grid; and the ``verdict`` on the saved model, whose values are in ``info`` too.
+    """
+    experiment = Experiment.holdout(train, validation, movies)
+    with publishing(train.sparkSession, output) as draft:
+        draft.write(curve=tuning.sweep(experiment, grid))
+        lam = tuning.best_shrinkage(draft.table("curve"))
+        fit_effects(train.unionByName(validation), movies, lam, mu=experiment.means[0]).write_to(draft)
+        draft.write(verdict=judge(EffectsModel.read_from(draft).predict(holdout, movies)))
+        verdict = draft.table("verdict").first()
+        draft.info.update(n=experiment.sizes[0], lam=lam, rmse=verdict.rmse, meets_target=verdict.meets_target)
+    _report(draft)
+    return draft
 
 
 def judge(scored: DataFrame) -> DataFrame:
     """``overall_error``, and whether it ``meets_target``."""
     return overall_error(scored).select("*", *named(meets_target=f"rmse < {double(TARGET_RMSE)}"))
+
+
+def _report(judged: Snapshot) -> None:
+    verdict = "below" if judged.info["meets_target"] else "not below"
+    logger.info("the hold-out error is %s, which is %s the target of %s", judged.info["rmse"], verdict, TARGET_RMSE)

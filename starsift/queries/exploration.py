@@ -10,7 +10,8 @@ from starsift.operators.components import rating_components
 from starsift.operators.distributions import histogram
 from starsift.operators.ranking import rank_all
 from starsift.plans import exploration
-from starsift.sources.scratch import materialize, scratch_path
+from starsift.sources.outputs import output_path
+from starsift.sources.scratch import materialize
 from starsift.sources.snapshots import publish
 from starsift.sources.tables import read_table, read_valid_ratings
 
@@ -44,13 +45,13 @@ def shape_and_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return how many of all rows break each assumption that the analysis makes."""
     audit = profile.audit(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
-    return publish(spark, scratch_path(spark, "audit"), audit=audit).table("audit")
+    return publish(spark, output_path(spark, "audit"), audit=audit).table("audit")
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole exploration report, and return its table of counts and means for every grouping."""
     ratings, movies = read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
-    return exploration.explore(ratings, movies, scratch_path(spark, "report")).table("group_statistics")
+    return exploration.explore(ratings, movies, output_path(spark, "report")).table("group_statistics")
 
 
 def earliest_and_latest_releases(spark: SparkSession, data_dir: str) -> DataFrame:

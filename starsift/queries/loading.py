@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.plans import ingest, maintenance
 from starsift.session import run_together
+from starsift.sources.outputs import output_path
 from starsift.sources.replay import export_lines
 from starsift.sources.scratch import scratch_path
 from starsift.sources.tables import read_table
@@ -32,29 +33,29 @@ def delivery_files(spark: SparkSession, data_dir: str) -> list[str]:
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rating files, and return every line's typed fields with 'ok' or the reason for its quarantine."""
-    loaded = ingest.ingest_ratings(spark, rating_files(spark, data_dir), scratch_path(spark, "ratings"))
+    loaded = ingest.ingest_ratings(spark, rating_files(spark, data_dir), output_path(spark, "ratings"))
     accepted = loaded.table("ratings").withColumn("status", F.lit("ok"))
     return accepted.unionByName(loaded.table("rejected_ratings").drop("line"))
 
 
 def ingest_movie_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalogue files into one row per movie, taken from its last line."""
-    return ingest.ingest_movies(spark, movie_files(spark, data_dir), scratch_path(spark, "movies")).table("movies")
+    return ingest.ingest_movies(spark, movie_files(spark, data_dir), output_path(spark, "movies")).table("movies")
 
 
 def build_rating_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivery into the analysis table: valid ratings with title, genres, release year and rating year."""
-    return ingest.build_facts(spark, *delivery_files(spark, data_dir), scratch_path(spark, "facts")).table("facts")
+    return ingest.build_facts(spark, *delivery_files(spark, data_dir), output_path(spark, "facts")).table("facts")
 
 
 def merge_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered catalogue into a stored copy of the movies, and say what happened to each movie."""
     movies = read_table(spark, data_dir, "movies")
-    return maintenance.merge_catalog(spark, movie_files(spark, data_dir), scratch_path(spark, "catalog"), movies)
+    return maintenance.merge_catalog(spark, movie_files(spark, data_dir), output_path(spark, "catalog"), movies)
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the history, keeping each user's current rating of each movie."""
-    current = maintenance.CurrentRatings(spark, scratch_path(spark, "current-ratings"))
+    current = maintenance.CurrentRatings(spark, output_path(spark, "current-ratings"))
     current.seed(read_table(spark, data_dir, "ratings"))
     return current.merge(read_table(spark, data_dir, "rating_feed"))

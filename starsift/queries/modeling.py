@@ -13,14 +13,15 @@ from starsift.models.effects import DEFAULT_SHRINKAGE, EFFECTS, EffectsModel, fi
 from starsift.models.ensemble import fit_ensemble
 from starsift.models.factors import fit_factors
 from starsift.models.forest import fit_forest
+from starsift.models.neighbors import fit_neighbors
 from starsift.models.penalized import fit_jointly
 from starsift.models.trials import Experiment
 from starsift.plans import maintenance, training
 from starsift.plans.study import run_study
 from starsift.queries.loading import delivery_files
 from starsift.session import run_together
-from starsift.sources.scratch import scratch_path
-from starsift.sources.snapshots import publish
+from starsift.sources.outputs import output_path
+from starsift.sources.snapshots import Snapshot, open_snapshot, publish
 from starsift.sources.tables import RATING_COLUMNS, read_table, read_valid_ratings, table_path
 
 
@@ -31,7 +32,7 @@ def training_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     """Fit the additive model with the default shrinkage, save it in a new folder, and return that."""
-    path = scratch_path(spark, "model")
+    path = output_path(spark, "effects-model")
     fit_effects(*training_tables(spark, data_dir)).save(spark, path)
     return path
 
@@ -48,7 +49,7 @@ def regularized_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penalized_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit four effects jointly to the minimum of the penalized error, save them, and return their coefficients."""
-    fit = fit_jointly(*training_tables(spark, data_dir)).save(spark, scratch_path(spark, "model"))
+    fit = fit_jointly(*training_tables(spark, data_dir)).save(spark, output_path(spark, "joint-model"))
     return fit.model.coefficients(with_mu=False)
 
 
@@ -63,7 +64,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     model = EffectsModel.load(spark, saved_model_path(spark, data_dir))
     scored = model.predict(read_table(spark, data_dir, "exam_ratings"), read_table(spark, data_dir, "movies"))
     predictions = scored.select(*RATING_COLUMNS, *[f"b_{effect}" for effect in EFFECTS], "prediction")
-    return publish(spark, scratch_path(spark, "predictions"), predictions=predictions).table("predictions")
+    return publish(spark, output_path(spark, "predictions"), predictions=predictions).table("predictions")
 
 
 def probe_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie and user shrinkage that the variances of the ratings suggest, without fitting anything."""
+    """The movie and user shrinkage that the variances of the ratings suggest, without trying any value."""
     return variance.estimate_shrinkage(read_valid_ratings(spark, data_dir))
 
 
@@ -145,36 +146,47 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune on the probe ratings, refit and save on history and probe together, and judge the exam error."""
-    ratings, movies = training_tables(spark, data_dir)
-    dev = ratings.unionByName(read_valid_ratings(spark, data_dir, "probe_ratings"))
-    lam = tuning.best_shrinkage(lambda_sweep(spark, data_dir))
-    model = training.refit(dev, ratings, movies, lam).save(spark, scratch_path(spark, "model"))
-    verdict = training.judge(model.predict(read_valid_ratings(spark, data_dir, "exam_ratings"), movies))
-    return verdict.select(*named(lam=double(lam), mu=double(model.mu)), "*")
+    published = _publish_final_model(spark, data_dir)
+    chosen = named(lam=double(published.info["lam"]), mu=double(published.info["mu"]))
+    return published.table("verdict").select(*chosen, "*")
+
+
+def publish_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune, refit, judge and publish the final model, and return its coefficients as a later run would load them."""
+    published = open_snapshot(spark, _publish_final_model(spark, data_dir).path)
+    outcome = named(lam=double(published.info["lam"]), holdout_rmse=double(published.info["rmse"]))
+    return EffectsModel.read_from(published).coefficients().select("*", *outcome)
 
 
 def train_tune_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the history, compare models, tune, refit and score the exam ratings; returns the eight results."""
     paths = [table_path(data_dir, name) for name in ("ratings", "exam_ratings", "movies")]
-    return training.train_from_tables(spark, *paths, scratch_path(spark, "training")).results()
+    return training.train_from_tables(spark, *paths, output_path(spark, "training")).results()
 
 
 def full_rating_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study on the delivered files; returns every rating with its part and hold-out prediction."""
-    return run_study(spark, *delivery_files(spark, data_dir), scratch_path(spark, "study")).ratings()
+    return run_study(spark, *delivery_files(spark, data_dir), output_path(spark, "study")).ratings()
 
 
 def factor_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save user and movie factors, and predict the covered probe ratings beside the additive baseline."""
     ratings, movies = training_tables(spark, data_dir)
-    model = fit_factors(ratings, movies, fit_effects(ratings, movies)).save(spark, scratch_path(spark, "model"))
+    model = fit_factors(ratings, movies, fit_effects(ratings, movies)).save(spark, output_path(spark, "factor-model"))
     return model.predict(read_valid_ratings(spark, data_dir, "probe_ratings"), movies).where("baseline IS NOT NULL")
 
 
 def forest_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a random forest, and predict the covered probe ratings beside the additive baseline."""
     ratings, movies = training_tables(spark, data_dir)
-    model = fit_forest(ratings, movies, fit_effects(ratings, movies)).save(spark, scratch_path(spark, "model"))
+    model = fit_forest(ratings, movies, fit_effects(ratings, movies)).save(spark, output_path(spark, "forest-model"))
+    return model.predict(read_valid_ratings(spark, data_dir, "probe_ratings"), movies).where("baseline IS NOT NULL")
+
+
+def neighbor_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the additive baseline of the covered probe ratings by the user's own ratings of similar movies."""
+    ratings, movies = training_tables(spark, data_dir)
+    model = fit_neighbors(ratings, movies, fit_effects(ratings, movies))
     return model.predict(read_valid_ratings(spark, data_dir, "probe_ratings"), movies).where("baseline IS NOT NULL")
 
 
@@ -182,7 +194,7 @@ def ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the additive, factor and forest models on the probe ratings, save them, and score the covered exam rows."""
     ratings, movies = training_tables(spark, data_dir)
     probe, exam = (read_valid_ratings(spark, data_dir, name) for name in ("probe_ratings", "exam_ratings"))
-    model = fit_ensemble(ratings, probe, movies).save(spark, scratch_path(spark, "model"))
+    model = fit_ensemble(ratings, probe, movies).save(spark, output_path(spark, "ensemble-model"))
     return model.predict(exam, movies).where("baseline IS NOT NULL")
 
 
@@ -194,6 +206,12 @@ def _fit_and_score(
     return model.predict(read_valid_ratings(spark, data_dir, table), movies), model
 
 
+def _publish_final_model(spark: SparkSession, data_dir: str) -> Snapshot:
+    ratings, movies = training_tables(spark, data_dir)
+    probe, exam = (read_valid_ratings(spark, data_dir, name) for name in ("probe_ratings", "exam_ratings"))
+    return training.publish_final_model(ratings, probe, exam, movies, output_path(spark, "final-model"))
+
+
 def _probe_experiment(spark: SparkSession, data_dir: str) -> Experiment:
     ratings, movies = training_tables(spark, data_dir)
     return Experiment.holdout(ratings, read_valid_ratings(spark, data_dir, "probe_ratings"), movies)

@@ -128,14 +128,23 @@ ABLATION_ERRORS = f"""
            rmse - (SELECT rmse FROM errors WHERE run = 5) AS increase
     FROM ({_ABLATIONS}) LEFT JOIN errors USING (run) WHERE run < 5"""
 
-ESTIMATED_SHRINKAGES = " UNION ALL ".join(
-    f"""SELECT '{effect}' AS effect, count(*) AS n_levels, sum(spread * (n - 1)) / sum(n - 1) AS within_variance,
+
+def _variance_components(effect: str, rows: str) -> str:
+    return f"""
+        SELECT '{effect}' AS effect, count(*) AS n_levels, sum(spread * (n - 1)) / sum(n - 1) AS within_variance,
                var_samp(mean) - within_variance * avg(1 / n) AS between_variance,
                CASE WHEN between_variance > 0 THEN within_variance / between_variance END AS lam
         FROM (SELECT count(*) AS n, avg(rating) AS mean, var_samp(rating) AS spread
-              FROM {facts()} GROUP BY {LEVELS[effect]})"""
-    for effect in ("movie", "user")
-)
+              FROM {rows} GROUP BY {LEVELS[effect]})"""
+
+
+ESTIMATED_SHRINKAGES = f"""
+    WITH by_movie AS ({_variance_components("movie", facts())}),
+    centred AS (SELECT *, rating - avg(rating) OVER () AS excess, (SELECT lam FROM by_movie) AS lam FROM {facts()}),
+    residuals AS (
+        SELECT user_id, rating - coalesce(sum(excess) OVER movie / (count(*) OVER movie + lam), 0) AS rating
+        FROM centred WINDOW movie AS (PARTITION BY movie_id))
+    FROM by_movie UNION ALL {_variance_components("user", "residuals")}"""
 
 NOISE_FLOOR = f"""
     SELECT count(*) AS n_pairs, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_ratings,
@@ -145,9 +154,20 @@ NOISE_FLOOR = f"""
 
 _DEVELOPMENT = facts("(SELECT * FROM ratings UNION ALL SELECT * FROM probe_ratings)")
 
+_REFIT = f"""
+    chosen AS MATERIALIZED (SELECT 0 AS run, lam, (SELECT avg(rating) FROM {facts()}) AS mu FROM {_BEST_OF_SWEEP}),
+    {fit("refit", _runs("SELECT * FROM chosen", _DEVELOPMENT))}"""
+
+FINAL_COEFFICIENTS = f"""
+    WITH {_REFIT}
+    SELECT *, (SELECT lam FROM chosen) AS lam,
+           (SELECT {rmse()} FROM {single_scored("refit", facts("exam_ratings"))}) AS holdout_rmse
+    FROM (FROM ({_coefficients("refit")}) WHERE effect != 'mu'
+          UNION ALL
+          SELECT 'mu', NULL, count(*), avg(rating) FROM {facts()})"""
+
 FINAL_ERROR = f"""
-    WITH chosen AS (SELECT 0 AS run, lam, (SELECT avg(rating) FROM {facts()}) AS mu FROM {_BEST_OF_SWEEP}),
-    {fit("refit", _runs("SELECT * FROM chosen", _DEVELOPMENT))}
+    WITH {_REFIT}
     SELECT (SELECT lam FROM chosen) AS lam, (SELECT mu FROM chosen) AS mu, count(prediction) AS n, {rmse()} AS rmse,
            {rmse()} < 0.8649 AS meets_target
     FROM {single_scored("refit", facts("exam_ratings"))}"""

@@ -1,17 +1,25 @@
 """The factor model, the forest and their blend, judged on ratings that they have not seen."""
 
+from pathlib import Path
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
+from starsift.models import factor_search, neighbors
+from starsift.models.effects import fit_effects
 from starsift.models.ensemble import MEMBERS, EnsembleModel, fit_blend, fit_ensemble
 from starsift.models.factor_search import recommend_by_factors
-from starsift.models.factors import REGULARIZATION
+from starsift.models.factors import REGULARIZATION, FactorModel, fit_factors
+from starsift.models.forest import fit_forest
+from starsift.models.penalized import fit_jointly
 from starsift.models.recommend import candidate_movies
 from starsift.queries import modeling, recommending
 from starsift.queries.shared_sql import facts, single_fit, single_scored
+from starsift.session import settings
 from starsift.sources.tables import RATING_COLUMNS, read_valid_ratings
 from tests.brute_force import rmse
-from tests.support import assert_same_table, frame, ratings_frame, run_sql
+from tests.support import assert_same_table, frame, ratings_frame, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -28,24 +36,82 @@ def ensemble(spark, data_dir, training, tmp_path_factory):
     return EnsembleModel.load(spark, path)
 
 
-@pytest.fixture(scope="module")
-def exam_errors(spark, data_dir, training, ensemble):
-    scored = ensemble.predict(read_valid_ratings(spark, data_dir, "exam_ratings"), training[1])
+@pytest.fixture(scope="module", params=["probe_ratings", "exam_ratings"])
+def errors(request, spark, data_dir, training, ensemble):
+    scored = ensemble.predict(read_valid_ratings(spark, data_dir, request.param), training[1])
     scored = scored.dropna(subset="baseline").toPandas()
     return {name: rmse(scored[name], scored.rating) for name in (*MEMBERS, "prediction")}
 
 
-def test_factors_beat_the_additive_model(exam_errors):
-    assert exam_errors["by_factors"] <= 0.98 * exam_errors["baseline"]
+def test_factors_beat_the_additive_model(errors):
+    assert errors["by_factors"] <= 0.98 * errors["baseline"]
+
+
+def test_the_forest_keeps_up_with_the_additive_model(errors):
+    assert errors["baseline"] != errors["by_forest"] <= 1.05 * errors["baseline"]
+
+
+def test_the_blend_keeps_up_with_its_best_member(errors):
+    assert errors["prediction"] < errors["baseline"]
+    assert errors["prediction"] <= 1.02 * min(errors[name] for name in MEMBERS)
+
+
+def test_the_forest_does_not_depend_on_the_partitioning(spark, data_dir, training, ensemble):
+    (ratings, movies), probe = training, read_valid_ratings(spark, data_dir, "probe_ratings")
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        other = fit_forest(ratings.repartition(5), movies, fit_effects(ratings.repartition(5), movies))
+    first, second = (rows_of(model.predict(probe, movies).drop("baseline")) for model in (ensemble.forest, other))
+    assert first == second
+
+
+def test_neighbors_equal_dense_matrices_and_beat_the_additive_model(spark, data_dir, training, ensemble, tmp_path):
+    additive = ensemble.factors.additive
+    model = neighbors.fit_neighbors(*training, additive).save(spark, str(tmp_path))
+    found = model.predict(read_valid_ratings(spark, data_dir, "probe_ratings"), training[1])
+    found = found.dropna(subset="baseline").toPandas()
+    assert rmse(found.prediction, found.rating) <= 0.98 * rmse(found.baseline, found.rating)
+
+    scored = additive.predict(*training).toPandas().eval("residual = rating - prediction")
+    table = scored.pivot_table("residual", "user_id", "movie_id")
+    residuals, rated = table.fillna(0).to_numpy(), table.notna().to_numpy(float)
+    unit = residuals / np.sqrt((residuals**2).sum(axis=0) + neighbors.DAMPING)
+    similar = np.maximum(unit.T @ unit, 0) * (rated.T @ rated >= 2) * (1 - np.eye(table.shape[1]))
+    np.put_along_axis(similar, np.argsort(-similar.round(9), kind="stable")[:, neighbors.N_NEIGHBORS :], 0, axis=1)
+    users = table.index.get_indexer(found.user_id)
+    weights = similar[table.columns.get_indexer(found.movie_id)] * rated[users]
+    corrections = (weights * residuals[users]).sum(axis=1) / (weights.sum(axis=1) + neighbors.SHRINKAGE)
+    assert list(found.n_neighbors) == list((weights > 0).sum(axis=1))
+    np.testing.assert_allclose(found.prediction, found.baseline + corrections)
+
+
+def test_iterative_fits_keep_only_their_last_two_tables(spark, training, ensemble):
+    def count_tables():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("starsift-*/table-*")))
+
+    before = count_tables()
+    fit_factors(*training, ensemble.factors.additive, iterations=3)
+    assert fit_jointly(*training).iterations > 1
+    assert count_tables() == before + 4
+
 
+def test_the_share_of_blocks_visited_falls_as_the_catalogue_grows(spark):
+    def visited_share(n_blocks):
+        movies = spark.range(16 * n_blocks).selectExpr("id AS movie_id", "'Tale (1999)' AS title", "'Drama' AS genres")
+        ratings = movies.selectExpr("movie_id % 100 user_id", "movie_id", "3 + randn(1) AS rating", "0L AS ts")
+        factors = "array(0.2 * randn(2), 0.2 * randn(3)) AS factors"
+        users = spark.range(100).selectExpr("id AS user_id", factors)
+        model = FactorModel(fit_effects(ratings, movies, 1), 2, users, movies.selectExpr("movie_id", factors))
+        score_visits, n_visits = factor_search._score_visits, []
 
-def test_the_forest_keeps_up_with_the_additive_model(exam_errors):
-    assert exam_errors["baseline"] != exam_errors["by_forest"] <= 1.05 * exam_errors["baseline"]
+        def count_visits(visits, *others):
+            n_visits.append(visits.count())
+            return score_visits(visits, *others)
 
+        with patch.object(factor_search, "_score_visits", count_visits):
+            recommend_by_factors(model, ratings, movies, block_size=16)
+        return sum(n_visits) / (100 * n_blocks)
 
-def test_the_blend_keeps_up_with_its_best_member(exam_errors):
-    assert exam_errors["prediction"] < exam_errors["baseline"]
-    assert exam_errors["prediction"] <= 1.02 * min(exam_errors[name] for name in MEMBERS)
+    assert visited_share(512) < visited_share(32) / 4
 
 
 def test_movie_factors_solve_their_least_squares_problem(training, ensemble):
@@ -102,6 +168,7 @@ def test_the_blend_recovers_known_weights(spark):
     [
         (modeling.factor_model_predictions, "probe_ratings"),
         (modeling.forest_model_predictions, "probe_ratings"),
+        (modeling.neighbor_model_predictions, "probe_ratings"),
         (modeling.ensemble_predictions, "exam_ratings"),
     ],
 )

@@ -1,6 +1,9 @@
 """The batch jobs: what they write, and how they behave when they are stopped or run again."""
 
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -15,8 +18,10 @@ from starsift.plans import exploration, holdout, ingest, maintenance, training
 from starsift.plans.study import run_study
 from starsift.queries import loading, modeling
 from starsift.queries.loading_sql import DELIVERED_RATINGS
+from starsift.session import settings
+from starsift.sources.outputs import latest_output
 from starsift.sources.snapshots import list_versions, open_snapshot
-from starsift.sources.tables import FEED_SCHEMA, read_table
+from starsift.sources.tables import FEED_SCHEMA, read_table, read_valid_ratings
 from tests import brute_force
 from tests.datasets import FEED_START
 from tests.support import assert_same_table, frame, movies_frame, ratings_frame, rows_of, run_sql
@@ -88,6 +93,23 @@ def test_training_from_tables_scores_the_exam_with_the_train_mean(spark, awkward
     assert final.rmse == pytest.approx(brute_force.error(*facts, Shrinkage.of(final.lam), final.mu))
 
 
+def test_the_final_model_outlives_its_application_and_the_scratch_space_does_not(spark, awkward_dir, tmp_path):
+    application = f"""
+from starsift.queries.modeling import final_holdout_rmse
+from starsift.session import build_session
+options = {{"spark.checkpoint.dir": "{tmp_path}", "spark.sql.shuffle.partitions": "2"}}
+print(final_holdout_rmse(build_session("local[2]", options), "{awkward_dir}").first().rmse)"""
+    printed = subprocess.check_output([sys.executable, "-c", application], cwd=Path(__file__).parents[1], timeout=300)
+    assert [path.name for path in tmp_path.glob("starsift-*")] == ["starsift-output"]
+
+    with settings(spark, {"spark.starsift.output.dir": str(tmp_path / "starsift-output")}):
+        path = latest_output(spark, "final-model")
+    exam, movies = read_valid_ratings(spark, awkward_dir, "exam_ratings"), read_table(spark, awkward_dir, "movies")
+    verdict = training.judge(EffectsModel.load(spark, path).predict(exam, movies)).first()
+    assert verdict.rmse == pytest.approx(float(printed.split()[-1]))
+    assert open_snapshot(spark, path).table("curve").count() == len(tuning.SHRINKAGE_GRID)
+
+
 def test_a_study_of_an_empty_delivery_is_empty(spark, empty_dir):
     assert modeling.full_rating_study(spark, empty_dir).isEmpty()
 
@@ -127,7 +149,11 @@ def test_merging_a_catalogue_is_all_or_nothing_and_a_rerun_changes_nothing(spark
     assert list_versions(spark, catalog) == versions
     merged = rows_of(open_snapshot(spark, catalog).table("movies"))
     assert merged == [(1, "New Title", None), *stored[1:], (4, "Added", "Comedy")]
-    assert open_snapshot(spark, str(tmp_path / "quarantine")).table("rejected_movies").first().line == "no id"
+
+    (tmp_path / "m.dat").write_text("none either\n")
+    maintenance.merge_catalog(*arguments)
+    quarantined = maintenance.catalog_quarantine(spark, str(tmp_path)).read()
+    assert rows_of(quarantined) == [("no id", "bad_id"), ("none either", "bad_id")]
 
 
 def test_merging_feeds_in_any_order_and_again_gives_the_same_ratings(spark, tmp_path, either_join):
@@ -139,13 +165,13 @@ def test_merging_feeds_in_any_order_and_again_gives_the_same_ratings(spark, tmp_
     current.seed(ratings_frame(spark, history))
     later = feed((9, 1, 2, 1.0, 50), (8, 1, 1, 5.0, 49), (7, 1, 3, 0.5, None), (6, 1, 4, 2.5, 1), (5, 1, 1, None, 99))
     assert [row[-1] for row in rows_of(current.merge(later))] == ["kept", "updated", "updated", "inserted", "kept"]
-    rejected = open_snapshot(spark, f"{tmp_path}/quarantine").table("rejected_events")
-    assert [row.event_id for row in rejected.collect()] == [5]
+    assert rows_of(current.quarantine.read().select("event_id")) == [(5,)]
 
-    for no_news in (feed((4, 1, 2, 4.5, 50)), later):
+    for no_news in (later, feed((4, 1, 2, 4.5, 50), (3, 1, 2, 99.0, 60))):
         assert {row.action for row in current.merge(no_news).collect()} == {"kept"}
     expected = [(1, 1, 3.0, 50), (1, 2, 1.0, 50), (1, 3, 0.5, None), (1, 4, 2.5, 1), (1, 5, 1.0, 0)]
     assert rows_of(current.read()) == expected
+    assert rows_of(current.quarantine.read().select("event_id")) == [(3,), (5,)]
     assert len(list_versions(spark, f"{tmp_path}/current_ratings/changes")) == 1
 
 

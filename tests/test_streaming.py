@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starsift.cli import main
 from starsift.queries import streams_sql
 from starsift.queries.modeling import saved_model_path
+from starsift.sources.incremental import IncrementalTable
 from starsift.sources.replay import cut_into_deliveries
 from starsift.sources.tables import FEED_SCHEMA, read_table
 from starsift.streaming.feed import read_events
 from starsift.streaming.ingest import RatingFileIngest
+from starsift.streaming.reconcile import ReconciledFeed
 from starsift.streaming.scoring import ErrorMonitor, ScoredEvents, UserEffects
 from starsift.streaming.statistics import DailyRatings, LatestRatings, MovieStats, WeeklyTopMovies
 from tests.datasets import DAY, FEED_START
@@ -47,10 +50,10 @@ def land(events, folder):
 
 
 @pytest.mark.parametrize("job_type", JOBS)
-def test_a_crash_before_the_commit_loses_and_doubles_nothing(spark, awkward_dir, inputs, tmp_path, job_type):
+def test_a_crash_and_files_that_land_weeks_late_lose_and_double_nothing(spark, awkward_dir, inputs, tmp_path, job_type):
     needed, expected = JOBS[job_type]
     landing = str(tmp_path / "landing")
-    first, second, third = three_deliveries(spark, awkward_dir)
+    first, second, third = reversed(three_deliveries(spark, awkward_dir))
 
     def new_job():
         return job_type(spark, str(tmp_path / "output"), **{name: inputs[name] for name in needed})
@@ -69,6 +72,34 @@ def test_a_crash_before_the_commit_loses_and_doubles_nothing(spark, awkward_dir,
     job = new_job()
     job.start(read_events(spark, landing, files_per_batch=1)).awaitTermination()
     assert_same_table(job.result().toArrow(), run_sql(expected, awkward_dir))
+    assert not (tmp_path / "output" / "checkpoint" / "state").exists()
+
+
+def test_the_command_accounts_for_every_row_in_any_order(spark, awkward_dir, tmp_path):
+    feed = read_table(spark, awkward_dir, "rating_feed")
+    events, copies = feed.distinct(), feed.exceptAll(feed.distinct())
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    for delivery in (*reversed(cut_into_deliveries(events, F.unix_micros("received_at"), 3)), copies):
+        land(delivery, landing)
+        main(["stream-feed", "--job=reconcile", f"--feed={landing}", f"--output={output}"])
+    job = ReconciledFeed(spark, output)
+    assert_same_table(job.result().toArrow(), run_sql(streams_sql.DAILY_ACCOUNT, awkward_dir))
+    assert_same_table(job.events().union(job.quarantined()).toArrow(), events.toArrow())
+
+
+def test_a_batch_reads_the_seen_ids_of_its_own_days_alone(spark, tmp_path):
+    feed = frame(spark, [(day, 1, 1, 4.0, 0, FEED_START + timedelta(day)) for day in range(5)], FEED_SCHEMA)
+    job, read, ids_read = LatestRatings(spark, str(tmp_path / "output")), IncrementalTable.read, []
+
+    def watched_read(table, **options):
+        ids_read.append(rows_of(read(table, **options).select("event_id")))
+        return read(table, **options)
+
+    with patch.object(IncrementalTable, "read", watched_read):
+        for delivery in (feed, feed.where("event_id IN (0, 3)")):
+            land(delivery, tmp_path / "landing")
+            job.start(read_events(spark, str(tmp_path / "landing"))).awaitTermination()
+    assert ids_read == [[], [(0,), (3,)]]
 
 
 def test_each_event_is_judged_by_its_own_delay(spark, tmp_path):
@@ -83,11 +114,11 @@ def test_each_event_is_judged_by_its_own_delay(spark, tmp_path):
     assert reasons == [(0, "future_time"), (3, "too_late"), (4, "no_time"), (5, "bad_rating")]
 
 
-def test_without_a_horizon_files_may_land_in_any_order(spark, awkward_dir, tmp_path):
+def test_a_running_job_takes_files_in_any_order(spark, awkward_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     job = LatestRatings(spark, str(tmp_path / "output"))
-    query = job.start(read_events(spark, str(landing), horizon=None), interval="100 milliseconds")
+    query = job.start(read_events(spark, str(landing)), interval="100 milliseconds")
     try:
         for delivery in reversed(three_deliveries(spark, awkward_dir)):
             land(delivery, landing)
