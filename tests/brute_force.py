@@ -12,17 +12,23 @@ def load_facts(data_dir, table="ratings"):
     return run_sql(f"FROM {facts(table)}", data_dir).to_pandas()
 
 
-def predictions(train, test, shrinkages, mu=None):
-    """The predictions for ``test`` with one shrinkage per effect; NaN where a level is unseen."""
+def contributions(train, test, shrinkages, mu=None):
+    """The mean and then each effect, as a row of values for ``test``; NaN where a level is unseen."""
     mu = train.rating.mean() if mu is None else mu
-    residual, predicted = train.rating.to_numpy() - mu, np.full(len(test), mu)
+    residual, parts = train.rating.to_numpy() - mu, [np.full(len(test), mu)]
     for column, shrinkage in zip(LEVEL_COLUMNS.values(), shrinkages, strict=True):
         codes, levels = pd.concat([train[column], test[column]]).factorize(use_na_sentinel=False)
         trained, tested = np.split(codes, [len(train)])
         n = np.bincount(trained, minlength=len(levels))
         effect = np.bincount(trained, residual, len(levels)) / np.where(n > 0, n + shrinkage, np.nan)
-        residual, predicted = residual - effect[trained], predicted + effect[tested]
-    return predicted
+        residual = residual - effect[trained]
+        parts.append(effect[tested])
+    return np.array(parts)
+
+
+def predictions(train, test, shrinkages, mu=None):
+    """The predictions for ``test`` with one shrinkage per effect; NaN where a level is unseen."""
+    return contributions(train, test, shrinkages, mu).sum(axis=0)
 
 
 def rmse(predicted, actual):
