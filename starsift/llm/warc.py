@@ -1,16 +1,20 @@
 """Writing web pages as deduplicated WARC archives, and reading archives that may be damaged.
 
-Both go through Spark's own file sources, so they reach every store that Spark does, and a retried task leaves no
+Files are written by Spark's own writer, so they reach every store that Spark does, and a retried task leaves no
 second copy. ``warc_records`` holds the format and the search for the next valid record.
 """
 
+import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -19,12 +23,14 @@ from starsift.functions.expressions import named
 from starsift.llm.rows import store
 from starsift.llm.warc_records import BLANK_LINE, GZIP_FORMAT, Gap, Record, format_record, salvage
 from starsift.operators.joins import lookup
+from starsift.session import run_together
 from starsift.sources import files
 from starsift.sources.scratch import release
 from starsift.sources.snapshots import Snapshot, publish
 
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 64 * 2**20
+MAX_LOADED_BYTES = 128 * 2**20
 
 PORTION_BYTES = 2**20
 COMPRESSION_LEVEL = 3
@@ -77,29 +83,32 @@ def write_archives(
     portions = lookup(rows, originals, "digest").mapInArrow(compress, "value binary").selectExpr("string(value)")
     portions.write.option("maxRecordsPerFile", file_bytes // portion_bytes).text(folder, "none", lineSep="\0")
     release(originals)
-    for name in files.list_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            files.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    spark = pages.sparkSession
+    paths = [f"{folder}/{name}" for name in files.list_names(spark, folder)]
+    parts = [path.removesuffix(".txt") for path in paths if path.endswith(".txt")]
+    run_together(spark, [partial(files.rename, spark, f"{part}.txt", f"{part}.warc.gz") for part in parts])
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LOADED_BYTES) -> DataFrame:
     """A row for each valid record, and for each gap between them, of the archives under ``path``.
 
     Both have their ``file``, ``offset`` and ``length``. A record has its ``fields``, its ``http_headers`` if any, and
     its ``payload``. A gap has the failed check as ``damage``, and the quarantined bytes as ``payload``.
 
-    A task holds one archive at a time, as it is stored, and passes its records on in small batches. Spark limits such
-    a file to 2 GB. Empty files and folders give no rows.
+    Spark hands a task the files of up to ``max_loaded_bytes``. A larger one the task streams itself, record by record,
+    which takes a store that Arrow can open, such as HDFS, S3 or a shared disk. Empty files and folders give no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archives = (archive for batch in batches for archive in zip(batch["path"].to_pylist(), batch["content"]))
-        entries = (_entry(file, found) for file, content in archives for found in salvage(content.as_py()))
+        entries = (entry for file, content in archives for entry in _entries(file, content))
         for portion in _portions(((entry, len(entry["payload"]) + 1024) for entry in entries), 4 * PORTION_BYTES):
             yield pa.RecordBatch.from_pylist(portion, ENTRY_SCHEMA)
 
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return archives.select("path", "content").mapInArrow(scan, from_arrow_schema(ENTRY_SCHEMA))
+    loaded = archives.where(F.col("length") <= max_loaded_bytes).selectExpr("_metadata.file_path AS path", "content")
+    streamed = archives.where(F.col("length") > max_loaded_bytes).selectExpr("_metadata.file_path", "binary(NULL)")
+    return loaded.union(streamed).mapInArrow(scan, from_arrow_schema(ENTRY_SCHEMA))
 
 
 def salvage_archives(spark: SparkSession, path: str, output: str) -> Snapshot:
@@ -145,7 +154,9 @@ def _page_id(field: str) -> str:
     return f"try_cast(regexp_extract(fields['{field}'], '^<urn:page:(-?[0-9]+):') AS bigint)"
 
 
-def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None):
+def _page_record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+) -> bytes:
     revisit = original is not None and original != page_id
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
@@ -181,6 +192,19 @@ def _portions(sized_items: Iterable[tuple[object, int]], limit: int) -> Iterator
         yield portion
 
 
+def _entries(file: str, content: pa.BinaryScalar) -> Iterator[dict]:
+    with _open(file, content) as archive:
+        for found in salvage(archive):
+            yield _entry(file, found)
+
+
+def _open(file: str, content: pa.BinaryScalar) -> BinaryIO:
+    if content.is_valid:
+        return io.BufferedReader(pa.BufferReader(content.as_buffer()), PORTION_BYTES)
+    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+    return io.BufferedReader(file_system.open_input_file(path), 8 * PORTION_BYTES)
+
+
 def _entry(file: str, found: Record | Gap) -> dict:
     place = {"file": file, "offset": found.start, "length": found.stop - found.start}
     if isinstance(found, Gap):

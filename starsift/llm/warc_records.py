@@ -2,10 +2,11 @@
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -14,13 +15,17 @@ GZIP_FORMAT = 16 + zlib.MAX_WBITS
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
-MAX_HEADER_BYTES = 2**22
-MAX_MEMBER_BYTES = 2**30
-INFLATE_STEP = 2**14
+# Anything longer counts as damage, and is quarantined. A long gap is reported in pieces.
+MAX_FIELD_BYTES = 2**24
+MAX_RECORD_BYTES = 2**30
+MAX_GAP_BYTES = 2**24
 
-_VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
+READ_STEP = 2**14
+LONGEST_SIGNATURE = 16
+
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _MEMBER_OR_VERSION_LINE = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
-_FIELD = re.compile(rb"([\w-]+):((?:[^\r\n]*\r\n[ \t])*[^\r\n]*)\r\n")
+_FIELD = re.compile(rb"(?:([\w-]+):|[ \t])([^\r\n]*)\r\n")
 
 
 class Record(NamedTuple):
@@ -52,78 +57,104 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""])
 
 
-def salvage(data: bytes, *, compressed: bool = True) -> Iterator[Record | Gap]:
-    """The records and the gaps of an archive, in order. It may be plain, a series of gzip members, or a mix.
+def salvage(archive: BinaryIO, *, compressed: bool = True) -> Iterator[Record | Gap]:
+    """The records and the gaps of a seekable archive, in order. It may be plain, a series of gzip members, or a mix.
 
     After a failed check the search goes on at the next gzip signature or version line, until one starts a valid member
-    or record. All that lies between is one gap. Damage inside a sound member is reported with that member's range.
+    or record. All that lies between is a gap. Damage inside a sound member is reported with that member's range. Only
+    one member or record is in memory at a time.
     """
     signature = _MEMBER_OR_VERSION_LINE if compressed else _VERSION_LINE
-    position, gap_start, reason = 0, 0, None
-    while position < len(data):
+    size, position, gap_start, reason = archive.seek(0, io.SEEK_END), 0, 0, None
+    while position < size:
         try:
-            if compressed and data.startswith(GZIP_MAGIC, position):
-                content, stop = _inflate(data, position)
+            if compressed and _read(archive, position, len(GZIP_MAGIC)) == GZIP_MAGIC:
+                content, stop = _inflate(archive, position)
                 found = salvage(content, compressed=False)
             else:
-                record = _parse_record(data, position)
+                record = _parse_record(archive, position, size)
                 found, stop = [record], record.stop
         except Damage as damage:
             reason = reason or str(damage)
-            candidate = signature.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            position = _find(archive, signature, position + 1, size)
             continue
-        if reason:
-            yield Gap(gap_start, position, reason, data[gap_start:position])
+        yield from _gaps(archive, gap_start, position, reason)
         for entry in found:
             yield entry._replace(start=position, stop=stop)
         position, gap_start, reason = stop, stop, None
-    if reason:
-        yield Gap(gap_start, position, reason, data[gap_start:])
+    yield from _gaps(archive, gap_start, size, reason)
+
+
+def _read(archive: BinaryIO, start: int, n_bytes: int) -> bytes:
+    archive.seek(start)
+    return archive.read(n_bytes)
+
 
+def _find(archive: BinaryIO, signature: re.Pattern, start: int, size: int) -> int:
+    for position in range(start, size, READ_STEP):
+        found = signature.search(_read(archive, position, READ_STEP + LONGEST_SIGNATURE))
+        if found:
+            return position + found.start()
+    return size
 
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
+
+def _gaps(archive: BinaryIO, start: int, stop: int, reason: str) -> Iterator[Gap]:
+    for position in range(start, stop, MAX_GAP_BYTES):
+        content = _read(archive, position, min(MAX_GAP_BYTES, stop - position))
+        yield Gap(position, position + len(content), reason, content)
+
+
+def _inflate(archive: BinaryIO, start: int) -> tuple[BinaryIO, int]:
     """The content and the end of the gzip member at ``start``, whose checksum and length zlib verifies."""
-    inflater, content, position = zlib.decompressobj(GZIP_FORMAT), bytearray(), start
+    inflater, content = zlib.decompressobj(GZIP_FORMAT), io.BytesIO()
+    archive.seek(start)
     while not inflater.eof:
-        portion = data[position : position + INFLATE_STEP]
+        portion = archive.read(READ_STEP)
         if not portion:
             raise Damage("truncated gzip member")
         try:
-            content += inflater.decompress(portion)
+            content.write(inflater.decompress(portion))
         except zlib.error as error:
             raise Damage("corrupt gzip member") from error
-        if len(content) > MAX_MEMBER_BYTES:
+        if content.tell() > MAX_RECORD_BYTES:
             raise Damage("oversized gzip member")
-        position += len(portion)
-    return bytes(content), position - len(inflater.unused_data)
+    return content, archive.tell() - len(inflater.unused_data)
 
 
-def _parse_record(data: bytes, start: int) -> Record:
-    line = _VERSION_LINE.match(data, start)
-    if not line:
+def _parse_record(archive: BinaryIO, start: int, size: int) -> Record:
+    archive.seek(start)
+    if not _VERSION_LINE.fullmatch(archive.readline(LONGEST_SIGNATURE)):
         raise Damage("no version line")
-    fields = {}
-    while not data.startswith(b"\r\n", line.end()):
-        line = _FIELD.match(data, line.end(), start + MAX_HEADER_BYTES)
-        if not line:
-            raise Damage("malformed header")
-        name = line[1].decode().lower()
-        # A header that was cut short runs into the next record's, and would otherwise pass as one with it.
-        if name in fields and name in REQUIRED_FIELDS:
-            raise Damage("malformed header")
-        fields[name] = b" ".join(line[2].split()).decode(errors="replace")
+    fields = _parse_fields(archive)
     if not all(name in fields for name in REQUIRED_FIELDS) or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("missing or invalid required field")
 
-    block_start = line.end() + 2
-    block_stop = block_start + int(fields["content-length"])
-    if not data.startswith(BLANK_LINE, block_stop):
+    block_start, length = archive.tell(), int(fields["content-length"])
+    stop = block_start + length + len(BLANK_LINE)
+    if stop > size or _read(archive, block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("block does not end at its stated length")
-    block = data[block_start:block_stop]
+    if length > MAX_RECORD_BYTES:
+        raise Damage("oversized record")
+    block = _read(archive, block_start, length)
     if not _digest_matches(fields.get("warc-block-digest", ""), block):
         raise Damage("block digest mismatch")
-    return Record(start, block_stop + len(BLANK_LINE), fields, block)
+    return Record(start, stop, fields, block)
+
+
+def _parse_fields(archive: BinaryIO) -> dict[str, str]:
+    """The fields up to the blank line. A line that starts with white space continues the one before."""
+    fields, name = {}, None
+    while (line := archive.readline(MAX_FIELD_BYTES)) != b"\r\n":
+        field = _FIELD.fullmatch(line)
+        if not field or not (field[1] or name):
+            raise Damage("malformed header")
+        name = field[1].decode().lower() if field[1] else name
+        # A header that was cut short runs into the next record's, and would otherwise pass as one with it.
+        if field[1] and name in fields and name in REQUIRED_FIELDS:
+            raise Damage("malformed header")
+        value = field[2].strip().decode(errors="replace")
+        fields[name] = f"{fields[name]} {value}" if name in fields else value
+    return fields
 
 
 def _digest_matches(labelled: str, block: bytes) -> bool:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 from collections import Counter
 from itertools import accumulate
 
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.llm.warc import page_records, read_archives, restore_pages, salvage_archives, write_archives
-from starsift.llm.warc_records import Gap, Record, format_record, salvage
+from starsift.llm.warc_records import READ_STEP, Gap, Record, format_record, salvage
 from tests.llm.corpora import docs_frame
 from tests.support import rows_of
 
@@ -32,7 +33,7 @@ def test_every_untouched_record_is_recovered_and_every_byte_is_accounted_for(zip
     start = int(where * len(archive))
     damaged = archive[:start] + noise + archive[start + lost :]
 
-    entries = list(salvage(damaged))
+    entries = list(salvage(io.BytesIO(damaged)))
     assert [0, *(entry.stop for entry in entries)] == [*(entry.start for entry in entries), len(damaged)]
     assert all(gap.content == damaged[gap.start : gap.stop] for gap in entries if isinstance(gap, Gap))
     untouched = {BLOCKS[i] for i in range(8) if bounds[i + 1] <= start or bounds[i] >= start + lost}
@@ -42,7 +43,7 @@ def test_every_untouched_record_is_recovered_and_every_byte_is_accounted_for(zip
 @pytest.mark.parametrize(
     "broken, reason",
     [
-        (b"noise", "no version line"),
+        (b"?" * (READ_STEP - 3), "no version line"),
         (record(1)[:60], "malformed header"),
         (record(1).replace(b"WARC-Date", b"WARC-Data"), "missing or invalid required field"),
         (record(1).replace(b"Length: ", b"Length: 9"), "block does not end at its stated length"),
@@ -53,7 +54,7 @@ def test_every_untouched_record_is_recovered_and_every_byte_is_accounted_for(zip
     ids=range(7),
 )
 def test_a_gap_names_the_check_that_failed(broken, reason):
-    first, gap, last = salvage(record(0) + broken + record(2))
+    first, gap, last = salvage(io.BytesIO(record(0) + broken + record(2)))
     assert (first.block, gap.reason, gap.stop - gap.start, last.block) == (BLOCKS[0], reason, len(broken), BLOCKS[2])
 
 
@@ -61,7 +62,7 @@ def test_other_writers_records_are_understood():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2020\r\nNote: two\r\n\tlines\r\n"
     foreign = head + b"WARC-Block-Digest: sha1:" + digest + b"\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n"
-    found = [(entry.fields["note"], entry.block) for entry in salvage(gzip.compress(foreign * 2))]
+    found = [(entry.fields["note"], entry.block) for entry in salvage(io.BytesIO(gzip.compress(foreign * 2)))]
     assert found == [("two lines", b"body")] * 2
 
 
@@ -85,10 +86,13 @@ def test_damaged_bytes_are_quarantined_and_the_later_pages_are_kept(spark, tmp_p
     write_archives(docs_frame(spark, pages, PAGES_SCHEMA).coalesce(1), str(tmp_path / "archives"))
     content = bytearray(next((tmp_path / "archives").glob("*.warc.gz")).read_bytes())
     content[100:110] = bytes(10)
-    (tmp_path / "damaged.warc.gz").write_bytes(content[:-20])
+    (tmp_path / "badly damaged.warc.gz").write_bytes(content[:-20])
 
-    saved = salvage_archives(spark, str(tmp_path / "damaged.warc.gz"), str(tmp_path / "output"))
+    saved = salvage_archives(spark, str(tmp_path / "badly damaged.warc.gz"), str(tmp_path / "output"))
     first, last = saved.table("quarantine").orderBy("offset").collect()
     assert page_records(saved.table("records")).count() == 8
     assert (first.offset, first.damage, first.payload) == (0, "corrupt gzip member", content[: first.length])
     assert (last.offset + last.length, last.damage) == (len(content) - 20, "truncated gzip member")
+
+    loaded, streamed = (read_archives(spark, str(tmp_path / "badly*"), limit).collect() for limit in (2**20, 0))
+    assert streamed == loaded and len(loaded) == 10
