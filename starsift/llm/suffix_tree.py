@@ -280,8 +280,10 @@ def _gains(counts: CountTable, contexts: Contexts, smoothing: Smoothing) -> np.n
     schema = "node int, suffix_depth bigint, gain_sum double"
     terms = counts.look_up(blocks, counts.n_shards, lambda entries: suffixes_of(entries)[0], finish, schema)
     over_suffixes = terms.groupBy("node", "suffix_depth").agg(*named(gain="sum(gain_sum)"))
-    least = over_suffixes.groupBy("node").agg(*named(gain="min(gain)"))
-    return _per_node(least.toArrow(), "gain", len(contexts.hashes))
+    least = store(over_suffixes.groupBy("node").agg(*named(gain="min(gain)")))
+    gains = _per_node(least.toArrow(), "gain", len(contexts.hashes))
+    release(least)
+    return gains
 
 
 def _per_node(rows: pa.Table, column: str, n_nodes: int) -> np.ndarray:
