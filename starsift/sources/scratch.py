@@ -3,7 +3,9 @@
 import os
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ WORK_FOLDER_VARIABLE = "STARSIFT_WORK_DIR"
 _lock = threading.Lock()
 _application_folders: dict[str, str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +57,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     table = spark.read.schema(rows.schema).parquet(path)
     with _lock:
         _table_paths[table] = path
+    _scope.get([]).append(table)
     return table
 
 
@@ -74,3 +78,15 @@ def release(*tables: DataFrame) -> None:
             path = _table_paths.pop(table, None)
         if path:
             remove_folder(table.sparkSession, path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[list[DataFrame]]:
+    """List the tables that this thread materializes in the block, and release those still listed when it ends."""
+    tables = []
+    token = _scope.set(tables)
+    try:
+        yield tables
+    finally:
+        _scope.reset(token)
+        release(*tables)
