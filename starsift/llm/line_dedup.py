@@ -4,6 +4,9 @@ Most lines occur once, and should not pay for an exact count. Their hashes there
 a hash that the once-seen filter already holds goes into the twice-seen filter. Only the lines that this second filter
 suspects are shuffled, to be counted exactly and to have their first occurrence chosen. A false suspicion costs time
 and changes no result.
+
+While the confirmed keys fit a fixed number of bytes, they are broadcast and no text is shuffled. Beyond that, each
+document is joined with the numbers of the lines that it loses.
 """
 
 import hashlib
@@ -17,7 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
-from starsift.llm.arrays import as_bytes, hash_strings, pack, places_within, run_starts, text_chunks, texts_of, unpack
+from starsift.llm.arrays import (
+    as_bytes,
+    bounds_of,
+    hash_strings,
+    pack,
+    places_within,
+    run_starts,
+    text_chunks,
+    texts_of,
+    unpack,
+)
 from starsift.llm.bloom import BloomFilter, shard_of
 from starsift.llm.rows import ROW_KEY, carry_keyed, keyed_texts, store
 from starsift.operators.joins import equi_join, lookup
@@ -30,6 +43,9 @@ FILTER_BITS_PER_LINE = 16
 MAX_FILTER_FILL = 0.3
 MAX_FILTER_BYTES = 128 * 2**20
 
+DIGEST_BYTES = 32
+MAX_BROADCAST_KEYS = 2_000_000
+
 SUSPECTS_SCHEMA = "doc_id bigint, text_hash bigint, digest binary, numbers array<int>"
 
 
@@ -40,6 +56,7 @@ def dedup_lines(
     keep_first: bool = False,
     lines_per_shard: int = LINES_PER_SHARD,
     max_filter_bytes: int = MAX_FILTER_BYTES,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Every row of ``docs`` with its common lines removed from ``text``, and with ``n_lines`` and ``n_dropped``.
 
@@ -57,16 +74,18 @@ def dedup_lines(
         lines_per_shard: the filters are built in shards of about this many lines, so that no task holds them whole.
         max_filter_bytes: the twice-seen filter is folded to at most this size before it is broadcast. One byte per
             line of the corpus is ample; with less, more lines are suspected.
+        max_broadcast_keys: up to this many confirmed keys are broadcast, at 32 bytes each, unless lines are spared.
     """
+    suspects = suspected_repeats(docs, lines_per_shard, max_filter_bytes)
     rows = carry_keyed(docs, replacing=("n_lines", "n_dropped"))
-    drops = _lines_to_drop(docs, min_documents, keep_first, lines_per_shard, max_filter_bytes)
-    return _rewrite(rows, drops).select("row.*", "n_lines", "n_dropped")
+    marked = _mark_common_lines(rows, suspects, min_documents, keep_first, max_broadcast_keys)
+    return _rewrite(marked).select("row.*", "n_lines", "n_dropped")
 
 
 def without_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """As ``dedup_lines``, but with exactly the columns of ``docs``."""
-    drops = _lines_to_drop(docs, min_documents, False, LINES_PER_SHARD, MAX_FILTER_BYTES)
-    return _rewrite(carry_keyed(docs), drops).select("row.*")
+    marked = _mark_common_lines(carry_keyed(docs), suspected_repeats(docs), min_documents, False, MAX_BROADCAST_KEYS)
+    return _rewrite(marked).select("row.*")
 
 
 def suspected_repeats(
@@ -81,16 +100,22 @@ def suspected_repeats(
     return suspects
 
 
-def _lines_to_drop(
-    docs: DataFrame, min_documents: int, keep_first: bool, lines_per_shard: int, max_filter_bytes: int
+def _mark_common_lines(
+    rows: DataFrame, suspects: DataFrame, min_documents: int, keep_first: bool, max_broadcast_keys: int
 ) -> DataFrame:
+    """Each ``row`` with the numbers of its ``dropped`` lines, or null. Releases ``suspects``."""
     if min_documents < 2:
         raise ValueError("a line repeats only if it is found in at least 2 documents")
-    suspects = suspected_repeats(docs, lines_per_shard, max_filter_bytes)
     holder = "named_struct('no_id', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
     first_holder = named(first_holder=f"min({holder})") if keep_first else []
     counts = suspects.groupBy("digest").agg(*named(n_documents="count(*)"), *first_holder)
     common = store(counts.where(f"n_documents >= {min_documents}"))
+    if not keep_first and common.count() <= max_broadcast_keys:
+        digests = np.sort(unpack(common.select("digest").toArrow()["digest"], f"S{DIGEST_BYTES}"))
+        release(suspects, common)
+        shared = rows.sparkSession.sparkContext.broadcast(digests)
+        find_lines = F.arrow_udf(lambda texts: _lines_among(texts, shared.value), "array<int>")
+        return rows.select("row", find_lines("row.text").alias("dropped"))
 
     doomed = lookup(suspects, common, "digest", "inner")
     if keep_first:
@@ -98,11 +123,10 @@ def _lines_to_drop(
         doomed = doomed.withColumn("numbers", F.expr(spared))
     drops = store(doomed.groupBy(*ROW_KEY).agg(*named(dropped="flatten(collect_set(numbers))")))
     release(suspects, common)
-    return drops
+    return equi_join(rows, drops, ROW_KEY, "left", null_safe=True)
 
 
-def _rewrite(rows: DataFrame, drops: DataFrame) -> DataFrame:
-    marked = equi_join(rows, drops, ROW_KEY, "left", null_safe=True)
+def _rewrite(marked: DataFrame) -> DataFrame:
     split = marked.select("row", "dropped", *named(lines=r"split(coalesce(row.text, ''), '\n')"))
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i]), '\n')"
     return split.select(
@@ -163,8 +187,25 @@ def _suspects(batches: Iterator[pa.RecordBatch], twice_seen: BloomFilter) -> Ite
         keys, owners, numbers = _line_keys(rows)
         suspected = twice_seen.might_contain(hash_strings(keys))
         encoded = keys.filter(suspected).dictionary_encode()
-        digests = pa.array([hashlib.sha256(key).digest() for key in as_bytes(encoded.dictionary)], pa.binary())
+        digests = pa.array(_digests(encoded.dictionary), pa.binary())
         lines = pa.table({"owner": owners[suspected], "key": encoded.indices, "n": numbers[suspected].astype(np.int32)})
         held = lines.group_by(["owner", "key"], use_threads=False).aggregate([("n", "list")])
         found = rows.select(ROW_KEY).take(held["owner"]).append_column("digest", digests.take(held["key"]))
         yield from found.append_column("numbers", held["n_list"]).to_batches()
+
+
+def _lines_among(texts: pa.Array, digests: np.ndarray) -> pa.Array:
+    """For each text, the numbers of the lines whose key has one of the sorted ``digests``; null if there are none."""
+    found = [pa.array([], pa.list_(pa.int32()))]
+    for rows in text_chunks([pa.record_batch({"text": texts})]):
+        keys, owners, numbers = _line_keys(rows)
+        own = np.array(_digests(keys), digests.dtype)
+        listed = digests.searchsorted(own) < digests.searchsorted(own, "right")
+        counts = np.bincount(owners[listed], minlength=rows.num_rows)
+        numbers = numbers[listed].astype(np.int32)
+        found.append(pa.ListArray.from_arrays(bounds_of(counts), numbers, mask=pa.array(counts == 0)))
+    return pa.concat_arrays(found)
+
+
+def _digests(keys: pa.StringArray) -> list[bytes]:
+    return [hashlib.sha256(key).digest() for key in as_bytes(keys)]

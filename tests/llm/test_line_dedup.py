@@ -21,7 +21,7 @@ def by_brute_force(rows, min_documents):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize("limits", [{"lines_per_shard": 50}, {"max_filter_bytes": 8}], ids=["sharded", "saturated"])
+@pytest.mark.parametrize("limits", [{"lines_per_shard": 50}, {"max_filter_bytes": 8, "max_broadcast_keys": 0}], ids=str)
 def test_any_size_of_filter_gives_the_exact_result(spark, limits):
     rng = random.Random(1)
     shared = ["Menu", " menu\r", "MENU\x0b", "É", "é", "", "  ", *(f"notice {i}" for i in range(30))]
