@@ -25,8 +25,15 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
             if room <= 0:
                 yield pa.Table.from_batches(held)
                 held, room = [], max_bytes
+                return_memory()
     if held:
         yield pa.Table.from_batches(held)
+        return_memory()
+
+
+def return_memory() -> None:
+    """Arrow keeps what it has freed, and a reused worker would hold on to that while it idles beside other tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(rows: pa.Table) -> pa.StringArray:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import ROW_BYTES, pack, run_starts, unpack
+from starsift.llm.arrays import ROW_BYTES, pack, return_memory, run_starts, unpack
 
 ANSWERS_SCHEMA = "block int, shard int, answers binary"
 
@@ -53,6 +53,8 @@ def with_answers(
     """Call ``finish`` with the rows of each block and its answers, in the order of the keys that it sent."""
 
     def reunite(rows: pa.Table, cells: pa.Table) -> pa.Table:
-        return finish(rows, unpack(cells.sort_by("shard")["answers"], dtype))
+        finished = finish(rows, unpack(cells.sort_by("shard")["answers"], dtype))
+        return_memory()
+        return finished
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reunite, schema)

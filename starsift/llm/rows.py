@@ -15,6 +15,13 @@ WORD = r"r'[^\x20\x09-\x0D]+'"
 # Ids may be null or repeated, so verdicts find their way back to a row by its id and a hash of its text.
 ROW_KEY = ("doc_id", "text_hash")
 
+STORE_SETTINGS = {
+    # Once a table is written, the shuffle files behind it can go at once instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, and need not be sent more.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def carry(docs: DataFrame, replacing: Sequence[str] = (), **columns: str) -> DataFrame:
     """The named SQL expressions beside one struct, ``row``, of all input columns but those in ``replacing``.
@@ -35,6 +42,6 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows``, and free the shuffle files behind them at once instead of at some later collection."""
-    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Materialize ``rows`` with the ``STORE_SETTINGS``."""
+    with settings(rows.sparkSession, STORE_SETTINGS):
         return materialize(rows)
