@@ -4,17 +4,20 @@ Each stage works on all that the one before it kept, and its result is written a
 but the last return the columns that they are given, whatever their names. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.jaccard_join import drop_near_duplicates
 from starsift.llm.line_dedup import without_common_lines
 from starsift.llm.mixing import mix_sources
-from starsift.llm.packing import pack_documents
+from starsift.llm.packing import assemble_sequences, pack_documents
 from starsift.llm.quality import keep_good
 from starsift.llm.queries import read_corpus_table
 from starsift.llm.rows import store
-from starsift.sources.scratch import release
+from starsift.session import build_session
+from starsift.sources.scratch import temporary_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +61,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the packed pieces."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the packed pieces.
+
+    Once a stage is written, its input and its working tables are freed.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        previous, docs = docs, store(stage(spark, docs, sf_dir))
-        release(previous)
+        with temporary_tables() as spent:
+            spent.append(docs)
+            docs = store(stage(spark, docs, sf_dir))
+            spent.remove(docs)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
