@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -50,5 +51,9 @@ def test_every_copy_that_the_mix_takes_is_packed(stages):
     assert ids_in(stages["packing"].where("piece = 0")) == mixed
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
+def test_an_empty_corpus_gives_no_sequences_and_a_run_leaves_only_its_result(spark, empty_corpus):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("starsift-*/table-*"))
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+    assert len(set(scratch.glob("starsift-*/table-*")) - before) == 1
+    assert Path(empty_corpus, "documents.parquet").exists()
