@@ -9,6 +9,7 @@ al., "Learn then Test", 2021).
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -56,25 +57,38 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-# Sorting brings equal 3-word windows together, so a text of n words takes n log n steps. Most texts need no sort.
-_WINDOWS = "transform(sequence(2, size(words) - 1), i -> concat_ws(' ', words[i - 2], words[i - 1], words[i]))"
-_REPEATED_STARTS = """array_distinct(flatten(transform(
-    filter(sequence(1, size(sorted) - 1), i -> sorted[i - 1].words = sorted[i].words),
-    i -> array(sorted[i - 1].start, sorted[i].start))))"""
-_SORTED = "sort_array(transform(windows, (w, i) -> named_struct('words', w, 'start', i)))"
-_COVERED = f"size(array_distinct(flatten(transform({_REPEATED_STARTS}, i -> array(i, i + 1, i + 2)))))"
-_ANY_COVERED = f"IF(size(array_distinct(windows)) = size(windows), 0, {_let('sorted', _SORTED, _COVERED)})"
+def _in_runs(items: str, same: str, start: str) -> str:
+    """SQL for the ``start`` of each of the ``items`` that, once they are sorted, is the ``same`` as a neighbour."""
+    pair = "sorted[i - 1]", "sorted[i]"
+    meetings = f"filter(sequence(1, size(sorted) - 1), i -> {same.format(*pair)})"
+    starts = f"array_distinct(flatten(transform({meetings}, i -> array({', '.join(map(start.format, pair))}))))"
+    return _let("sorted", f"sort_array({items})", f"IF(size(sorted) < 2, array(), {starts})")
+
+
+# Sorting brings equal 3-word windows together, so a text of n words takes n log n steps. All windows are sorted as
+# numbers, a hash above 31 bits for the start, and only those whose hash repeats are then compared word by word.
+_WINDOW = "words[i], words[i + 1], words[i + 2]"
+_HASHED = f"transform(sequence(0, size(words) - 3), i -> shiftleft(xxhash64({_WINDOW}), 31) | i)"
+_SUSPECTED = _in_runs(_HASHED, "shiftright({} ^ {}, 31) = 0", f"int({{}} & {2**31 - 1})")
+_SPELLED = f"transform({_SUSPECTED}, i -> named_struct('three', concat_ws(' ', {_WINDOW}), 'start', i))"
+_REPEATED = _in_runs(_SPELLED, "{}.three = {}.three", "{}.start")
+_COVERED = f"size(array_distinct(flatten(transform({_REPEATED}, i -> array(i, i + 1, i + 2)))))"
+
 _FIELDS = rf"""named_struct(
     'n_words', bigint(size(words)),
     'word_chars', bigint(char_length(concat_ws('', words))),
-    'n_symbols', bigint(regexp_count(whole, '[#*$%&|<>]')),
+    'n_symbols', bigint(regexp_count(unusual, '[#*$%&|<>]')),
     'n_dup_lines', bigint(size(lines) - size(array_distinct(lines))),
-    'n_repeat_words', bigint(IF(size(words) < 4, 0, {_let("windows", _WINDOWS, _ANY_COVERED)})),
+    'n_repeat_words', bigint(IF(size(words) < 4, 0, {_COVERED})),
     'n_lines', bigint(size(lines)),
-    'n_capitals', bigint(regexp_count(whole, r'\p{{Lu}}')),
-    'n_non_letters', bigint(regexp_count(whole, r'[^\p{{L}}\p{{M}}\s]')))"""
-_WITH_LINES = _let("lines", rf"filter(split(whole, '\n'), line -> line RLIKE {WORD})", _FIELDS)
-SIGNALS = _let("whole", "coalesce(text, '')", _let("words", f"regexp_extract_all(whole, {WORD}, 0)", _WITH_LINES))
+    'n_capitals', bigint(regexp_count(unusual, r'\p{{Lu}}')),
+    'n_non_letters', bigint(regexp_count(unusual, r'[^\p{{L}}\p{{M}}\s]')))"""
+_PARTS = {
+    "words": f"regexp_extract_all(coalesce(text, ''), {WORD}, 0)",
+    "lines": rf"filter(split(coalesce(text, ''), '\n'), line -> line RLIKE {WORD})",
+    "unusual": "regexp_replace(coalesce(text, ''), '[a-z ]+', '')",
+}
+SIGNALS = reduce(lambda body, part: _let(*part, body), _PARTS.items(), _FIELDS)
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:

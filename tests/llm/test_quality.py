@@ -79,5 +79,5 @@ def test_junk_goes_and_a_stratum_escapes_the_rule_that_does_not_suit_it(spark):
     docs = docs_frame(spark, staying + going, "doc_id bigint, text string, lang string")
     kept = keep_good(docs, frame(spark, labels, "doc_id bigint, quality int"))
     assert kept.dtypes == docs.dtypes
-    assert plan_of(kept).count("sort_array") == 1 and not re.search("Python|Pandas|Arrow", plan_of(kept))
+    assert plan_of(kept).count("regexp_replace") == 1 and not re.search("Python|Pandas|Arrow", plan_of(kept))
     assert Counter(row[:3] for row in rows_of(kept)) == Counter(staying)
