@@ -48,6 +48,8 @@ N_RUNGS = 16
 MAX_FALSE_REJECTION = 0.05
 CONFIDENCE = 0.95
 
+MAX_LABEL_FILTER_WORDS = 2**20
+
 # Too short, or mostly repetition: such documents go whatever the labels say, and take no part in the calibration.
 BASE_FAILED = "signals.n_words < 50 OR 100 * signals.n_repeat_words > 50 * signals.n_words"
 
@@ -151,9 +153,11 @@ def judge(measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs``, unchanged, that pass the default rules as calibrated on their labelled part."""
-    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
-    cutoffs = calibrate(measure(labelled, stratum), labels)
+    """The rows of ``docs``, unchanged, that pass the default rules as calibrated on their labelled part.
+
+    No text is shuffled, however many labels there are.
+    """
+    cutoffs = calibrate(measure(_possibly_labelled(docs, labels), stratum), labels)
     return judge(measure(docs, stratum), cutoffs).where("kept").select("row.*")
 
 
@@ -166,6 +170,16 @@ def binomial_cdf(k: str, n: str, p: float) -> str:
         (acc, i) -> named_struct('term', {term}, 'total', {total}), acc -> exp(acc.total))"""
 
 
+def _possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled rows and a few others, by a Bloom filter of the ids that is broadcast as a table of 64-bit words."""
+    n_words = min(labels.count() // 4 + 1, MAX_LABEL_FILTER_WORDS)
+    word = f"pmod(xxhash64(bigint(doc_id)), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({seed}, bigint(doc_id)) & 63))" for seed in range(3))
+    words = labels.groupBy(*named(word=word)).agg(*named(set_bits=f"bit_or({bits})"))
+    probed = carry(docs, word=word, bits=bits).join(F.broadcast(words), "word")
+    return probed.where("(bits & set_bits) = bits").select("row.*")
+
+
 def _rejections(labelled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How many good and bad documents each setting rejects, for the rungs at which those numbers change.
 
