@@ -73,6 +73,11 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each hash, by its high bits. Sorted hashes thus have sorted shards."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
+
+
 def find(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
     """The index of each hash in ``among``, or -1."""
     return pc.index_in(hashes, pa.array(among)).fill_null(-1).to_numpy()
@@ -107,6 +112,13 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def cells_of(shards: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each run of the sorted ``shards``, with its part of each column packed."""
+    starts = np.flatnonzero(run_starts(shards))
+    packed = {name: pack(values, np.append(starts, len(shards))) for name, values in columns.items()}
+    return pa.table({"shard": shards[starts].astype(np.int32), **packed})
+
+
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """All numbers of a column made by ``pack``, one after another."""
     return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)

@@ -1,21 +1,30 @@
 """Giving each block of documents the corpus-wide counts of its tokens, without a row per token.
 
-A block sends each of its distinct keys once, packed into one cell per shard of the key space, and gets the counts back
+A block sends each of its distinct keys once, packed into one cell per shard of the key space, and gets the answers back
 in the same order. A key that fills a third of the corpus thus costs one entry per block, like any other.
+
+With very many shards such cells would hold next to nothing, and a shard would hear from too many blocks. Keys then
+travel in two hops. A relay merges what a group of blocks has for a range of shards, asks those shards as if it were a
+block, and hands the answers back. Every task then deals with only the square root of that many others.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import ROW_BYTES, pack, return_memory, run_starts, unpack
+from starsift.llm.arrays import ROW_BYTES, bounds_of, cells_of, pack, return_memory, unpack
 
+QUESTIONS_SCHEMA = "shard int, keys binary, counts binary, block int"
 ANSWERS_SCHEMA = "block int, shard int, answers binary"
 
+MAX_DIRECT_SHARDS = 16_384
+
 # To keep all cores busy, a small corpus is cut up to this many times finer than it has to be.
 MAX_REFINEMENT = 16
 
@@ -32,29 +41,76 @@ def deal_into_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
     return texts.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_blocks}))"))
 
 
-def cells_of(shards: np.ndarray, block: int | None = None, **columns: np.ndarray) -> pa.Table:
-    """One row for each run of the sorted ``shards``, with its part of each column packed."""
-    starts = np.flatnonzero(run_starts(shards))
-    bounds = np.append(starts, len(shards))
-    sender = {} if block is None else {"block": np.full(len(starts), block, np.int32)}
-    packed = {name: pack(values, bounds) for name, values in columns.items()}
-    return pa.table({**sender, "shard": shards[starts].astype(np.int32), **packed})
+def relay_width(n_shards: int) -> int:
+    """How many shards make a range, and how many blocks a group. At 1 there are no relays."""
+    return math.isqrt(n_shards) + 1 if n_shards > MAX_DIRECT_SHARDS else 1
 
 
-def answers_to(cells: pa.Table, key_bytes: int, answers: np.ndarray) -> pa.Table:
-    """Address one answer per key of ``cells`` back to the blocks that asked."""
-    sizes = np.fromiter(map(len, cells["keys"].to_numpy(zero_copy_only=False)), np.int64) // key_bytes
-    return cells.select(["block", "shard"]).append_column("answers", pack(answers, np.append(0, np.cumsum(sizes))))
+@dataclass(frozen=True)
+class Shards:
+    """The tasks that answer for a space of 64-bit keys.
+
+    Attributes:
+        shard_of: the shard of each key. It must not decrease with the key.
+        key_type: the unsigned type of a key's low bits that tell it from the others of its shard.
+        counted: whether shards are told how often each block holds a key, up to what 16 bits can say.
+    """
+
+    n_shards: int
+    shard_of: Callable[[np.ndarray], np.ndarray]
+    key_type: type
+    answer_type: type
+    counted: bool
+
+    def ask(
+        self, blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], answer: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The answers to all blocks' keys. ``answer`` turns cells of questions, by shard, into ``answers_to`` them."""
+        width = relay_width(self.n_shards)
+
+        def send(rows: pa.Table) -> pa.Table:
+            return self._questions(rows["block"][0], *np.unique(keys_of(rows), return_counts=True), width)
 
+        def forward(cells: pa.Table) -> pa.Table:
+            keys, inverse = np.unique(unpack(cells["keys"], np.uint64), return_inverse=True)
+            counts = np.bincount(inverse, unpack(cells["counts"], np.uint16) if self.counted else None)
+            return self._questions(cells["relay"][0], keys, counts, width=1)
 
-def with_answers(
-    blocks: DataFrame, answers: DataFrame, dtype: type, finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
-) -> DataFrame:
-    """Call ``finish`` with the rows of each block and its answers, in the order of the keys that it sent."""
+        def hand_back(cells: pa.Table, answers: pa.Table) -> pa.Table:
+            return answers_to(cells, np.uint64, self._spread(answers, unpack(cells["keys"], np.uint64)))
 
-    def reunite(rows: pa.Table, cells: pa.Table) -> pa.Table:
-        finished = finish(rows, unpack(cells.sort_by("shard")["answers"], dtype))
-        return_memory()
-        return finished
+        questions = blocks.groupBy("block").applyInArrow(send, QUESTIONS_SCHEMA)
+        if width == 1:
+            return answer(questions)
+        relays = questions.withColumn("relay", F.expr(f"block - block % {width} + shard")).groupBy("relay")
+        answers = answer(relays.applyInArrow(forward, QUESTIONS_SCHEMA))
+        return relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, ANSWERS_SCHEMA)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reunite, schema)
+    def finish(self, blocks: DataFrame, answers: DataFrame, finish: Callable, schema: str) -> DataFrame:
+        """Call ``finish`` with the rows of each block, and a function from all of its keys to the answer for each."""
+
+        def reunite(rows: pa.Table, cells: pa.Table) -> pa.Table:
+            finished = finish(rows, lambda keys: self._spread(cells, keys))
+            return_memory()
+            return finished
+
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reunite, schema)
+
+    def _questions(self, sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
+        columns = {"keys": keys.astype(self.key_type if width == 1 else np.uint64, copy=False)}
+        if self.counted:
+            columns["counts"] = np.minimum(counts, 2**16 - 1).astype(np.uint16)
+        cells = cells_of(self.shard_of(keys) // width, **columns)
+        if not self.counted:
+            cells = cells.append_column("counts", pa.nulls(cells.num_rows, pa.binary()))
+        return cells.append_column("block", pa.repeat(sender, cells.num_rows))
+
+    def _spread(self, cells: pa.Table, keys: np.ndarray) -> np.ndarray:
+        answers = unpack(cells.sort_by("shard")["answers"], self.answer_type)
+        return answers[np.unique(keys, return_inverse=True)[1]]
+
+
+def answers_to(cells: pa.Table, key_type: type, answers: np.ndarray) -> pa.Table:
+    """Address one answer per key of ``cells`` back to the blocks that asked."""
+    sizes = pc.binary_length(cells["keys"]).to_numpy() // np.dtype(key_type).itemsize
+    return cells.select(["block", "shard"]).append_column("answers", pack(answers, bounds_of(sizes)))

@@ -4,16 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from starsift.llm.arrays import bounds_of
+from starsift.llm.arrays import bounds_of, shard_of
 
 BITS_PER_KEY = 4
 
 
-def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each hash, by its high bits. Sorted hashes thus have sorted shards."""
-    return ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
-
-
 class BloomFilter:
     """Each shard is an array of 64-bit words whose length is a power of two."""
 

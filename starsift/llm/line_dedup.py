@@ -23,15 +23,15 @@ from starsift.functions.expressions import named
 from starsift.llm.arrays import (
     as_bytes,
     bounds_of,
+    cells_of,
     hash_strings,
-    pack,
     places_within,
-    run_starts,
+    shard_of,
     text_chunks,
     texts_of,
     unpack,
 )
-from starsift.llm.bloom import BloomFilter, shard_of
+from starsift.llm.bloom import BloomFilter
 from starsift.llm.rows import ROW_KEY, carry_keyed, keyed_texts, store
 from starsift.operators.joins import equi_join, lookup
 from starsift.sources.scratch import release
@@ -144,9 +144,7 @@ def _twice_seen_shards(texts: DataFrame, lines_per_shard: int, max_bytes: int) -
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = np.sort(batch["hashes"].flatten().to_numpy().view(np.uint64))
-            shards = shard_of(hashes, n_shards)
-            starts = np.flatnonzero(run_starts(shards))
-            yield pa.record_batch({"shard": shards[starts], "hashes": pack(hashes, np.append(starts, len(hashes)))})
+            yield from cells_of(shard_of(hashes, n_shards), hashes=hashes).to_batches()
 
     def fill(cells: pa.Table) -> pa.Table:
         hashes = unpack(cells["hashes"], np.uint64)

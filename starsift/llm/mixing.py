@@ -33,7 +33,7 @@ def source_sizes(sized: DataFrame) -> DataFrame:
 
 
 def weigh_in_turn(sources: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
-    """Give the sources, in the order of their code points and with null last, the ``weight`` s of a repeating cycle."""
+    """Give each source, in the order of their code points and with null last, the next ``weight`` of a cycle."""
     ranked = rank_all(sources, [F.asc_nulls_last("source")])
     return ranked.select(*sources.columns, *named(weight=f"{doubles(cycle)}[int((place - 1) % {len(cycle)})]"))
 

@@ -63,6 +63,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """A row for each sequence: its ``length``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = placed.groupBy("sequence_id").agg(*named(pieces="sort_array(collect_list(struct(offset, doc_id, ids)))"))
+    # Spark joins arrays only of strings, and its casts to and from binary leave the bytes as they are.
     ids = "binary(concat_ws('', transform(pieces, piece -> string(piece.ids))))"
     joined = pieces.select("sequence_id", *named(ids=ids, doc_ids="pieces.doc_id", offsets="pieces.offset"))
     return joined.withColumn("length", F.expr("octet_length(ids) DIV 4"))

@@ -1,13 +1,14 @@
 """The shingle sets of a corpus, each ordered from its rarest shingle to its most common one."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from starsift.llm.arrays import bounds_of, hash_words, places_within, run_starts, scramble, sum_runs, unpack
-from starsift.llm.blocks import ANSWERS_SCHEMA, answers_to, cells_of, count_blocks, deal_into_blocks, with_answers
-from starsift.llm.bloom import shard_of
+from starsift.llm.arrays import bounds_of, hash_words, places_within, run_starts, scramble, shard_of, sum_runs, unpack
+from starsift.llm.blocks import ANSWERS_SCHEMA, Shards, answers_to, count_blocks, deal_into_blocks
 from starsift.llm.rows import ROW_KEY, keyed_texts
 
 N_ANCHORS = 8
@@ -29,20 +30,17 @@ def ordered_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) ->
     texts = keyed_texts(docs)
     n_shards = count_blocks(texts, block_bytes)
     blocks = deal_into_blocks(texts, n_shards)
+    shards = Shards(n_shards, lambda slots: slots >> np.uint64(32), np.uint32, np.int8, counted=True)
 
-    def ask(rows: pa.Table) -> pa.Table:
-        slots, counts = np.unique(_slots(shingle_sets(rows, width)[0], n_shards), return_counts=True)
-        columns = {"keys": slots.astype(np.uint32), "counts": np.minimum(counts, 2**16 - 1).astype(np.uint16)}
-        return cells_of(slots >> np.uint64(32), rows["block"][0].as_py(), **columns)
+    def answer(questions: DataFrame) -> DataFrame:
+        return questions.groupBy("shard").applyInArrow(_frequency_levels, ANSWERS_SCHEMA)
 
-    def finish(rows: pa.Table, levels: np.ndarray) -> pa.Table:
+    def finish(rows: pa.Table, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         shingles, sizes = shingle_sets(rows, width)
-        levels = levels[np.unique(_slots(shingles, n_shards), return_inverse=True)[1]]
-        return _describe(rows, shingles.view(np.int64), levels, sizes, percent)
+        return _describe(rows, shingles.view(np.int64), levels_of(_slots(shingles, n_shards)), sizes, percent)
 
-    questions = blocks.groupBy("block").applyInArrow(ask, "block int, shard int, keys binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(_frequency_levels, ANSWERS_SCHEMA)
-    return with_answers(blocks, answers, np.int8, finish, SETS_SCHEMA)
+    levels = shards.ask(blocks, lambda rows: _slots(shingle_sets(rows, width)[0], n_shards), answer)
+    return shards.finish(blocks, levels, finish, SETS_SCHEMA)
 
 
 def shingle_sets(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +72,7 @@ def _frequency_levels(cells: pa.Table) -> pa.Table:
     """Answer each key with the logarithm of its count, rounded up. Level 0 means that one row alone holds it."""
     inverse = np.unique(unpack(cells["keys"], np.uint32), return_inverse=True)[1]
     totals = np.bincount(inverse, unpack(cells["counts"], np.uint16))
-    return answers_to(cells, 4, np.ceil(np.log2(totals)).astype(np.int8)[inverse])
+    return answers_to(cells, np.uint32, np.ceil(np.log2(totals)).astype(np.int8)[inverse])
 
 
 def _describe(rows: pa.Table, shingles: np.ndarray, levels: np.ndarray, sizes: np.ndarray, percent: int) -> pa.Table:

@@ -13,6 +13,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, named
-from starsift.llm.arrays import CHUNK_BYTES, bounds_of, find, pack, run_starts, text_chunks, unpack
-from starsift.llm.blocks import ANSWERS_SCHEMA, answers_to, cells_of, count_blocks, deal_into_blocks, with_answers
-from starsift.llm.bloom import shard_of
+from starsift.llm.arrays import CHUNK_BYTES, bounds_of, cells_of, find, shard_of, text_chunks, unpack
+from starsift.llm.blocks import ANSWERS_SCHEMA, Shards, answers_to, count_blocks, deal_into_blocks, relay_width
 from starsift.llm.contexts import ROOT, Contexts, Level, Smoothing, frequent_contexts, tokens_of
 from starsift.llm.rows import store
 from starsift.sources.scratch import release
@@ -36,6 +36,7 @@ MIN_DIVERGENCE = 0.01
 MIN_EVIDENCE = 5.0
 
 ENTRIES_PER_ROW = 256
+ENTRY_TYPES = {"keys": np.uint64, "nodes": np.int32, "counts": np.int64}
 COUNTS_SCHEMA = "shard int, keys binary, nodes binary, counts binary"
 SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, mean_depth double"
 
@@ -50,21 +51,17 @@ class CountTable:
     def look_up(
         self, blocks: DataFrame, n_blocks: int, keys_of: Callable[[pa.Table], np.ndarray], finish: Callable, schema: str
     ) -> DataFrame:
-        """Call ``finish`` with the rows of each block, and the counts of its distinct keys in ascending order."""
-        n_shards = self.n_shards
+        """Call ``finish`` with the rows of each block, and a function from all of its keys to their counts."""
+        shards = Shards(self.n_shards, partial(shard_of, n_shards=self.n_shards), np.uint64, np.int64, counted=False)
+        # A small model is copied, so that its shards don't each face the questions of a far larger corpus.
+        n_copies = math.ceil(n_blocks / (2 * self.n_shards))
+        copies = self.rows.select("shard", "keys", "counts", *named(copy=f"explode(sequence(0L, {n_copies - 1}))"))
 
-        def ask(rows: pa.Table) -> pa.Table:
-            keys = np.sort(keys_of(rows))
-            keys = keys[run_starts(keys)]
-            return cells_of(shard_of(keys, n_shards), rows["block"][0].as_py(), keys=keys)
+        def answer(questions: DataFrame) -> DataFrame:
+            asked = questions.withColumn("copy", F.expr(f"pmod(xxhash64(block), {n_copies})")).groupBy("shard", "copy")
+            return asked.cogroup(copies.groupBy("shard", "copy")).applyInArrow(_answer, ANSWERS_SCHEMA)
 
-        # A small model is copied, so that its shards don't each face the questions of a far larger corpus.
-        n_copies = math.ceil(n_blocks / (2 * n_shards))
-        questions = blocks.groupBy("block").applyInArrow(ask, "block int, shard int, keys binary")
-        asked = questions.withColumn("copy", F.col("block") % n_copies).groupBy("shard", "copy")
-        copies = self.rows.select("shard", "keys", "counts", *named(copy=f"explode(sequence(0, {n_copies - 1}))"))
-        answers = asked.cogroup(copies.groupBy("shard", "copy")).applyInArrow(_answer, ANSWERS_SCHEMA)
-        return with_answers(blocks, answers, np.int64, finish, schema)
+        return shards.finish(blocks, shards.ask(blocks, keys_of, answer), finish, schema)
 
 
 @dataclass(frozen=True)
@@ -93,10 +90,10 @@ class SuffixTree:
             tokens, lengths = tokens_of(rows)
             return contexts.keys(_to_longest_state(contexts.paths(tokens, lengths), is_state), tokens)
 
-        def finish(rows: pa.Table, answers: np.ndarray) -> pa.Table:
+        def finish(rows: pa.Table, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
             tokens, lengths = tokens_of(rows)
             levels = _to_longest_state(contexts.paths(tokens, lengths), is_state)
-            counts = _by_level(answers, contexts.keys(levels, tokens), levels)
+            counts = _by_level(counts_of(contexts.keys(levels, tokens)), levels)
             base = smoothing.at_root(counts[0])
             probabilities, depths = base.copy(), np.zeros(len(tokens))
             for (positions, nodes), own_counts in zip(levels[1:], counts[1:]):
@@ -188,22 +185,32 @@ def _candidates(texts: DataFrame, max_depth: int, min_share: float, block_bytes:
 
 
 def _count_followers(texts: DataFrame, contexts: Contexts, n_shards: int, block_bytes: int) -> DataFrame:
+    """Count in each chunk, and then merge by shard, through relays if there are very many shards."""
+    width = relay_width(n_shards)
+
+    def route(keys: np.ndarray, nodes: np.ndarray, counts: np.ndarray, shards_per_cell: int) -> pa.Table:
+        return cells_of(shard_of(keys, n_shards) // shards_per_cell, keys=keys, nodes=nodes, counts=counts)
+
+    def merged(cells: pa.Table) -> tuple[np.ndarray, ...]:
+        return _total(*(unpack(cells[name], kind) for name, kind in ENTRY_TYPES.items()))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batches, block_bytes):
             tokens, lengths = tokens_of(rows)
             levels = contexts.paths(tokens, lengths)
-            keys, nodes, counts = _total(contexts.keys(levels, tokens), np.concatenate([own for _, own in levels]))
-            cells = cells_of(shard_of(keys, n_shards), keys=keys, nodes=nodes, counts=counts.astype(np.int32))
-            yield from cells.to_batches()
+            entries = _total(contexts.keys(levels, tokens), np.concatenate([nodes for _, nodes in levels]))
+            yield from route(*entries, width).to_batches()
 
-    def merge(cells: pa.Table) -> pa.Table:
-        entries = unpack(cells["keys"], np.uint64), unpack(cells["nodes"], np.int32), unpack(cells["counts"], np.int32)
-        merged = dict(zip(("keys", "nodes", "counts"), _total(*entries)))
-        bounds = np.append(np.arange(0, len(merged["keys"]), ENTRIES_PER_ROW), len(merged["keys"]))
-        packed = {name: pack(values, bounds) for name, values in merged.items()}
-        return pa.table({"shard": pa.repeat(cells["shard"][0], len(bounds) - 1), **packed})
+    def file_away(cells: pa.Table) -> pa.Table:
+        entries = dict(zip(ENTRY_TYPES, merged(cells)))
+        rows = cells_of(np.arange(len(entries["keys"])) // ENTRIES_PER_ROW, **entries)
+        return rows.set_column(0, "shard", pa.repeat(cells["shard"][0], rows.num_rows))
 
-    return store(texts.mapInArrow(count, COUNTS_SCHEMA).groupBy("shard").applyInArrow(merge, COUNTS_SCHEMA))
+    cells = texts.mapInArrow(count, COUNTS_SCHEMA)
+    if width > 1:
+        relays = cells.withColumn("relay", F.spark_partition_id() % width).groupBy("shard", "relay")
+        cells = relays.applyInArrow(lambda some: route(*merged(some), 1), COUNTS_SCHEMA)
+    return store(cells.groupBy("shard").applyInArrow(file_away, COUNTS_SCHEMA))
 
 
 def _total(keys: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -217,11 +224,10 @@ def _total(keys: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None
 def _answer(cells: pa.Table, entries: pa.Table) -> pa.Table:
     asked, keys = unpack(cells["keys"], np.uint64), unpack(entries["keys"], np.uint64)
     counts = np.append(unpack(entries["counts"], np.int64), 0)
-    return answers_to(cells, 8, counts[find(asked, keys)])
+    return answers_to(cells, np.uint64, counts[find(asked, keys)])
 
 
-def _by_level(answers: np.ndarray, keys: np.ndarray, levels: list[Level]) -> list[np.ndarray]:
-    counts = answers[np.unique(keys, return_inverse=True)[1]]
+def _by_level(counts: np.ndarray, levels: list[Level]) -> list[np.ndarray]:
     return np.split(counts, bounds_of([len(positions) for positions, _ in levels])[1:-1])
 
 
@@ -258,10 +264,10 @@ def _gains(counts: CountTable, contexts: Contexts, smoothing: Smoothing) -> np.n
         levels = contexts.ancestors(nodes)
         return contexts.keys(levels, contexts.token_of(unpack(entries["keys"], np.uint64), nodes)), levels
 
-    def finish(entries: pa.Table, answers: np.ndarray) -> pa.Table:
+    def finish(entries: pa.Table, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         nodes, n = unpack(entries["nodes"], np.int32), unpack(entries["counts"], np.int64)
         keys, levels = suffixes_of(entries)
-        shorter_counts = _by_level(answers, keys, levels)
+        shorter_counts = _by_level(counts_of(keys), levels)
         at_parent = np.ones(len(nodes))
         at_parent[levels[0].positions] = smoothing.at_root(shorter_counts[0], left_out=1)
         shorter = [at_parent[levels[0].positions]]
