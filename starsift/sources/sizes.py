@@ -1,5 +1,7 @@
 """The size checks that guard every broadcast of a table that grows with the data."""
 
+from collections import deque
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -9,6 +11,8 @@ from starsift.sources.scratch import materialize
 MAX_DECODED_BYTES = 128 * 2**20
 BYTES_PER_ELEMENT = 8
 
+_found_small: deque[tuple[int, int]] = deque(maxlen=16)
+
 
 def stored_bytes(table: DataFrame) -> int:
     """Spark's estimate, from file sizes. After a join or an aggregation it is far too high; see ``sized``."""
@@ -21,9 +25,20 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def fits_decoded(table: DataFrame) -> bool:
-    """Whether the table's texts and arrays are small in memory. File sizes can't tell, as repeats take no room."""
+    """Whether the texts and arrays of a table that ``fits_broadcast`` are small in memory too.
+
+    File sizes can't tell, as repeats take no room. One task measures the table, unless it has just passed.
+    """
     size = _variable_bytes(F.struct("*"), table.schema)
-    return size is None or (table.agg(F.sum(size)).collect()[0][0] or 0) <= MAX_DECODED_BYTES
+    if size is None:
+        return True
+    plan = table.semanticHash(), stored_bytes(table)
+    if plan in list(_found_small):
+        return True
+    if (table.select(size.alias("size")).coalesce(1).agg(F.sum("size")).collect()[0][0] or 0) > MAX_DECODED_BYTES:
+        return False
+    _found_small.append(plan)
+    return True
 
 
 def sized(table: DataFrame) -> DataFrame:
