@@ -66,10 +66,11 @@ def link_groups(groups: DataFrame, percent: int, group_tokens: int = GROUP_TOKEN
     queries = store(_route_queries(groups, percent, group_tokens))
     dealt, parts = _deal(queries, ["group"], "query_group", group_tokens)
     batches = dealt.groupBy("group", "part").agg(*named(queries="flatten(collect_list(queries))"))
-    targets = groups.join(parts, "group").withColumn("part", F.explode(F.expr("sequence(0, n_parts - 1)")))
+    asked = store(queries.select("group").distinct().join(parts, "group", "left").fillna(1, "n_parts"))
+    targets = groups.join(asked, "group").withColumn("part", F.explode(F.expr("sequence(0, n_parts - 1)")))
     tiles = batches.join(targets.hint("merge"), ["group", "part"]).select("queries", "token_union", "members")
     edges = store(tiles.mapInArrow(lambda rows: _search_tiles(rows, percent), "a bigint, b bigint").distinct())
-    release(queries, parts)
+    release(queries, parts, asked)
     return edges
 
 
@@ -78,9 +79,11 @@ def _weight(size: str, group_tokens: int) -> str:
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], by: str, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Spread the rows of each key over parts of about ``limit`` in ``weight``. Also gives each key's ``n_parts``."""
-    parts = store(rows.groupBy(*keys).agg(*named(n_parts=f"least(ceil(sum(weight) / {limit}), count(*))")))
-    return lookup(rows, parts, keys).withColumn("part", F.expr(f"pmod(xxhash64({by}), n_parts)")), parts
+    """Spread the rows of each key over parts of about ``limit`` in ``weight``. Also gives the keys that are split."""
+    counts = rows.groupBy(*keys).agg(*named(n="count(*)", n_parts=f"least(ceil(sum(weight) / {limit}), count(*))"))
+    parts = store(counts.where("n_parts > 1"))
+    dealt = lookup(rows, parts.drop("n"), keys, key_counts=counts)
+    return dealt.withColumn("part", F.expr(f"pmod(xxhash64({by}), coalesce(n_parts, 1))")), parts
 
 
 def _prefix(numerator: int, denominator: int) -> str:
