@@ -11,7 +11,14 @@ from starsift.functions.expressions import named
 from starsift.llm.arrays import CHUNK_BYTES
 from starsift.llm.rows import ROW_KEY, carry_keyed, store
 from starsift.llm.shingles import ordered_sets
-from starsift.llm.token_groups import GROUP_TOKENS, build_groups, find_families, link_groups
+from starsift.llm.token_groups import (
+    GROUP_TOKENS,
+    all_links,
+    build_groups,
+    find_families,
+    spanning_links,
+    without_families,
+)
 from starsift.operators.components import component_labels
 from starsift.operators.joins import equi_join, lookup
 from starsift.sources.scratch import release
@@ -59,8 +66,30 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     return kept.select("row.*")
 
 
-def _classify(docs: DataFrame, width: int, percent: int, block_bytes: int, group_tokens: int) -> DataFrame:
-    """Each row's key and set ``size``; unless it is alone, its component's ``first`` row and ``n_rows`` too."""
+def similar_pairs(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, *, group_tokens: int = GROUP_TOKENS
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself, with sets and odd rows as in ``similarity_components``: the links and the membership.
+
+    The membership gives each row's ``doc_id`` the smallest id with the same set as ``representative``, null if the set
+    is empty. The links are all pairs of representatives, ``left_id`` and ``right_id``, with their ``similarity``.
+    Unlike components, they grow with the square of a crowd of near copies.
+    """
+    rows, distinct = _distinct_sets(docs, width, percent, CHUNK_BYTES)
+    firsts = store(rows.where("size > 0").groupBy("fingerprint").agg(*named(representative="min(doc_id)")))
+    names = store(distinct.join(firsts, "fingerprint").select("node", "representative"))
+    groups = build_groups(without_families(distinct), group_tokens)
+    links = all_links(groups, percent, group_tokens)
+    release(distinct, groups)
+    for end in ("a", "b"):
+        links = lookup(links, names.toDF(end, f"{end}_id"), end)
+    ends = named(left_id="least(a_id, b_id)", right_id="IF(least(a_id, b_id) <=> a_id, b_id, a_id)")
+    membership = lookup(rows, firsts, "fingerprint").select("doc_id", "representative")
+    return links.select(*ends, *named(similarity="n_shared / n_union")), membership
+
+
+def _distinct_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Store each row's key, set ``size`` and ``fingerprint``; and, once each, the sets that may link to another."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 percent")
     described = ordered_sets(docs, width, percent, block_bytes).withColumn("node", F.monotonically_increasing_id())
@@ -68,6 +97,12 @@ def _classify(docs: DataFrame, width: int, percent: int, block_bytes: int, group
     rows = store(described.select(*ROW_KEY, "size", "fingerprint", "node"))
     distinct = store(described.where("oddness IS NOT NULL").drop(*ROW_KEY).dropDuplicates(["fingerprint"]))
     release(described)
+    return rows, distinct
+
+
+def _classify(docs: DataFrame, width: int, percent: int, block_bytes: int, group_tokens: int) -> DataFrame:
+    """Each row's key and set ``size``; unless it is alone, its component's ``first`` row and ``n_rows`` too."""
+    rows, distinct = _distinct_sets(docs, width, percent, block_bytes)
     labels = _label_sets(distinct, percent, group_tokens)
 
     copies = rows.where("size > 0").groupBy("fingerprint")
@@ -85,7 +120,7 @@ def _label_sets(sets: DataFrame, percent: int, group_tokens: int) -> DataFrame:
     families = find_families(sets, percent)
     release(sets)
     groups = build_groups(families, group_tokens)
-    edges = link_groups(groups, percent, group_tokens)
+    edges = spanning_links(groups, percent, group_tokens)
     release(groups)
     merged = component_labels(edges)
     relabelled = lookup(families.select("fingerprint", "label"), merged.toDF("label", "merged"), "label")

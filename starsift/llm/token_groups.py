@@ -2,7 +2,8 @@
 
 1. Similar sets are partitioned into groups of bounded size, and each group is stored with the union of its tokens.
 2. The matrix says which groups hold a token. A set looks up only its rarest tokens, one of which every partner must
-   hold, so a passage that thousands of documents share leads nowhere.
+   hold, so a passage that thousands of documents share leads nowhere. It also skips the groups whose members are all
+   too large for the tokens that it has in common with anyone.
 3. The overlap of the set with a group's union bounds its overlap with every member. Only if that bound reaches the
    threshold is the group opened, and are its members compared.
 
@@ -10,7 +11,7 @@ Sets that are similar to the same leader form a family, which is known to be con
 at each other, so a crowd of near copies costs time in proportion to its size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,8 @@ from starsift.sources.scratch import release
 GROUP_TOKENS = 65_536
 GROUP_SETS = 256
 
-COLUMNS_PER_PRODUCT = 4096
+# Overlaps are products of dense matrices with this many cells, whose sums single precision still holds exactly.
+CELLS_PER_PRODUCT = 2**22
 
 NO_FAMILY = -1
 
@@ -49,6 +51,11 @@ def find_families(sets: DataFrame, percent: int) -> DataFrame:
     return families
 
 
+def without_families(sets: DataFrame) -> DataFrame:
+    """Distinct ``sets`` as ``build_groups`` takes them, each on its own, so that every link is looked for."""
+    return sets.select("*", *named(anchor="anchors[0]", family=f"{NO_FAMILY}L", label="node"))
+
+
 def build_groups(families: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFrame:
     """Store each ``group`` with its ``members`` and ``token_union``: part of a family, or of an anchor's other sets."""
     keys = ["family", "cluster"]
@@ -61,15 +68,30 @@ def build_groups(families: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataF
     return groups
 
 
-def link_groups(groups: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """A stored table of edges ``a``, ``b`` between labels, which connect just what the links between all sets do."""
+def spanning_links(groups: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """A stored table of few edges ``a``, ``b`` between labels, which connect just what all links between sets do."""
+    return _search(groups, percent, group_tokens, _spanning_edges, ["a", "b"])
+
+
+def all_links(groups: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """For groups without families, a stored table of each linked pair ``a`` < ``b``, with its two set sizes."""
+    return _search(groups, percent, group_tokens, _every_edge, ["a", "b", "n_shared", "n_union"])
+
+
+def _search(groups: DataFrame, percent: int, group_tokens: int, report: Callable, columns: list[str]) -> DataFrame:
+    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opened = (_open_group(*(column.values for column in tile), percent) for tile in zip(*batch.columns))
+            edges = np.hstack([np.empty((len(columns), 0), np.int64), *(report(*found) for found in opened if found)])
+            yield pa.record_batch(list(edges[:, edges[0] != edges[1]]), columns)
+
     queries = store(_route_queries(groups, percent, group_tokens))
     dealt, parts = _deal(queries, ["group"], "query_group", group_tokens)
     batches = dealt.groupBy("group", "part").agg(*named(queries="flatten(collect_list(queries))"))
     asked = store(queries.select("group").distinct().join(parts, "group", "left").fillna(1, "n_parts"))
     targets = groups.join(asked, "group").withColumn("part", F.explode(F.expr("sequence(0, n_parts - 1)")))
     tiles = batches.join(targets.hint("merge"), ["group", "part"]).select("queries", "token_union", "members")
-    edges = store(tiles.mapInArrow(lambda rows: _search_tiles(rows, percent), "a bigint, b bigint").distinct())
+    edges = store(tiles.mapInArrow(search_tiles, ", ".join(f"{name} bigint" for name in columns)).distinct())
     release(queries, parts, asked)
     return edges
 
@@ -98,20 +120,24 @@ def _route_queries(groups: DataFrame, percent: int, group_tokens: int) -> DataFr
     Of two similar sets the larger is the query. The smaller then shares more of itself, and needs a shorter prefix.
     """
     probing, indexed = _prefix(percent, 100), _prefix(2 * percent, 100 + percent)
+    largest_partner = f"{100 + percent}L * size(m.shingles) DIV {percent} - m.size"
 
-    def matrix(prefix: str) -> DataFrame:
-        tokens = f"explode(array_distinct(flatten(transform(members, m -> {prefix}))))"
-        return groups.select("group", "family", *named(token=tokens))
+    def matrix(prefix: str, **summary: str) -> DataFrame:
+        tokens = named(token=f"explode(array_distinct(flatten(transform(members, m -> {prefix}))))")
+        return groups.select("*", *named(**summary)).select("group", "family", *summary, *tokens)
 
-    probes, index = matrix(probing).toDF("query_group", "query_family", "token"), matrix(indexed)
+    index = matrix(indexed, smallest="array_min(members.size)")
+    probes = matrix(probing, reach=f"array_max(transform(members, m -> {largest_partner}))")
+    probes = probes.withColumnsRenamed({"group": "query_group", "family": "query_family"})
     # Finding a token's families first, and their groups after, never lists the pairs of groups within a family.
-    met = probes.join(index.select("token", "family").distinct(), "token")
-    strangers = met.where(f"family = {NO_FAMILY} OR family != query_family").join(index, ["token", "family"])
-    routes = strangers.groupBy("query_group", "group").agg(*named(tokens="collect_set(token)"))
+    met = probes.join(index.groupBy("token", "family").agg(*named(least="min(smallest)")), "token")
+    strangers = met.where(f"least <= reach AND (family = {NO_FAMILY} OR family != query_family)")
+    routes = strangers.join(index, ["token", "family"]).where("smallest <= reach")
+    routes = routes.groupBy("query_group", "group", "smallest").agg(*named(tokens="collect_set(token)"))
 
     senders = groups.select("members", *named(query_group="group")).hint("merge")
-    queries = named(queries=f"filter(members, m -> arrays_overlap({probing}, tokens))")
-    routed = routes.join(senders, "query_group").select("query_group", "group", *queries)
+    queries = f"filter(members, m -> smallest <= {largest_partner} AND arrays_overlap({probing}, tokens))"
+    routed = routes.join(senders, "query_group").select("query_group", "group", *named(queries=queries))
     weight = f"aggregate(queries, 0L, (n, m) -> n + {_weight('m.size', group_tokens)})"
     return routed.withColumn("weight", F.expr(weight))
 
@@ -140,38 +166,39 @@ class _Sets(NamedTuple):
         return matrix
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tiles = zip(batch["queries"], batch["token_union"], batch["members"])
-        edges = [_search_group(*(column.values for column in tile), percent) for tile in tiles]
-        a, b = np.hstack([np.empty((2, 0), np.int64), *edges])
-        yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
-
-
-def _search_group(asking: pa.StructArray, token_union: pa.Array, group: pa.StructArray, percent: int) -> np.ndarray:
+def _open_group(asking: pa.StructArray, token_union: pa.Array, group: pa.StructArray, percent: int) -> tuple | None:
+    """If the union lets any query pass: those queries, the members, their overlaps, and which of these are links."""
     union = np.sort(token_union.to_numpy())
     queries = _Sets.over(union, asking)
     qualifying = 100 * np.bincount(queries.rows, minlength=len(asking)) >= percent * queries.sizes
     if not qualifying.any():
-        return np.empty((2, 0), np.int64)
+        return None
 
     queries, members = _Sets.over(union, asking.filter(qualifying)), _Sets.over(union, group)
     overlaps = np.zeros((len(queries.sizes), len(members.sizes)), np.int64)
-    for start in range(0, len(union), COLUMNS_PER_PRODUCT):
-        stop = min(start + COLUMNS_PER_PRODUCT, len(union))
+    step = CELLS_PER_PRODUCT // sum(overlaps.shape)
+    for start in range(0, len(union), step):
+        stop = min(start + step, len(union))
         overlaps += (queries.dense(start, stop) @ members.dense(start, stop).T).astype(np.int64)
     linked = (100 + percent) * overlaps >= percent * np.add.outer(queries.sizes, members.sizes)
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    return _spanning_edges(linked[np.ix_(rows, columns)], queries.labels[rows], members.labels[columns])
+    return queries, members, overlaps, linked
 
 
-def _spanning_edges(linked: np.ndarray, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+def _every_edge(queries: _Sets, members: _Sets, overlaps: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    rows, columns = np.nonzero(linked)
+    ends, shared = np.sort([queries.labels[rows], members.labels[columns]], axis=0), overlaps[rows, columns]
+    return np.array([*ends, shared, queries.sizes[rows] + members.sizes[columns] - shared])
+
+
+def _spanning_edges(queries: _Sets, members: _Sets, overlaps: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """One edge per query and member, to the first member that it is connected with, instead of one per link."""
-    n = len(members)
+    rows, columns = linked.any(axis=1), linked.any(axis=0)
+    linked, asking, found = linked[np.ix_(rows, columns)], queries.labels[rows], members.labels[columns]
+    n = len(found)
     roots = np.arange(n)
     while True:
         reached = np.where(linked, roots, n).min(axis=1, initial=n)
         lowered = np.where(linked, reached[:, None], n).min(axis=0, initial=n)
         if np.array_equal(lowered, roots):
-            return np.array([np.concatenate([queries, members]), members[np.concatenate([reached, roots])]])
+            return np.array([np.concatenate([asking, found]), found[np.concatenate([reached, roots])]])
         roots = lowered[lowered]

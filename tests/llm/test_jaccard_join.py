@@ -5,15 +5,19 @@ from unittest.mock import patch
 
 import pytest
 
-from starsift.llm import token_groups
-from starsift.llm.jaccard_join import drop_near_duplicates, similarity_components
+from starsift.llm import blocks, token_groups
+from starsift.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.llm.corpora import docs_frame, edited, lowered, prose, with_odd_rows, words_of
 from tests.support import rows_of
 
 
+def shingles_of(text, width):
+    words = words_of(lowered(text))
+    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words))))
+
+
 def by_brute_force(rows, width, percent):
-    texts = [words_of(lowered(text)) for _, text in rows]
-    sets = [{tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, bool(own)))} for own in texts]
+    sets = [shingles_of(text, width) for _, text in rows]
     components = [{row} for row in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and b not in components[a]:
@@ -40,19 +44,34 @@ def tangled_texts(rng):
     return texts
 
 
-@pytest.mark.parametrize("width, percent, group_tokens", [(5, 80, 500), (1, 55, 65_536)])
-def test_components_equal_those_of_comparing_all_pairs(spark, width, percent, group_tokens):
+@pytest.mark.parametrize("width, percent, group_tokens, relayed", [(5, 80, 500, True), (1, 55, 65_536, False)])
+def test_components_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, percent, group_tokens, relayed):
+    if relayed:
+        monkeypatch.setattr(blocks, "MAX_DIRECT_SHARDS", 1)
     rows = with_odd_rows(tangled_texts(random.Random(width)))
     docs = docs_frame(spark, rows)
     found = similarity_components(docs, width, percent, block_bytes=30_000, group_tokens=group_tokens)
     assert Counter(rows_of(found)) == Counter(by_brute_force(rows, width, percent))
 
 
-def test_a_crowd_of_near_copies_and_a_common_passage_cause_next_to_no_comparisons(spark):
+def test_the_join_loses_no_link_between_different_sets(spark):
+    rows = list(enumerate([*tangled_texts(random.Random(7)), None]))
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in rows}
+    firsts = {own: doc_id for doc_id, own in reversed(sets.items()) if own}
+    links, membership = similar_pairs(docs_frame(spark, rows), group_tokens=500)
+    assert rows_of(membership) == [(doc_id, firsts.get(own)) for doc_id, own in sets.items()]
+    ids = sorted(firsts.values())
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(ids, 2)]
+    assert rows_of(links) == [pair for pair in pairs if pair[2] >= 0.8]
+
+
+def test_crowds_of_copies_common_passages_and_forms_cause_next_to_no_comparisons(spark):
     rng = random.Random(3)
     original, passage = prose(rng, 120, per_line=120), prose(rng, 100)
     texts = [original, *(edited(rng, original, 2) for _ in range(2000)), *[prose(rng, 50)] * 2000]
     texts += [f"{passage} own{i} {prose(rng, 20)}" for i in range(2000)]
+    form = prose(rng, 104)
+    texts += [" ".join([form, *(f"entry{i}.{j}" for j in range(2 if i % 2 else 24))]) for i in range(3000)]
     route_queries, n_queries = token_groups._route_queries, []
 
     def count_queries(*arguments):
@@ -62,7 +81,7 @@ def test_a_crowd_of_near_copies_and_a_common_passage_cause_next_to_no_comparison
 
     with patch.object(token_groups, "_route_queries", count_queries):
         found = similarity_components(docs_frame(spark, list(enumerate(texts))), group_tokens=4096)
-    assert rows_of(found.groupBy("component_size").count()) == [(1, 2000), (2000, 2000), (2001, 2001)]
+    assert rows_of(found.groupBy("component_size").count()) == [(1, 3500), (1500, 1500), (2000, 2000), (2001, 2001)]
     assert n_queries[0] < 100
 
 
