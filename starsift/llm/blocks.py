@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import named
 from starsift.llm.arrays import ROW_BYTES, bounds_of, cells_of, pack, return_memory, unpack
+from starsift.llm.rows import store
 
 QUESTIONS_SCHEMA = "shard int, keys binary, counts binary, block int"
 ANSWERS_SCHEMA = "block int, shard int, answers binary"
@@ -28,17 +30,31 @@ MAX_DIRECT_SHARDS = 16_384
 # To keep all cores busy, a small corpus is cut up to this many times finer than it has to be.
 MAX_REFINEMENT = 16
 
+_ROW_SIZE = f"coalesce(octet_length(text), 0) + {ROW_BYTES}L"
+
 
 def count_blocks(texts: DataFrame, block_bytes: int) -> int:
     """How many blocks the column ``text`` needs for each to hold about ``block_bytes`` at most."""
-    n_bytes = texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES})").first()[0] or 1
-    for_cores = min(2 * texts.sparkSession.sparkContext.defaultParallelism, MAX_REFINEMENT * n_bytes // block_bytes)
-    return max(math.ceil(n_bytes / block_bytes), for_cores)
+    return _blocks_for(texts, texts.selectExpr(f"sum({_ROW_SIZE})").first()[0] or 1, block_bytes)
 
 
-def deal_into_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
-    """Add a ``block`` that depends on id and text alone, so that every pass and every retry sees the same blocks."""
-    return texts.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_blocks}))"))
+def deal_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``block`` that is the same in every pass and every retry, and the number of blocks.
+
+    It follows from id and text. Should the repeats of one row overfill a block, rows are dealt by position and stored.
+    """
+    repeats = texts.groupBy(F.xxhash64("doc_id", "text")).agg(*named(n="count(*)", size=f"max({_ROW_SIZE})"))
+    n_bytes, most_repeated = repeats.selectExpr("coalesce(sum(n * size), 1)", "max((n - 1) * size)").first()
+    n_blocks = _blocks_for(texts, n_bytes, block_bytes)
+    crowded = (most_repeated or 0) > block_bytes
+    identity = "monotonically_increasing_id()" if crowded else "doc_id, text"
+    blocks = texts.withColumn("block", F.expr(f"int(pmod(xxhash64({identity}), {n_blocks}))"))
+    return store(blocks) if crowded else blocks, n_blocks
+
+
+def _blocks_for(texts: DataFrame, n_bytes: int, block_bytes: int) -> int:
+    for_cores = min(2 * texts.sparkSession.sparkContext.defaultParallelism, MAX_REFINEMENT * n_bytes // block_bytes)
+    return max(math.ceil(n_bytes / block_bytes), for_cores)
 
 
 def relay_width(n_shards: int) -> int:

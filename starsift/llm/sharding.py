@@ -52,9 +52,9 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     columns = {"key": group, "doc_id": "doc_id", "size": f"greatest(bigint({size}), 1)"}
-    rows = store(carry(docs, replacing=("shard", "slot"), **columns))
+    rows = store(carry(docs, replacing=("shard", "slot"), **columns, copy="monotonically_increasing_id()"))
     n_rows = rows.count()
-    ranked = rank_all(rows, ["key", "doc_id"])
+    ranked = rank_all(rows, ["key", "doc_id", "copy"])
     groups = store(ranked.groupBy("key").agg(*named(first="min(place) - 1", size="sum(size)")).drop("key"))
 
     page_rows = max(math.isqrt(n_rows // n_shards), min_page_rows)

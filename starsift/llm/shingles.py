@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from starsift.llm.arrays import bounds_of, hash_words, places_within, run_starts, scramble, shard_of, sum_runs, unpack
-from starsift.llm.blocks import ANSWERS_SCHEMA, Shards, answers_to, count_blocks, deal_into_blocks
+from starsift.llm.blocks import ANSWERS_SCHEMA, Shards, answers_to, deal_into_blocks
 from starsift.llm.rows import ROW_KEY, keyed_texts
 
 N_ANCHORS = 8
@@ -27,9 +27,7 @@ def ordered_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) ->
     - ``anchors``: the smallest hashes among its typical shingles. Near copies mostly agree on the first.
     - ``oddness``: the share of its shingles that are rarer than the typical ones. It is least for an original.
     """
-    texts = keyed_texts(docs)
-    n_shards = count_blocks(texts, block_bytes)
-    blocks = deal_into_blocks(texts, n_shards)
+    blocks, n_shards = deal_into_blocks(keyed_texts(docs), block_bytes)
     shards = Shards(n_shards, lambda slots: slots >> np.uint64(32), np.uint32, np.int8, counted=True)
 
     def answer(questions: DataFrame) -> DataFrame:

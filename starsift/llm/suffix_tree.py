@@ -82,7 +82,6 @@ class SuffixTree:
         is the mean length of the states used. A null or empty text is just its end. Every row is scored, also if it
         repeats another or has a null id. Other columns are ignored.
         """
-        texts = _texts(docs)
         contexts, smoothing = Contexts.from_table(self.nodes), _smoothing(self.nodes)
         is_state = self.nodes["is_state"].to_numpy()
 
@@ -108,8 +107,7 @@ class SuffixTree:
             sums = {name: np.add.reduceat(values, bounds_of(lengths)[:-1]) for name, values in per_token.items()}
             return pa.table({"doc_id": rows["doc_id"], "n_tokens": lengths, **sums})
 
-        n_blocks = count_blocks(texts, block_bytes)
-        return self.counts.look_up(deal_into_blocks(texts, n_blocks), n_blocks, keys_of, finish, SCORES_SCHEMA)
+        return self.counts.look_up(*deal_into_blocks(_texts(docs), block_bytes), keys_of, finish, SCORES_SCHEMA)
 
     def save(self, path: str) -> None:
         spark = self.counts.rows.sparkSession
