@@ -16,7 +16,7 @@ from starsift.llm.rows import store
 from starsift.llm.suffix_tree import fit_suffix_tree
 from starsift.llm.tokenizing import tokenize
 from starsift.llm.top_k import quantize, top_inner_products
-from starsift.sources.scratch import scratch_path
+from starsift.sources.outputs import output_path
 from starsift.sources.tables import table_path
 
 IS_QUERY = "vec_id % 50 = 0"
@@ -69,7 +69,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives, with revisits for repeated payloads, and list what the reader finds there."""
-    folder = scratch_path(spark, "archives")
+    folder = output_path(spark, "page-archives")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     return warc.page_records(warc.read_archives(spark, folder)).drop("url", "html")
 
