@@ -1,7 +1,6 @@
 """Turning documents into pieces of token ids, with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -21,9 +20,14 @@ ID_TYPE = np.dtype("<u4")
 
 MAX_REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 512
+TEXT_BYTES_PER_CALL = 3 * 2**20
+
+# The ASCII, Latin-1 and basic Cyrillic letters, which normalize one by one, and marks that often follow a word.
+LETTERS = "".join(filter(str.isalpha, map(chr, chain(range(0x80), range(0xC0, 0x100), range(0x410, 0x450)))))
+MARKS = ".,:;!?)*#$%&"
 
 # A tokenizer is used word by word only if that gives the same ids for this text as encoding it whole.
-PROBE = " Plain words,  CAPITALS.\tand.. it's\r\n\n(odd) naïve Œuvres, 1.5km 東京 x\x0by\x0c z. "
+PROBE = f" {LETTERS}{MARKS} Plain words,  CAPITALS.\tand.. it's\r\n\n(odd) naïve Œuvres, 1.5km 東京 x\x0by\x0c z. "
 
 
 def tokenize(docs: DataFrame, max_length: int, tokenizer_file: str | None = None, end_id: int = END_ID) -> DataFrame:
@@ -44,7 +48,7 @@ def tokenize(docs: DataFrame, max_length: int, tokenizer_file: str | None = None
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
-        for rows in text_chunks(batches):
+        for rows in text_chunks(batches, TEXT_BYTES_PER_CALL):
             documents = as_bytes(encoder.encode(texts_of(rows)))
             sizes = np.fromiter(map(len, documents), np.int64) // ID_TYPE.itemsize + 1
             n_pieces = -(-sizes // max_length)
@@ -72,8 +76,9 @@ class Encoder:
         self._tokenizer = _load(definition)
         expected = self._encode_whole(pa.array([PROBE]))
         self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._spellings = _spellings(self._tokenizer)
         self._forget()
-        self.word_by_word = self._encode_by_word(pa.array([PROBE])).equals(expected)
+        self.word_by_word = bool(self._spellings) and self._encode_by_word(pa.array([PROBE])).equals(expected)
         if not self.word_by_word:
             self._tokenizer = _load(definition)
 
@@ -91,10 +96,10 @@ class Encoder:
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary
         # "Word," is "word" and ",", which leaves far fewer distinct parts to encode.
-        stems = pc.ascii_rtrim(distinct, ".,")
-        simple = pc.ascii_is_alpha(stems)
-        heads = pc.if_else(simple, pc.ascii_lower(stems), distinct)
-        tails = pc.if_else(simple, pc.ascii_ltrim(distinct, string.ascii_letters), "")
+        rests = pc.utf8_ltrim(distinct, LETTERS)
+        simple = pc.equal(pc.ascii_ltrim(rests, MARKS), "")
+        heads = pc.if_else(simple, pc.utf8_lower(pc.ascii_rtrim(distinct, MARKS)), distinct)
+        tails = pc.if_else(simple, rests, "")
         parts = self._recall(pa.concat_arrays([heads, tails]))
         word_ids = pc.binary_join_element_wise(parts[: len(distinct)], parts[len(distinct) :], b"")
         return pc.binary_join(pa.ListArray.from_arrays(bounds_of(counts), word_ids.take(encoded.indices)), b"")
@@ -112,11 +117,12 @@ class Encoder:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
-        """Words of a to z alone need no normalizing, and go straight to the model. Others go in lines, many a call."""
-        plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        """Words of ``LETTERS`` alone go straight to the model. Others pass all steps, as lines, many to a call."""
+        plain = pc.equal(pc.utf8_ltrim(words, LETTERS), "").to_numpy(zero_copy_only=False)
         values = words.to_numpy(zero_copy_only=False)
         split, line_end, others = self._tokenizer.model.tokenize, self._tokenizer.token_to_id("\n"), values[~plain]
-        direct = ([*(token.id for token in split(word)), line_end] for word in values[plain])
+        spelled = (word if word.isascii() else word.translate(self._spellings) for word in values[plain])
+        direct = ([token.id for token in split(word)] + [line_end] for word in spelled)
         calls = ("\n".join(others[i : i + WORDS_PER_CALL]) + "\n" for i in range(0, len(others), WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(chain(direct, map(self._ids, calls))), ID_TYPE)
         lengths = np.diff(np.flatnonzero(ids == line_end), prepend=-1) - 1
@@ -124,6 +130,14 @@ class Encoder:
         return pack(ids[ids != line_end], bounds_of(lengths)).take(places)
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each of the ``LETTERS`` reaches the tokenizer's model. Empty if it lacks the steps before the model."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    return {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in LETTERS}
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

@@ -18,7 +18,7 @@ from starsift.session import settings as session_settings
 from tests.llm.corpora import ODD_TEXTS, docs_frame, prose, with_odd_rows
 from tests.support import rows_of
 
-FRAGMENTS = [*"aZ.,'!1 \n\t\x85\xa0\x1cÉΣİ東", "'S", "the", "\N{COMBINING CARON}", "J", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aJZ.,'!*1 \n\t\x85\xa0\x1cÉßЙΣİ東\N{COMBINING CARON}", "'S", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def definition_of(name):
