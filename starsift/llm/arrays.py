@@ -11,6 +11,8 @@ import xxhash
 CHUNK_BYTES = 6 * 2**20
 ROW_BYTES = 64
 
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Table]:
     """Regroup rows into tables whose ``text`` exceeds ``max_bytes`` by one row at most. No text is cut."""
@@ -54,10 +56,18 @@ def as_bytes(strings: pa.Array) -> np.ndarray:
 
 
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
-    """A 64-bit hash of each string, computed once per distinct value."""
-    encoded = strings.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(encoded.dictionary)), np.uint64)
-    return hashes[encoded.indices.to_numpy()]
+    """A 64-bit hash of each string. Those under 16 bytes are read as two numbers each, and mixed all at once."""
+    lengths = pc.binary_length(strings).to_numpy()
+    _, offsets, content = strings.buffers()
+    starts = np.frombuffer(offsets or b"", np.int32)[strings.offset :][: len(strings)]
+    padded = np.append(np.frombuffer(content or b"", np.uint8), np.zeros(16, np.uint8))
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    low = eight_bytes_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    high = eight_bytes_from[starts + 8] & _LOW_BYTES[np.clip(lengths - 8, 0, 7)]
+    hashes = scramble(scramble(scramble(scramble(low)) + (high << np.uint64(8)) + lengths.astype(np.uint64)))
+    long = lengths >= 16
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings.filter(long))), np.uint64)
+    return hashes
 
 
 def hash_words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +93,25 @@ def find(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(hashes, pa.array(among)).fill_null(-1).to_numpy()
 
 
+def rank_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned keys in order, and each key's index among them.
+
+    Sorting numbers is several times faster than sorting indexes. So each index rides below its key's leading bits, and
+    the few keys that this leaves out of order are then put right by a sort that is quick on such input.
+    """
+    index_bits, key_bits = len(keys).bit_length(), int(keys.max(initial=1)).bit_length()
+    index_mask = np.uint64(2**index_bits - 1)
+    leading = (keys.astype(np.uint64) << np.uint64(64 - key_bits)) & ~index_mask
+    order = (np.sort(leading | np.arange(len(keys), dtype=np.uint64)) & index_mask).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    starts, ranks = run_starts(ordered), np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(starts, dtype=np.int32) - 1
+    return ordered[starts], ranks
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths start, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))

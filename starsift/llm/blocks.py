@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
-from starsift.llm.arrays import ROW_BYTES, bounds_of, cells_of, pack, return_memory, unpack
+from starsift.llm.arrays import ROW_BYTES, bounds_of, cells_of, pack, rank_keys, return_memory, unpack
 from starsift.llm.rows import store
 
 QUESTIONS_SCHEMA = "shard int, keys binary, counts binary, block int"
@@ -88,7 +88,7 @@ class Shards:
             return self._questions(rows["block"][0], *np.unique(keys_of(rows), return_counts=True), width)
 
         def forward(cells: pa.Table) -> pa.Table:
-            keys, inverse = np.unique(unpack(cells["keys"], np.uint64), return_inverse=True)
+            keys, inverse = rank_keys(unpack(cells["keys"], np.uint64))
             counts = np.bincount(inverse, unpack(cells["counts"], np.uint16) if self.counted else None)
             return self._questions(cells["relay"][0], keys, counts, width=1)
 
@@ -123,7 +123,7 @@ class Shards:
 
     def _spread(self, cells: pa.Table, keys: np.ndarray) -> np.ndarray:
         answers = unpack(cells.sort_by("shard")["answers"], self.answer_type)
-        return answers[np.unique(keys, return_inverse=True)[1]]
+        return answers[rank_keys(keys)[1]]
 
 
 def answers_to(cells: pa.Table, key_type: type, answers: np.ndarray) -> pa.Table:

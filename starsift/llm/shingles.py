@@ -7,7 +7,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from starsift.llm.arrays import bounds_of, hash_words, places_within, run_starts, scramble, shard_of, sum_runs, unpack
+from starsift.llm.arrays import (
+    bounds_of,
+    hash_words,
+    places_within,
+    rank_keys,
+    run_starts,
+    scramble,
+    shard_of,
+    sum_runs,
+    unpack,
+)
 from starsift.llm.blocks import ANSWERS_SCHEMA, Shards, answers_to, deal_into_blocks
 from starsift.llm.rows import ROW_KEY, keyed_texts
 
@@ -68,7 +78,7 @@ def _slots(shingles: np.ndarray, n_shards: int) -> np.ndarray:
 
 def _frequency_levels(cells: pa.Table) -> pa.Table:
     """Answer each key with the logarithm of its count, rounded up. Level 0 means that one row alone holds it."""
-    inverse = np.unique(unpack(cells["keys"], np.uint32), return_inverse=True)[1]
+    inverse = rank_keys(unpack(cells["keys"], np.uint32))[1]
     totals = np.bincount(inverse, unpack(cells["counts"], np.uint16))
     return answers_to(cells, np.uint32, np.ceil(np.log2(totals)).astype(np.int8)[inverse])
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, named
-from starsift.llm.arrays import CHUNK_BYTES, bounds_of, cells_of, find, shard_of, text_chunks, unpack
+from starsift.llm.arrays import CHUNK_BYTES, bounds_of, cells_of, find, rank_keys, shard_of, text_chunks, unpack
 from starsift.llm.blocks import ANSWERS_SCHEMA, Shards, answers_to, count_blocks, deal_into_blocks, relay_width
 from starsift.llm.contexts import ROOT, Contexts, Level, Smoothing, frequent_contexts, tokens_of
 from starsift.llm.rows import store
@@ -213,7 +213,7 @@ def _count_followers(texts: DataFrame, contexts: Contexts, n_shards: int, block_
 
 def _total(keys: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The distinct keys in ascending order, with the node and the total count of each."""
-    distinct, inverse = np.unique(keys, return_inverse=True)
+    distinct, inverse = rank_keys(keys)
     own_nodes = np.empty(len(distinct), np.int32)
     own_nodes[inverse] = nodes
     return distinct, own_nodes, np.bincount(inverse, counts).astype(np.int64)
