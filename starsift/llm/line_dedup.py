@@ -76,6 +76,7 @@ def dedup_lines(
             line of the corpus is ample; with less, more lines are suspected.
         max_broadcast_keys: up to this many confirmed keys are broadcast, at 32 bytes each, unless lines are spared.
     """
+    _check_threshold(min_documents)
     suspects = suspected_repeats(docs, lines_per_shard, max_filter_bytes)
     rows = carry_keyed(docs, replacing=("n_lines", "n_dropped"))
     marked = _mark_common_lines(rows, suspects, min_documents, keep_first, max_broadcast_keys)
@@ -84,6 +85,7 @@ def dedup_lines(
 
 def without_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """As ``dedup_lines``, but with exactly the columns of ``docs``."""
+    _check_threshold(min_documents)
     marked = _mark_common_lines(carry_keyed(docs), suspected_repeats(docs), min_documents, False, MAX_BROADCAST_KEYS)
     return _rewrite(marked).select("row.*")
 
@@ -100,12 +102,15 @@ def suspected_repeats(
     return suspects
 
 
+def _check_threshold(min_documents: int) -> None:
+    if min_documents < 2:
+        raise ValueError("a line repeats only if it is found in at least 2 documents")
+
+
 def _mark_common_lines(
     rows: DataFrame, suspects: DataFrame, min_documents: int, keep_first: bool, max_broadcast_keys: int
 ) -> DataFrame:
     """Each ``row`` with the numbers of its ``dropped`` lines, or null. Releases ``suspects``."""
-    if min_documents < 2:
-        raise ValueError("a line repeats only if it is found in at least 2 documents")
     holder = "named_struct('no_id', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
     first_holder = named(first_holder=f"min({holder})") if keep_first else []
     counts = suspects.groupBy("digest").agg(*named(n_documents="count(*)"), *first_holder)
