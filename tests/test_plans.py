@@ -98,6 +98,7 @@ def test_the_final_model_outlives_its_application_and_the_scratch_space_does_not
 from starsift.queries.modeling import final_holdout_rmse
 from starsift.session import build_session
 options = {{"spark.checkpoint.dir": "{tmp_path}", "spark.sql.shuffle.partitions": "2"}}
+options["spark.driver.extraJavaOptions"] = "{spark.conf.get("spark.driver.extraJavaOptions")}"
 print(final_holdout_rmse(build_session("local[2]", options), "{awkward_dir}").first().rmse)"""
     printed = subprocess.check_output([sys.executable, "-c", application], cwd=Path(__file__).parents[1], timeout=300)
     assert [path.name for path in tmp_path.glob("starsift-*")] == ["starsift-output"]
