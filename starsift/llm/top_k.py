@@ -14,7 +14,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
@@ -61,14 +61,14 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = store(queries.groupBy("vec_id").agg(*named(vector="max(vector)")))
-    n_shards, n_blocks = math.ceil(candidates.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
+    blocks, n_blocks = deal_vectors(queries.groupBy("vec_id").agg(*named(vector="max(vector)")), "block", block_rows)
+    shards, n_shards = deal_vectors(candidates, "shard", shard_rows)
+    # A tile is little data and much work, so the number of tasks must not follow the bytes.
+    n_tasks = min(n_shards * n_blocks, 100 * max(n_shards, n_blocks))
 
-    def tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        place = {own: f"int(pmod(xxhash64(vec_id), {n_own}))", other: f"explode(sequence(0, {n_other - 1}))"}
-        placed = rows.select("vec_id", "vector", *named(**place))
-        # A tile is little data and much work, so the number of tasks must not follow the bytes.
-        return placed.repartition(min(n_own * n_other, 100 * max(n_own, n_other)), "shard", "block")
+    def tiles(rows: DataFrame, other: str, n_other: int) -> GroupedData:
+        copies = rows.withColumn(other, F.expr(f"explode(sequence(0, {n_other - 1}))"))
+        return copies.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
 
     def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
@@ -81,13 +81,22 @@ def top_inner_products(
             found += [lists.search(ids[walk], wanted[walk], k) for walk in walks]
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    asking = tiles(queries, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
-    searched = tiles(candidates, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
+    asking, searched = tiles(blocks, "shard", n_shards), tiles(shards, "block", n_blocks)
     hits = asking.cogroup(searched).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     best = top_per_group(hits, "query_id", [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def deal_vectors(vectors: DataFrame, part: str, rows_per_part: int) -> tuple[DataFrame, int]:
+    """The vectors with the number of their ``part``, and how many parts there are.
+
+    Rows are dealt by a stored position, so an id that fills much of the table is spread, and a retry deals alike.
+    """
+    numbered = store(vectors.select("vec_id", "vector", *named(position="monotonically_increasing_id()")))
+    n_parts = math.ceil(numbered.count() / rows_per_part) or 1
+    return numbered.withColumn(part, F.expr(f"int(pmod(xxhash64(position), {n_parts}))")).drop("position"), n_parts
+
+
 class SortedLists:
     """The rows of a shard, which come in the order of their ids, sorted along each dimension."""
 

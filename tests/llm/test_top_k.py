@@ -5,7 +5,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm.top_k import HIGHEST, LOWEST, SortedLists, quantize, top_inner_products
+from starsift.llm.top_k import HIGHEST, LOWEST, SortedLists, deal_vectors, quantize, top_inner_products
 from tests.llm.corpora import docs_frame
 from tests.support import rows_of
 
@@ -49,3 +49,13 @@ def test_shards_and_blocks_add_up_to_the_search_of_all_rows(spark):
     integers = [(i, [min(max(math.floor(256 * x), LOWEST), HIGHEST) for x in vector]) for i, vector in rows]
     queries = {i: vector for i, vector in integers if i % 5 == 0}
     assert rows_of(found) == sorted(by_brute_force(queries.items(), integers, 4))
+
+
+def test_an_id_that_fills_a_third_of_the_table_is_spread_over_all_shards(spark):
+    rows = [(7, [3, i % 2]) if i % 3 == 0 else (i, [i % 5 - 2, i % 11 - 5]) for i in range(1500)]
+    vectors = docs_frame(spark, rows, "vec_id bigint, vector array<bigint>")
+    shards, n_shards = deal_vectors(vectors, "shard", 150)
+    assert n_shards == 10 and max(n for _, n in shards.groupBy("shard").count().collect()) < 220
+
+    found = top_inner_products(vectors.where("vec_id % 100 = 1"), vectors, shard_rows=150)
+    assert rows_of(found) == sorted(by_brute_force([row for row in rows if row[0] % 100 == 1], rows, 5))
