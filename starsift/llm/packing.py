@@ -28,6 +28,9 @@ SEQUENCE_LENGTH = 4096
 MAX_PIECES_PER_LANE = 100_000
 MIN_PIECES_PER_LANE = 256
 
+PIECE_ORDER = ("doc_id", "piece", "ids_crc32")
+LANE_KEY = ("length", "lane", "crowd", "part")
+
 # The pieces of one length numbered from first to before stop go, per_sequence at a time, into consecutive sequences.
 RUN_COLUMNS = ("length", "first", "stop", "per_sequence", "first_sequence", "first_offset")
 
@@ -43,14 +46,16 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     Pieces of equal length are told apart by id, piece number and checksum, so the result does not depend on the
     partitioning; repeated rows each get a place. Columns with the two new names are replaced, and others pass through.
     """
-    order = {"doc_id": "doc_id", "piece": "piece", "ids_crc32": "ids_crc32"}
-    rows = store(carry(pieces, replacing=("sequence_id", "offset"), length="bigint(length)", **order))
+    own = {"length": "bigint(length)", "position": "monotonically_increasing_id()"}
+    rows = store(carry(pieces, replacing=("sequence_id", "offset"), **own, **{name: name for name in PIECE_ORDER}))
     checked = f"IF(length BETWEEN 1 AND {capacity}, length, raise_error('a piece must have 1 to {capacity} tokens'))"
     histogram = dict(rows.groupBy(F.expr(checked)).count().collect())
 
     runs = list(zip(*_runs(histogram, capacity))) or [()] * len(RUN_COLUMNS)
     plan = pieces.sparkSession.createDataFrame(pa.table([pa.array(run, pa.int64()) for run in runs], list(RUN_COLUMNS)))
-    planned = _number_by_length(rows, histogram, list(order)).join(F.broadcast(plan), "length")
+    in_lane = F.row_number().over(Window.partitionBy(*LANE_KEY).orderBy("ticket", *PIECE_ORDER)) - 1
+    numbered = deal_into_lanes(rows, histogram).withColumn("number", F.col("lane_start") + in_lane)
+    planned = numbered.join(F.broadcast(plan), "length")
     return planned.where("number >= first AND number < stop").select(
         "row.*",
         *named(
@@ -110,6 +115,28 @@ def fullest_combination(lengths: list[int], counts: Mapping[int, int], capacity:
     return combination
 
 
+def deal_into_lanes(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Give stored pieces the ``LANE_KEY`` of a lane of bounded size, and its ``lane_start`` among their length.
+
+    Lanes are ranges of a ``ticket``, so a piece's number is the same however many lanes there are. Repeats of one row
+    share their ticket. A lane that they overfill is split by ticket, and then by the rows' stored ``position``.
+    """
+    fair_share = sum(histogram.values()) // parallelism(rows.sparkSession)
+    per_lane = min(max(fair_share, MIN_PIECES_PER_LANE), MAX_PIECES_PER_LANE)
+    n_lanes = bigints(histogram.get(length, 0) // per_lane + 1 for length in range(max(histogram, default=0) + 1))
+    ticketed = rows.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(*PIECE_ORDER), 1))
+    lane = f"shiftright(shiftright(ticket, 32) * {n_lanes}[int(length)], 31)"
+    dealt = ticketed.select("*", *named(lane=lane, crowd="0L", part="0L", lane_start="0L"))
+    dealt, lanes = _split_lanes(dealt, ["length"], ["lane"])
+
+    overfull = f"n > {2 * per_lane}"
+    if lanes.where(overfull).isEmpty():
+        return dealt
+    splits = {"crowd": "ticket", "part": f"pmod(xxhash64(position), n DIV {per_lane})"}
+    dealt = dealt.withColumns({name: F.expr(f"IF({overfull}, {value}, 0)") for name, value in splits.items()})
+    return _split_lanes(dealt.drop("n"), ["length", "lane"], list(splits))[0]
+
+
 def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     used, sequence = Counter(), 0
     for combination, n_sequences in plan_sequences(histogram, capacity):
@@ -121,17 +148,13 @@ def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ..
         sequence += n_sequences
 
 
-def _number_by_length(rows: DataFrame, histogram: Mapping[int, int], order: list[str]) -> DataFrame:
-    """Add a ``number`` from 0 within each length. A common length is dealt into lanes that are numbered apart."""
-    fair_share = sum(histogram.values()) // parallelism(rows.sparkSession)
-    per_lane = min(max(fair_share, MIN_PIECES_PER_LANE), MAX_PIECES_PER_LANE)
-    n_lanes = bigints(histogram.get(length, 0) // per_lane + 1 for length in range(max(histogram, default=0) + 1))
-    # Lanes are ranges of the ticket, so a piece's number is the same however many lanes there are.
-    ticketed = rows.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(*order), 33))
-    dealt = ticketed.withColumn("lane", F.expr(f"shiftright(ticket * {n_lanes}[int(length)], 31)"))
-
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    starts = store(dealt.groupBy("length", "lane").count().select("length", "lane", earlier_lanes.alias("lane_start")))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("ticket", *order)) - 1
-    numbered = lookup(dealt.withColumn("in_lane", in_lane), starts, ["length", "lane"], keys_from=starts)
-    return numbered.select("row", "length", *named(number="lane_start + in_lane"))
+def _split_lanes(rows: DataFrame, outer: list[str], inner: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Move each row's ``lane_start`` past the earlier ``inner`` keys of its ``outer`` key.
+
+    Rows also get the size ``n`` of their new lane. The second result is the stored table of these lanes.
+    """
+    keys = [*outer, *inner]
+    earlier = F.sum("n").over(Window.partitionBy(*outer).orderBy(*inner)) - F.col("n")
+    lanes = store(rows.groupBy(*keys).agg(*named(n="count(*)")).withColumn("earlier", earlier))
+    placed = lookup(rows, lanes, keys, key_counts=lanes)
+    return placed.withColumn("lane_start", F.expr("lane_start + earlier")).drop("earlier"), lanes

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starsift.llm import tokenizing
+from starsift.llm import packing, tokenizing
 from starsift.llm.packing import assemble_sequences, fullest_combination, pack_documents, place_pieces, plan_sequences
 from starsift.session import settings as session_settings
 from tests.llm.corpora import ODD_TEXTS, docs_frame, prose, with_odd_rows
@@ -94,3 +94,21 @@ def test_places_do_not_depend_on_the_number_of_tasks(spark, no_broadcast):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "29"}):
         assert rows_of(place_pieces(pieces.repartition(2), 50)) == places
     assert len({place[-2:] for place in places}) == 9000
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_numbered_in_many_lanes(spark, monkeypatch, either_join):
+    columns = ["IF(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "0 AS ids_crc32", "IF(id % 3 = 1, 4, 7) AS length"]
+    pieces = spark.range(9000, numPartitions=1).selectExpr(*columns)
+    monkeypatch.setattr(packing, "MIN_PIECES_PER_LANE", 9000)
+    in_one_lane = rows_of(place_pieces(pieces, 50))
+    deal_into_lanes, sizes = packing.deal_into_lanes, []
+
+    def measure_lanes(*arguments):
+        dealt = deal_into_lanes(*arguments)
+        sizes.extend(lane["count"] for lane in dealt.groupBy(*packing.LANE_KEY).count().collect())
+        return dealt
+
+    monkeypatch.setattr(packing, "MAX_PIECES_PER_LANE", 300)
+    monkeypatch.setattr(packing, "deal_into_lanes", measure_lanes)
+    assert rows_of(place_pieces(pieces, 50)) == in_one_lane
+    assert sum(sizes) == 9000 and max(sizes) <= 600
