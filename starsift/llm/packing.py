@@ -25,8 +25,11 @@ from starsift.session import parallelism
 
 SEQUENCE_LENGTH = 4096
 
-MAX_PIECES_PER_LANE = 100_000
-MIN_PIECES_PER_LANE = 256
+# Pieces travel with their ids, so a lane is measured in tokens. Each piece also counts for a little by itself.
+MAX_LANE_TOKENS = 2**23
+TOKENS_PER_ROW = 64
+MIN_PIECES_PER_LANE = 64
+LANES_PER_TASK = 8
 
 PIECE_ORDER = ("doc_id", "piece", "ids_crc32")
 LANE_KEY = ("length", "lane", "crowd", "part")
@@ -121,15 +124,16 @@ def deal_into_lanes(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     Lanes are ranges of a ``ticket``, so a piece's number is the same however many lanes there are. Repeats of one row
     share their ticket. A lane that they overfill is split by ticket, and then by the rows' stored ``position``.
     """
-    fair_share = sum(histogram.values()) // parallelism(rows.sparkSession)
-    per_lane = min(max(fair_share, MIN_PIECES_PER_LANE), MAX_PIECES_PER_LANE)
-    n_lanes = bigints(histogram.get(length, 0) // per_lane + 1 for length in range(max(histogram, default=0) + 1))
+    n_tokens = sum((length + TOKENS_PER_ROW) * n for length, n in histogram.items())
+    lane_tokens = min(n_tokens // (LANES_PER_TASK * parallelism(rows.sparkSession)), MAX_LANE_TOKENS)
+    per_lane = f"greatest({lane_tokens} DIV (length + {TOKENS_PER_ROW}), {MIN_PIECES_PER_LANE})"
+    counts = bigints(histogram.get(length, 0) for length in range(max(histogram, default=0) + 1))
     ticketed = rows.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(*PIECE_ORDER), 1))
-    lane = f"shiftright(shiftright(ticket, 32) * {n_lanes}[int(length)], 31)"
+    lane = f"shiftright(shiftright(ticket, 32) * ({counts}[int(length)] DIV {per_lane} + 1), 31)"
     dealt = ticketed.select("*", *named(lane=lane, crowd="0L", part="0L", lane_start="0L"))
     dealt, lanes = _split_lanes(dealt, ["length"], ["lane"])
 
-    overfull = f"n > {2 * per_lane}"
+    overfull = f"n > 2 * {per_lane}"
     if lanes.where(overfull).isEmpty():
         return dealt
     splits = {"crowd": "ticket", "part": f"pmod(xxhash64(position), n DIV {per_lane})"}

@@ -96,19 +96,33 @@ def test_places_do_not_depend_on_the_number_of_tasks(spark, no_broadcast):
     assert len({place[-2:] for place in places}) == 9000
 
 
-def test_a_row_that_fills_a_third_of_the_table_is_numbered_in_many_lanes(spark, monkeypatch, either_join):
+@pytest.fixture
+def lanes(monkeypatch):
+    """The lanes of the latest placement, each with the ``count`` of its pieces."""
+    deal_into_lanes, found = packing.deal_into_lanes, []
+
+    def count_pieces(*arguments):
+        dealt = deal_into_lanes(*arguments)
+        found[:] = dealt.groupBy(*packing.LANE_KEY).count().collect()
+        return dealt
+
+    monkeypatch.setattr(packing, "deal_into_lanes", count_pieces)
+    return found
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_numbered_in_many_lanes(spark, monkeypatch, either_join, lanes):
     columns = ["IF(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "0 AS ids_crc32", "IF(id % 3 = 1, 4, 7) AS length"]
     pieces = spark.range(9000, numPartitions=1).selectExpr(*columns)
+    places = rows_of(place_pieces(pieces, 50))
+    sizes = [lane["count"] for lane in lanes]
+    assert sum(sizes) == 9000 and max(sizes) <= 300
+
     monkeypatch.setattr(packing, "MIN_PIECES_PER_LANE", 9000)
-    in_one_lane = rows_of(place_pieces(pieces, 50))
-    deal_into_lanes, sizes = packing.deal_into_lanes, []
+    assert rows_of(place_pieces(pieces, 50)) == places and len(lanes) == 2
 
-    def measure_lanes(*arguments):
-        dealt = deal_into_lanes(*arguments)
-        sizes.extend(lane["count"] for lane in dealt.groupBy(*packing.LANE_KEY).count().collect())
-        return dealt
 
-    monkeypatch.setattr(packing, "MAX_PIECES_PER_LANE", 300)
-    monkeypatch.setattr(packing, "deal_into_lanes", measure_lanes)
-    assert rows_of(place_pieces(pieces, 50)) == in_one_lane
-    assert sum(sizes) == 9000 and max(sizes) <= 600
+def test_long_pieces_get_lanes_of_no_more_tokens_than_short_ones(spark, monkeypatch, lanes):
+    monkeypatch.setattr(packing, "MAX_LANE_TOKENS", 50_000)
+    columns = ["id AS doc_id", "0 AS piece", "0 AS ids_crc32", "IF(id % 3 = 0, 512, 8) AS length"]
+    place_pieces(spark.range(30_000).selectExpr(*columns), 512)
+    assert max(lane["length"] * lane["count"] for lane in lanes) < 2 * 50_000
