@@ -33,6 +33,30 @@ def tokens_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds_of(counts)[1:], BOUNDARY), counts + 1
 
 
+def longest_depths(lengths: np.ndarray, max_depth: int) -> np.ndarray:
+    """The length of each token's longest context, which goes back to the boundary before its text at most."""
+    return np.minimum(places_within(lengths) + 1, max_depth)
+
+
+def hashed_paths(tokens: np.ndarray, depths: np.ndarray) -> list[Level]:
+    """Each token's contexts from the root down to its own depth, with their hashes as nodes."""
+    levels = [Level(np.arange(len(tokens), dtype=np.int32), np.full(len(tokens), ROOT))]
+    for depth in range(1, int(depths.max()) + 1):
+        going_on = depths[levels[-1].positions] >= depth
+        positions, parents = (values[going_on] for values in levels[-1])
+        levels.append(Level(positions, scramble(parents) + tokens[positions - depth]))
+    return levels
+
+
+def by_level(counts: np.ndarray, levels: list[Level]) -> list[np.ndarray]:
+    return np.split(counts, bounds_of([len(positions) for positions, _ in levels])[1:-1])
+
+
+def totals_of(nodes: np.ndarray, counts: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node, how many tokens follow it, how many distinct ones, and how many of those just once and twice."""
+    return np.array([np.bincount(nodes, each, n_nodes) for each in (counts, None, counts == 1, counts == 2)], np.int64)
+
+
 def frequent_contexts(rows: pa.Table, max_depth: int, min_share: float) -> Iterator[pa.RecordBatch]:
     """The contexts that precede at least ``min_share`` of these texts' tokens, with their parents and counts."""
     tokens, lengths = tokens_of(rows)
@@ -93,6 +117,14 @@ class Contexts:
             levels.append(Level(np.flatnonzero(depths > depth), nodes[depths > depth]))
         return levels[::-1]
 
+    def lineages(self, nodes: np.ndarray) -> list[Level]:
+        """For each depth, the suffixes of the given nodes, themselves included."""
+        depths, levels = self.depths[nodes], []
+        for depth in reversed(range(self.depths.max() + 1)):
+            nodes = np.where(depths > depth, self.parents[nodes], nodes)
+            levels.append(Level(np.flatnonzero(depths >= depth), nodes[depths >= depth]))
+        return levels[::-1]
+
 
 @dataclass(frozen=True)
 class Smoothing:

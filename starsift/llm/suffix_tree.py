@@ -1,7 +1,7 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
-1. Candidates are the contexts that precede at least a given share of all training tokens. There are at most 1 / share
-   of each length, so the tree's shape can be broadcast whatever the size of the corpus.
+1. Every context up to a given length is a candidate, however rare. The frequent ones, the trunk, are few enough to be
+   broadcast. All others are judged branch by branch (see ``branches``), and stay in sharded tables.
 2. Every token that follows a candidate is counted, over all training texts. These counts grow with the corpus, and stay
    in a table that is sharded by a hash of context and token, so neither a common word nor a common context is hot.
 3. A candidate becomes a state if its next-token distribution diverges enough from that of every shorter suffix. The
@@ -13,7 +13,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,59 +21,117 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, named
-from starsift.llm.arrays import CHUNK_BYTES, bounds_of, cells_of, find, rank_keys, shard_of, text_chunks, unpack
+from starsift.llm.arrays import (
+    CHUNK_BYTES,
+    bounds_of,
+    cells_of,
+    find,
+    pack,
+    rank_keys,
+    scramble,
+    shard_of,
+    text_chunks,
+    unpack,
+)
 from starsift.llm.blocks import ANSWERS_SCHEMA, Shards, answers_to, count_blocks, deal_into_blocks, relay_width
-from starsift.llm.contexts import ROOT, Contexts, Level, Smoothing, frequent_contexts, tokens_of
+from starsift.llm.branches import GROWN_SCHEMA, WINDOWS_SCHEMA, Branches, entry_cells, totals_keys, unpack_totals
+from starsift.llm.contexts import (
+    ROOT,
+    Contexts,
+    Level,
+    Smoothing,
+    by_level,
+    frequent_contexts,
+    hashed_paths,
+    longest_depths,
+    tokens_of,
+    totals_of,
+)
 from starsift.llm.rows import store
-from starsift.sources.scratch import release
+from starsift.sources.scratch import release, temporary_tables
 from starsift.sources.snapshots import open_snapshot, publishing
 
 MAX_DEPTH = 4
-MIN_CONTEXT_SHARE = 1e-4
+
+# Contexts with this share of the tokens are in the trunk. It decides where a context is counted, and changes no score.
+TRUNK_SHARE = 1e-4
+
+# Steps that shuffle several hashes per token take their blocks in up to this many waves, each freeing its files.
+MAX_WAVES = 6
+# A model's counts outgrow its corpus, so they are shuffled in up to this many slices, one after another.
+MAX_SLICES = 3
 
 # A state must gain this much over its suffixes, in nats: for each of its tokens, and for all of them together.
 MIN_DIVERGENCE = 0.01
 MIN_EVIDENCE = 5.0
 
+TOTALS = ("n_tokens", "n_kinds", "n_once", "n_twice")
 ENTRIES_PER_ROW = 256
 ENTRY_TYPES = {"keys": np.uint64, "nodes": np.int32, "counts": np.int64}
 COUNTS_SCHEMA = "shard int, keys binary, nodes binary, counts binary"
+MARKED_SCHEMA = "doc_id bigint, text string, block int, depths binary"
 SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, mean_depth double"
 
+_LOW_BITS = 2**22 - 1
+
 
 @dataclass(frozen=True)
 class CountTable:
-    """How often each token follows each context, as rows of packed entries."""
+    """Counts under 64-bit keys, as rows of packed entries. Any other key counts 0."""
 
     rows: DataFrame
     n_shards: int
+    count_type: type = np.int64
+    max_slices: int = 1
 
     def look_up(
         self, blocks: DataFrame, n_blocks: int, keys_of: Callable[[pa.Table], np.ndarray], finish: Callable, schema: str
     ) -> DataFrame:
         """Call ``finish`` with the rows of each block, and a function from all of its keys to their counts."""
-        shards = Shards(self.n_shards, partial(shard_of, n_shards=self.n_shards), np.uint64, np.int64, counted=False)
+        home_of = partial(shard_of, n_shards=self.n_shards)
+        shards, count_type = Shards(self.n_shards, home_of, np.uint64, self.count_type, counted=False), self.count_type
         # A small model is copied, so that its shards don't each face the questions of a far larger corpus.
         n_copies = math.ceil(n_blocks / (2 * self.n_shards))
         copies = self.rows.select("shard", "keys", "counts", *named(copy=f"explode(sequence(0L, {n_copies - 1}))"))
 
-        def answer(questions: DataFrame) -> DataFrame:
+        def meet(questions: DataFrame, entries: DataFrame) -> DataFrame:
             asked = questions.withColumn("copy", F.expr(f"pmod(xxhash64(block), {n_copies})")).groupBy("shard", "copy")
-            return asked.cogroup(copies.groupBy("shard", "copy")).applyInArrow(_answer, ANSWERS_SCHEMA)
+            met = asked.cogroup(entries.groupBy("shard", "copy"))
+            return met.applyInArrow(lambda cells, own: _answer(cells, own, count_type), ANSWERS_SCHEMA)
+
+        def answer(questions: DataFrame) -> DataFrame:
+            slices = _ranges(questions.sparkSession, self.n_shards, self.max_slices)
+            if len(slices) == 1:
+                return meet(questions, copies)
+            questions, parts = store(questions), [F.col("shard").between(some[0], some[-1]) for some in slices]
+            answers = [store(meet(questions.where(part), copies.where(part))) for part in parts]
+            release(questions)
+            return reduce(DataFrame.union, answers)
 
         return shards.finish(blocks, shards.ask(blocks, keys_of, answer), finish, schema)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``nodes`` has each context with its totals, its ``divergence`` and whether it ``is_state``."""
+    """A fitted model.
+
+    Attributes:
+        trunk: the frequent contexts, root first, with their totals.
+        states: 1 under the hash of each state, frequent or rare.
+        counts: how often each token follows each node, and the totals of the nodes outside the trunk.
+    """
 
-    nodes: pa.Table
+    trunk: pa.Table
+    states: CountTable
     counts: CountTable
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
-        return self.nodes["n_tokens"][0].as_py()
+        return self.trunk["n_tokens"][0].as_py()
+
+    def count_states(self) -> int:
+        return self.states.rows.selectExpr("sum(length(keys)) DIV 8").first()[0]
 
     def score(self, docs: DataFrame, block_bytes: int = CHUNK_BYTES) -> DataFrame:
         """For each row, the log10 probability of its whole text, end included, as ``score``.
@@ -82,24 +140,65 @@ class SuffixTree:
         is the mean length of the states used. A null or empty text is just its end. Every row is scored, also if it
         repeats another or has a null id. Other columns are ignored.
         """
-        contexts, smoothing = Contexts.from_table(self.nodes), _smoothing(self.nodes)
-        is_state = self.nodes["is_state"].to_numpy()
+        blocks, n_blocks = deal_into_blocks(_texts(docs), block_bytes)
+        scores = []
+        for wave in _ranges(docs.sparkSession, n_blocks, MAX_WAVES):
+            with temporary_tables() as spent:
+                marked = store(self._mark(blocks.where(F.col("block").between(wave[0], wave[-1])), len(wave)))
+                scores.append(store(self._score_marked(marked, len(wave))))
+                spent.remove(scores[-1])
+        scored = store(reduce(DataFrame.union, scores))
+        release(blocks, *scores)
+        return scored
+
+    def _mark(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
+        """The rows with the ``depths`` of their tokens' longest states."""
+        max_depth = self.max_depth
+
+        def paths_of(rows: pa.Table) -> tuple[np.ndarray, list[Level], np.ndarray]:
+            tokens, lengths = tokens_of(rows)
+            root, *levels = hashed_paths(tokens, longest_depths(lengths, max_depth))
+            return np.concatenate([root.nodes[:0], *(hashes for _, hashes in levels)]), levels, lengths
 
-        def keys_of(rows: pa.Table) -> np.ndarray:
+        def finish(rows: pa.Table, states_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+            hashes, levels, lengths = paths_of(rows)
+            depths = np.zeros(lengths.sum(), np.min_scalar_type(max_depth))
+            for depth, (level, is_state) in enumerate(zip(levels, by_level(states_of(hashes) > 0, levels)), 1):
+                depths[level.positions[is_state]] = depth
+            return rows.append_column("depths", pack(depths, bounds_of(lengths)))
+
+        return self.states.look_up(blocks, n_blocks, lambda rows: paths_of(rows)[0], finish, MARKED_SCHEMA)
+
+    def _score_marked(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
+        """A token's probability in its state is smoothed by those in all nodes above, be they states or not."""
+        trunk_hashes, depth_type = Contexts.from_table(self.trunk).hashes, np.min_scalar_type(self.max_depth)
+        trunk_totals = np.array([self.trunk[name].to_numpy() for name in TOTALS])
+
+        def paths_of(rows: pa.Table) -> tuple[list[np.ndarray], list[Level], np.ndarray]:
             tokens, lengths = tokens_of(rows)
-            return contexts.keys(_to_longest_state(contexts.paths(tokens, lengths), is_state), tokens)
+            root, *paths = hashed_paths(tokens, unpack(rows["depths"], depth_type))
+            keys, levels = [scramble(root.nodes) + tokens], []
+            for positions, hashes in paths:
+                levels.append(Level(positions, find(hashes, trunk_hashes)))
+                keys += [scramble(hashes) + tokens[positions], totals_keys(hashes[levels[-1].nodes < 0])]
+            return keys, levels, lengths
+
+        def keys_of(rows: pa.Table) -> np.ndarray:
+            return np.concatenate(paths_of(rows)[0])
 
         def finish(rows: pa.Table, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-            tokens, lengths = tokens_of(rows)
-            levels = _to_longest_state(contexts.paths(tokens, lengths), is_state)
-            counts = _by_level(counts_of(contexts.keys(levels, tokens)), levels)
-            base = smoothing.at_root(counts[0])
-            probabilities, depths = base.copy(), np.zeros(len(tokens))
-            for (positions, nodes), own_counts in zip(levels[1:], counts[1:]):
-                probabilities[positions] = smoothing.below(nodes, own_counts, probabilities[positions])
+            keys, levels, lengths = paths_of(rows)
+            at_root, *below = np.split(counts_of(np.concatenate(keys)), bounds_of(list(map(len, keys)))[1:-1])
+            base = Smoothing.estimate(*trunk_totals).at_root(at_root)
+            probabilities, depths = base.copy(), np.zeros(len(base))
+            for (positions, nodes), counts, rare_totals in zip(levels, below[::2], below[1::2]):
+                totals = trunk_totals.take(nodes, axis=1)
+                totals[:, nodes < 0] = unpack_totals(rare_totals)
+                smoothing = Smoothing.estimate(*totals)
+                probabilities[positions] = smoothing.below(np.arange(len(nodes)), counts, probabilities[positions])
                 depths[positions] += 1
             per_token = {
-                "n_known": np.minimum(counts[0], 1),
+                "n_known": np.minimum(at_root, 1),
                 "base_score": np.log10(base),
                 "score": np.log10(probabilities),
                 "mean_depth": depths / np.repeat(lengths, lengths),
@@ -107,26 +206,28 @@ class SuffixTree:
             sums = {name: np.add.reduceat(values, bounds_of(lengths)[:-1]) for name, values in per_token.items()}
             return pa.table({"doc_id": rows["doc_id"], "n_tokens": lengths, **sums})
 
-        return self.counts.look_up(*deal_into_blocks(_texts(docs), block_bytes), keys_of, finish, SCORES_SCHEMA)
+        return self.counts.look_up(blocks, n_blocks, keys_of, finish, SCORES_SCHEMA)
 
     def save(self, path: str) -> None:
         spark = self.counts.rows.sparkSession
-        nodes = spark.createDataFrame(self.nodes.append_column("node", pa.array(range(self.nodes.num_rows))))
+        trunk = spark.createDataFrame(self.trunk.append_column("node", pa.array(range(self.trunk.num_rows))))
         with publishing(spark, path) as draft:
-            draft.write(nodes=nodes, counts=self.counts.rows)
-            draft.info["n_shards"] = self.counts.n_shards
+            draft.write(trunk=trunk, states=self.states.rows, counts=self.counts.rows)
+            draft.info.update(n_shards=self.counts.n_shards, max_depth=self.max_depth)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTree":
         saved = open_snapshot(spark, path)
-        nodes = saved.table("nodes").toArrow().sort_by("node").drop_columns("node")
-        return cls(nodes, CountTable(saved.table("counts"), saved.info["n_shards"]))
+        trunk, n_shards = saved.table("trunk").toArrow().sort_by("node").drop_columns("node"), saved.info["n_shards"]
+        states = CountTable(saved.table("states"), n_shards, np.int8)
+        counts = CountTable(saved.table("counts"), n_shards, max_slices=MAX_SLICES)
+        return cls(trunk, states, counts, saved.info["max_depth"])
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = MAX_DEPTH,
-    min_share: float = MIN_CONTEXT_SHARE,
+    trunk_share: float = TRUNK_SHARE,
     min_divergence: float = MIN_DIVERGENCE,
     *,
     block_bytes: int = CHUNK_BYTES,
@@ -136,22 +237,51 @@ def fit_suffix_tree(
     Tokens are the words, with A to Z in lower case, and then an end; they are compared by 64-bit hashes. A null text is
     empty. Without rows the model knows only the unknown token, and gives it probability 1.
     """
-    if max_depth < 0 or not 0 < min_share <= 1:
+    if max_depth < 0 or not 0 < trunk_share <= 1:
         raise ValueError("the depth can't be negative, and the share must be above 0 and at most 1")
     texts = _texts(docs).select("text")
     n_shards = count_blocks(texts, block_bytes)
-    nodes = _candidates(texts, max_depth, min_share, block_bytes)
-    contexts = Contexts.from_table(nodes)
-    counts = CountTable(_count_followers(texts, contexts, n_shards, block_bytes), n_shards)
-
-    for name, values in _totals(counts, nodes.num_rows).items():
-        nodes = nodes.append_column(name, pa.array(values))
-    n_tokens, gains = nodes["n_tokens"].to_numpy(), _gains(counts, contexts, _smoothing(nodes))
-    divergences = gains / np.maximum(n_tokens, 1)
-    is_state = (n_tokens >= min_share * n_tokens[0]) & (divergences >= min_divergence) & (gains >= MIN_EVIDENCE)
+    # A branch must fit one task, so a context that precedes a block's worth of tokens is in the trunk in any case.
+    trunk = _trunk(texts, max_depth, min(trunk_share, 1 / n_shards), block_bytes)
+    contexts = Contexts.from_table(trunk)
+    followers = CountTable(_count_followers(texts, contexts, n_shards, block_bytes), n_shards)
+    for name, values in _totals(followers, trunk.num_rows).items():
+        trunk = trunk.append_column(name, pa.array(values))
+
+    smoothing, diverges = _smoothing(trunk), partial(_diverges, min_divergence=min_divergence)
+    is_state = diverges(_gains(followers, contexts, smoothing), smoothing.totals)
     is_state[0] = True
-    nodes = nodes.append_column("divergence", pa.array(divergences)).append_column("is_state", pa.array(is_state))
-    return SuffixTree(nodes, counts)
+    cells = entry_cells(contexts.hashes[is_state], np.ones(is_state.sum(), np.int8), n_shards)
+    states, counts = docs.sparkSession.createDataFrame(cells), followers.rows.drop("nodes")
+
+    branches = Branches(contexts, smoothing, max_depth, n_shards, diverges)
+    for wave in _ranges(docs.sparkSession, n_shards, MAX_WAVES):
+        grown = _grow(texts, branches, followers, wave, block_bytes)
+        states = states.union(grown.where("of_states").drop("of_states"))
+        counts = counts.union(grown.where("NOT of_states").drop("of_states"))
+    tables = CountTable(states, n_shards, np.int8), CountTable(counts, n_shards, max_slices=MAX_SLICES)
+    return SuffixTree(trunk, *tables, max_depth)
+
+
+def _diverges(gains: np.ndarray, n_tokens: np.ndarray, min_divergence: float) -> np.ndarray:
+    return (gains / np.maximum(n_tokens, 1) >= min_divergence) & (gains >= MIN_EVIDENCE)
+
+
+def _ranges(spark: SparkSession, n_blocks: int, max_ranges: int) -> list[range]:
+    """All blocks or shards, in ranges that are each long enough to keep the cores busy."""
+    n_ranges = min(max_ranges, math.ceil(n_blocks / (2 * spark.sparkContext.defaultParallelism)))
+    return [range(n_blocks * i // n_ranges, n_blocks * (i + 1) // n_ranges) for i in range(n_ranges)]
+
+
+def _grow(texts: DataFrame, branches: Branches, followers: CountTable, wave: range, block_bytes: int) -> DataFrame:
+    """Bring the tokens of each branch of a wave together, and judge its contexts against the trunk's ``followers``."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_chunks(batches, block_bytes):
+            yield from branches.windows(rows, wave).to_batches()
+
+    windows = texts.mapInArrow(send, WINDOWS_SCHEMA)
+    return store(followers.look_up(windows, len(wave), branches.trunk_keys, branches.grow, GROWN_SCHEMA))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -159,10 +289,10 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _smoothing(nodes: pa.Table) -> Smoothing:
-    return Smoothing.estimate(*(nodes[name].to_numpy() for name in ("n_tokens", "n_kinds", "n_once", "n_twice")))
+    return Smoothing.estimate(*(nodes[name].to_numpy() for name in TOTALS))
 
 
-def _candidates(texts: DataFrame, max_depth: int, min_share: float, block_bytes: int) -> pa.Table:
+def _trunk(texts: DataFrame, max_depth: int, min_share: float, block_bytes: int) -> pa.Table:
     """All contexts with ``min_share`` of the tokens and some with less: at most 2 / share of each length.
 
     A chunk reports a context only if it has half the share there. What goes unreported is thus under half the share of
@@ -219,34 +349,24 @@ def _total(keys: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None
     return distinct, own_nodes, np.bincount(inverse, counts).astype(np.int64)
 
 
-def _answer(cells: pa.Table, entries: pa.Table) -> pa.Table:
+def _answer(cells: pa.Table, entries: pa.Table, count_type: type) -> pa.Table:
     asked, keys = unpack(cells["keys"], np.uint64), unpack(entries["keys"], np.uint64)
-    counts = np.append(unpack(entries["counts"], np.int64), 0)
-    return answers_to(cells, np.uint64, counts[find(asked, keys)])
-
-
-def _by_level(counts: np.ndarray, levels: list[Level]) -> list[np.ndarray]:
-    return np.split(counts, bounds_of([len(positions) for positions, _ in levels])[1:-1])
-
-
-def _to_longest_state(levels: list[Level], is_state: np.ndarray) -> list[Level]:
-    """End each token's path at its deepest state. The nodes above it stay, as its distribution is smoothed by them."""
-    deepest = np.zeros(len(levels[0].positions), np.int32)
-    for depth, (positions, nodes) in enumerate(levels):
-        deepest[positions[is_state[nodes]]] = depth
-    reached = [deepest[positions] >= depth for depth, (positions, _) in enumerate(levels)]
-    return [Level(positions[kept], nodes[kept]) for (positions, nodes), kept in zip(levels, reached)]
+    # A wave asks for few of the entries. Their low bits rule out most others, far faster than hashing them would.
+    wanted = np.zeros(_LOW_BITS + 1, bool)
+    wanted[asked.view(np.int64) & _LOW_BITS] = True
+    near = np.flatnonzero(wanted[keys.view(np.int64) & _LOW_BITS])
+    counts = np.append(unpack(entries["counts"], count_type)[near], count_type(0))
+    return answers_to(cells, np.uint64, counts[find(asked, keys[near])])
 
 
 def _totals(counts: CountTable, n_nodes: int) -> dict[str, np.ndarray]:
-    """For each node, how many tokens follow it, how many distinct ones, and how many of those just once and twice."""
-    names = ["n_tokens", "n_kinds", "n_once", "n_twice"]
+    """The ``totals_of`` each node of the trunk, over all shards."""
+    names = list(TOTALS)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(names), n_nodes), np.int64)
         for batch in batches:
-            nodes, n = unpack(batch["nodes"], np.int32), unpack(batch["counts"], np.int64)
-            sums += np.array([np.bincount(nodes, weights, n_nodes) for weights in (n, None, n == 1, n == 2)], np.int64)
+            sums += totals_of(unpack(batch["nodes"], np.int32), unpack(batch["counts"], np.int64), n_nodes)
         yield pa.record_batch([np.arange(n_nodes), *sums], ["node", *names]).filter(sums[0] > 0)
 
     parts = counts.rows.select("nodes", "counts").mapInArrow(add_up, ", ".join(f"{n} bigint" for n in ["node", *names]))
@@ -265,7 +385,7 @@ def _gains(counts: CountTable, contexts: Contexts, smoothing: Smoothing) -> np.n
     def finish(entries: pa.Table, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         nodes, n = unpack(entries["nodes"], np.int32), unpack(entries["counts"], np.int64)
         keys, levels = suffixes_of(entries)
-        shorter_counts = _by_level(counts_of(keys), levels)
+        shorter_counts = by_level(counts_of(keys), levels)
         at_parent = np.ones(len(nodes))
         at_parent[levels[0].positions] = smoothing.at_root(shorter_counts[0], left_out=1)
         shorter = [at_parent[levels[0].positions]]
