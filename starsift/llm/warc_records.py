@@ -20,6 +20,10 @@ MAX_FIELD_BYTES = 2**24
 MAX_RECORD_BYTES = 2**30
 MAX_GAP_BYTES = 2**24
 
+# A gzip member is inflated a page at a time. The inflater's state, some 40 KB, is kept for this many recent pages.
+PAGE_BYTES = 2**23
+MAX_BOOKMARKS = 256
+
 READ_STEP = 2**14
 LONGEST_SIGNATURE = 16
 
@@ -62,7 +66,7 @@ def salvage(archive: BinaryIO, *, compressed: bool = True) -> Iterator[Record |
 
     After a failed check the search goes on at the next gzip signature or version line, until one starts a valid member
     or record. All that lies between is a gap. Damage inside a sound member is reported with that member's range. Only
-    one member or record is in memory at a time.
+    one record and a few pages of its member are in memory at a time, so a member may have any size.
     """
     signature = _MEMBER_OR_VERSION_LINE if compressed else _VERSION_LINE
     size, position, gap_start, reason = archive.seek(0, io.SEEK_END), 0, 0, None
@@ -105,20 +109,80 @@ def _gaps(archive: BinaryIO, start: int, stop: int, reason: str) -> Iterator[Gap
 
 
 def _inflate(archive: BinaryIO, start: int) -> tuple[BinaryIO, int]:
-    """The content and the end of the gzip member at ``start``, whose checksum and length zlib verifies."""
-    inflater, content = zlib.decompressobj(GZIP_FORMAT), io.BytesIO()
-    archive.seek(start)
+    """The content and the end of the gzip member at ``start``, whose checksum and length zlib verifies.
+
+    Those come last, so a member of several pages is inflated once to verify it, and again while it is read.
+    """
+    inflater = zlib.decompressobj(GZIP_FORMAT)
+    page, stop = _inflate_page(archive, start, inflater)
+    if inflater.eof:
+        return io.BytesIO(page), stop
+    size = len(page)
     while not inflater.eof:
+        page, stop = _inflate_page(archive, stop, inflater)
+        size += len(page)
+    return io.BufferedReader(_LongMember(archive, start, size)), stop
+
+
+def _inflate_page(archive: BinaryIO, start: int, inflater: "zlib._Decompress") -> tuple[bytes, int]:
+    """The next page of an inflater that has got as far as ``start``, and how far it has got then."""
+    page = io.BytesIO()
+    archive.seek(start)
+    while not inflater.eof and page.tell() < PAGE_BYTES:
         portion = archive.read(READ_STEP)
         if not portion:
             raise Damage("truncated gzip member")
         try:
-            content.write(inflater.decompress(portion))
+            page.write(inflater.decompress(portion, PAGE_BYTES - page.tell()))
         except zlib.error as error:
             raise Damage("corrupt gzip member") from error
-        if content.tell() > MAX_RECORD_BYTES:
-            raise Damage("oversized gzip member")
-    return content, archive.tell() - len(inflater.unused_data)
+    return page.getvalue(), archive.tell() - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+
+
+class _LongMember(io.RawIOBase):
+    """The content of a sound gzip member as a seekable file. Pages are inflated from the nearest bookmark before."""
+
+    def __init__(self, archive: BinaryIO, start: int, size: int) -> None:
+        self._archive, self._start, self._size, self._position = archive, start, size, 0
+        self._bookmarks, self._pages = {}, {}
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        number, offset = divmod(self._position, PAGE_BYTES)
+        _remember(self._pages, number, self._pages.get(number) or self._page(number), limit=3)
+        part = self._pages[number][offset : offset + len(buffer)]
+        buffer[: len(part)] = part
+        self._position += len(part)
+        return len(part)
+
+    def _page(self, number: int) -> bytes:
+        nearest = max((marked for marked in self._bookmarks if marked <= number), default=0)
+        position, marked_inflater = self._bookmarks.get(nearest) or (self._start, zlib.decompressobj(GZIP_FORMAT))
+        _remember(self._bookmarks, nearest, (position, marked_inflater), MAX_BOOKMARKS)
+        inflater = marked_inflater.copy()
+        for passed in range(nearest, number + 1):
+            page, position = _inflate_page(self._archive, position, inflater)
+            if passed + 1 >= number:
+                _remember(self._bookmarks, passed + 1, (position, inflater.copy()), MAX_BOOKMARKS)
+        return page
+
+
+def _remember(recent: dict, key: int, value: object, limit: int) -> None:
+    recent.pop(key, None)
+    recent[key] = value
+    if len(recent) > limit:
+        del recent[next(iter(recent))]
 
 
 def _parse_record(archive: BinaryIO, start: int, size: int) -> Record:

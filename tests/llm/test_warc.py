@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starsift.llm import warc_records
 from starsift.llm.warc import page_records, read_archives, restore_pages, salvage_archives, write_archives
 from starsift.llm.warc_records import READ_STEP, Gap, Record, format_record, salvage
 from tests.llm.corpora import docs_frame
@@ -66,6 +67,25 @@ def test_other_writers_records_are_understood():
     assert found == [("two lines", b"body")] * 2
 
 
+def test_the_size_limit_applies_to_a_record_and_not_to_its_member(monkeypatch):
+    monkeypatch.setattr(warc_records, "MAX_RECORD_BYTES", len(BLOCKS[6]))
+    *before, gap, last = salvage(io.BytesIO(gzip.compress(b"".join(map(record, [*range(8), 1])))))
+    assert [entry.block for entry in (*before, last)] == [*BLOCKS[:7], BLOCKS[1]]
+    assert (gap.reason, gap.content) == ("oversized record", record(7))
+
+
+@pytest.mark.parametrize("page_bytes, n_bookmarks", [(31, 256), (97, 2), (1000, 256)])
+def test_a_member_of_many_pages_reads_like_one_in_memory(monkeypatch, page_bytes, n_bookmarks):
+    sound = b"".join(map(record, range(8)))
+    member = gzip.compress((sound + record(3).replace(b"Length: ", b"Length: 90")) * 12)
+    archive = member + record(2) + member[:-8] + bytes(8) + member + member[:-5]
+    whole = list(salvage(io.BytesIO(archive)))
+    assert [entry.block for entry in whole if isinstance(entry, Record)] == [*BLOCKS * 12, BLOCKS[2], *BLOCKS * 12]
+    monkeypatch.setattr(warc_records, "PAGE_BYTES", page_bytes)
+    monkeypatch.setattr(warc_records, "MAX_BOOKMARKS", n_bookmarks)
+    assert list(salvage(io.BytesIO(archive))) == whole
+
+
 def test_pages_come_back_from_standard_gzip_files(spark, tmp_path):
     body = "<p>ünï\x00\r\n\r\n</p>" * 10
     pages = [(i, f"https://example.org/{i}", body if i % 2 else f"<p>{i}</p>") for i in range(40)]
