@@ -1,5 +1,6 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,6 +34,25 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
         return_memory()
 
 
+def cut_texts(batches: Iterable[pa.RecordBatch], max_bytes: int, boundary: re.Pattern) -> Iterator[pa.RecordBatch]:
+    """A row for each piece of each ``text``, in order, with its byte ``start`` and whether it is the ``last``.
+
+    A piece ends where ``boundary`` first matches after ``max_bytes``. Other columns are repeated, and null is empty.
+    """
+    for batch in batches:
+        content, bounds = bytes_of(texts_of(pa.Table.from_batches([batch])))
+        cuts, n_pieces = [], np.ones(batch.num_rows, np.int64)
+        for row in np.flatnonzero(np.diff(bounds) > max_bytes):
+            cut = int(bounds[row])
+            while found := boundary.search(content, cut + max_bytes, bounds[row + 1]):
+                cuts.append(cut := found.start())
+                n_pieces[row] += 1
+        owners, edges = np.repeat(np.arange(batch.num_rows), n_pieces), np.sort(np.append(bounds, np.int32(cuts)))
+        others = {name: batch[name].take(owners) for name in batch.column_names if name != "text"}
+        places = {"start": edges[:-1] - bounds[owners], "last": edges[1:] == bounds[owners + 1]}
+        yield pa.record_batch({**others, "text": pack(content, edges).view(pa.string()), **places})
+
+
 def return_memory() -> None:
     """Arrow keeps what it has freed, and a reused worker would hold on to that while it idles beside other tasks."""
     pa.default_memory_pool().release_unused()
@@ -55,25 +75,38 @@ def as_bytes(strings: pa.Array) -> np.ndarray:
     return strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
-def hash_strings(strings: pa.StringArray) -> np.ndarray:
-    """A 64-bit hash of each string. Those under 16 bytes are read as two numbers each, and mixed all at once."""
-    lengths = pc.binary_length(strings).to_numpy()
+def bytes_of(strings: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, one after another and without a copy, and the bounds of each among them."""
     _, offsets, content = strings.buffers()
-    starts = np.frombuffer(offsets or b"", np.int32)[strings.offset :][: len(strings)]
-    padded = np.append(np.frombuffer(content or b"", np.uint8), np.zeros(16, np.uint8))
-    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    low = eight_bytes_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-    high = eight_bytes_from[starts + 8] & _LOW_BYTES[np.clip(lengths - 8, 0, 7)]
-    hashes = scramble(scramble(scramble(scramble(low)) + (high << np.uint64(8)) + lengths.astype(np.uint64)))
-    long = lengths >= 16
-    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings.filter(long))), np.uint64)
-    return hashes
+    bounds = np.frombuffer(offsets or bytes(4), np.int32)[strings.offset :][: len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def hash_strings(strings: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    content, bounds = bytes_of(strings)
+    return _hash_spans(content, bounds[:-1], bounds[1:])
 
 
 def hash_words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of ``text``, with A to Z in lower case, and how many words each row has."""
-    words, counts = split_words(pc.ascii_lower(texts_of(rows)))
-    return hash_strings(words), counts
+    content, bounds = bytes_of(pc.ascii_lower(pc.binary_join_element_wise(texts_of(rows), "", " ")))
+    in_word = (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r")))
+    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    return _hash_spans(content, starts, stops), np.diff(np.searchsorted(starts, bounds))
+
+
+def _hash_spans(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Spans under 16 bytes are read as two numbers each, and mixed all at once."""
+    lengths, padded = stops - starts, np.append(content, np.zeros(16, np.uint8))
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    low = eight_bytes_from[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes, over = scramble(scramble(low)) + lengths.astype(np.uint64), np.flatnonzero(lengths > 8)
+    hashes[over] += (eight_bytes_from[starts[over] + 8] & _LOW_BYTES[np.minimum(lengths[over] - 8, 7)]) << np.uint64(8)
+    hashes, long, view = scramble(scramble(hashes)), over[lengths[over] >= 16], memoryview(padded)
+    spans = map(view.__getitem__, map(slice, starts[long].tolist(), stops[long].tolist()))
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, spans), np.uint64)
+    return hashes
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:

@@ -33,9 +33,10 @@ MAX_REFINEMENT = 16
 _ROW_SIZE = f"coalesce(octet_length(text), 0) + {ROW_BYTES}L"
 
 
-def count_blocks(texts: DataFrame, block_bytes: int) -> int:
-    """How many blocks the column ``text`` needs for each to hold about ``block_bytes`` at most."""
-    return _blocks_for(texts, texts.selectExpr(f"sum({_ROW_SIZE})").first()[0] or 1, block_bytes)
+def count_blocks(texts: DataFrame, block_bytes: int) -> tuple[int, int]:
+    """How many blocks the column ``text`` needs for each to hold about ``block_bytes`` at most, and its bytes."""
+    n_bytes = texts.selectExpr(f"sum({_ROW_SIZE})").first()[0] or 1
+    return _blocks_for(texts, n_bytes, block_bytes), n_bytes
 
 
 def deal_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:

@@ -1,139 +1,171 @@
 """The rare contexts of a suffix tree, which are far too many for one machine.
 
-The frequent contexts are the tree's trunk. A branch is a context just outside the trunk, with all that extend it. It
-precedes few tokens, so one task can take all of them, count them, and judge every context of the branch.
+A branch is a context just outside the trunk, with all that extend it. It precedes few tokens, so one task can take all
+of them, count them, judge every context of the branch, and then score those same tokens.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-
-from starsift.llm.arrays import (
-    bounds_of,
-    cells_of,
-    pack,
-    places_within,
-    rank_keys,
-    run_starts,
-    scramble,
-    shard_of,
-    unpack,
+import pyarrow.compute as pc
+
+from starsift.llm.arrays import find, rank_keys, scramble
+from starsift.llm.contexts import BOUNDARY, ROOT, Contexts, Smoothing, by_level, totals_of
+from starsift.llm.trunk import DivergenceTest, smoothing_of
+
+# A stored branch has a row for each context and each token that follows it.
+BRANCH_SCHEMA = pa.schema(
+    {"depth": pa.int32(), "context": pa.int64(), "is_state": pa.bool_(), "key": pa.int64(), "n": pa.int64()}
 )
-from starsift.llm.contexts import Contexts, Smoothing, by_level, longest_depths, tokens_of, totals_of
 
-WINDOWS_SCHEMA = "block int, nodes binary, tokens binary, sizes binary, earlier binary"
-GROWN_SCHEMA = "shard int, keys binary, counts binary, of_states boolean"
 
-# A branch node's four 32-bit totals are filed as the counts of two tokens that can't be words.
-_TOTALS_TOKENS = np.array([xxhash.xxh3_64_intdigest(name) for name in (b"tokens kinds", b"once twice")], np.uint64)
+@dataclass(frozen=True)
+class Trunk:
+    """What a task knows of the frequent contexts."""
+
+    contexts: Contexts
+    smoothing: Smoothing
+    is_state: np.ndarray
+
+    @classmethod
+    def from_table(cls, nodes: pa.Table) -> "Trunk":
+        return cls(Contexts.from_table(nodes), smoothing_of(nodes), nodes["is_state"].to_numpy())
 
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """The keys of the follower counts that a ``Block`` of these windows needs."""
+        return self.contexts.keys(self.contexts.paths(windows), windows[:, 0])
 
-def totals_keys(hashes: np.ndarray) -> np.ndarray:
-    """The keys whose counts ``unpack_totals`` turns into the totals of these contexts."""
-    return (scramble(hashes)[:, None] + _TOTALS_TOKENS).ravel()
 
+class Layer(NamedTuple):
+    """The ``contexts`` of one depth, and the ``keys``, ``counts`` and ``owners`` of the tokens that follow them."""
 
-def unpack_totals(counts: np.ndarray) -> np.ndarray:
-    return counts.view(np.uint32).reshape(-1, 4).T
+    contexts: np.ndarray
+    is_state: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+    owners: np.ndarray
 
+    def smoothing(self) -> Smoothing:
+        return Smoothing.estimate(*totals_of(self.owners, self.counts, len(self.contexts)))
 
-def entry_cells(keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.Table:
-    """Distinct keys and their counts, in one row per shard."""
-    order = np.argsort(keys)
-    return cells_of(shard_of(keys[order], n_shards), keys=keys[order], counts=counts[order])
+    def only(self, kept: np.ndarray) -> "Layer":
+        entries = np.flatnonzero(kept[self.owners])
+        owners = (np.cumsum(kept) - 1)[self.owners[entries]]
+        return Layer(self.contexts[kept], self.is_state[kept], self.keys[entries], self.counts[entries], owners)
 
 
-@dataclass(frozen=True)
-class Branches:
-    """Grows the branches of a trunk. ``diverges`` tells from gains and numbers of tokens which contexts are states."""
+def layers_to_rows(layers: list[Layer]) -> pa.Table:
+    tables = [BRANCH_SCHEMA.empty_table()]
+    for depth, (contexts, is_state, keys, counts, owners) in enumerate(layers, 1):
+        depths = np.full(len(keys), depth, np.int32)
+        columns = [depths, contexts[owners].view(np.int64), is_state[owners], keys.view(np.int64), counts]
+        tables.append(pa.table(columns, schema=BRANCH_SCHEMA))
+    return pa.concat_tables(tables)
 
-    trunk: Contexts
-    smoothing: Smoothing
-    max_depth: int
-    n_shards: int
-    diverges: Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-    def windows(self, rows: pa.Table, blocks: range) -> pa.Table:
-        """The tokens whose branch belongs to one of ``blocks``, with their last trunk node and the words before it."""
-        tokens, lengths = tokens_of(rows)
-        nodes = np.zeros(len(tokens), np.int32)
-        for level in self.trunk.paths(tokens, lengths)[1:]:
-            nodes[level.positions] = level.nodes
-        depths = self.trunk.depths[nodes]
-        sizes = (longest_depths(lengths, self.max_depth) - depths).astype(np.int32)
-        at = np.flatnonzero(sizes)
-        homes = shard_of(scramble(self.trunk.hashes)[nodes[at]] + tokens[at - depths[at] - 1], self.n_shards)
-        chosen = np.flatnonzero((homes >= blocks.start) & (homes < blocks.stop))
-        chosen = chosen[np.argsort(homes[chosen].astype(np.int64) << 32 | nodes[at[chosen]])]
-        at, homes = at[chosen], homes[chosen]
-
-        earlier = tokens[np.repeat(at - depths[at] - 1, sizes[at]) - places_within(sizes[at])]
-        bounds = bounds_of(sizes[at])[np.append(run_starts(homes), True)]
-        cells = cells_of(homes, nodes=nodes[at], tokens=tokens[at], sizes=sizes[at])
-        return cells.append_column("earlier", pack(earlier, bounds)).rename_columns({"shard": "block"})
-
-    def trunk_keys(self, windows: pa.Table) -> np.ndarray:
-        """The keys of the trunk's counts that ``grow`` needs."""
-        nodes, tokens, *_ = self._in_repeated_branches(windows)
-        return self.trunk.keys(self.trunk.lineages(nodes), tokens)
-
-    def grow(self, windows: pa.Table, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-        """The states of whole branches, and the totals and followers of those states and of their suffixes.
+
+def layers_from_rows(rows: pa.Table, max_depth: int) -> list[Layer]:
+    layers = []
+    for depth in range(1, max_depth + 1):
+        own = rows.select(BRANCH_SCHEMA.names).filter(pc.equal(rows["depth"], depth))
+        contexts, owners = rank_keys(own["context"].to_numpy().view(np.uint64))
+        is_state = np.bincount(owners, own["is_state"].to_numpy(), len(contexts)) > 0
+        layers.append(Layer(contexts, is_state, own["key"].to_numpy().view(np.uint64), own["n"].to_numpy(), owners))
+    return layers
+
+
+class Block:
+    """The windows of some branches, with the counts of their tokens in the trunk, which ``counts_of`` looks up."""
+
+    def __init__(self, trunk: Trunk, windows: np.ndarray, counts_of: Callable[[np.ndarray], np.ndarray]):
+        self._trunk, self._windows, self._tokens = trunk, windows, windows[:, 0].copy()
+        self._levels = trunk.contexts.paths(windows)
+        self._counts = by_level(counts_of(trunk.contexts.keys(self._levels, self._tokens)), self._levels)
+        self._trunk_depths = np.zeros(len(windows), np.int16)
+        for depth, (positions, _) in enumerate(self._levels[1:], 1):
+            self._trunk_depths[positions] = depth
+
+    def grow(self, learns: np.ndarray, diverges: DivergenceTest) -> list[Layer]:
+        """From the windows that ``learns`` marks, which must be whole branches: the states and their suffixes.
 
         A context seen once predicts its left-out token just as its parent does. It gains nothing, and neither does any
         that extends it, so these are the only ones that need no judging.
         """
-        nodes, tokens, sizes, starts, earlier = self._in_repeated_branches(windows)
-        levels = self.trunk.lineages(nodes)
-        trunk_counts = by_level(counts_of(self.trunk.keys(levels, tokens)), levels)
-        left_out = np.ones((self.max_depth + 1, len(tokens)))
-        left_out[0] = self.smoothing.at_root(trunk_counts[0], left_out=1)
-        for depth, (at, own) in enumerate(levels[1:], 1):
-            left_out[depth, at] = self.smoothing.below(own, trunk_counts[depth], left_out[depth - 1, at], left_out=1)
-        del levels, trunk_counts
-
-        hashes, first = self.trunk.hashes[nodes], self.trunk.depths[nodes] + 1
-        stop, deepest, judged = first + sizes, np.zeros(len(tokens), np.int32), []
-        for depth in range(1, self.max_depth + 1):
-            at = np.flatnonzero((first <= depth) & (depth < stop))
-            hashes[at] = scramble(hashes[at]) + earlier[starts[at] + depth - first[at]]
-            repeated = _repeated(hashes[at])
-            stop[at[~repeated]] = depth
-            at = at[repeated]
-
-            contexts, own = rank_keys(hashes[at])
-            keys, entries = rank_keys(scramble(hashes[at]) + tokens[at])
-            counts, owners = np.bincount(entries), np.empty(len(keys), np.int32)
+        left_out, logs = self._left_out_in_trunk(learns)
+        deepest_state, judged = np.zeros(len(learns), np.int16), []
+
+        def judge(depth: int, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+            contexts, own = rank_keys(hashes)
+            repeated = np.bincount(own) > 1
+            chosen = np.flatnonzero(repeated[own])
+            at, own, contexts = at[chosen], (np.cumsum(repeated) - 1)[own[chosen]], contexts[repeated]
+
+            keys, entries = rank_keys(scramble(contexts)[own] + self._tokens[at])
+            counts, owners = np.bincount(entries), np.empty(len(keys), np.int64)
             owners[entries] = own
-            totals = totals_of(owners, counts, len(contexts))
-            here = Smoothing.estimate(*totals).below(own, counts[entries], left_out[depth - 1, at], left_out=1)
-            gains = np.min([np.bincount(own, np.log(here / shorter[at])) for shorter in left_out[:depth]], axis=0)
-            is_state = self.diverges(gains, totals[0])
-            left_out[depth, at], deepest[at[is_state[own]]] = here, depth
-            judged.append((at, own, contexts, totals, is_state, keys, counts, owners))
-
-        states, kept_keys, kept_counts = [], [], []
-        for depth, (at, own, contexts, totals, is_state, keys, counts, owners) in enumerate(judged, 1):
-            used = np.bincount(own[deepest[at] >= depth], minlength=len(contexts)) > 0
-            states.append(contexts[is_state])
-            kept_keys += [keys[used[owners]], totals_keys(contexts[used])]
-            kept_counts += [counts[used[owners]], totals.T[used].astype(np.uint32).ravel().view(np.int64)]
-        states = np.concatenate(states)
-        counted = entry_cells(np.concatenate(kept_keys), np.concatenate(kept_counts), self.n_shards)
-        cells = pa.concat_tables([counted, entry_cells(states, np.ones(len(states), np.int8), self.n_shards)])
-        return cells.append_column("of_states", pa.array(np.arange(cells.num_rows) >= counted.num_rows))
-
-    def _in_repeated_branches(self, windows: pa.Table) -> tuple[np.ndarray, ...]:
-        nodes, sizes = (unpack(windows[name], np.int32) for name in ("nodes", "sizes"))
-        tokens, earlier = (unpack(windows[name], np.uint64) for name in ("tokens", "earlier"))
-        starts = bounds_of(sizes)[:-1]
-        kept = _repeated(scramble(self.trunk.hashes)[nodes] + earlier[starts])
-        return nodes[kept], tokens[kept], sizes[kept], starts[kept], earlier
-
-
-def _repeated(hashes: np.ndarray) -> np.ndarray:
-    ranks = rank_keys(hashes)[1]
-    return (np.bincount(ranks) > 1)[ranks]
+            smoothing = Smoothing.estimate(*totals_of(owners, counts, len(contexts)))
+            left_out[at] = here = smoothing.below(own, counts[entries], left_out[at], left_out=1)
+            logs[depth][at] = here = np.log(here)
+            gains = np.min([np.bincount(own, here - shorter[at]) for shorter in logs[:depth]], axis=0)
+            is_state = diverges(gains, smoothing.totals)
+            deepest_state[at[is_state[own]]] = depth
+            judged.append((Layer(contexts, is_state, keys, counts, owners), at, own))
+            return chosen
+
+        self._descend(np.flatnonzero(learns), judge)
+        return [
+            layer.only(np.bincount(own[deepest_state[at] >= depth], minlength=len(layer.contexts)) > 0)
+            for depth, (layer, at, own) in enumerate(judged, 1)
+        ]
+
+    def score(self, layers: list[Layer]) -> dict[str, np.ndarray]:
+        """For each token: whether it is known, its log10 probability at the root and in its state, and that's depth.
+
+        Its probability in its state is smoothed by those in all nodes above, be they states or not.
+        """
+        base = self._trunk.smoothing.at_root(self._counts[0])
+        running, in_state, depths = base.copy(), base.copy(), np.zeros(len(base), np.int64)
+
+        def enter(depth: int, at: np.ndarray, probabilities: np.ndarray, is_state: np.ndarray) -> None:
+            states = np.flatnonzero(is_state)
+            running[at], in_state[at[states]], depths[at[states]] = probabilities, probabilities[states], depth
+
+        def follow(depth: int, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+            layer = layers[depth - 1]
+            nodes = find(hashes, layer.contexts)
+            chosen = np.flatnonzero(nodes >= 0)
+            at, nodes = at[chosen], nodes[chosen].astype(np.int64)
+            counts = np.append(layer.counts, 0)[find(scramble(hashes[chosen]) + self._tokens[at], layer.keys)]
+            enter(depth, at, layer.smoothing().below(nodes, counts, running[at]), layer.is_state[nodes])
+            return chosen
+
+        for depth, (at, nodes) in enumerate(self._levels[1:], 1):
+            probabilities = self._trunk.smoothing.below(nodes, self._counts[depth], running[at])
+            enter(depth, at, probabilities, self._trunk.is_state[nodes])
+        self._descend(self._levels[0].positions, follow)
+        known = np.minimum(self._counts[0], 1)
+        return {"n_known": known, "base_score": np.log10(base), "score": np.log10(in_state), "depth": depths}
+
+    def _left_out_in_trunk(self, learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each training token's probability in its last trunk node, had it not been seen; and its log at each depth."""
+        smoothing, probabilities = self._trunk.smoothing, np.ones(len(learns))
+        logs = np.zeros(self._windows.shape[::-1])
+        for depth, ((positions, nodes), counts) in enumerate(zip(self._levels, self._counts)):
+            chosen = np.flatnonzero(learns[positions])
+            at, nodes, counts = positions[chosen], nodes[chosen], counts[chosen]
+            here = smoothing.below(nodes, counts, probabilities[at], 1) if depth else smoothing.at_root(counts, 1)
+            probabilities[at], logs[depth][at] = here, np.log(here)
+        return probabilities, logs
+
+    def _descend(self, positions: np.ndarray, visit: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> None:
+        """At each depth, ``visit`` gets the positions that are outside the trunk and their contexts, and picks some."""
+        hashes = np.array([ROOT])
+        for depth in range(1, self._windows.shape[1]):
+            words = self._windows[:, depth][positions]
+            hashes, going_on = scramble(hashes) + words, self._trunk_depths[positions] >= depth
+            outside = np.flatnonzero(~going_on)
+            going_on[outside[visit(depth, positions[outside], hashes[outside])]] = True
+            kept = np.flatnonzero(going_on & (words != BOUNDARY))
+            positions, hashes = positions[kept], hashes[kept]

@@ -1,17 +1,20 @@
 """The nodes of a probabilistic suffix tree over words, and their smoothed next-token probabilities.
 
-A token is a 64-bit hash of a word. The same boundary token ends a text and stands before its first word.
+A token is a 64-bit hash of a word. The same boundary token ends a text and stands before its first word. A window is a
+token followed by those before it, nearest first. A context goes back to a boundary at most.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
-from starsift.llm.arrays import bounds_of, find, hash_words, places_within, scramble
+from starsift.llm.arrays import bounds_of, cut_texts, find, hash_words, places_within, scramble, text_chunks
 
 BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 ROOT = np.uint64(1)
@@ -19,6 +22,10 @@ ROOT = np.uint64(1)
 # The root adds this to the count of every known token, and of one unknown token.
 ROOT_PSEUDO_COUNT = 0.5
 
+PIECES_PER_CHUNK = 8
+
+_WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
 
 class Level(NamedTuple):
     """Those positions of a token sequence whose path goes on to some depth, and their nodes there."""
@@ -27,25 +34,45 @@ class Level(NamedTuple):
     nodes: np.ndarray
 
 
-def tokens_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts, each text's words and then its end, and how many each text has."""
-    words, counts = hash_words(rows)
-    return np.insert(words, bounds_of(counts)[1:], BOUNDARY), counts + 1
+class Tokens(NamedTuple):
+    """Some ``pieces`` of texts, how many tokens each has, and a row of ``windows`` for each token."""
+
+    pieces: pa.Table
+    lengths: np.ndarray
+    windows: np.ndarray
+
+    def repeated(self, column: str) -> np.ndarray:
+        """The value of its piece for each token."""
+        return np.repeat(self.pieces[column].to_numpy(), self.lengths)
 
+    def salts(self) -> np.ndarray:
+        """A hash of its piece's place in the corpus for each token."""
+        rows, starts = (self.pieces[name].to_numpy().astype(np.uint64) for name in ("row_id", "start"))
+        return np.repeat(scramble(scramble(scramble(rows + ROOT) + starts)), self.lengths)
 
-def longest_depths(lengths: np.ndarray, max_depth: int) -> np.ndarray:
-    """The length of each token's longest context, which goes back to the boundary before its text at most."""
-    return np.minimum(places_within(lengths) + 1, max_depth)
+    def drawn(self, rate: float) -> np.ndarray:
+        """Which tokens are in a sample that every pass and every retry draws alike."""
+        return scramble(scramble(self.salts() + places_within(self.lengths).view(np.uint64))) <= rate * 2.0**64
 
 
-def hashed_paths(tokens: np.ndarray, depths: np.ndarray) -> list[Level]:
-    """Each token's contexts from the root down to its own depth, with their hashes as nodes."""
-    levels = [Level(np.arange(len(tokens), dtype=np.int32), np.full(len(tokens), ROOT))]
-    for depth in range(1, int(depths.max()) + 1):
-        going_on = depths[levels[-1].positions] >= depth
-        positions, parents = (values[going_on] for values in levels[-1])
-        levels.append(Level(positions, scramble(parents) + tokens[positions - depth]))
-    return levels
+def read_tokens(batches: Iterable[pa.RecordBatch], max_depth: int, chunk_bytes: int) -> Iterator[Tokens]:
+    """Each text's words and then its end, a chunk at a time. The windows of a long text reach across its pieces."""
+    stream = np.full(max_depth, BOUNDARY)
+    for pieces in text_chunks(cut_texts(batches, chunk_bytes // PIECES_PER_CHUNK + 1, _WHITE_SPACE), chunk_bytes):
+        (words, counts), ends = hash_words(pieces), pieces["last"].to_numpy()
+        stream = np.append(stream[len(stream) - max_depth :], np.insert(words, bounds_of(counts)[1:][ends], BOUNDARY))
+        if len(stream) > max_depth:
+            yield Tokens(pieces, counts + ends, sliding_window_view(stream, max_depth + 1)[:, ::-1])
+
+
+def all_contexts(windows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every ``context`` of every window but the empty one, with its ``parent`` and ``depth``."""
+    parents = np.full(len(windows), ROOT)
+    for depth in range(1, windows.shape[1]):
+        hashes, going_on = scramble(parents) + windows[:, depth], windows[:, depth] != BOUNDARY
+        found = {"context": hashes.view(np.int64), "parent": parents.view(np.int64)}
+        yield pa.record_batch({**found, "depth": np.full(len(hashes), depth)})
+        parents, windows = hashes[going_on], windows[going_on]
 
 
 def by_level(counts: np.ndarray, levels: list[Level]) -> list[np.ndarray]:
@@ -57,25 +84,6 @@ def totals_of(nodes: np.ndarray, counts: np.ndarray, n_nodes: int) -> np.ndarray
     return np.array([np.bincount(nodes, each, n_nodes) for each in (counts, None, counts == 1, counts == 2)], np.int64)
 
 
-def frequent_contexts(rows: pa.Table, max_depth: int, min_share: float) -> Iterator[pa.RecordBatch]:
-    """The contexts that precede at least ``min_share`` of these texts' tokens, with their parents and counts."""
-    tokens, lengths = tokens_of(rows)
-    places, positions = places_within(lengths), np.arange(len(tokens))
-    parents = hashes = np.full(len(tokens), ROOT)
-    for depth in range(max_depth + 1):
-        distinct, counts = np.unique(hashes, return_counts=True)
-        frequent = counts >= min_share * len(tokens)
-        nodes = find(hashes, distinct[frequent])
-        own_parents = np.zeros(frequent.sum(), np.uint64)
-        own_parents[nodes[nodes >= 0]] = parents[nodes >= 0]
-        found = {"context": distinct[frequent].view(np.int64), "parent": own_parents.view(np.int64)}
-        yield pa.record_batch({**found, "depth": np.full(len(own_parents), depth), "n": counts[frequent]})
-
-        going_on = (nodes >= 0) & (places[positions] >= depth)
-        positions, parents = positions[going_on], hashes[going_on]
-        hashes = scramble(parents) + tokens[positions - depth - 1]
-
-
 @dataclass(frozen=True)
 class Contexts:
     """A tree whose root, node 0, is the empty context. A child puts one earlier token in front of its parent."""
@@ -86,7 +94,7 @@ class Contexts:
 
     @classmethod
     def from_table(cls, nodes: pa.Table) -> "Contexts":
-        """From rows of ``frequent_contexts`` that start with the root and hold every node's parent."""
+        """From rows of ``all_contexts`` that start with the root and hold every node's parent."""
         hashes, parents = (nodes[name].to_numpy().view(np.uint64) for name in ("context", "parent"))
         return cls(hashes, find(parents, hashes), nodes["depth"].to_numpy())
 
@@ -98,17 +106,28 @@ class Contexts:
     def token_of(self, keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return keys - scramble(self.hashes)[nodes]
 
-    def paths(self, tokens: np.ndarray, lengths: np.ndarray) -> list[Level]:
+    def paths(self, windows: np.ndarray) -> list[Level]:
         """For each depth, the nodes that are suffixes of what precedes each token."""
-        places, salts = places_within(lengths), scramble(self.hashes)
-        levels = [Level(np.arange(len(tokens)), np.zeros(len(tokens), np.int32))]
-        for depth in range(self.depths.max()):
-            has_earlier = places[levels[-1].positions] >= depth
-            positions, nodes = (values[has_earlier] for values in levels[-1])
-            children = find(salts[nodes] + tokens[positions - depth - 1], self.hashes)
-            levels.append(Level(positions[children >= 0], children[children >= 0]))
+        salts, levels = scramble(self.hashes), [Level(np.arange(len(windows)), np.zeros(len(windows), np.int32))]
+        for depth in range(1, self.depths.max() + 1):
+            positions, nodes = levels[-1]
+            children = find(salts[nodes] + windows[:, depth][positions], self.hashes)
+            inside = np.flatnonzero(children >= 0)
+            levels.append(Level(positions[inside], children[inside]))
         return levels
 
+    def exits(self, windows: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """The hash of each window's shortest context outside the tree, or ``otherwise`` if all are inside."""
+        found, positions, hashes = otherwise.copy(), np.arange(len(windows)), np.array([ROOT])
+        for depth in range(1, windows.shape[1]):
+            words = windows[:, depth][positions]
+            found[positions] = hashes = scramble(hashes) + words
+            inside = np.flatnonzero(find(hashes, self.hashes) >= 0)
+            found[positions[inside]] = otherwise[positions[inside]]
+            going_on = inside[words[inside] != BOUNDARY]
+            positions, hashes = positions[going_on], hashes[going_on]
+        return found
+
     def ancestors(self, nodes: np.ndarray) -> list[Level]:
         """For each depth, the proper suffixes of the given nodes."""
         depths, levels = self.depths[nodes], []
@@ -117,14 +136,6 @@ class Contexts:
             levels.append(Level(np.flatnonzero(depths > depth), nodes[depths > depth]))
         return levels[::-1]
 
-    def lineages(self, nodes: np.ndarray) -> list[Level]:
-        """For each depth, the suffixes of the given nodes, themselves included."""
-        depths, levels = self.depths[nodes], []
-        for depth in reversed(range(self.depths.max() + 1)):
-            nodes = np.where(depths > depth, self.parents[nodes], nodes)
-            levels.append(Level(np.flatnonzero(depths >= depth), nodes[depths >= depth]))
-        return levels[::-1]
-
 
 @dataclass(frozen=True)
 class Smoothing:

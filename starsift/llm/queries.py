@@ -13,7 +13,7 @@ from starsift.llm.licenses import LicenseScan
 from starsift.llm.line_dedup import dedup_lines
 from starsift.llm.packing import SEQUENCE_LENGTH, place_pieces
 from starsift.llm.rows import store
-from starsift.llm.suffix_tree import fit_suffix_tree
+from starsift.llm.suffix_tree import score_corpus
 from starsift.llm.tokenizing import tokenize
 from starsift.llm.top_k import quantize, top_inner_products
 from starsift.sources.outputs import output_path
@@ -89,10 +89,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a suffix tree, and a unigram model, learned from four fifths."""
-    docs = read_corpus_table(spark, data_dir)
-    model = fit_suffix_tree(docs.where(f"NOT ({HELD_OUT})"))
-    counts = [*named(held_out=f"({HELD_OUT})"), "n_tokens", "n_known", *named(train_tokens=f"{model.train_tokens}L")]
-    return model.score(docs).select("doc_id", *counts, "base_score", "score", "mean_depth")
+    scores = score_corpus(read_corpus_table(spark, data_dir), learn_from=f"NOT ({HELD_OUT})")
+    counts = [*named(held_out=f"({HELD_OUT})"), "n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", *counts, "base_score", "score", "mean_depth")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*named(doc_id="bigint(doc_id)", text_hash="xxhash64(text)", text="string(text)"))
 
 
+def numbered_texts(docs: DataFrame, **columns: str) -> DataFrame:
+    """``doc_id``, ``text`` and the named SQL expressions, with a ``row_id`` that is unique and the same in every pass.
+
+    That is the document's own id, unless some id is null or repeated. The rows are then numbered and stored.
+    """
+    texts = docs.select(*named(doc_id="bigint(doc_id)", text="string(text)", **columns))
+    if not texts.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count():
+        return texts.withColumn("row_id", F.col("doc_id"))
+    return store(texts.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` with the ``STORE_SETTINGS``."""
     with settings(rows.sparkSession, STORE_SETTINGS):

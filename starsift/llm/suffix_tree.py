@@ -1,17 +1,18 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
-1. Every context up to a given length is a candidate, however rare. The frequent ones, the trunk, are few enough to be
-   broadcast. All others are judged branch by branch (see ``branches``), and stay in sharded tables.
-2. Every token that follows a candidate is counted, over all training texts. These counts grow with the corpus, and stay
-   in a table that is sharded by a hash of context and token, so neither a common word nor a common context is hot.
+1. Every context up to a given length is a candidate, however rare. The frequent ones are the ``trunk``. Each token is
+   sent once, with the words before it, to the shard that has its branch of rare ones (see ``branches``).
+2. Every token that follows a candidate is counted, over all training texts.
 3. A candidate becomes a state if its next-token distribution diverges enough from that of every shorter suffix. The
    Kullback-Leibler divergence is estimated with each token left out in turn: on sparse counts the plain estimate is
    large for any context.
-4. A token is scored in the longest state that is a suffix of the text before it.
+4. A token is scored at its shard, in the longest state that is a suffix of the text before it. Only sums go back.
+
+``score_corpus`` does all this with one journey per token. ``fit_suffix_tree`` keeps the tree, to score other texts.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,96 +20,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsift.functions.expressions import double, named
-from starsift.llm.arrays import (
-    CHUNK_BYTES,
-    bounds_of,
-    cells_of,
-    find,
-    pack,
-    rank_keys,
-    scramble,
-    shard_of,
-    text_chunks,
-    unpack,
-)
-from starsift.llm.blocks import ANSWERS_SCHEMA, Shards, answers_to, count_blocks, deal_into_blocks, relay_width
-from starsift.llm.branches import GROWN_SCHEMA, WINDOWS_SCHEMA, Branches, entry_cells, totals_keys, unpack_totals
-from starsift.llm.contexts import (
-    ROOT,
-    Contexts,
-    Level,
-    Smoothing,
-    by_level,
-    frequent_contexts,
-    hashed_paths,
-    longest_depths,
-    tokens_of,
-    totals_of,
-)
+from starsift.functions.expressions import named
+from starsift.llm.arrays import bounds_of, cells_of, run_starts, shard_of, unpack
+from starsift.llm.blocks import relay_width
+from starsift.llm.branches import BRANCH_SCHEMA, Block, Layer, Trunk, layers_from_rows, layers_to_rows
+from starsift.llm.contexts import Contexts, Tokens
 from starsift.llm.rows import store
-from starsift.sources.scratch import release, temporary_tables
+from starsift.llm.trunk import Corpus, DivergenceTest, Followers, fit_trunk
+from starsift.sources.scratch import release
 from starsift.sources.snapshots import open_snapshot, publishing
 
 MAX_DEPTH = 4
 
 # Contexts with this share of the tokens are in the trunk. It decides where a context is counted, and changes no score.
-TRUNK_SHARE = 1e-4
+TRUNK_SHARE = 0.01
+
+# A shard gets the tokens of this much text, and needs some fifty times that in memory.
+BLOCK_BYTES = 3 * 2**20
 
-# Steps that shuffle several hashes per token take their blocks in up to this many waves, each freeing its files.
+# Windows are far larger than their text, so shards take turns in up to this many waves, each freeing its files.
 MAX_WAVES = 6
-# A model's counts outgrow its corpus, so they are shuffled in up to this many slices, one after another.
-MAX_SLICES = 3
 
 # A state must gain this much over its suffixes, in nats: for each of its tokens, and for all of them together.
 MIN_DIVERGENCE = 0.01
 MIN_EVIDENCE = 5.0
 
-TOTALS = ("n_tokens", "n_kinds", "n_once", "n_twice")
-ENTRIES_PER_ROW = 256
-ENTRY_TYPES = {"keys": np.uint64, "nodes": np.int32, "counts": np.int64}
-COUNTS_SCHEMA = "shard int, keys binary, nodes binary, counts binary"
-MARKED_SCHEMA = "doc_id bigint, text string, block int, depths binary"
-SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, mean_depth double"
-
-_LOW_BITS = 2**22 - 1
-
-
-@dataclass(frozen=True)
-class CountTable:
-    """Counts under 64-bit keys, as rows of packed entries. Any other key counts 0."""
-
-    rows: DataFrame
-    n_shards: int
-    count_type: type = np.int64
-    max_slices: int = 1
-
-    def look_up(
-        self, blocks: DataFrame, n_blocks: int, keys_of: Callable[[pa.Table], np.ndarray], finish: Callable, schema: str
-    ) -> DataFrame:
-        """Call ``finish`` with the rows of each block, and a function from all of its keys to their counts."""
-        home_of = partial(shard_of, n_shards=self.n_shards)
-        shards, count_type = Shards(self.n_shards, home_of, np.uint64, self.count_type, counted=False), self.count_type
-        # A small model is copied, so that its shards don't each face the questions of a far larger corpus.
-        n_copies = math.ceil(n_blocks / (2 * self.n_shards))
-        copies = self.rows.select("shard", "keys", "counts", *named(copy=f"explode(sequence(0L, {n_copies - 1}))"))
-
-        def meet(questions: DataFrame, entries: DataFrame) -> DataFrame:
-            asked = questions.withColumn("copy", F.expr(f"pmod(xxhash64(block), {n_copies})")).groupBy("shard", "copy")
-            met = asked.cogroup(entries.groupBy("shard", "copy"))
-            return met.applyInArrow(lambda cells, own: _answer(cells, own, count_type), ANSWERS_SCHEMA)
-
-        def answer(questions: DataFrame) -> DataFrame:
-            slices = _ranges(questions.sparkSession, self.n_shards, self.max_slices)
-            if len(slices) == 1:
-                return meet(questions, copies)
-            questions, parts = store(questions), [F.col("shard").between(some[0], some[-1]) for some in slices]
-            answers = [store(meet(questions.where(part), copies.where(part))) for part in parts]
-            release(questions)
-            return reduce(DataFrame.union, answers)
-
-        return shards.finish(blocks, shards.ask(blocks, keys_of, answer), finish, schema)
+WINDOWS_SCHEMA = "shard int, homes binary, rows binary, learns binary, windows binary"
+SUMS_SCHEMA = "row_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, depth bigint"
 
 
 @dataclass(frozen=True)
@@ -117,13 +57,13 @@ class SuffixTree:
 
     Attributes:
         trunk: the frequent contexts, root first, with their totals.
-        states: 1 under the hash of each state, frequent or rare.
-        counts: how often each token follows each node, and the totals of the nodes outside the trunk.
+        followers: how often each token follows each of those.
+        branches: by ``shard``, the rare states and their suffixes, with a row for each token that follows them.
     """
 
     trunk: pa.Table
-    states: CountTable
-    counts: CountTable
+    followers: Followers
+    branches: DataFrame
     max_depth: int
 
     @property
@@ -131,97 +71,38 @@ class SuffixTree:
         return self.trunk["n_tokens"][0].as_py()
 
     def count_states(self) -> int:
-        return self.states.rows.selectExpr("sum(length(keys)) DIV 8").first()[0]
+        rare_states = self.branches.where("is_state").select("context").distinct()
+        return int(self.trunk["is_state"].to_numpy().sum()) + rare_states.count()
 
-    def score(self, docs: DataFrame, block_bytes: int = CHUNK_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """For each row, the log10 probability of its whole text, end included, as ``score``.
 
         ``base_score`` is the same by the root alone, ``n_known`` counts the tokens seen in training, and ``mean_depth``
-        is the mean length of the states used. A null or empty text is just its end. Every row is scored, also if it
-        repeats another or has a null id. Other columns are ignored.
+        is the mean length of the states used. A null or empty text is just its end. A very long one is worked in
+        overlapping pieces, which changes no score. Every row is scored, also if it repeats another or has a null id.
+        Other columns are ignored, and an empty table gives no rows.
         """
-        blocks, n_blocks = deal_into_blocks(_texts(docs), block_bytes)
-        scores = []
-        for wave in _ranges(docs.sparkSession, n_blocks, MAX_WAVES):
-            with temporary_tables() as spent:
-                marked = store(self._mark(blocks.where(F.col("block").between(wave[0], wave[-1])), len(wave)))
-                scores.append(store(self._score_marked(marked, len(wave))))
-                spent.remove(scores[-1])
-        scored = store(reduce(DataFrame.union, scores))
-        release(blocks, *scores)
-        return scored
-
-    def _mark(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
-        """The rows with the ``depths`` of their tokens' longest states."""
-        max_depth = self.max_depth
-
-        def paths_of(rows: pa.Table) -> tuple[np.ndarray, list[Level], np.ndarray]:
-            tokens, lengths = tokens_of(rows)
-            root, *levels = hashed_paths(tokens, longest_depths(lengths, max_depth))
-            return np.concatenate([root.nodes[:0], *(hashes for _, hashes in levels)]), levels, lengths
-
-        def finish(rows: pa.Table, states_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-            hashes, levels, lengths = paths_of(rows)
-            depths = np.zeros(lengths.sum(), np.min_scalar_type(max_depth))
-            for depth, (level, is_state) in enumerate(zip(levels, by_level(states_of(hashes) > 0, levels)), 1):
-                depths[level.positions[is_state]] = depth
-            return rows.append_column("depths", pack(depths, bounds_of(lengths)))
-
-        return self.states.look_up(blocks, n_blocks, lambda rows: paths_of(rows)[0], finish, MARKED_SCHEMA)
-
-    def _score_marked(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
-        """A token's probability in its state is smoothed by those in all nodes above, be they states or not."""
-        trunk_hashes, depth_type = Contexts.from_table(self.trunk).hashes, np.min_scalar_type(self.max_depth)
-        trunk_totals = np.array([self.trunk[name].to_numpy() for name in TOTALS])
-
-        def paths_of(rows: pa.Table) -> tuple[list[np.ndarray], list[Level], np.ndarray]:
-            tokens, lengths = tokens_of(rows)
-            root, *paths = hashed_paths(tokens, unpack(rows["depths"], depth_type))
-            keys, levels = [scramble(root.nodes) + tokens], []
-            for positions, hashes in paths:
-                levels.append(Level(positions, find(hashes, trunk_hashes)))
-                keys += [scramble(hashes) + tokens[positions], totals_keys(hashes[levels[-1].nodes < 0])]
-            return keys, levels, lengths
-
-        def keys_of(rows: pa.Table) -> np.ndarray:
-            return np.concatenate(paths_of(rows)[0])
-
-        def finish(rows: pa.Table, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-            keys, levels, lengths = paths_of(rows)
-            at_root, *below = np.split(counts_of(np.concatenate(keys)), bounds_of(list(map(len, keys)))[1:-1])
-            base = Smoothing.estimate(*trunk_totals).at_root(at_root)
-            probabilities, depths = base.copy(), np.zeros(len(base))
-            for (positions, nodes), counts, rare_totals in zip(levels, below[::2], below[1::2]):
-                totals = trunk_totals.take(nodes, axis=1)
-                totals[:, nodes < 0] = unpack_totals(rare_totals)
-                smoothing = Smoothing.estimate(*totals)
-                probabilities[positions] = smoothing.below(np.arange(len(nodes)), counts, probabilities[positions])
-                depths[positions] += 1
-            per_token = {
-                "n_known": np.minimum(at_root, 1),
-                "base_score": np.log10(base),
-                "score": np.log10(probabilities),
-                "mean_depth": depths / np.repeat(lengths, lengths),
-            }
-            sums = {name: np.add.reduceat(values, bounds_of(lengths)[:-1]) for name, values in per_token.items()}
-            return pa.table({"doc_id": rows["doc_id"], "n_tokens": lengths, **sums})
-
-        return self.counts.look_up(blocks, n_blocks, keys_of, finish, SCORES_SCHEMA)
+        corpus, max_depth = Corpus.of(docs, "false", self.max_depth, block_bytes), self.max_depth
+        copies = _copies_needed(corpus, Contexts.from_table(self.trunk), self.followers.n_shards)
+        homes = {"shard": np.repeat(np.arange(len(copies)), copies), "block": np.arange(copies.sum(), dtype=np.int32)}
+        # There are under three blocks for each of ``MAX_SHARDS``.
+        model = self.branches.join(F.broadcast(docs.sparkSession.createDataFrame(pa.table(homes))), "shard")
+        journey = _Journey(corpus, Trunk.from_table(self.trunk), self.followers, copies, model.drop("shard"))
+        return journey.score(lambda block, cells: layers_from_rows(cells, max_depth))
 
     def save(self, path: str) -> None:
-        spark = self.counts.rows.sparkSession
+        spark = self.branches.sparkSession
         trunk = spark.createDataFrame(self.trunk.append_column("node", pa.array(range(self.trunk.num_rows))))
         with publishing(spark, path) as draft:
-            draft.write(trunk=trunk, states=self.states.rows, counts=self.counts.rows)
-            draft.info.update(n_shards=self.counts.n_shards, max_depth=self.max_depth)
+            draft.write(trunk=trunk, followers=self.followers.rows, branches=self.branches)
+            draft.info.update(n_shards=self.followers.n_shards, max_depth=self.max_depth)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTree":
         saved = open_snapshot(spark, path)
-        trunk, n_shards = saved.table("trunk").toArrow().sort_by("node").drop_columns("node"), saved.info["n_shards"]
-        states = CountTable(saved.table("states"), n_shards, np.int8)
-        counts = CountTable(saved.table("counts"), n_shards, max_slices=MAX_SLICES)
-        return cls(trunk, states, counts, saved.info["max_depth"])
+        trunk = saved.table("trunk").toArrow().sort_by("node").drop_columns("node")
+        followers = Followers(saved.table("followers"), saved.info["n_shards"])
+        return cls(trunk, followers, saved.table("branches"), saved.info["max_depth"])
 
 
 def fit_suffix_tree(
@@ -230,188 +111,155 @@ def fit_suffix_tree(
     trunk_share: float = TRUNK_SHARE,
     min_divergence: float = MIN_DIVERGENCE,
     *,
-    block_bytes: int = CHUNK_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> SuffixTree:
-    """Learn from the whole texts of all rows, repeated ones too. The model does not depend on their partitioning.
+    """Learn from the whole texts of all rows, repeated ones too. The scores do not depend on their partitioning.
 
     Tokens are the words, with A to Z in lower case, and then an end; they are compared by 64-bit hashes. A null text is
-    empty. Without rows the model knows only the unknown token, and gives it probability 1.
+    empty, and a very long one is read in overlapping pieces. Without rows the model knows only the unknown token, and
+    gives it probability 1.
     """
-    if max_depth < 0 or not 0 < trunk_share <= 1:
-        raise ValueError("the depth can't be negative, and the share must be above 0 and at most 1")
-    texts = _texts(docs).select("text")
-    n_shards = count_blocks(texts, block_bytes)
-    # A branch must fit one task, so a context that precedes a block's worth of tokens is in the trunk in any case.
-    trunk = _trunk(texts, max_depth, min(trunk_share, 1 / n_shards), block_bytes)
-    contexts = Contexts.from_table(trunk)
-    followers = CountTable(_count_followers(texts, contexts, n_shards, block_bytes), n_shards)
-    for name, values in _totals(followers, trunk.num_rows).items():
-        trunk = trunk.append_column(name, pa.array(values))
-
-    smoothing, diverges = _smoothing(trunk), partial(_diverges, min_divergence=min_divergence)
-    is_state = diverges(_gains(followers, contexts, smoothing), smoothing.totals)
-    is_state[0] = True
-    cells = entry_cells(contexts.hashes[is_state], np.ones(is_state.sum(), np.int8), n_shards)
-    states, counts = docs.sparkSession.createDataFrame(cells), followers.rows.drop("nodes")
-
-    branches = Branches(contexts, smoothing, max_depth, n_shards, diverges)
-    for wave in _ranges(docs.sparkSession, n_shards, MAX_WAVES):
-        grown = _grow(texts, branches, followers, wave, block_bytes)
-        states = states.union(grown.where("of_states").drop("of_states"))
-        counts = counts.union(grown.where("NOT of_states").drop("of_states"))
-    tables = CountTable(states, n_shards, np.int8), CountTable(counts, n_shards, max_slices=MAX_SLICES)
-    return SuffixTree(trunk, *tables, max_depth)
-
-
-def _diverges(gains: np.ndarray, n_tokens: np.ndarray, min_divergence: float) -> np.ndarray:
-    return (gains / np.maximum(n_tokens, 1) >= min_divergence) & (gains >= MIN_EVIDENCE)
+    diverges = _divergence_test(max_depth, trunk_share, min_divergence)
+    corpus = Corpus.of(docs, "true", max_depth, block_bytes)
+    nodes, followers = fit_trunk(corpus, trunk_share, diverges)
 
+    def grow(block: Block, cells: pa.Table) -> pa.Table:
+        rows = layers_to_rows(block.grow(unpack(cells["learns"], bool), diverges))
+        return rows.append_column("shard", pa.repeat(cells["block"][0], rows.num_rows))
 
-def _ranges(spark: SparkSession, n_blocks: int, max_ranges: int) -> list[range]:
-    """All blocks or shards, in ranges that are each long enough to keep the cores busy."""
-    n_ranges = min(max_ranges, math.ceil(n_blocks / (2 * spark.sparkContext.defaultParallelism)))
-    return [range(n_blocks * i // n_ranges, n_blocks * (i + 1) // n_ranges) for i in range(n_ranges)]
+    schema = from_arrow_schema(BRANCH_SCHEMA).add("shard", "integer").toDDL()
+    branches = list(map(store, _Journey(corpus, Trunk.from_table(nodes), followers).waves(grow, schema)))
+    release(corpus.texts)
+    return SuffixTree(nodes, followers, reduce(DataFrame.union, branches), max_depth)
 
 
-def _grow(texts: DataFrame, branches: Branches, followers: CountTable, wave: range, block_bytes: int) -> DataFrame:
-    """Bring the tokens of each branch of a wave together, and judge its contexts against the trunk's ``followers``."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_chunks(batches, block_bytes):
-            yield from branches.windows(rows, wave).to_batches()
-
-    windows = texts.mapInArrow(send, WINDOWS_SCHEMA)
-    return store(followers.look_up(windows, len(wave), branches.trunk_keys, branches.grow, GROWN_SCHEMA))
-
+def score_corpus(
+    docs: DataFrame,
+    learn_from: str = "true",
+    max_depth: int = MAX_DEPTH,
+    trunk_share: float = TRUNK_SHARE,
+    min_divergence: float = MIN_DIVERGENCE,
+    *,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """What ``fit_suffix_tree(docs.where(learn_from)).score(docs)`` gives, odd rows included, and ``train_tokens``.
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(*named(doc_id="bigint(doc_id)", text="string(text)"))
+    Each branch scores its tokens in the task that has grown it, which halves the work and stores no branch.
+    """
+    diverges = _divergence_test(max_depth, trunk_share, min_divergence)
+    corpus = Corpus.of(docs, learn_from, max_depth, block_bytes)
+    nodes, followers = fit_trunk(corpus, trunk_share, diverges)
+    journey = _Journey(corpus, Trunk.from_table(nodes), followers)
+    scores = journey.score(lambda block, cells: block.grow(unpack(cells["learns"], bool), diverges))
+    release(followers.rows)
+    return scores.select("*", *named(train_tokens=f"{nodes['n_tokens'][0]}L"))
 
 
-def _smoothing(nodes: pa.Table) -> Smoothing:
-    return Smoothing.estimate(*(nodes[name].to_numpy() for name in TOTALS))
+def _divergence_test(max_depth: int, trunk_share: float, min_divergence: float) -> DivergenceTest:
+    if max_depth < 0 or not 0 < trunk_share <= 1:
+        raise ValueError("the depth can't be negative, and the share must be above 0 and at most 1")
+    return lambda gains, n_tokens: (gains / np.maximum(n_tokens, 1) >= min_divergence) & (gains >= MIN_EVIDENCE)
 
 
-def _trunk(texts: DataFrame, max_depth: int, min_share: float, block_bytes: int) -> pa.Table:
-    """All contexts with ``min_share`` of the tokens and some with less: at most 2 / share of each length.
+@dataclass(frozen=True)
+class _Journey:
+    """Brings every token of a corpus to the block that has its branch.
 
-    A chunk reports a context only if it has half the share there. What goes unreported is thus under half the share of
-    the corpus, and a context with the full share is sure to be reported with at least the other half.
+    A block is a shard, or one of its ``copies`` if those are given. ``model`` holds stored branches for each ``block``.
     """
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_chunks(batches, block_bytes):
-            yield from frequent_contexts(rows, max_depth, min_share / 2)
-
-    reports = texts.mapInArrow(report, "context bigint, parent bigint, depth bigint, n bigint")
-    totals = store(reports.groupBy("context", "parent", "depth").agg(*named(n="sum(n)")))
-    n_tokens = totals.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    found = totals.where(f"depth > 0 AND n >= {double(n_tokens * min_share / 2)}").drop("n").toArrow()
-    release(totals)
-    root = pa.Table.from_pylist([{"context": int(ROOT), "parent": int(ROOT), "depth": 0}], found.schema)
-    return pa.concat_tables([root, found.sort_by([("depth", "ascending"), ("context", "ascending")])]).combine_chunks()
-
-
-def _count_followers(texts: DataFrame, contexts: Contexts, n_shards: int, block_bytes: int) -> DataFrame:
-    """Count in each chunk, and then merge by shard, through relays if there are very many shards."""
-    width = relay_width(n_shards)
-
-    def route(keys: np.ndarray, nodes: np.ndarray, counts: np.ndarray, shards_per_cell: int) -> pa.Table:
-        return cells_of(shard_of(keys, n_shards) // shards_per_cell, keys=keys, nodes=nodes, counts=counts)
-
-    def merged(cells: pa.Table) -> tuple[np.ndarray, ...]:
-        return _total(*(unpack(cells[name], kind) for name, kind in ENTRY_TYPES.items()))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_chunks(batches, block_bytes):
-            tokens, lengths = tokens_of(rows)
-            levels = contexts.paths(tokens, lengths)
-            entries = _total(contexts.keys(levels, tokens), np.concatenate([nodes for _, nodes in levels]))
-            yield from route(*entries, width).to_batches()
-
-    def file_away(cells: pa.Table) -> pa.Table:
-        entries = dict(zip(ENTRY_TYPES, merged(cells)))
-        rows = cells_of(np.arange(len(entries["keys"])) // ENTRIES_PER_ROW, **entries)
-        return rows.set_column(0, "shard", pa.repeat(cells["shard"][0], rows.num_rows))
-
-    cells = texts.mapInArrow(count, COUNTS_SCHEMA)
-    if width > 1:
-        relays = cells.withColumn("relay", F.spark_partition_id() % width).groupBy("shard", "relay")
-        cells = relays.applyInArrow(lambda some: route(*merged(some), 1), COUNTS_SCHEMA)
-    return store(cells.groupBy("shard").applyInArrow(file_away, COUNTS_SCHEMA))
-
-
-def _total(keys: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The distinct keys in ascending order, with the node and the total count of each."""
-    distinct, inverse = rank_keys(keys)
-    own_nodes = np.empty(len(distinct), np.int32)
-    own_nodes[inverse] = nodes
-    return distinct, own_nodes, np.bincount(inverse, counts).astype(np.int64)
-
-
-def _answer(cells: pa.Table, entries: pa.Table, count_type: type) -> pa.Table:
-    asked, keys = unpack(cells["keys"], np.uint64), unpack(entries["keys"], np.uint64)
-    # A wave asks for few of the entries. Their low bits rule out most others, far faster than hashing them would.
-    wanted = np.zeros(_LOW_BITS + 1, bool)
-    wanted[asked.view(np.int64) & _LOW_BITS] = True
-    near = np.flatnonzero(wanted[keys.view(np.int64) & _LOW_BITS])
-    counts = np.append(unpack(entries["counts"], count_type)[near], count_type(0))
-    return answers_to(cells, np.uint64, counts[find(asked, keys[near])])
-
-
-def _totals(counts: CountTable, n_nodes: int) -> dict[str, np.ndarray]:
-    """The ``totals_of`` each node of the trunk, over all shards."""
-    names = list(TOTALS)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(names), n_nodes), np.int64)
-        for batch in batches:
-            sums += totals_of(unpack(batch["nodes"], np.int32), unpack(batch["counts"], np.int64), n_nodes)
-        yield pa.record_batch([np.arange(n_nodes), *sums], ["node", *names]).filter(sums[0] > 0)
-
-    parts = counts.rows.select("nodes", "counts").mapInArrow(add_up, ", ".join(f"{n} bigint" for n in ["node", *names]))
-    totals = parts.groupBy("node").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    return {name: _per_node(totals, name, n_nodes) for name in names}
-
-
-def _gains(counts: CountTable, contexts: Contexts, smoothing: Smoothing) -> np.ndarray:
-    """For each node, by how many nats it predicts its own left-out tokens better than the best of its suffixes does."""
-
-    def suffixes_of(entries: pa.Table) -> tuple[np.ndarray, list[Level]]:
-        nodes = unpack(entries["nodes"], np.int32)
-        levels = contexts.ancestors(nodes)
-        return contexts.keys(levels, contexts.token_of(unpack(entries["keys"], np.uint64), nodes)), levels
-
-    def finish(entries: pa.Table, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-        nodes, n = unpack(entries["nodes"], np.int32), unpack(entries["counts"], np.int64)
-        keys, levels = suffixes_of(entries)
-        shorter_counts = by_level(counts_of(keys), levels)
-        at_parent = np.ones(len(nodes))
-        at_parent[levels[0].positions] = smoothing.at_root(shorter_counts[0], left_out=1)
-        shorter = [at_parent[levels[0].positions]]
-        for (positions, suffixes), own_counts in zip(levels[1:], shorter_counts[1:]):
-            shorter.append(smoothing.below(suffixes, own_counts, at_parent[positions], left_out=1))
-            at_parent[positions] = shorter[-1]
-        own = smoothing.below(nodes, n, at_parent, left_out=1)
-
-        positions = np.concatenate([positions for positions, _ in levels])
-        depths = np.repeat(np.arange(len(levels)), list(map(len, shorter)))
-        gains = n[positions] * np.log(own[positions] / np.concatenate(shorter))
-        terms = pa.table({"node": nodes[positions], "suffix_depth": depths, "gain": gains})
-        return terms.group_by(["node", "suffix_depth"], use_threads=False).aggregate([("gain", "sum")])
-
-    blocks = counts.rows.withColumnRenamed("shard", "block")
-    schema = "node int, suffix_depth bigint, gain_sum double"
-    terms = counts.look_up(blocks, counts.n_shards, lambda entries: suffixes_of(entries)[0], finish, schema)
-    over_suffixes = terms.groupBy("node", "suffix_depth").agg(*named(gain="sum(gain_sum)"))
-    least = store(over_suffixes.groupBy("node").agg(*named(gain="min(gain)")))
-    gains = _per_node(least.toArrow(), "gain", len(contexts.hashes))
-    release(least)
-    return gains
-
-
-def _per_node(rows: pa.Table, column: str, n_nodes: int) -> np.ndarray:
-    values = rows[column].to_numpy()
-    spread = np.zeros(n_nodes, values.dtype)
-    spread[rows["node"].to_numpy()] = values
-    return spread
+    corpus: Corpus
+    trunk: Trunk
+    followers: Followers
+    copies: np.ndarray | None = None
+    model: DataFrame | None = None
+
+    def score(self, layers_of: Callable[[Block, pa.Table], list[Layer]]) -> DataFrame:
+        """A stored table of each row's scores. ``layers_of`` gives a block's branches. Releases the corpus."""
+
+        def add_up(block: Block, cells: pa.Table) -> pa.Table:
+            rows, scores = unpack(cells["rows"].drop_null(), np.int64), block.score(layers_of(block, cells))
+            starts = np.flatnonzero(run_starts(rows))
+            sums = {name: np.add.reduceat(values, starts) for name, values in scores.items()}
+            return pa.table({"row_id": rows[starts], "n_tokens": np.diff(starts, append=len(rows)), **sums})
+
+        def total(sums: DataFrame) -> DataFrame:
+            return sums.groupBy("row_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+
+        parts = [store(total(sums)) for sums in self.waves(add_up, SUMS_SCHEMA)]
+        joined = self.corpus.texts.select("row_id", "doc_id").join(total(reduce(DataFrame.union, parts)), "row_id")
+        scores = store(joined.withColumn("mean_depth", F.expr("depth / n_tokens")).drop("row_id", "depth"))
+        release(self.corpus.texts, *parts)
+        return scores
+
+    def waves(self, visit: Callable[[Block, pa.Table], pa.Table], schema: str) -> list[DataFrame]:
+        """For each wave, what ``visit`` makes of its blocks and their cells. Each is long enough to fill the cores."""
+        trunk, width = self.trunk, self.corpus.max_depth + 1
+
+        def windows_of(cells: pa.Table) -> np.ndarray:
+            return unpack(cells["windows"].drop_null(), np.uint64).reshape(-1, width)
+
+        def keys_of(cells: pa.Table) -> np.ndarray:
+            return trunk.keys(windows_of(cells))
+
+        def finish(cells: pa.Table, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+            return visit(Block(trunk, windows_of(cells), counts_of), cells)
+
+        n_blocks = self.followers.n_shards if self.copies is None else int(self.copies.sum())
+        n_cores = self.corpus.texts.sparkSession.sparkContext.defaultParallelism
+        n_waves = min(MAX_WAVES, math.ceil(n_blocks / (3 * n_cores)))
+        waves = [range(n_blocks * i // n_waves, n_blocks * (i + 1) // n_waves) for i in range(n_waves)]
+        return [self.followers.look_up(self._cells(wave), len(wave), keys_of, finish, schema) for wave in waves]
+
+    def _cells(self, wave: range) -> DataFrame:
+        width, size = relay_width(len(wave)), 8 * (self.corpus.max_depth + 1)
+        types = {"homes": np.int32, "rows": np.int64, "learns": bool, "windows": np.dtype((np.void, size))}
+        homes_of = partial(_homes, contexts=self.trunk.contexts, n_shards=self.followers.n_shards, copies=self.copies)
+
+        def send(tokens: Tokens) -> list[pa.RecordBatch]:
+            homes = homes_of(tokens)
+            at = _by_home(homes, np.flatnonzero((homes >= wave.start) & (homes < wave.stop)))
+            windows = np.ascontiguousarray(tokens.windows[at]).view(types["windows"]).ravel()
+            rows, learns = tokens.repeated("row_id")[at], tokens.repeated("learns")[at]
+            return cells_of(homes[at] // width, homes=homes[at], rows=rows, learns=learns, windows=windows).to_batches()
+
+        def forward(cells: pa.Table) -> pa.Table:
+            columns = {name: unpack(cells[name], kind) for name, kind in types.items()}
+            at = _by_home(columns["homes"], np.arange(len(columns["homes"])))
+            return cells_of(columns["homes"][at], **{name: values[at] for name, values in columns.items()})
+
+        cells = self.corpus.scan(send, WINDOWS_SCHEMA)
+        if width > 1:
+            relays = cells.withColumn("relay", F.spark_partition_id() % width).groupBy("shard", "relay")
+            cells = relays.applyInArrow(forward, WINDOWS_SCHEMA)
+        cells = cells.drop("homes").withColumnRenamed("shard", "block")
+        if self.model is None:
+            return cells
+        return cells.unionByName(self.model.where(F.col("block").between(wave[0], wave[-1])), allowMissingColumns=True)
+
+
+def _homes(tokens: Tokens, contexts: Contexts, n_shards: int, copies: np.ndarray | None = None) -> np.ndarray:
+    """The block of each token. One whose contexts are all in the trunk can go anywhere, and goes with its piece."""
+    salts = tokens.salts()
+    shards = shard_of(contexts.exits(tokens.windows, otherwise=salts), n_shards)
+    if copies is None:
+        return shards
+    return (bounds_of(copies)[shards] + salts.astype(np.uint32) % copies[shards]).astype(np.int32)
+
+
+def _by_home(homes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The positions in the order of their homes, and otherwise as they are."""
+    return np.sort(homes[positions].astype(np.int64) << 32 | positions) & (2**32 - 1)
+
+
+def _copies_needed(corpus: Corpus, contexts: Contexts, n_shards: int) -> np.ndarray:
+    """How many blocks share the work of each shard. What was rare in training may be common in other texts."""
+    rate = corpus.sampling_rate(1 / corpus.n_shards)
+
+    def draw(tokens: Tokens) -> list[pa.RecordBatch]:
+        return [pa.record_batch({"shard": _homes(tokens, contexts, n_shards)[tokens.drawn(rate)]})]
+
+    loads, copies = corpus.scan(draw, "shard int").groupBy("shard").count().toArrow(), np.ones(n_shards, np.int64)
+    sighted = loads["count"].to_numpy()
+    copies[loads["shard"].to_numpy()] = np.maximum(np.rint(sighted * corpus.n_shards / max(sighted.sum(), 1)), 1)
+    return copies
