@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.expressions import named
 from starsift.llm import mixing, quality, sharding, warc
+from starsift.llm.alignment import COUNTS, align_tokens, weigh_links
 from starsift.llm.jaccard_join import similarity_components
 from starsift.llm.licenses import LicenseScan
 from starsift.llm.line_dedup import dedup_lines
 from starsift.llm.packing import SEQUENCE_LENGTH, place_pieces
 from starsift.llm.rows import store
+from starsift.llm.secret_scan import NOVEL, PATTERNS, find_secrets
 from starsift.llm.suffix_tree import score_corpus
 from starsift.llm.tokenizing import tokenize
 from starsift.llm.top_k import quantize, top_inner_products
@@ -102,3 +104,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     described = read_corpus_table(spark, data_dir).select("doc_id", *digests)
     assigned = sharding.assign_shards(described, group="text_key", size="size")
     return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens by two tokenizers fall into groups, and how usual its links are in the corpus."""
+    aligned = align_tokens(read_corpus_table(spark, data_dir), ["groups", "links"])
+    digested = aligned.select("doc_id", *COUNTS, "links", *named(groups_sha256="IF(n_a = 0, '', sha2(groups, 256))"))
+    return weigh_links(digested).select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each fixed pattern a document holds, a digest of their places, and the places of all."""
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')".format
+    counts = {f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))" for kind in PATTERNS}
+    by_pattern = listed(f"filter(secrets, s -> s.kind != '{NOVEL}')")
+    scanned = find_secrets(read_corpus_table(spark, data_dir))
+    return scanned.select("doc_id", *named(**counts, base_sha256=f"sha2({by_pattern}, 256)", spans=listed("secrets")))
