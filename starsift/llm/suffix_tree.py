@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.expressions import named
-from starsift.llm.arrays import bounds_of, cells_of, run_starts, shard_of, unpack
+from starsift.llm.arrays import bounds_of, cells_of, rank_keys, scramble, shard_of, unpack
 from starsift.llm.blocks import relay_width
 from starsift.llm.branches import BRANCH_SCHEMA, Block, Layer, Trunk, layers_from_rows, layers_to_rows
 from starsift.llm.contexts import Contexts, Tokens
@@ -41,7 +41,7 @@ TRUNK_SHARE = 0.01
 BLOCK_BYTES = 3 * 2**20
 
 # Windows are far larger than their text, so shards take turns in up to this many waves, each freeing its files.
-MAX_WAVES = 6
+MAX_WAVES = 4
 
 # A state must gain this much over its suffixes, in nats: for each of its tokens, and for all of them together.
 MIN_DIVERGENCE = 0.01
@@ -49,6 +49,8 @@ MIN_EVIDENCE = 5.0
 
 WINDOWS_SCHEMA = "shard int, homes binary, rows binary, learns binary, windows binary"
 SUMS_SCHEMA = "row_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, depth bigint"
+SUM_TYPES = {"n_tokens": np.uint32, "n_known": np.uint32, "base_score": float, "score": float, "depth": np.uint32}
+SUM_CELLS_SCHEMA = ", ".join(["shard int", *(f"{name} binary" for name in ("rows", *SUM_TYPES))])
 
 
 @dataclass(frozen=True)
@@ -176,18 +178,26 @@ class _Journey:
 
     def score(self, layers_of: Callable[[Block, pa.Table], list[Layer]]) -> DataFrame:
         """A stored table of each row's scores. ``layers_of`` gives a block's branches. Releases the corpus."""
-
-        def add_up(block: Block, cells: pa.Table) -> pa.Table:
-            rows, scores = unpack(cells["rows"].drop_null(), np.int64), block.score(layers_of(block, cells))
-            starts = np.flatnonzero(run_starts(rows))
-            sums = {name: np.add.reduceat(values, starts) for name, values in scores.items()}
-            return pa.table({"row_id": rows[starts], "n_tokens": np.diff(starts, append=len(rows)), **sums})
-
-        def total(sums: DataFrame) -> DataFrame:
-            return sums.groupBy("row_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
-
-        parts = [store(total(sums)) for sums in self.waves(add_up, SUMS_SCHEMA)]
-        joined = self.corpus.texts.select("row_id", "doc_id").join(total(reduce(DataFrame.union, parts)), "row_id")
+        n_shards = math.ceil(self.corpus.n_shards / MAX_WAVES)
+
+        def send_back(block: Block, cells: pa.Table) -> pa.Table:
+            rows, scores = unpack(cells["rows"].drop_null(), np.uint64), block.score(layers_of(block, cells))
+            rows, sums = _sum_by_row(rows, {"n_tokens": None, **scores})
+            homes = shard_of(scramble(rows), n_shards)
+            at = _by_home(homes, np.arange(len(rows)))
+            narrow = {name: sums[name][at].astype(kind) for name, kind in SUM_TYPES.items()}
+            return cells_of(homes[at], rows=rows[at], **narrow)
+
+        def add_up(cells: pa.Table) -> pa.Table:
+            terms = {name: unpack(cells[name], kind) for name, kind in SUM_TYPES.items()}
+            rows, sums = _sum_by_row(unpack(cells["rows"], np.uint64), terms)
+            wide = {name: sums[name].astype(np.promote_types(kind, np.int64)) for name, kind in SUM_TYPES.items()}
+            return pa.table({"row_id": rows.view(np.int64), **wide})
+
+        waves = self.waves(send_back, SUM_CELLS_SCHEMA)
+        parts = [store(cells.groupBy("shard").applyInArrow(add_up, SUMS_SCHEMA)) for cells in waves]
+        totals = reduce(DataFrame.union, parts).groupBy("row_id").agg(*(F.sum(name).alias(name) for name in SUM_TYPES))
+        joined = self.corpus.texts.select("row_id", "doc_id").join(totals, "row_id")
         scores = store(joined.withColumn("mean_depth", F.expr("depth / n_tokens")).drop("row_id", "depth"))
         release(self.corpus.texts, *parts)
         return scores
@@ -252,6 +262,12 @@ def _by_home(homes: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.sort(homes[positions].astype(np.int64) << 32 | positions) & (2**32 - 1)
 
 
+def _sum_by_row(rows: np.ndarray, terms: dict[str, np.ndarray | None]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The distinct rows, and for each the sums of its ``terms``. None counts them."""
+    distinct, owners = rank_keys(rows)
+    return distinct, {name: np.bincount(owners, values) for name, values in terms.items()}
+
+
 def _copies_needed(corpus: Corpus, contexts: Contexts, n_shards: int) -> np.ndarray:
     """How many blocks share the work of each shard. What was rare in training may be common in other texts."""
     rate = corpus.sampling_rate(1 / corpus.n_shards)
