@@ -20,7 +20,7 @@ from starsift.llm.token_groups import (
     without_families,
 )
 from starsift.operators.components import component_labels
-from starsift.operators.joins import equi_join, lookup
+from starsift.operators.joins import lookup
 from starsift.sources.scratch import release
 
 SHINGLE_WORDS = 5
@@ -45,7 +45,8 @@ def similarity_components(
 
     A null or wordless text has an empty set, and links with nothing. Every row is a document, also if it repeats
     another or its id. A null id links like any other, and names a component only if that has no other id. Other columns
-    are ignored. ``block_bytes`` and ``group_tokens`` bound what a task holds, and do not affect the result.
+    are ignored, and an empty table gives no rows. ``block_bytes`` and ``group_tokens`` bound what a task holds, and do
+    not affect the result. A very long text is one whole set, and its task needs some thirty times its size in memory.
     """
     components = named(n_shingles="size", component_id="IF(first IS NULL, doc_id, first.doc_id)")
     rows = _classify(docs, width, percent, block_bytes, group_tokens)
@@ -55,14 +56,15 @@ def similarity_components(
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Of each component of ``similarity_components``, one row with the smallest id, with its columns unchanged."""
     classified = _classify(docs, width, percent, CHUNK_BYTES, GROUP_TOKENS).where("first IS NOT NULL")
-    verdicts = classified.groupBy(*ROW_KEY, *named(stays=f"{_ROW} <=> first")).count()
-    surplus = store(verdicts.where("NOT stays OR count > 1").drop("count"))
+    verdicts = classified.groupBy(*ROW_KEY, *named(stays=f"{_ROW} <=> first")).agg(*named(n="count(*)"))
+    surplus, rows = store(verdicts.where("NOT stays OR n > 1")), carry_keyed(docs)
 
-    rows = carry_keyed(docs)
-    kept = equi_join(rows, surplus, ROW_KEY, "left_anti", null_safe=True)
-    repeated = surplus.where("stays")
+    def among(listed: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, listed.select(*ROW_KEY), ROW_KEY, how, null_safe=True, key_counts=surplus)
+
+    kept, repeated = among(surplus, "left_anti"), surplus.where("stays")
     if not repeated.isEmpty():
-        kept = kept.union(equi_join(rows, repeated, ROW_KEY, "left_semi", null_safe=True).dropDuplicates(list(ROW_KEY)))
+        kept = kept.union(among(repeated, "left_semi").dropDuplicates(list(ROW_KEY)))
     return kept.select("row.*")
 
 

@@ -1,13 +1,15 @@
 """An exact Jaccard self-join by a token-group matrix (Li, Yu and Koudas, "LES3", 2021).
 
-1. Similar sets are partitioned into groups of bounded size, and each group is stored with the union of its tokens.
-2. The matrix says which groups hold a token. A set looks up only its rarest tokens, one of which every partner must
-   hold, so a passage that thousands of documents share leads nowhere. It also skips the groups whose members are all
-   too large for the tokens that it has in common with anyone.
-3. The overlap of the set with a group's union bounds its overlap with every member. Only if that bound reaches the
-   threshold is the group opened, and are its members compared.
-
-Sets that are similar to the same leader form a family, which is known to be connected. Groups of one family never look
+1. Similar sets are partitioned into groups, and each group is stored with the union of its tokens. A group is tight:
+   its union is little larger than its smallest member. Groups that resemble each other share a shelf of bounded size.
+2. The coarse matrix says which shelves hold a token. A set looks up only its rarest tokens, one of which every partner
+   must hold, so a passage that thousands of documents share leads nowhere. It also skips the shelves whose members are
+   all too large for the tokens that it has in common with anyone.
+3. The overlap of a set with a group's union bounds its overlap with every member. That bound is first taken from
+   sketches, which are rows of the fine matrix folded to a few bits per token, and only sketches travel for it.
+4. A set itself travels only to where a group qualifies. There the unions bound it exactly, and members are compared.
+
+Sets that are similar to the same leader form a family, which is known to be connected. Shelves of one family never look
 at each other, so a crowd of near copies costs time in proportion to its size.
 """
 
@@ -18,19 +20,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from starsift.functions.expressions import named
 from starsift.llm.rows import store
+from starsift.llm.tight_groups import GROUPS_TYPE, SKETCH_SHRINKAGE, qualifying_groups, tight_groups
 from starsift.operators.joins import lookup
-from starsift.sources.scratch import release
+from starsift.sources.scratch import release, temporary_tables
 
-# The tokens in a group, or in a batch of its queries. A set counts for a share at least, which bounds their number too.
+# The tokens on a shelf, or in a batch of its queries. A set counts for a share at least, which bounds their number too.
 GROUP_TOKENS = 65_536
 GROUP_SETS = 256
 
 # Overlaps are products of dense matrices with this many cells, whose sums single precision still holds exactly.
 CELLS_PER_PRODUCT = 2**22
 
+# A token at which more pairs of shelves than this meet is split over a square of tiles.
+PAIRS_PER_TILE = 2**18
+
 NO_FAMILY = -1
 
 
@@ -57,45 +64,61 @@ def without_families(sets: DataFrame) -> DataFrame:
 
 
 def build_groups(families: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """Store each ``group`` with its ``members`` and ``token_union``: part of a family, or of an anchor's other sets."""
+    """Store each ``shelf``, which is part of a family or of an anchor's other sets, with its tight ``groups``."""
     keys = ["family", "cluster"]
     cluster = named(cluster=f"IF(family = {NO_FAMILY}, anchor, 0)", weight=_weight("size", group_tokens))
     dealt, parts = _deal(families.select("*", *cluster), keys, "fingerprint", group_tokens)
-    gathered = dealt.groupBy(*keys, "part").agg(*named(members="collect_list(struct(label, size, shingles))"))
-    described = named(group="monotonically_increasing_id()", token_union="array_distinct(flatten(members.shingles))")
-    groups = store(gathered.select("family", "members", *described))
+    gathered = dealt.groupBy(*keys, "part").agg(*named(sets="collect_list(struct(node, label, size, shingles))"))
+
+    def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.array([tight_groups(sets.values) for sets in batch["sets"]], GROUPS_TYPE)
+            yield pa.record_batch({"family": batch["family"], "groups": groups})
+
+    schema = f"family bigint, groups {from_arrow_type(GROUPS_TYPE).simpleString()}"
+    shelves = store(gathered.mapInArrow(partition, schema).withColumn("shelf", F.monotonically_increasing_id()))
     release(parts)
-    return groups
+    return shelves
 
 
-def spanning_links(groups: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+def spanning_links(shelves: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
     """A stored table of few edges ``a``, ``b`` between labels, which connect just what all links between sets do."""
-    return _search(groups, percent, group_tokens, _spanning_edges, ["a", "b"])
+    return _search(shelves, percent, group_tokens, _spanning_edges, ["a", "b"])
 
 
-def all_links(groups: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """For groups without families, a stored table of each linked pair ``a`` < ``b``, with its two set sizes."""
-    return _search(groups, percent, group_tokens, _every_edge, ["a", "b", "n_shared", "n_union"])
+def all_links(shelves: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """For shelves without families, a stored table of each linked pair ``a`` < ``b``, with its two set sizes."""
+    return _search(shelves, percent, group_tokens, _every_edge, ["a", "b", "n_shared", "n_union"])
 
 
-def _search(groups: DataFrame, percent: int, group_tokens: int, report: Callable, columns: list[str]) -> DataFrame:
+def _search(shelves: DataFrame, percent: int, group_tokens: int, report: Callable, columns: list[str]) -> DataFrame:
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            opened = (_open_group(*(column.values for column in tile), percent) for tile in zip(*batch.columns))
+            opened = (_open_groups(*(column.values for column in tile), percent) for tile in zip(*batch.columns))
             edges = np.hstack([np.empty((len(columns), 0), np.int64), *(report(*found) for found in opened if found)])
             yield pa.record_batch(list(edges[:, edges[0] != edges[1]]), columns)
 
-    queries = store(_route_queries(groups, percent, group_tokens))
-    dealt, parts = _deal(queries, ["group"], "query_group", group_tokens)
-    batches = dealt.groupBy("group", "part").agg(*named(queries="flatten(collect_list(queries))"))
-    asked = store(queries.select("group").distinct().join(parts, "group", "left").fillna(1, "n_parts"))
-    targets = groups.join(asked, "group").withColumn("part", F.explode(F.expr("sequence(0, n_parts - 1)")))
-    tiles = batches.join(targets.hint("merge"), ["group", "part"]).select("queries", "token_union", "members")
-    edges = store(tiles.mapInArrow(search_tiles, ", ".join(f"{name} bigint" for name in columns)).distinct())
-    release(queries, parts, asked)
+    with temporary_tables() as spent:
+        routed, wanted = _route_queries(shelves, percent, group_tokens), "array_distinct(flatten(collect_list(wanted)))"
+        tiles = _tiles(routed, shelves, "node", group_tokens, wanted=wanted)
+        tiles = tiles.withColumn("groups", F.expr("filter(groups, g -> array_contains(wanted, g.group))"))
+        contents = named(token_union="array_distinct(flatten(groups.token_union))", members="flatten(groups.members)")
+        found = tiles.select("queries", *contents).mapInArrow(search_tiles, ", ".join(f"{c} bigint" for c in columns))
+        edges = store(found.distinct())
+        spent.remove(edges)
     return edges
 
 
+def _tiles(routed: DataFrame, shelves: DataFrame, by: str, limit: int, **gathered: str) -> DataFrame:
+    """Each shelf that is asked, beside a batch of about ``limit`` in ``weight`` of the ``queries`` routed to it."""
+    routed = store(routed)
+    dealt, parts = _deal(routed, ["shelf"], by, limit)
+    batches = dealt.groupBy("shelf", "part").agg(*named(queries="flatten(collect_list(queries))", **gathered))
+    asked = store(routed.select("shelf").distinct().join(parts, "shelf", "left").fillna(1, "n_parts"))
+    targets = shelves.join(asked, "shelf").withColumn("part", F.explode(F.expr("sequence(0, n_parts - 1)")))
+    return batches.join(targets.hint("merge"), ["shelf", "part"])
+
+
 def _weight(size: str, group_tokens: int) -> str:
     return f"greatest({size}, {group_tokens // GROUP_SETS})"
 
@@ -114,8 +137,28 @@ def _prefix(numerator: int, denominator: int) -> str:
     return f"slice(m.shingles, 1, int(greatest(size(m.shingles) - {needed} + 1, 0)))"
 
 
-def _route_queries(groups: DataFrame, percent: int, group_tokens: int) -> DataFrame:
-    """For each ``query_group`` and ``group``, the ``queries`` that the matrix sends from the one to the other.
+def _route_queries(shelves: DataFrame, percent: int, group_tokens: int) -> DataFrame:
+    """Each set, as ``queries``, for each ``shelf`` on which its sketch lets some groups qualify, the ``wanted``."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shelf, queries, groups in zip(*batch.columns):
+                nodes, wanted = qualifying_groups(queries.values, groups.values, percent)
+                if len(nodes):
+                    yield pa.record_batch({"shelf": pa.repeat(shelf, len(nodes)), "node": nodes, "wanted": wanted})
+
+    outlines = shelves.withColumn("groups", F.transform("groups", lambda g: g.dropFields("token_union", "members")))
+    sketches = _route_sketches(shelves.withColumn("members", F.flatten("groups.members")), percent, group_tokens)
+    tiles = _tiles(sketches, outlines, "query_shelf", SKETCH_SHRINKAGE * group_tokens)
+    passed = tiles.select("shelf", "queries", "groups").mapInArrow(bound, "shelf long, node long, wanted array<long>")
+
+    sets = shelves.select(F.inline(F.flatten("groups.members"))).hint("merge")
+    queries = named(queries="array(struct(label, size, shingles))", weight=_weight("size", group_tokens))
+    return store(passed).join(sets, "node").select("shelf", "node", "wanted", *queries)
+
+
+def _route_sketches(shelves: DataFrame, percent: int, group_tokens: int) -> DataFrame:
+    """For each ``query_shelf`` and ``shelf``, the sketches that the coarse matrix sends from the one to the other.
 
     Of two similar sets the larger is the query. The smaller then shares more of itself, and needs a shorter prefix.
     """
@@ -124,24 +167,42 @@ def _route_queries(groups: DataFrame, percent: int, group_tokens: int) -> DataFr
 
     def matrix(prefix: str, **summary: str) -> DataFrame:
         tokens = named(token=f"explode(array_distinct(flatten(transform(members, m -> {prefix}))))")
-        return groups.select("*", *named(**summary)).select("group", "family", *summary, *tokens)
+        return shelves.select("*", *named(**summary)).select("shelf", "family", *summary, *tokens)
 
     index = matrix(indexed, smallest="array_min(members.size)")
     probes = matrix(probing, reach=f"array_max(transform(members, m -> {largest_partner}))")
-    probes = probes.withColumnsRenamed({"group": "query_group", "family": "query_family"})
-    # Finding a token's families first, and their groups after, never lists the pairs of groups within a family.
-    met = probes.join(index.groupBy("token", "family").agg(*named(least="min(smallest)")), "token")
+    probes, index = _split_common_tokens(probes, index)
+    probes, keys = probes.withColumnsRenamed({"shelf": "query_shelf", "family": "query_family"}), ["token", "tile"]
+    # Finding a token's families first, and their shelves after, never lists the pairs of shelves within a family.
+    met = probes.join(index.groupBy(*keys, "family").agg(*named(least="min(smallest)")), keys)
     strangers = met.where(f"least <= reach AND (family = {NO_FAMILY} OR family != query_family)")
-    routes = strangers.join(index, ["token", "family"]).where("smallest <= reach")
-    routes = routes.groupBy("query_group", "group", "smallest").agg(*named(tokens="collect_set(token)"))
+    routes = strangers.join(index, [*keys, "family"]).where("smallest <= reach")
+    routes = routes.groupBy("query_shelf", "shelf", "smallest").agg(*named(tokens="collect_set(token)"))
 
-    senders = groups.select("members", *named(query_group="group")).hint("merge")
-    queries = f"filter(members, m -> smallest <= {largest_partner} AND arrays_overlap({probing}, tokens))"
-    routed = routes.join(senders, "query_group").select("query_group", "group", *named(queries=queries))
+    senders = shelves.select("members", *named(query_shelf="shelf")).hint("merge")
+    asking = f"filter(members, m -> smallest <= {largest_partner} AND arrays_overlap({probing}, tokens))"
+    queries = f"transform({asking}, m -> struct(m.node, m.size, size(m.shingles) AS n_common, m.sketch))"
+    routed = routes.join(senders, "query_shelf").select("query_shelf", "shelf", *named(queries=queries))
     weight = f"aggregate(queries, 0L, (n, m) -> n + {_weight('m.size', group_tokens)})"
     return routed.withColumn("weight", F.expr(weight))
 
 
+def _split_common_tokens(probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``tile``. A probe is in one row of its token's square, and an index entry in one column."""
+    sides = probes.selectExpr("token", "family", "1 AS asks").union(index.selectExpr("token", "family", "0"))
+    families = sides.groupBy("token", "family").agg(*named(asking="double(sum(asks))", asked="sum(1 - asks)"))
+    pairs = f"sum(asking) * sum(asked) - sum(IF(family = {NO_FAMILY}, 0, asking * asked))"
+    sized = named(side=f"ceil(sqrt(({pairs}) / {PAIRS_PER_TILE}))", n="bigint(sum(asking + asked))")
+    squares = store(families.groupBy("token").agg(*sized).where("side > 1"))
+
+    def spread(entries: DataFrame, tile: str) -> DataFrame:
+        placed = lookup(entries, squares.drop("n"), "token", key_counts=squares).fillna(1, "side")
+        lines = placed.select("*", *named(own="pmod(xxhash64(shelf), side)", other="explode(sequence(0L, side - 1))"))
+        return lines.select(*entries.columns, *named(tile=tile))
+
+    return spread(probes, "own * side + other"), spread(index, "other * side + own")
+
+
 class _Sets(NamedTuple):
     """Sets as a sparse matrix over the tokens of a group's union."""
 
@@ -166,7 +227,7 @@ class _Sets(NamedTuple):
         return matrix
 
 
-def _open_group(asking: pa.StructArray, token_union: pa.Array, group: pa.StructArray, percent: int) -> tuple | None:
+def _open_groups(asking: pa.StructArray, token_union: pa.Array, held: pa.StructArray, percent: int) -> tuple | None:
     """If the union lets any query pass: those queries, the members, their overlaps, and which of these are links."""
     union = np.sort(token_union.to_numpy())
     queries = _Sets.over(union, asking)
@@ -174,7 +235,7 @@ def _open_group(asking: pa.StructArray, token_union: pa.Array, group: pa.StructA
     if not qualifying.any():
         return None
 
-    queries, members = _Sets.over(union, asking.filter(qualifying)), _Sets.over(union, group)
+    queries, members = _Sets.over(union, asking.filter(qualifying)), _Sets.over(union, held)
     overlaps = np.zeros((len(queries.sizes), len(members.sizes)), np.int64)
     step = CELLS_PER_PRODUCT // sum(overlaps.shape)
     for start in range(0, len(union), step):

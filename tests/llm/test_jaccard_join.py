@@ -48,6 +48,7 @@ def tangled_texts(rng):
 def test_components_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, percent, group_tokens, relayed):
     if relayed:
         monkeypatch.setattr(blocks, "MAX_DIRECT_SHARDS", 1)
+        monkeypatch.setattr(token_groups, "PAIRS_PER_TILE", 4)
     rows = with_odd_rows(tangled_texts(random.Random(width)))
     docs = docs_frame(spark, rows)
     found = similarity_components(docs, width, percent, block_bytes=30_000, group_tokens=group_tokens)
@@ -85,6 +86,23 @@ def test_crowds_of_copies_common_passages_and_forms_cause_next_to_no_comparisons
     assert n_queries[0] < 100
 
 
+@pytest.mark.parametrize("n_pages", [1000, 4000])
+def test_pages_of_stock_passages_are_ruled_out_before_their_sets_travel(spark, monkeypatch, n_pages):
+    rng, route_queries, n_shipped = random.Random(5), token_groups._route_queries, []
+    passages = [prose(rng, 40) for _ in range(60)]
+    choices = {frozenset(rng.sample(range(60), 6)) for _ in range(n_pages)}
+    pages = [" ".join(passages[i] for i in rng.sample(sorted(choice), 6)) for choice in choices]
+
+    def count_queries(*arguments):
+        routed = route_queries(*arguments)
+        n_shipped.append(routed.selectExpr("explode(queries)").count())
+        return routed
+
+    monkeypatch.setattr(token_groups, "_route_queries", count_queries)
+    assert similarity_components(docs_frame(spark, list(enumerate(pages)))).where("component_size > 1").isEmpty()
+    assert n_shipped[0] < n_pages / 20
+
+
 def test_one_row_of_each_component_stays(spark):
     rng = random.Random(4)
     long, other = prose(rng, 100_000), prose(rng, 40)
