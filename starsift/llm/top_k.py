@@ -1,32 +1,49 @@
 """Exact top-k inner-product search by the threshold algorithm (Fagin, Lotem and Naor, 2003).
 
-Candidates are dealt into shards and queries into blocks, both of bounded size, and each block visits each shard. There
-the candidates are sorted along every dimension. A query reads each list from the end that its own sign favours, and
-scores the rows that it meets. The values at the depth reached bound the score of every row not yet met, and the query
-stops once that bound cannot beat its k-th result. Spark then merges the best k of each shard.
+Candidates are dealt once into shards, from the longest vectors to the shortest, and each shard is stored sorted along
+every dimension. Blocks of queries of bounded size are then broadcast to the shards, which never move again. A query
+reads each list from the end that its own sign favours, and scores the rows that it meets. The values at the depth
+reached bound the score of every row not yet met, and the query stops once that bound cannot beat its k-th result.
+
+Shards are visited in rounds of growing size. A query enters each round with its k-th score so far, so it leaves later
+shards early, or never opens them.
 
 How early a query stops depends on the data: soon if norms or components vary much, and late if vectors are spread
 evenly over many dimensions. The result is exact either way.
 """
 
+import io
 import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
-from starsift.llm.arrays import places_within
+from starsift.llm.arrays import find, places_within
 from starsift.llm.rows import store
-from starsift.operators.ranking import top_per_group
+from starsift.operators.ranking import rank_all, top_per_group
+from starsift.session import run_together
+from starsift.sources.scratch import release, temporary_tables
+from starsift.sources.tables import empty_table
 
 NEIGHBORS = 5
 SCALE = 256
 
 SHARD_ROWS = 16_384
-BLOCK_ROWS = 16_384
+
+# A block of queries is broadcast, and so has a bound on its rows and on its 8-byte components.
+BLOCK_ROWS = 65_536
+MAX_BLOCK_COMPONENTS = 2**22
+
+# The first round has a shard for each core, and each later one this many times the shards so far.
+ROUND_GROWTH = 16
+
+HITS_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 
 # Queries that walk the lists together, and how deep they go first. The depth then doubles.
 QUERIES_PER_WALK = 128
@@ -58,59 +75,111 @@ def top_inner_products(
     Both tables are as ``quantize`` makes them; other columns are ignored. Ties go to the smaller id, and a query never
     finds its own id. A shorter vector counts as padded with zeros. Scores beyond 64 bits stop at that range's ends.
     Each repeated candidate row is a candidate. A repeated query id is searched once, with its greatest vector.
+    Without queries or without candidates there are no rows.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    blocks, n_blocks = deal_vectors(queries.groupBy("vec_id").agg(*named(vector="max(vector)")), "block", block_rows)
-    shards, n_shards = deal_vectors(candidates, "shard", shard_rows)
-    # A tile is little data and much work, so the number of tasks must not follow the bytes.
-    n_tasks = min(n_shards * n_blocks, 100 * max(n_shards, n_blocks))
-
-    def tiles(rows: DataFrame, other: str, n_other: int) -> GroupedData:
-        copies = rows.withColumn(other, F.expr(f"explode(sequence(0, {n_other - 1}))"))
-        return copies.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
-
-    def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if asking.num_rows and shard.num_rows:
-            shard = shard.sort_by("vec_id")
-            width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, shard))
-            lists = SortedLists(shard["vec_id"].to_numpy(), _matrix(shard, width))
-            ids, wanted = asking["vec_id"].to_numpy(), _matrix(asking, width)
-            walks = [slice(start, start + QUERIES_PER_WALK) for start in range(0, len(ids), QUERIES_PER_WALK)]
-            found += [lists.search(ids[walk], wanted[walk], k) for walk in walks]
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-    asking, searched = tiles(blocks, "shard", n_shards), tiles(shards, "block", n_blocks)
-    hits = asking.cogroup(searched).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    best = top_per_group(hits, "query_id", [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    index = VectorIndex(candidates, shard_rows)
+    best = index.search(queries, k, block_rows)
+    release(index.shards)
+    return best
+
+
+class VectorIndex:
+    """The sorted lists of all candidates as a stored table of ``shards``, for any number of searches.
+
+    The accumulator ``n_scored`` counts the pairs of query and candidate that the searches have scored.
+    """
+
+    def __init__(self, candidates: DataFrame, shard_rows: int = SHARD_ROWS):
+        def sort(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("vec_id")
+            lists = SortedLists(rows["vec_id"].to_numpy(), _matrix(rows))
+            return pa.table({"shard": rows["shard"][:1], "lists": [lists.to_bytes()]})
+
+        with temporary_tables() as spent:
+            dealt, self.n_shards = deal_vectors(candidates, "shard", shard_rows)
+            self.shards = store(dealt.groupBy("shard").applyInArrow(sort, "shard int, lists binary"))
+            spent.remove(self.shards)
+        self.n_scored = candidates.sparkSession.sparkContext.accumulator(0)
+
+    def search(self, queries: DataFrame, k: int = NEIGHBORS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+        """The result of ``top_inner_products``, stored."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        distinct = store(queries.groupBy("vec_id").agg(*named(vector="max(vector)")))
+        n_queries, width = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
+        n_blocks = math.ceil(max(n_queries / block_rows, n_queries * width / MAX_BLOCK_COMPONENTS, 1))
+        blocks = [distinct.where(f"pmod(xxhash64(vec_id), {n_blocks}) = {block}") for block in range(n_blocks)]
+        found = run_together(queries.sparkSession, [partial(self._search_block, block, k) for block in blocks])
+        release(distinct)
+        return reduce(DataFrame.union, found).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+    def _search_block(self, block: DataFrame, k: int) -> DataFrame:
+        context, asking, n_scored = block.sparkSession.sparkContext, block.toArrow(), self.n_scored
+        ids, floors = asking["vec_id"].to_numpy(), np.full(asking.num_rows, LOWEST)
+        vectors = context.broadcast(_matrix(asking))
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lists in (SortedLists.from_bytes(shard.as_py()) for batch in batches for shard in batch["lists"]):
+                for walk in (slice(start, start + QUERIES_PER_WALK) for start in range(0, len(ids), QUERIES_PER_WALK)):
+                    found = lists.search(ids[walk], vectors.value[walk], k, floors[walk])
+                    yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
+                n_scored.add(lists.n_scored)
+
+        best, start, stop = empty_table(block.sparkSession, HITS_SCHEMA), 0, context.defaultParallelism
+        while True:
+            shards = self.shards.where(f"shard >= {start} AND shard < {stop}")
+            hits = shards.mapInArrow(visit, HITS_SCHEMA).union(best.drop("place"))
+            previous, best = best, store(top_per_group(hits, "query_id", [F.desc("score"), "vec_id"], k))
+            release(previous)
+            if stop >= self.n_shards:
+                vectors.destroy()
+                return best
+            kth = best.where(f"place = {k}").toArrow()
+            floors[find(kth["query_id"].to_numpy(), ids)] = kth["score"].to_numpy()
+            start, stop = stop, ROUND_GROWTH * stop
 
 
 def deal_vectors(vectors: DataFrame, part: str, rows_per_part: int) -> tuple[DataFrame, int]:
-    """The vectors with the number of their ``part``, and how many parts there are.
+    """The vectors with the number of their ``part``, from the longest to the shortest, and how many parts there are.
 
-    Rows are dealt by a stored position, so an id that fills much of the table is spread, and a retry deals alike.
+    Ties go by a stored position, so a row that fills much of the table is spread, and a retry deals alike.
     """
-    numbered = store(vectors.select("vec_id", "vector", *named(position="monotonically_increasing_id()")))
-    n_parts = math.ceil(numbered.count() / rows_per_part) or 1
-    return numbered.withColumn(part, F.expr(f"int(pmod(xxhash64(position), {n_parts}))")).drop("position"), n_parts
+    keys = named(norm="aggregate(vector, 0D, (sum, x) -> sum + x * double(x))", copy="monotonically_increasing_id()")
+    numbered = store(vectors.select("vec_id", "vector", *keys))
+    ranked = rank_all(numbered, [F.desc("norm"), "vec_id", "copy"])
+    dealt = ranked.select("vec_id", "vector", F.expr(f"int((place - 1) DIV {rows_per_part})").alias(part))
+    return dealt, math.ceil(numbered.count() / rows_per_part) or 1
 
 
 class SortedLists:
     """The rows of a shard, which come in the order of their ids, sorted along each dimension."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, ascending: np.ndarray | None = None):
         self.ids, self.vectors = ids, vectors
-        self.ascending = np.argsort(vectors, axis=0)
+        self.ascending = np.argsort(vectors, axis=0) if ascending is None else ascending
+        self.longest = np.linalg.norm(vectors, axis=1).max()
         self.n_scored = 0
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """The query ids, candidate ids and scores of the best ``k`` rows for each query."""
+    def to_bytes(self) -> bytes:
+        """The arrays, each in the narrowest type that holds it."""
+        component = np.min_scalar_type(min(self.vectors.min(initial=0), ~self.vectors.max(initial=0)))
+        content, order = io.BytesIO(), self.ascending.astype(np.min_scalar_type(len(self.ids)))
+        np.savez(content, ids=self.ids, vectors=self.vectors.astype(component), ascending=order)
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "SortedLists":
+        return cls(**np.load(io.BytesIO(content)))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: ArrayLike = LOWEST) -> np.ndarray:
+        """The query ids, candidate ids and scores of the best ``k`` rows for each query that reach its floor."""
+        width, floors = self.vectors.shape[1], np.broadcast_to(floors, len(queries))
+        queries = np.pad(queries, ((0, 0), (0, width)))[:, :width]
+        hopeful = np.linalg.norm(queries, axis=1) * self.longest * (1 + 1e-9) >= floors
         n, dimensions = len(self.ids), np.arange(queries.shape[1])
         ascending, descending = self.ascending, self.ascending[::-1]
         best_scores, best_rows = np.full((len(queries), k), LOWEST), np.full((len(queries), k), n)
-        active, seen, depth = np.arange(len(queries)), np.zeros(n, bool), 0
+        active, seen, depth = np.flatnonzero(hopeful), np.zeros(n, bool), 0
         while len(active):
             walking, read = queries[active], slice(depth, max(2 * depth, FIRST_DEPTH))
             # The order of the ids is one more list. It bounds the ids of the rows not yet met, which settles ties.
@@ -129,8 +198,9 @@ class SortedLists:
             frontier = np.hstack([self.vectors[order[depth], dimensions] for order in (descending, ascending)])
             bounds = inner_products(np.hstack([np.maximum(walking, 0), np.minimum(walking, 0)]), frontier[None])[:, 0]
             kth_score, kth_row = best_scores[active, -1], best_rows[active, -1]
-            active = active[(bounds > kth_score) | ((bounds == kth_score) & (kth_row > depth))]
-        asked, place = np.nonzero(best_rows < n)
+            may_improve = (bounds > kth_score) | ((bounds == kth_score) & (kth_row > depth))
+            active = active[may_improve & (bounds >= floors[active])]
+        asked, place = np.nonzero((best_rows < n) & (best_scores >= floors[:, None]))
         return np.array([query_ids[asked], self.ids[best_rows[asked, place]], best_scores[asked, place]])
 
 
@@ -158,8 +228,9 @@ def _merge(
     return all_scores[chosen].reshape(n_queries, k), all_rows[chosen].reshape(n_queries, k)
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
+def _matrix(rows: pa.Table) -> np.ndarray:
     vectors = rows["vector"].combine_chunks()
-    matrix = np.zeros((rows.num_rows, width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((rows.num_rows, lengths.max(initial=0)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix

@@ -5,9 +5,10 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm.top_k import HIGHEST, LOWEST, SortedLists, deal_vectors, quantize, top_inner_products
+from starsift.llm import top_k
+from starsift.llm.top_k import HIGHEST, LOWEST, SortedLists, VectorIndex, deal_vectors, quantize, top_inner_products
 from tests.llm.corpora import docs_frame
-from tests.support import rows_of
+from tests.support import frame, plan_of, rows_of
 
 COMPONENTS = st.integers(-3, 3) | st.sampled_from([2**31 + 1, -(2**40), HIGHEST])
 VECTORS = st.lists(st.tuples(COMPONENTS, st.integers(-3, 3)), min_size=1, max_size=120)
@@ -59,3 +60,19 @@ def test_an_id_that_fills_a_third_of_the_table_is_spread_over_all_shards(spark):
 
     found = top_inner_products(vectors.where("vec_id % 100 = 1"), vectors, shard_rows=150)
     assert rows_of(found) == sorted(by_brute_force([row for row in rows if row[0] % 100 == 1], rows, 5))
+
+
+def test_candidates_are_shuffled_for_no_block_and_later_shards_start_from_the_kth_score(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    matrix = (100 * rng.normal(size=(6000, 24)) * rng.lognormal(size=(6000, 1))).astype(np.int64)
+    rows = list(enumerate(matrix.tolist()))
+    vectors = frame(spark, rows, "vec_id bigint, vector array<bigint>")
+    index = VectorIndex(vectors, shard_rows=300 // spark.sparkContext.defaultParallelism + 1)
+
+    plans, store = [], top_k.store
+    monkeypatch.setattr(top_k, "store", lambda table: plans.append(plan_of(table)) or store(table))
+    found = index.search(vectors.where("vec_id % 100 = 0"), block_rows=10)
+    assert rows_of(found) == sorted(by_brute_force(rows[::100], rows, 5))
+    below_the_search = [plan.partition("MapInArrow")[2] for plan in plans if "lists" in plan]
+    assert len(below_the_search) >= 12 and not any("Exchange" in plan for plan in below_the_search)
+    assert index.n_scored.value < 0.15 * 60 * 6000
