@@ -27,12 +27,12 @@ class BloomFilter:
         places, masks = self._locate(hashes)
         return (self.words[places] & masks) == masks
 
-    def folded(self, max_fill: float, max_bytes: int) -> np.ndarray:
-        """The words of a one-shard filter, halved while few bits are set or they are too large. No key is lost."""
+    def folded(self, max_fill: float) -> np.ndarray:
+        """The words of a one-shard filter, halved while few bits are set. No key is lost."""
         words = self.words
         while len(words) > 1:
             halved = np.bitwise_or(*np.split(words, 2))
-            if words.nbytes <= max_bytes and np.bitwise_count(halved).mean() > 64 * max_fill:
+            if np.bitwise_count(halved).mean() > 64 * max_fill:
                 break
             words = halved
         return words

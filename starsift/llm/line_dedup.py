@@ -5,13 +5,14 @@ a hash that the once-seen filter already holds goes into the twice-seen filter.
 suspects are shuffled, to be counted exactly and to have their first occurrence chosen. A false suspicion costs time
 and changes no result.
 
-While the confirmed keys fit a fixed number of bytes, they are broadcast and no text is shuffled. Beyond that, each
-document is joined with the numbers of the lines that it loses.
+The filters are built and stored in shards whose number grows with the corpus, so false suspicions stay as rare at any
+size. While the twice-seen filter and the confirmed keys fit a fixed number of bytes, they are broadcast and no text is
+shuffled. Beyond that, blocks of texts probe the shards where they lie, and are joined with the lines that they lose.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import named
 from starsift.llm.arrays import (
+    CHUNK_BYTES,
     as_bytes,
     bounds_of,
     cells_of,
@@ -31,9 +33,10 @@ from starsift.llm.arrays import (
     texts_of,
     unpack,
 )
+from starsift.llm.blocks import ANSWERS_SCHEMA, Shards, answers_to, deal_into_blocks
 from starsift.llm.bloom import BloomFilter
 from starsift.llm.rows import ROW_KEY, carry_keyed, keyed_texts, store
-from starsift.operators.joins import equi_join, lookup
+from starsift.operators.joins import lookup
 from starsift.sources.scratch import release
 
 MIN_DOCUMENTS = 10
@@ -46,7 +49,7 @@ MAX_FILTER_BYTES = 128 * 2**20
 DIGEST_BYTES = 32
 MAX_BROADCAST_KEYS = 2_000_000
 
-SUSPECTS_SCHEMA = "doc_id bigint, text_hash bigint, digest binary, numbers array<int>"
+SUSPECTS_SCHEMA = "doc_id bigint, text_hash bigint, digest binary, line_hash bigint, numbers array<int>"
 
 
 def dedup_lines(
@@ -65,16 +68,16 @@ def dedup_lines(
 
     A null or empty text is one blank line, and stays as it is. Each row counts as a document, also if it repeats
     another or has a null ``doc_id``, and counts once however often it holds a key. Input columns named like the two
-    counts are replaced; all others pass through.
+    counts are replaced; all others pass through. An empty table stays empty. A very long text is cleaned whole, and its
+    task needs some ten times its size in memory.
 
     Args:
         min_documents: a key found in at least this many documents loses its lines in all of them.
         keep_first: spare each key's first line in the document with the smallest id, null being last. Rows that are
             equal in id and text get the same result.
         lines_per_shard: the filters are built in shards of about this many lines, so that no task holds them whole.
-        max_filter_bytes: the twice-seen filter is folded to at most this size before it is broadcast. One byte per
-            line of the corpus is ample; with less, more lines are suspected.
-        max_broadcast_keys: up to this many confirmed keys are broadcast, at 32 bytes each, unless lines are spared.
+        max_filter_bytes: the twice-seen filter is broadcast up to this size, and probed in the cluster beyond it.
+        max_broadcast_keys: up to this many confirmed keys are broadcast, at 40 bytes each, unless lines are spared.
     """
     _check_threshold(min_documents)
     suspects = suspected_repeats(docs, lines_per_shard, max_filter_bytes)
@@ -95,13 +98,46 @@ def suspected_repeats(
 ) -> DataFrame:
     """A stored table with a row for each document and suspected key: the key's ``digest`` and its line ``numbers``."""
     texts = keyed_texts(docs)
-    twice_seen = _twice_seen_shards(texts.select("text"), lines_per_shard, max_filter_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(twice_seen)
-    suspects = store(texts.mapInArrow(lambda batches: _suspects(batches, BloomFilter(shared.value)), SUSPECTS_SCHEMA))
+    twice_seen, n_shards = _twice_seen_shards(texts.select("text"), lines_per_shard)
+    fits = (twice_seen.selectExpr("sum(length(words))").first()[0] or 0) <= max_filter_bytes
+    suspects = (_probe_broadcast if fits else _probe_in_cluster)(texts, twice_seen, n_shards)
+    release(twice_seen)
+    return suspects
+
+
+def _probe_broadcast(texts: DataFrame, twice_seen: DataFrame, n_shards: int) -> DataFrame:
+    filled = dict(twice_seen.collect())
+    words = [np.frombuffer(filled.get(shard, bytes(8)), np.uint64) for shard in range(n_shards)]
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole_filter = BloomFilter(shared.value)
+        for rows in text_chunks(batches):
+            yield from _suspects(rows, whole_filter.might_contain).to_batches()
+
+    suspects = store(texts.mapInArrow(probe, SUSPECTS_SCHEMA))
     shared.unpersist()
     return suspects
 
 
+def _probe_in_cluster(texts: DataFrame, twice_seen: DataFrame, n_shards: int) -> DataFrame:
+    """A block asks for each of its distinct hashes once, so a line that fills the corpus is no hotter than others."""
+    blocks, _ = deal_into_blocks(texts, CHUNK_BYTES)
+    shards = Shards(n_shards, lambda hashes: shard_of(hashes, n_shards), np.uint64, bool, counted=False)
+
+    def probe(cells: pa.Table, own: pa.Table) -> pa.Table:
+        shard = BloomFilter([unpack(own["words"], np.uint64)])
+        return answers_to(cells, np.uint64, shard.might_contain(unpack(cells["keys"], np.uint64)))
+
+    def answer(questions: DataFrame) -> DataFrame:
+        return questions.groupBy("shard").cogroup(twice_seen.groupBy("shard")).applyInArrow(probe, ANSWERS_SCHEMA)
+
+    answers = shards.ask(blocks, lambda rows: hash_strings(_line_keys(rows)[0]), answer)
+    suspects = store(shards.finish(blocks, answers, _suspects, SUSPECTS_SCHEMA))
+    release(blocks)
+    return suspects
+
+
 def _check_threshold(min_documents: int) -> None:
     if min_documents < 2:
         raise ValueError("a line repeats only if it is found in at least 2 documents")
@@ -113,22 +149,24 @@ def _mark_common_lines(
     """Each ``row`` with the numbers of its ``dropped`` lines, or null. Releases ``suspects``."""
     holder = "named_struct('no_id', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
     first_holder = named(first_holder=f"min({holder})") if keep_first else []
-    counts = suspects.groupBy("digest").agg(*named(n_documents="count(*)"), *first_holder)
+    counts = suspects.groupBy("digest", "line_hash").agg(*named(n_documents="count(*)"), *first_holder)
     common = store(counts.where(f"n_documents >= {min_documents}"))
     if not keep_first and common.count() <= max_broadcast_keys:
-        digests = np.sort(unpack(common.select("digest").toArrow()["digest"], f"S{DIGEST_BYTES}"))
+        keys = common.toArrow()
+        listed = np.sort(keys["line_hash"].to_numpy()), np.sort(unpack(keys["digest"], f"S{DIGEST_BYTES}"))
         release(suspects, common)
-        shared = rows.sparkSession.sparkContext.broadcast(digests)
-        find_lines = F.arrow_udf(lambda texts: _lines_among(texts, shared.value), "array<int>")
+        shared = rows.sparkSession.sparkContext.broadcast(listed)
+        find_lines = F.arrow_udf(lambda texts: _lines_among(texts, *shared.value), "array<int>")
         return rows.select("row", find_lines("row.text").alias("dropped"))
 
-    doomed = lookup(suspects, common, "digest", "inner")
+    doomed = lookup(suspects, common.drop("line_hash"), "digest", "inner")
     if keep_first:
         spared = f"IF({holder} <=> first_holder, slice(numbers, 2, size(numbers)), numbers)"
         doomed = doomed.withColumn("numbers", F.expr(spared))
-    drops = store(doomed.groupBy(*ROW_KEY).agg(*named(dropped="flatten(collect_set(numbers))")))
+    per_row = named(dropped="flatten(collect_set(numbers))", n="count(*) DIV size(collect_set(numbers))")
+    drops = store(doomed.groupBy(*ROW_KEY).agg(*per_row))
     release(suspects, common)
-    return equi_join(rows, drops, ROW_KEY, "left", null_safe=True)
+    return lookup(rows, drops.drop("n"), ROW_KEY, null_safe=True, key_counts=drops)
 
 
 def _rewrite(marked: DataFrame) -> DataFrame:
@@ -140,11 +178,14 @@ def _rewrite(marked: DataFrame) -> DataFrame:
     )
 
 
-def _twice_seen_shards(texts: DataFrame, lines_per_shard: int, max_bytes: int) -> list[np.ndarray]:
-    """Tasks send each shard of the filters its updates as packed hashes, far less than a whole filter from each."""
+def _twice_seen_shards(texts: DataFrame, lines_per_shard: int) -> tuple[DataFrame, int]:
+    """A stored table of the ``words`` of each ``shard`` of the twice-seen filter, and the number of shards.
+
+    Tasks send each shard of the filters its updates as packed hashes, far less than a whole filter from each.
+    """
     updates = store(texts.mapInArrow(_hash_lines, "hashes array<bigint>"))
     n_lines = updates.selectExpr("coalesce(sum(size(hashes)), 0)").first()[0]
-    n_shards = max(min(math.ceil(n_lines / lines_per_shard), max_bytes // 8), 1)
+    n_shards = math.ceil(n_lines / lines_per_shard) or 1
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,13 +199,12 @@ def _twice_seen_shards(texts: DataFrame, lines_per_shard: int, max_bytes: int) -
             keys, counts = np.unique(portion, return_counts=True)
             twice.add(keys[(counts > 1) | once.might_contain(keys)])
             once.add(keys)
-        words = twice.folded(MAX_FILTER_FILL, max_bytes // n_shards)
-        return pa.table({"shard": cells["shard"][:1], "words": [words.tobytes()]})
+        return pa.table({"shard": cells["shard"][:1], "words": [twice.folded(MAX_FILTER_FILL).tobytes()]})
 
     cells = updates.mapInArrow(route, "shard int, hashes binary")
-    filled = dict(cells.groupBy("shard").applyInArrow(fill, "shard int, words binary").collect())
+    filled = store(cells.groupBy("shard").applyInArrow(fill, "shard int, words binary"))
     release(updates)
-    return [np.frombuffer(filled.get(shard, bytes(8)), np.uint64) for shard in range(n_shards)]
+    return filled, n_shards
 
 
 def _line_keys(rows: pa.Table) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
@@ -185,30 +225,37 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hashes": pa.ListArray.from_arrays(bounds, hashes)})
 
 
-def _suspects(batches: Iterator[pa.RecordBatch], twice_seen: BloomFilter) -> Iterator[pa.RecordBatch]:
-    for rows in text_chunks(batches):
-        keys, owners, numbers = _line_keys(rows)
-        suspected = twice_seen.might_contain(hash_strings(keys))
-        encoded = keys.filter(suspected).dictionary_encode()
-        digests = pa.array(_digests(encoded.dictionary), pa.binary())
-        lines = pa.table({"owner": owners[suspected], "key": encoded.indices, "n": numbers[suspected].astype(np.int32)})
-        held = lines.group_by(["owner", "key"], use_threads=False).aggregate([("n", "list")])
-        found = rows.select(ROW_KEY).take(held["owner"]).append_column("digest", digests.take(held["key"]))
-        yield from found.append_column("numbers", held["n_list"]).to_batches()
+def _suspects(rows: pa.Table, seen_twice: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    keys, owners, numbers = _line_keys(rows)
+    suspected = seen_twice(hash_strings(keys))
+    encoded = keys.filter(suspected).dictionary_encode()
+    digests, hashes = pa.array(_digests(encoded.dictionary), pa.binary()), hash_strings(encoded.dictionary)
+    lines = pa.table({"owner": owners[suspected], "key": encoded.indices, "n": numbers[suspected].astype(np.int32)})
+    held = lines.group_by(["owner", "key"], use_threads=False).aggregate([("n", "list")])
+    found = rows.select(ROW_KEY).take(held["owner"]).append_column("digest", digests.take(held["key"]))
+    found = found.append_column("line_hash", pc.take(hashes.view(np.int64), held["key"]))
+    return found.append_column("numbers", held["n_list"])
 
 
-def _lines_among(texts: pa.Array, digests: np.ndarray) -> pa.Array:
-    """For each text, the numbers of the lines whose key has one of the sorted ``digests``; null if there are none."""
+def _lines_among(texts: pa.Array, hashes: np.ndarray, digests: np.ndarray) -> pa.Array:
+    """For each text, the numbers of the lines whose key has one of the sorted ``digests``; null if there are none.
+
+    Only a key with one of the sorted ``hashes`` is digested at all.
+    """
     found = [pa.array([], pa.list_(pa.int32()))]
     for rows in text_chunks([pa.record_batch({"text": texts})]):
         keys, owners, numbers = _line_keys(rows)
-        own = np.array(_digests(keys), digests.dtype)
-        listed = digests.searchsorted(own) < digests.searchsorted(own, "right")
+        suspected = np.flatnonzero(_is_among(hash_strings(keys).view(np.int64), hashes))
+        listed = suspected[_is_among(np.array(_digests(keys.take(suspected)), digests.dtype), digests)]
         counts = np.bincount(owners[listed], minlength=rows.num_rows)
         numbers = numbers[listed].astype(np.int32)
         found.append(pa.ListArray.from_arrays(bounds_of(counts), numbers, mask=pa.array(counts == 0)))
     return pa.concat_arrays(found)
 
 
+def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.searchsorted(values) < ordered.searchsorted(values, "right")
+
+
 def _digests(keys: pa.StringArray) -> list[bytes]:
     return [hashlib.sha256(key).digest() for key in as_bytes(keys)]

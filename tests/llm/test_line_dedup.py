@@ -2,8 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from starsift.llm import line_dedup
+from starsift.llm.arrays import hash_strings
 from starsift.llm.bloom import BloomFilter
 from starsift.llm.line_dedup import dedup_lines, suspected_repeats
 from tests.llm.corpora import CLASHING_NAMES, docs_frame, lowered, prose, with_odd_rows
@@ -38,19 +41,28 @@ def test_the_first_occurrence_can_be_spared(spark, no_broadcast):
     assert rows_of(cleaned.select("doc_id", "text")) == [(None, ""), (5, "A\nc"), (7, "d"), (9, "b")]
 
 
-def test_few_lines_but_the_repeated_ones_are_suspected(spark):
-    docs = spark.range(20_000).selectExpr("id AS doc_id", r"concat('own ', id, '\npair ', id DIV 2) AS text")
-    suspects = suspected_repeats(docs, lines_per_shard=9000)
+@pytest.mark.parametrize("n_docs, max_filter_bytes", [(20_000, 2**20), (20_000, 1000), (200_000, 1000)])
+def test_few_lines_but_the_repeated_ones_are_suspected_however_little_is_broadcast(spark, n_docs, max_filter_bytes):
+    docs = spark.range(n_docs).selectExpr("id AS doc_id", r"concat('own ', id, '\npair ', id DIV 2) AS text")
+    suspects = suspected_repeats(docs, 9000, max_filter_bytes)
     suspected = dict(suspects.selectExpr("numbers[0] n").groupBy("n").count().collect())
-    assert suspected[1] == 20_000
-    assert suspected.get(0, 0) < 400
+    assert suspected[1] == n_docs
+    assert suspected.get(0, 0) < 0.02 * n_docs
+
+
+def test_the_last_pass_digests_only_lines_with_a_common_hash(monkeypatch):
+    common, digests, digested = pa.array(["menu"]), line_dedup._digests, []
+    listed = hash_strings(common).view(np.int64), np.array(digests(common), "S32")
+    monkeypatch.setattr(line_dedup, "_digests", lambda keys: digested.extend(keys.to_pylist()) or digests(keys))
+    assert line_dedup._lines_among(pa.array(["a\n Menu\nb", "c", None]), *listed).to_pylist() == [[1], None, None]
+    assert digested == ["menu"]
 
 
 def test_a_folded_filter_forgets_nothing():
     added, others = np.random.default_rng(1).integers(2**64, size=(2, 5000), dtype=np.uint64)
     roomy = BloomFilter.empty(2**20)
     roomy.add(added)
-    folded = BloomFilter([roomy.folded(max_fill=0.3, max_bytes=2**20)])
+    folded = BloomFilter([roomy.folded(max_fill=0.3)])
     assert folded.words.nbytes < roomy.words.nbytes / 8
     assert folded.might_contain(added).all()
     assert folded.might_contain(others).mean() < 0.02
