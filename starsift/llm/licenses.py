@@ -1,12 +1,13 @@
 """Finding license notices by an exact set-containment join of text blocks with templates.
 
-Texts are cut into overlapping blocks of words. A block matches a template if it holds enough of the template's
-distinct words. Words are ordered by how many blocks of the whole corpus hold them, and then three filters leave few
-pairs to verify (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008):
-
-- length: the block must hold as many template words as a match needs;
-- prefix: block and template must share one of their rarest words;
-- position: the words shared so far, and those that still follow on both sides, must be enough.
+Texts are cut into overlapping blocks of words. The tokens of a block or a template are its distinct runs of three
+words, so word order counts, and a block matches a template if it holds enough of its tokens. Tokens are ordered by how
+many blocks of the whole corpus hold them, and then three filters leave few pairs to verify (Xiao et al., "Efficient
+similarity joins for near duplicate detection", 2008):
+
+- length: the block must hold as many template tokens as a match needs;
+- prefix: block and template must share one of their rarest tokens;
+- position: the tokens shared so far, and those that still follow on both sides, must be enough.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,36 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import bigints, named
-from starsift.llm.arrays import as_bytes, bounds_of, run_starts, split_words, text_chunks, texts_of
+from starsift.llm.arrays import as_bytes, bounds_of, find, run_starts, split_words, text_chunks, texts_of
+from starsift.llm.license_notices import PHRASES, TEMPLATES
 from starsift.llm.rows import store
 
-# Phrases that name a license wherever their words stand in a row, and their labels.
-PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-
-# Labels, and the wording that the licenses' own notices use.
-TEMPLATES = (
-    ("agpl", "under the GNU Affero General Public License"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "SPDX-License-Identifier: Apache-2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by", "licensed under Creative Commons Attribution License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "licensed under Creative Commons Attribution-NonCommercial License"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-sa", "licensed under Creative Commons Attribution-ShareAlike License"),
-    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("gpl", "under the GNU General Public License"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
-    ("lgpl", "under the GNU Lesser General Public License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-)
-
-CONTAINMENT_PERCENT = 90
+TOKEN_WORDS = 3
+
+# One changed word costs up to three tokens, which a template of fourteen words can afford.
+CONTAINMENT_PERCENT = 75
 
 # A block starts every so many words and is twice as long, so a notice up to this length lies whole in some block.
 MIN_STRIDE = 24
@@ -56,15 +35,18 @@ MIN_STRIDE = 24
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
 _SCAN_SCHEMA = """doc_id bigint, n_words bigint, phrases array<struct<label: string, start: bigint>>,
-    blocks array<array<int>>"""
+    blocks array<struct<block: int, tokens: array<int>>>"""
 
 
 class LicenseScan:
     """One pass over the whole texts of ``docs``, from which ``matches`` and ``summary`` are derived.
 
     A null or empty text has no words. Every row is a document, also if it repeats another or has a null id. Other
-    columns than ``doc_id`` and ``text`` are ignored. Templates and phrases are arguments, and so small enough to
-    broadcast; each needs a word.
+    columns than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows. A very long text is scanned
+    whole, and its task needs some ten times its size in memory. Templates and phrases are arguments, and so small
+    enough to broadcast; a phrase needs a word, and a template the ``width`` words of a token.
+
+    A label says that a license is named, not that it applies: the scan does not understand a denial.
     """
 
     def __init__(
@@ -73,21 +55,26 @@ class LicenseScan:
         templates: Sequence[tuple[str, str]] = TEMPLATES,
         phrases: Mapping[str, str] = PHRASES,
         percent: int = CONTAINMENT_PERCENT,
+        width: int = TOKEN_WORDS,
     ):
         words, counts = _split(pa.array([*(text for _, text in templates), *phrases], pa.string()))
-        if not templates or not counts.all() or not 0 < percent <= 100:
-            raise ValueError("templates and phrases need words, and the containment must be from 1 to 100 percent")
+        if not templates or not counts.all() or not 0 < width <= counts[: len(templates)].min():
+            raise ValueError("templates and phrases need words, and a template as many as a token has")
         encoded = words.dictionary_encode()
-        vocabulary, tokens = encoded.dictionary, np.split(encoded.indices.to_numpy(), bounds_of(counts)[1:-1])
+        vocabulary, spelled = encoded.dictionary, np.split(encoded.indices.to_numpy(), bounds_of(counts)[1:-1])
+        if not 0 < percent <= 100 or len(vocabulary) ** width >= 2**63:
+            raise ValueError("the containment must be from 1 to 100 percent, and a token must fit 63 bits")
+        runs = [_runs(own, np.arange(len(own) - width + 1), width, len(vocabulary)) for own in spelled]
+        tokens = np.unique(np.concatenate(runs[: len(templates)]))
         self.stride = stride = max(MIN_STRIDE, int(counts[: len(templates)].max()))
         self._percent = percent
-        self._n_tokens = len(vocabulary)
-        self._templates = [(label, set(own.tolist())) for (label, _), own in zip(templates, tokens)]
-        patterns = list(zip(phrases.values(), tokens[len(templates) :]))
+        self._n_tokens = len(tokens)
+        self._templates = [(label, set(find(own, tokens).tolist())) for (label, _), own in zip(templates, runs)]
+        patterns = list(zip(phrases.values(), spelled[len(templates) :]))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in text_chunks(batches):
-                yield from _scan(rows, vocabulary, patterns, stride).to_batches()
+                yield from _scan(rows, vocabulary, patterns, tokens, width, stride).to_batches()
 
         scanned = docs.select(*named(doc_id="bigint(doc_id)", text="string(text)")).mapInArrow(scan, _SCAN_SCHEMA)
         self._scanned = store(scanned.withColumn("row_id", F.monotonically_increasing_id()))
@@ -99,21 +86,22 @@ class LicenseScan:
     def summary(self) -> DataFrame:
         """Per document: ``n_words``, the label and start of its ``phrases``, all its ``labels`` and its ``score``.
 
-        The score is the best containment among its matches, or 0. A match adds no label if another one in its block
-        covers the same words and more: a CC BY-NC notice is not also CC BY.
+        The score is the best containment among its matches, or 0. A match adds no label if a better one, in its block
+        or one that overlaps it, covers the same tokens: a CC BY-NC-ND notice is not also CC BY-NC.
         """
-        found = self._join().groupBy("row_id", "first_word")
-        found = found.agg(*named(found="collect_list(struct(label, shared))", score="max(containment)"))
-        outdone = "exists(found, b -> size(b.shared) > size(a.shared) AND size(array_except(a.shared, b.shared)) = 0)"
-        labels = f"flatten(collect_set(filter(found, a -> NOT {outdone}).label))"
-        verdicts = found.groupBy("row_id").agg(*named(matched=labels, score="max(score)"))
+        nearby = "PARTITION BY row_id ORDER BY block RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+        rivals = named(rivals=f"collect_list(struct(shared, containment)) OVER ({nearby})")
+        found = self._join().select("row_id", "label", "shared", "containment", *rivals)
+        better = "size(r.shared) > size(shared) OR r.containment > containment"
+        standing = found.where(f"NOT exists(rivals, r -> ({better}) AND size(array_except(shared, r.shared)) = 0)")
+        verdicts = standing.groupBy("row_id").agg(*named(matched="collect_set(label)", score="max(containment)"))
         all_labels = "sort_array(array_union(phrases.label, coalesce(matched, array())))"
         joined = self._scanned.join(verdicts, "row_id", "left")
         return joined.select("doc_id", "n_words", "phrases", *named(labels=all_labels, score="coalesce(score, 0)"))
 
     def _join(self) -> DataFrame:
-        blocks = self._scanned.select("row_id", "doc_id", F.posexplode("blocks").alias("block", "tokens"))
-        occurrences = self._scanned.select(F.explode(F.flatten("blocks")).alias("token"))
+        blocks = self._scanned.select("row_id", "doc_id", F.inline("blocks"))
+        occurrences = self._scanned.select(F.explode(F.flatten("blocks.tokens")).alias("token"))
         frequency = dict(occurrences.groupBy("token").count().collect())
         by_rarity = sorted(range(self._n_tokens), key=lambda token: frequency.get(token, 0))
         ranks = np.argsort(by_rarity).tolist()
@@ -147,29 +135,46 @@ def _split(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return split_words(spaced.view(pa.string()))
 
 
-def _scan(rows: pa.Table, vocabulary: pa.Array, patterns: list[tuple[str, np.ndarray]], stride: int) -> pa.Table:
-    """Keep of each text what can take part in a match: the words that some template or phrase has, as numbers."""
+def _runs(words: np.ndarray, starts: np.ndarray, width: int, n_known: int) -> np.ndarray:
+    """The run of ``width`` words from each start as one number, or -1 if it has a word that is not known."""
+    digits = words[starts[:, None] + np.arange(width)].astype(np.int64)
+    return np.where((digits >= 0).all(axis=1), digits @ n_known ** np.arange(width), -1)
+
+
+def _scan(
+    rows: pa.Table, vocabulary: pa.Array, patterns: list[tuple], tokens: np.ndarray, width: int, stride: int
+) -> pa.Table:
+    """Keep of each text what can take part in a match: its phrases, and the tokens that some template has."""
     words, n_words = _split(texts_of(rows))
-    tokens, bounds = pc.index_in(words, vocabulary).fill_null(-1).to_numpy(), bounds_of(n_words)
-    known = np.flatnonzero(tokens >= 0)
+    words, bounds = pc.index_in(words, vocabulary).fill_null(-1).to_numpy(), bounds_of(n_words)
+    known = np.flatnonzero(words >= 0)
     owners = np.searchsorted(bounds, known, "right") - 1
     places = known - bounds[owners]
 
     phrases = [[] for _ in n_words]
     for label, pattern in patterns:
         starts = np.flatnonzero(places + len(pattern) <= n_words[owners])
-        for step, token in enumerate(pattern):
-            starts = starts[tokens[known[starts] + step] == token]
+        for step, word in enumerate(pattern):
+            starts = starts[words[known[starts] + step] == word]
         for owner, place in zip(owners[starts], places[starts]):
             phrases[owner].append((label, place))
-
-    first_blocks = bounds_of(np.maximum((n_words - 1) // stride, 1))
-    later = first_blocks[owners] + places // stride
-    in_blocks = [np.minimum(later, first_blocks[owners + 1] - 1), np.maximum(later - 1, first_blocks[owners])]
-    entries = np.sort(np.concatenate([block * len(vocabulary) + tokens[known] for block in in_blocks]))
-    blocks, held = np.divmod(entries[run_starts(entries)], len(vocabulary))
-    sets = pa.ListArray.from_arrays(bounds_of(np.bincount(blocks, minlength=first_blocks[-1])), held.astype(np.int32))
-
     phrases = pa.array(phrases, pa.list_(pa.struct({"label": pa.string(), "start": pa.int64()})))
-    columns = [rows["doc_id"], n_words, phrases, pa.ListArray.from_arrays(first_blocks, sets)]
-    return pa.table(columns, ["doc_id", "n_words", "phrases", "blocks"])
+
+    starts = np.flatnonzero(places + width <= n_words[owners])
+    numbers = find(_runs(words, known[starts], width, len(vocabulary)), tokens)
+    starts, n_blocks = starts[numbers >= 0], np.maximum((n_words - 1) // stride, 1)
+    blocks = _blocks(owners[starts], places[starts] // stride, numbers[numbers >= 0], n_blocks)
+    return pa.table([rows["doc_id"], n_words, phrases, blocks], ["doc_id", "n_words", "phrases", "blocks"])
+
+
+def _blocks(owners: np.ndarray, strides: np.ndarray, tokens: np.ndarray, n_blocks: np.ndarray) -> pa.ListArray:
+    """For each text, the blocks that have tokens. A token is in the two blocks that hold its first word's stride."""
+    firsts = bounds_of(n_blocks)
+    homes = np.clip([strides, strides - 1], 0, n_blocks[owners] - 1) + firsts[owners]
+    entries = np.sort(homes << 32 | tokens, axis=None)
+    blocks, held = np.divmod(entries[run_starts(entries)], 2**32)
+    blocks, sizes = np.unique(blocks, return_counts=True)
+    bounds = np.searchsorted(blocks, firsts)
+    numbers = (blocks - np.repeat(firsts[:-1], np.diff(bounds))).astype(np.int32)
+    sets = pa.ListArray.from_arrays(bounds_of(sizes), held.astype(np.int32))
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([numbers, sets], ["block", "tokens"]))

@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+from starsift.llm.license_notices import GNU_NAMES, GNU_NOTICE, PHRASES, TEMPLATES
 from starsift.llm.licenses import LicenseScan
-from tests.llm.corpora import docs_frame, lowered, prose, with_odd_rows
+from starsift.llm.queries import license_labels
+from tests.llm.corpora import docs_frame, lowered, prose, read_rows, with_odd_rows
 from tests.support import rows_of
 
 
@@ -13,21 +15,25 @@ def tokens(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
 
 
-@pytest.mark.parametrize("percent", [60, 100])
-def test_the_filters_lose_no_block_that_meets_a_template(spark, percent):
+def runs(words, width):
+    return list(zip(*(words[step:] for step in range(width))))
+
+
+@pytest.mark.parametrize("percent, width, n_kinds", [(60, 1, 80), (100, 1, 80), (75, 3, 4)])
+def test_the_filters_lose_no_block_that_meets_a_template(spark, percent, width, n_kinds):
     rng = random.Random(percent)
-    vocabulary, weights = [f"w{i}" for i in range(80)], [1 / (i + 3) for i in range(80)]
-    templates = [(f"t{i}", " ".join(rng.choices(vocabulary, weights, k=rng.randint(1, 14)))) for i in range(12)]
+    vocabulary, weights = [f"w{i}" for i in range(n_kinds)], [1 / (i + 3) for i in range(n_kinds)]
+    templates = [(f"t{i}", " ".join(rng.choices(vocabulary, weights, k=rng.randint(width, 14)))) for i in range(12)]
     rows = with_odd_rows([", ".join(rng.choices(vocabulary, weights, k=rng.randint(1, 150))) for _ in range(60)])
-    scan = LicenseScan(docs_frame(spark, rows), templates, percent=percent)
+    scan = LicenseScan(docs_frame(spark, rows), templates, percent=percent, width=width)
 
     expected = Counter()
     for doc_id, text in rows:
         words = tokens(text)
         for start in range(0, max(len(words) - scan.stride, 1), scan.stride):
             for number, (label, template) in enumerate(templates):
-                wanted = set(tokens(template))
-                shared = len(wanted.intersection(words[start : start + 2 * scan.stride]))
+                wanted = set(runs(tokens(template), width))
+                shared = len(wanted.intersection(runs(words, width)[start : start + 2 * scan.stride]))
                 if 100 * shared >= percent * len(wanted):
                     expected[doc_id, start, number, label, shared / len(wanted)] += 1
     assert len(expected) > 50
@@ -41,7 +47,7 @@ def test_notices_are_labelled_wherever_and_however_they_stand(spark):
         None: ([], 0),
         filler + " Licensed under\nCC BY-NC 4.0.": (["cc-by-nc"], 1),
         "LICENSED UNDER CC-BY 4.0": (["cc-by"], 1),
-        misquoted: (["bsd"], 12 / 13),
+        misquoted: (["bsd"], 9 / 12),
         "the apache_license, or an MIT license": (["apache", "mit"], 0),
         "a permit license, mité license and mit": ([], 0),
         "license to drive": ([], 0),
@@ -52,6 +58,58 @@ def test_notices_are_labelled_wherever_and_however_they_stand(spark):
     assert sorted(found) == sorted([*enumerate(expected.values()), (2, (["cc-by"], 1))])
 
 
+def phrases_in(text):
+    words, spelled = tokens(text), {tuple(phrase.split()): label for phrase, label in PHRASES.items()}
+    return sorted((at, spelled[run]) for n in (2, 3) for at, run in enumerate(runs(words, n)) if run in spelled)
+
+
+def labels_of(spark, texts):
+    summary = LicenseScan(docs_frame(spark, list(enumerate(texts)))).summary()
+    return dict(zip(texts, (",".join(row.labels) for row in summary.orderBy("doc_id").collect())))
+
+
+def test_near_misses_get_their_own_label_or_none(spark):
+    expected = {
+        "Licensed under CC BY-ND 4.0": "cc-by-nd",
+        "Licensed under a Creative Commons Attribution-NoDerivatives License": "cc-by-nd",
+        "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+        "Licensed under CC BY-NC 3.0, and enlarged by 4.0 percent": "cc-by-nc",
+        "Creative Commons Attribution-Non-Commercial 2.5 licence": "cc-by-nc",
+        "Creative Commons Attribution-Noncommercial-Share Alike 3.0 United States License": "cc-by-nc-sa",
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa",
+        "SPDX-License-Identifier: GPL-3.0-only": "gpl",
+        "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl",
+        "SPDX-License-Identifier: MIT AND GPL-2.0-or-later": "gpl,mit",
+        "SPDX-License-Identifier: LicenseRef-Proprietary": "",
+        "This program " + GNU_NOTICE.format(GNU_NAMES["gpl"]): "gpl",
+        "This program " + GNU_NOTICE.format(GNU_NAMES["agpl"]): "agpl,gpl",
+        "This Source Code Form is subject to the terms of the Example Proprietary License": "",
+        "The MIT lab released a study of drivers under 21 who lost a license.": "",
+        "Under the license, the Apache helicopter version 2.0 is licensed for export.": "",
+        "Creative people in the commons give attribution under a license. Send a cc by mail by 4.0 pm.": "",
+    }
+    assert labels_of(spark, list(expected)) == expected
+
+
+def test_each_template_gives_its_own_label_alone_wherever_the_blocks_cut_it(spark):
+    cut_anywhere = [("cc-by-nc-nd", "CC BY-NC-ND 4.0"), *(found for found in TEMPLATES if len(found[1]) > 90)]
+    cases = [*TEMPLATES, *((label, "x " * n + text + " y" * 99) for label, text in cut_anywhere for n in range(99))]
+    expected = {text: ",".join(sorted({label, *dict(phrases_in(text)).values()})) for label, text in cases}
+    assert labels_of(spark, list(expected)) == expected
+
+
+@pytest.mark.parametrize("corpus", ["data_dir", "awkward_corpus"])
+def test_phrases_are_found_where_plain_reading_finds_them(spark, request, corpus):
+    def expected(doc):
+        places = dict(phrases_in(doc["text"]))
+        ends = min(places, default=None), max(places, default=None)
+        return doc["doc_id"], len(tokens(doc["text"])), len(places), *ends, ",".join(sorted(set(places.values())))
+
+    folder = request.getfixturevalue(corpus)
+    assert [row[:6] for row in rows_of(license_labels(spark, folder))] == sorted(map(expected, read_rows(folder)))
+
+
 def test_a_template_needs_words(spark):
     with pytest.raises(ValueError, match="need words"):
         LicenseScan(docs_frame(spark, []), [("none", "...")])
