@@ -96,7 +96,10 @@ def mix_sources(
     size: str = WORD_COUNT,
     seed: int = 0,
 ) -> DataFrame:
-    """The mix itself: each row of ``docs``, with its columns unchanged, as often as it is drawn. Empty stays empty."""
+    """The mix itself: each row of ``docs``, with its columns unchanged, as often as it is drawn. Empty stays empty.
+
+    A null text has size 0. A very long one is counted and taken whole, so it can carry its source past its target.
+    """
     sized = with_sizes(docs, size)
     drawn = draw_copies(sized, plan_mix(sized, weights, budget, max_epochs), seed)
     return drawn.selectExpr("row", "explode(array_repeat(0, int(n_copies)))").select("row.*")

@@ -39,7 +39,10 @@ RUN_COLUMNS = ("length", "first", "stop", "per_sequence", "first_sequence", "fir
 
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer_file: str | None = None) -> DataFrame:
-    """The pieces of all documents as ``tokenize`` defines them, with their ``sequence_id`` and ``offset``."""
+    """The pieces of all documents as ``tokenize`` defines them, with their ``sequence_id`` and ``offset``.
+
+    A very long text fills whole sequences, and its rest is packed like any piece. An empty table gives no rows.
+    """
     return place_pieces(tokenize(docs, capacity, tokenizer_file), capacity)
 
 

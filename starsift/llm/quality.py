@@ -97,7 +97,8 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Each input ``row`` as a struct, with its ``doc_id``, its ``stratum`` and the counts in ``signals``.
 
     A null text has no words. ``n_dup_lines`` counts lines with a word that equal an earlier line, and
-    ``n_repeat_words`` the words inside 3-word windows that occur twice or more. Nothing is shuffled.
+    ``n_repeat_words`` the words inside 3-word windows that occur twice or more. Nothing is shuffled. A very long text
+    is measured whole, in n log n steps and some twenty times its size in memory. An empty table gives no rows.
     """
     rows = carry(docs, doc_id="doc_id", stratum=quoted(stratum), text="string(text)")
     # A generator keeps later filters from being rewritten to compute the signals once per field.
@@ -155,7 +156,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The rows of ``docs``, unchanged, that pass the default rules as calibrated on their labelled part.
 
-    No text is shuffled, however many labels there are.
+    No text is shuffled, however many labels there are. Null and empty texts go, and an empty table stays empty.
     """
     cutoffs = calibrate(measure(_possibly_labelled(docs, labels), stratum), labels)
     return judge(measure(docs, stratum), cutoffs).where("kept").select("row.*")

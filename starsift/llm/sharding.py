@@ -44,6 +44,7 @@ def assign_shards(
 
     By default equal texts are a group, null being equal to empty. A group of any size is sorted and numbered by many
     tasks. Repeated rows and null ids each get a slot. Columns with the two new names are replaced; others pass through.
+    A very long text is never cut, and may have a shard to itself. An empty table stays empty.
 
     Args:
         group: SQL for the key of the groups. Null is a key, and comes first.

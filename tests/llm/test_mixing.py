@@ -2,9 +2,11 @@ import re
 from collections import Counter
 
 import pytest
+import xxhash
 
 from starsift.llm.mixing import mix_sources, plan_mix, set_targets, with_sizes
-from tests.llm.corpora import docs_frame
+from starsift.llm.queries import source_mix
+from tests.llm.corpora import docs_frame, read_rows, words_of
 from tests.support import frame, plan_of, rows_of
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -48,3 +50,31 @@ def test_given_weights_repeat_odd_rows_unchanged(spark):
     mixed = mix_sources(docs, weights, budget=5, max_epochs=3)
     assert mixed.dtypes == docs.dtypes
     assert Counter(row[:3] for row in mixed.collect()) == Counter(wanted * 3)
+
+
+def mix_by_brute_force(docs):
+    totals = Counter()
+    for doc in docs:
+        totals[doc["source"]] += len(words_of(doc["text"]))
+    ordered = sorted(totals, key=lambda source: (source is None, source))
+    weights, targets = {source: (5, 2, 1)[i % 3] for i, source in enumerate(ordered)}, {}
+    while weights:
+        share = (1.5 * totals.total() - sum(targets.values())) / sum(weights.values())
+        full = {source: 2 * totals[source] for source in weights if share * weights[source] > 2 * totals[source]}
+        targets |= full or {source: share * weight for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    for doc in docs:
+        doc_id, source, size, hashed = doc["doc_id"], doc["source"], len(words_of(doc["text"])), 42
+        # Spark hashes one value after another, each seeded with the hash so far, and skips nulls.
+        name = [] if source is None else [source.encode()]
+        for value in (bytes(4), doc_id.to_bytes(8, "little"), *name, size.to_bytes(8, "little")):
+            hashed = xxhash.xxh64_intdigest(value, hashed)
+        whole, fraction = divmod(targets[source] / (totals[source] or 1), 1)
+        n_copies = int(whole) + ((hashed >> 11) / 2**53 < fraction)
+        yield doc_id, size, totals[source], pytest.approx(targets[source]), size * n_copies, n_copies
+
+
+@pytest.mark.parametrize("corpus", ["data_dir", "awkward_corpus"])
+def test_every_target_and_every_draw_equals_plain_python(spark, request, corpus):
+    folder = request.getfixturevalue(corpus)
+    assert rows_of(source_mix(spark, folder)) == sorted(mix_by_brute_force(read_rows(folder)))

@@ -3,10 +3,11 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
-from starsift.llm.quality import Rule, binomial_cdf, calibrate, judge, keep_good, measure
+from starsift.llm.quality import N_RUNGS, RULES, Rule, binomial_cdf, calibrate, judge, keep_good, measure
 from tests.llm.corpora import docs_frame, prose, with_odd_rows, words_of
 from tests.support import frame, plan_of, rows_of
 
@@ -60,6 +61,37 @@ def test_each_stratum_gets_the_best_cutoff_that_its_labels_can_certify(spark):
     assert kept == {doc_id for doc_id, stratum, _, noise in rows if noise <= expected.get(stratum, math.inf)}
 
 
+def test_the_default_rules_keep_what_trying_every_setting_keeps(spark):
+    rng, ladders = random.Random(4), [rule.ladder() for rule in RULES]
+    flaws = [str, "{}#".format, "{}123".format, str.upper, lambda word: word * 4, lambda word: word[0], "\nx\n".format]
+
+    def spoiled(share):
+        flaw = rng.choice(flaws)
+        return " ".join(flaw(word) if rng.random() < share else word for word in prose(rng, 80).split(" "))
+
+    def measures(text):
+        n_words, n_chars, n_symbols, n_dup_lines, n_repeated = signals_by_brute_force(text)
+        characters, n_lines = "".join(words_of(text)), sum(bool(words_of(line)) for line in text.split("\n"))
+        kinds = sum(map(str.isupper, characters)) / n_chars, sum(not c.isalpha() for c in characters) / n_chars
+        sizes = n_chars / n_words, n_words / n_chars
+        return n_symbols / n_words, n_dup_lines / n_lines, n_repeated / n_words, *sizes, *kinds
+
+    docs = [(i, spoiled(rng.random() ** (40 if i % 3 else 1)), "en") for i in range(1500)]
+    measured = {i: found for i, text, _ in docs if (found := measures(text))[2] <= 0.5}
+    good, settings = {i for i in measured if i % 3}, []
+    for rung, skipped in product(range(N_RUNGS), range(-1, len(RULES))):
+        cutoffs = [math.inf if rule == skipped else ladder[rung] for rule, ladder in enumerate(ladders)]
+        rejected = {i for i, found in measured.items() if any(map(float.__gt__, found, cutoffs))}
+        k = len(rejected & good)
+        if k < 0.05 * len(good) and exact_cdf(k, len(good), Fraction(1, 20)) <= 0.05 / (len(RULES) + 1):
+            settings.append((k - len(rejected - good), k, rung, skipped, rejected))
+    assert 0 < len(settings) < N_RUNGS * (len(RULES) + 1)
+
+    labels = frame(spark, [(i, int(i % 3 > 0)) for i in range(1500)], "doc_id bigint, quality int")
+    kept = keep_good(docs_frame(spark, docs, "doc_id bigint, text string, lang string"), labels)
+    assert {row.doc_id for row in kept.collect()} == set(measured) - min(settings)[-1]
+
+
 def test_junk_goes_and_a_stratum_escapes_the_rule_that_does_not_suit_it(spark):
     rng = random.Random(3)
 
