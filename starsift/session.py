@@ -1,6 +1,7 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +23,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# By session and setting: the value from before, and then the one that each open ``settings`` block wants.
+_wishes: dict[tuple[str, str], dict[object, str | None]] = {}
+_wishes_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. No result depends on them, nor on the time zone."""
@@ -31,18 +36,35 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session until the block ends."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
+    """Change settings of the session until the block ends.
+
+    Blocks of several threads may overlap in any order. The newest one that is still open decides, and the last one to
+    end restores what the first one found.
+    """
+    session, block = spark._jsparkSession.sessionUUID(), object()
+
+    def apply_newest(name: str) -> None:
+        value = next(reversed(_wishes[session, name].values()))
+        if value is None:
+            spark.conf.unset(name)
+        else:
             spark.conf.set(name, value)
+
+    with _wishes_lock:
+        for name, value in values.items():
+            _wishes.setdefault((session, name), {None: spark.conf.get(name, None)})[block] = value
+    try:
+        with _wishes_lock:
+            for name in values:
+                apply_newest(name)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _wishes_lock:
+            for name in values:
+                del _wishes[session, name][block]
+                apply_newest(name)
+                if len(_wishes[session, name]) == 1:
+                    del _wishes[session, name]
 
 
 def parallelism(spark: SparkSession) -> int:
