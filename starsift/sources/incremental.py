@@ -92,16 +92,18 @@ class IncrementalTable:
 
     def _scan(self, folders: Sequence[str], partitions: Collection[int] | None = None) -> DataFrame:
         if self._partition_by:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in list_names(self._spark, folder)
-                if name.startswith("part=") and (partitions is None or int(name.removeprefix("part=")) in partitions)
-            ]
+            folders = [part for folder in folders for part in self._parts(folder, partitions)]
         if not folders:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
+    def _parts(self, folder: str, partitions: Collection[int] | None) -> list[str]:
+        """The wanted partitions of a folder. One that was written before the table had partitions is read whole."""
+        names = [name for name in list_names(self._spark, folder) if name.startswith("part=")]
+        if partitions is None or not names:
+            return [folder]
+        return [f"{folder}/{name}" for name in names if int(name.removeprefix("part=")) in partitions]
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*named(**self._merge))
 

@@ -20,6 +20,10 @@ ALLOWED_DELAY_SECONDS = 7 * SECONDS_PER_DAY
 
 WEEK_AND_MOVIE = ["week_start", "movie_id"]
 
+# Totals are filed by these numbers, so that a batch opens only the days or weeks that it revises.
+RATING_DAY_NUMBER = "unix_date(rating_day)"
+WEEK_NUMBER = "unix_date(week_start)"
+
 RUNNING_TOTALS = {"n": "sum(n)", "n_new": "sum(n_new)", "total": "sum(total)"}
 
 
@@ -63,6 +67,7 @@ class DailyRatings(FeedJob):
             "rating_day date, user_id bigint, n bigint, total double",
             ["rating_day", "user_id"],
             {"n": "sum(n)", "total": "sum(total)"},
+            partition_by=RATING_DAY_NUMBER,
         )
         # A day's count grows with every revision, so its row with the greatest count is the newest.
         self._days = IncrementalTable(
@@ -88,15 +93,15 @@ class DailyRatings(FeedJob):
         days, _, _ = run_together(
             self.spark,
             [
-                lambda: accepted.agg(F.collect_set("rating_day")).first()[0],
+                lambda: _distinct(accepted, RATING_DAY_NUMBER),
                 lambda: self._raters.add(rating_stats(accepted, "rating_day", "user_id").drop("avg_rating"), number),
                 lambda: self._rejected.add(batch.where("reason IS NOT NULL"), number),
             ],
         )
         if days:
-            revised = self._raters.read().where(F.col("rating_day").isin(days)).groupBy("rating_day")
+            revised = self._raters.read(partitions=days).where(F.expr(RATING_DAY_NUMBER).isin(days))
             figures = named(n="sum(n)", n_users="count(*)", avg_rating="sum(total) / sum(n)")
-            self._days.add(revised.agg(*figures), number)
+            self._days.add(revised.groupBy("rating_day").agg(*figures), number)
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -124,6 +129,7 @@ class WeeklyTopMovies(FeedJob):
             "week_start date, movie_id bigint, n bigint, total double",
             WEEK_AND_MOVIE,
             {"n": "sum(n)", "total": "sum(total)"},
+            partition_by=WEEK_NUMBER,
         )
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -131,7 +137,8 @@ class WeeklyTopMovies(FeedJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._totals.add(rating_stats(batch, *WEEK_AND_MOVIE).drop("avg_rating"), number)
-        changed = self._totals.read().join(batch.select(*WEEK_AND_MOVIE).distinct(), WEEK_AND_MOVIE, "left_semi")
+        totals = self._totals.read(partitions=_distinct(batch, WEEK_NUMBER))
+        changed = totals.join(batch.select(*WEEK_AND_MOVIE).distinct(), WEEK_AND_MOVIE, "left_semi")
         changed = changed.select(*WEEK_AND_MOVIE, "n", *named(avg_rating="total / n"))
         contenders = changed.unionByName(self._charts().drop("place")).groupBy(*WEEK_AND_MOVIE)
         newest = contenders.agg(*named(n="max(n)", avg_rating="max_by(avg_rating, n)"))
@@ -172,3 +179,8 @@ class LatestRatings(FeedJob):
     def result(self) -> DataFrame:
         current = ["latest.event_id", "latest.rating", "latest.ts"]
         return self._pairs.read().select(*PAIR, *current, *named(first_rating="earliest.rating"), "n_events")
+
+
+def _distinct(batch: DataFrame, number: str) -> set[int]:
+    """The days or weeks of a batch. Times have 32 bits, so there are under 50,000."""
+    return set(batch.selectExpr(f"collect_set({number})").first()[0])

@@ -116,3 +116,20 @@ def test_small_changes_are_merged_into_few_folders_without_rewriting_a_large_bas
     assert table.read(before=9).count() == 10_008
     assert len({path.partition("/rows/")[0] for path in table.read().inputFiles()}) == 3
     assert len(snapshots.list_versions(spark, f"{tmp_path}/base")) == 1
+
+
+def test_overlapping_changes_of_a_setting_hold_to_their_end_and_leave_nothing_behind(spark):
+    name = "spark.starsift.example"
+    first, second = settings(spark, {name: "on"}), settings(spark, {name: "on"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name, None) == "on"
+    assert spark.conf.get(name, None) is None
+
+
+def test_changes_from_before_a_table_was_partitioned_are_still_read(spark, tmp_path):
+    IncrementalTable(spark, str(tmp_path), "id bigint").add(spark.range(1, 2))
+    table = IncrementalTable(spark, str(tmp_path), "id bigint", partition_by="id")
+    table.add(spark.range(3))
+    assert rows_of(table.read(partitions={1})) == [(1,), (1,)]

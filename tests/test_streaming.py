@@ -19,7 +19,7 @@ from starsift.streaming.reconcile import ReconciledFeed
 from starsift.streaming.scoring import ErrorMonitor, ScoredEvents, UserEffects
 from starsift.streaming.statistics import DailyRatings, LatestRatings, MovieStats, WeeklyTopMovies
 from tests.datasets import DAY, FEED_START
-from tests.support import assert_same_table, frame, rows_of, run_sql
+from tests.support import assert_same_table, frame, movies_frame, rows_of, run_sql
 
 JOBS = {
     MovieStats: (["history"], streams_sql.MOVIE_STATS),
@@ -102,6 +102,27 @@ def test_a_batch_reads_the_seen_ids_of_its_own_days_alone(spark, tmp_path):
     assert ids_read == [[], [(0,), (3,)]]
 
 
+@pytest.mark.parametrize("job_type, table", [(DailyRatings, "daily_raters"), (WeeklyTopMovies, "weekly_totals")])
+def test_a_batch_opens_the_totals_of_its_own_days_or_weeks_alone(spark, tmp_path, job_type, table):
+    times = [FEED_START + timedelta(weeks=week) for week in (0, 1, 2, 3, 1)]
+    feed = frame(spark, [(i, i, 1, 4.0, int(time.timestamp()), time) for i, time in enumerate(times)], FEED_SCHEMA)
+    arguments = {name: movies_frame(spark, []) for name in JOBS[job_type][0]}
+    job, read, opened = job_type(spark, str(tmp_path / "output"), **arguments), IncrementalTable.read, []
+
+    def watched_read(stored, **options):
+        rows = read(stored, **options)
+        if files := [file for file in rows.inputFiles() if f"/{table}/" in file]:
+            opened.append(spark.read.parquet(*files).count())
+        return rows
+
+    with patch.object(IncrementalTable, "read", watched_read):
+        for delivery in (feed.where("event_id < 4"), feed.where("event_id = 4")):
+            land(delivery, tmp_path / "landing")
+            job.start(read_events(spark, str(tmp_path / "landing"))).awaitTermination()
+    assert opened == [4, 2]
+    assert rows_of(job.result().select("n")) == [(1,), (1,), (1,), (2,)]
+
+
 def test_each_event_is_judged_by_its_own_delay(spark, tmp_path):
     now = int(FEED_START.timestamp())
     limit = now - 7 * DAY
