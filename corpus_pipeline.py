@@ -23,31 +23,43 @@ from starsift.sources.scratch import temporary_tables
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, calibrated per language on the table ``labels``.
 
-    Null, empty and short texts go. Repeated rows get the same verdict, and a null language is a language.
+    Null, empty and short texts go. Repeated rows get the same verdict, and a null language is a language. A very long
+    text is judged whole, and an empty table stays empty.
     """
     return keep_good(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten rows or more share, and bring ``n_chars`` up to date.
+    """Remove the lines that ten rows or more share, and bring ``n_chars`` up to date if the table has that column.
 
-    Every row stays, even if it is left with an empty text. A null text stays null, and so does its length.
+    Every row stays, even if it is left with an empty text. A null text stays null, and so does its length. A very long
+    text is cleaned whole, and an empty table stays empty.
     """
-    return without_common_lines(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    cleaned = without_common_lines(docs)
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of exact or near copies. Rows without words all stay."""
+    """Keep one row, with the smallest id, of each group of exact or near copies.
+
+    Rows without words all stay. A very long text is compared whole, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row not at all, once or twice, so that sources near their weights. A null source is a source."""
+    """Take each row not at all, once or twice, so that sources near their weights.
+
+    A null source is a source. A very long text is taken whole or not at all, and an empty table stays empty.
+    """
     return mix_sources(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats too, and place each piece with its ids in a sequence. A null text is empty."""
+    """Tokenize every row, repeats too, and place each piece with its ids in a sequence.
+
+    A null text is empty. A very long text is cut into pieces of a sequence's length, and an empty table gives no rows.
+    """
     return pack_documents(docs)
 
 
