@@ -70,10 +70,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as WARC archives, with revisits for repeated payloads, and list what the reader finds there."""
-    folder = output_path(spark, "page-archives")
-    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    return warc.page_records(warc.read_archives(spark, folder)).drop("url", "html")
+    """Write all pages as WARC archives, with revisits for repeated payloads, and list what the reader finds there.
+
+    The reader's gaps are published beside that list, and a page that does not come back is an error.
+    """
+    pages, folder = read_corpus_table(spark, data_dir, "pages"), output_path(spark, "page-archives")
+    warc.write_archives(pages, folder)
+    audit = warc.audit_archives(spark, folder, output_path(spark, "page-archive-audit"), pages.count())
+    return audit.table("pages").drop("url")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,25 @@
 """Writing web pages as deduplicated WARC archives, and reading archives that may be damaged.
 
-Files are written by Spark's own writer, so they reach every store that Spark does, and a retried task leaves no
+Spark's own writer and readers move the bytes, so files reach every store that Spark does, and a retried task leaves no
 second copy. ``warc_records`` holds the format and the search for the next valid record.
 """
 
 import io
+import logging
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.expressions import named
+from starsift.llm.raw_files import MAX_LOADED_BYTES, RawFile, open_raw_files, read_raw_files
 from starsift.llm.rows import store
 from starsift.llm.warc_records import BLANK_LINE, GZIP_FORMAT, Gap, Record, format_record, salvage
 from starsift.operators.joins import lookup
@@ -28,9 +28,10 @@ from starsift.sources import files
 from starsift.sources.scratch import release
 from starsift.sources.snapshots import Snapshot, publish
 
+logger = logging.getLogger(__name__)
+
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 64 * 2**20
-MAX_LOADED_BYTES = 128 * 2**20
 
 PORTION_BYTES = 2**20
 COMPRESSION_LEVEL = 3
@@ -48,6 +49,13 @@ ENTRY_SCHEMA = pa.schema(
         "payload": pa.binary(),
     }
 )
+GAP_COLUMNS = ("file", "offset", "length", "damage", "payload")
+
+_IS_PAGE = "record_type IN ('response', 'revisit')"
+
+
+class MissingPages(RuntimeError):
+    """Archives do not hold as many pages as were written to them."""
 
 
 def write_archives(
@@ -65,6 +73,7 @@ def write_archives(
 
     Every row gets a record; repeats of a response's row are responses too. A null id is never revisited. A null url is
     written as empty, and white space and control characters in a url are percent-encoded. Other columns are ignored.
+    An empty table gives an empty archive. A very long page is written whole, and one over 1 GiB stops the job.
     """
     columns = named(page_id="bigint(page_id)", url="make_valid_utf8(url)", payload="binary(coalesce(html, ''))")
     rows = pages.select(*columns).withColumn("digest", F.sha2("payload", 256))
@@ -95,28 +104,35 @@ def read_archives(spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LO
     Both have their ``file``, ``offset`` and ``length``. A record has its ``fields``, its ``http_headers`` if any, and
     its ``payload``. A gap has the failed check as ``damage``, and the quarantined bytes as ``payload``.
 
-    Spark hands a task the files of up to ``max_loaded_bytes``. A larger one the task streams itself, record by record,
-    which takes a store that Arrow can open, such as HDFS, S3 or a shared disk. Empty files and folders give no rows.
+    Files of up to ``max_loaded_bytes`` are loaded whole. Of a larger one, whose name needs an extension, a task holds
+    only the current record or compressed member. A sound record over 1 GiB stops the job. Empty files and folders give
+    no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archives = (archive for batch in batches for archive in zip(batch["path"].to_pylist(), batch["content"]))
-        entries = (entry for file, content in archives for entry in _entries(file, content))
+        entries = (entry for file, content in open_raw_files(batches) for entry in _entries(file, content))
         for portion in _portions(((entry, len(entry["payload"]) + 1024) for entry in entries), 4 * PORTION_BYTES):
             yield pa.RecordBatch.from_pylist(portion, ENTRY_SCHEMA)
 
-    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    loaded = archives.where(F.col("length") <= max_loaded_bytes).selectExpr("_metadata.file_path AS path", "content")
-    streamed = archives.where(F.col("length") > max_loaded_bytes).selectExpr("_metadata.file_path", "binary(NULL)")
-    return loaded.union(streamed).mapInArrow(scan, from_arrow_schema(ENTRY_SCHEMA))
+    return read_raw_files(spark, path, max_loaded_bytes).mapInArrow(scan, from_arrow_schema(ENTRY_SCHEMA))
 
 
 def salvage_archives(spark: SparkSession, path: str, output: str) -> Snapshot:
     """Read the archives once, and publish the valid ``records`` and the ``quarantine`` of gaps under ``output``."""
     entries = store(read_archives(spark, path))
-    gaps = entries.where("damage IS NOT NULL").select("file", "offset", "length", "damage", "payload")
-    published = publish(spark, output, records=entries.where("damage IS NULL").drop("damage"), quarantine=gaps)
-    release(entries)
+    return _publish_with_gaps(entries, output, records=entries.where("damage IS NULL").drop("damage"))
+
+
+def audit_archives(spark: SparkSession, path: str, output: str, n_pages: int) -> Snapshot:
+    """Read back what ``write_archives`` made of ``n_pages`` rows, and publish ``pages`` and the ``quarantine``.
+
+    The first is ``page_records`` without the html. If it has any other number of rows, ``MissingPages`` is then raised.
+    """
+    kept = [*GAP_COLUMNS[:-1], *named(payload="IF(damage IS NULL, NULL, payload)")]
+    entries = store(read_archives(spark, path).select(*_page_columns(), *kept).drop("html"))
+    published = _publish_with_gaps(entries, output, pages=entries.where(_IS_PAGE).drop(*GAP_COLUMNS))
+    if (n_found := published.table("pages").count()) != n_pages:
+        raise MissingPages(f"{path} holds {n_found} of {n_pages} pages; see {published.location('quarantine')}")
     return published
 
 
@@ -124,20 +140,9 @@ def page_records(entries: DataFrame) -> DataFrame:
     """The records that ``write_archives`` made, by ``page_id``, with the size and SHA-256 of the full payload.
 
     These are measured for a response. A revisit states them, and has the page id of its response in ``refers_to``.
+    Gaps are no pages; ``salvage_archives`` and ``audit_archives`` keep account of them.
     """
-    stored = "fields['warc-type'] = 'response'"
-    stated_bytes = r"try_cast(regexp_extract(http_headers, r'(?im)^content-length: *(\d+)') AS bigint)"
-    return entries.where("fields['warc-type'] IN ('response', 'revisit')").select(
-        *named(
-            page_id=_page_id("warc-record-id"),
-            payload_bytes=f"IF({stored}, length(payload), {stated_bytes})",
-            payload_digest=f"IF({stored}, sha2(payload, 256), substring_index(fields['warc-payload-digest'], ':', -1))",
-            record_type="fields['warc-type']",
-            refers_to=_page_id("warc-refers-to"),
-            url="nullif(fields['warc-target-uri'], '')",
-            html=f"IF({stored}, string(payload), NULL)",
-        )
-    )
+    return entries.select(*_page_columns()).where(_IS_PAGE)
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
@@ -150,6 +155,31 @@ def restore_pages(records: DataFrame) -> DataFrame:
     return responses.unionByName(filled).select("page_id", "url", "html")
 
 
+def _publish_with_gaps(entries: DataFrame, output: str, **tables: DataFrame) -> Snapshot:
+    """Publish the tables with the gaps among the stored ``entries``, log those, and release the entries."""
+    gaps = entries.where("damage IS NOT NULL").select(*GAP_COLUMNS)
+    published = publish(entries.sparkSession, output, **tables, quarantine=gaps)
+    n_gaps, n_bytes = gaps.selectExpr("count(*)", "sum(length(payload))").first()
+    if n_gaps:
+        logger.warning("quarantined %d bytes in %d gaps: %s", n_bytes, n_gaps, published.location("quarantine"))
+    release(entries)
+    return published
+
+
+def _page_columns() -> list[Column]:
+    stored = "fields['warc-type'] = 'response'"
+    stated_bytes = r"try_cast(regexp_extract(http_headers, r'(?im)^content-length: *(\d+)') AS bigint)"
+    return named(
+        page_id=_page_id("warc-record-id"),
+        payload_bytes=f"IF({stored}, length(payload), {stated_bytes})",
+        payload_digest=f"IF({stored}, sha2(payload, 256), substring_index(fields['warc-payload-digest'], ':', -1))",
+        record_type="fields['warc-type']",
+        refers_to=_page_id("warc-refers-to"),
+        url="nullif(fields['warc-target-uri'], '')",
+        html=f"IF({stored}, string(payload), NULL)",
+    )
+
+
 def _page_id(field: str) -> str:
     return f"try_cast(regexp_extract(fields['{field}'], '^<urn:page:(-?[0-9]+):') AS bigint)"
 
@@ -192,17 +222,10 @@ def _portions(sized_items: Iterable[tuple[object, int]], limit: int) -> Iterator
         yield portion
 
 
-def _entries(file: str, content: pa.BinaryScalar) -> Iterator[dict]:
-    with _open(file, content) as archive:
-        for found in salvage(archive):
-            yield _entry(file, found)
-
-
-def _open(file: str, content: pa.BinaryScalar) -> BinaryIO:
-    if content.is_valid:
-        return io.BufferedReader(pa.BufferReader(content.as_buffer()), PORTION_BYTES)
-    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
-    return io.BufferedReader(file_system.open_input_file(path), 8 * PORTION_BYTES)
+def _entries(file: str, content: RawFile) -> Iterator[dict]:
+    for found in salvage(io.BufferedReader(content, 2**16)):
+        content.forget(found.start)
+        yield _entry(file, found)
 
 
 def _entry(file: str, found: Record | Gap) -> dict:

@@ -15,9 +15,10 @@ GZIP_FORMAT = 16 + zlib.MAX_WBITS
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
-# Anything longer counts as damage, and is quarantined. A long gap is reported in pieces.
-MAX_FIELD_BYTES = 2**24
+# A record is one value in a Spark row. A sound one that is longer than this is refused with an error.
 MAX_RECORD_BYTES = 2**30
+
+# A long gap is reported in pieces.
 MAX_GAP_BYTES = 2**24
 
 # A gzip member is inflated a page at a time. The inflater's state, some 40 KB, is kept for this many recent pages.
@@ -54,8 +55,13 @@ class Damage(ValueError):
     """A check has failed."""
 
 
+class OversizedRecord(OverflowError):
+    """A record is sound, but too large to be handed on."""
+
+
 def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     """A record with the given fields, and with the length and the digest of its block."""
+    _check_size(fields.get("WARC-Record-ID"), len(block))
     complete = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}"}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in complete.items()), f"Content-Length: {len(block)}"]
     return BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""])
@@ -66,9 +72,12 @@ def salvage(archive: BinaryIO, *, compressed: bool = True) -> Iterator[Record |
 
     After a failed check the search goes on at the next gzip signature or version line, until one starts a valid member
     or record. All that lies between is a gap. Damage inside a sound member is reported with that member's range. Only
-    one record and a few pages of its member are in memory at a time, so a member may have any size.
+    one record and a few pages of its member are inflated at a time, so a member may have any size.
+
+    A member that the end of the archive cuts short is a gap too. Its records whose own digests verify are recovered all
+    the same, with an empty range at its start. One that fails its checksum gives none, as no digest covers a header.
     """
-    signature = _MEMBER_OR_VERSION_LINE if compressed else _VERSION_LINE
+    signature, recovered = _MEMBER_OR_VERSION_LINE if compressed else _VERSION_LINE, set()
     size, position, gap_start, reason = archive.seek(0, io.SEEK_END), 0, 0, None
     while position < size:
         try:
@@ -78,9 +87,22 @@ def salvage(archive: BinaryIO, *, compressed: bool = True) -> Iterator[Record |
             else:
                 record = _parse_record(archive, position, size)
                 found, stop = [record], record.stop
+                # A member may hold its records uncompressed, where the search meets them again.
+                if recovered and _identity(record) in recovered:
+                    raise Damage("truncated gzip member")
+            if stop is None:
+                for record in filter(_is_verified, found):
+                    yield from _gaps(archive, gap_start, position, reason)
+                    yield record._replace(start=position, stop=position)
+                    gap_start, reason = position, None
+                    recovered.add(_identity(record))
+                raise Damage("truncated gzip member")
         except Damage as damage:
             reason = reason or str(damage)
-            position = _find(archive, signature, position + 1, size)
+            position = _find(archive, signature, position + 1, min(size, position + MAX_GAP_BYTES))
+            if position - gap_start >= MAX_GAP_BYTES:
+                yield from _gaps(archive, gap_start, position, reason)
+                gap_start = position
             continue
         yield from _gaps(archive, gap_start, position, reason)
         for entry in found:
@@ -89,6 +111,19 @@ def salvage(archive: BinaryIO, *, compressed: bool = True) -> Iterator[Record |
     yield from _gaps(archive, gap_start, size, reason)
 
 
+def _is_verified(entry: Record | Gap) -> bool:
+    return isinstance(entry, Record) and _split_digest(entry.fields.get("warc-block-digest", ""))[0] in DIGESTS
+
+
+def _identity(record: Record) -> int:
+    return hash(tuple(record.fields.items()))
+
+
+def _check_size(record_id: str | None, length: int) -> None:
+    if length > MAX_RECORD_BYTES:
+        raise OversizedRecord(f"record {record_id} has {length} bytes, and the limit is {MAX_RECORD_BYTES}")
+
+
 def _read(archive: BinaryIO, start: int, n_bytes: int) -> bytes:
     archive.seek(start)
     return archive.read(n_bytes)
@@ -108,20 +143,20 @@ def _gaps(archive: BinaryIO, start: int, stop: int, reason: str) -> Iterator[Gap
         yield Gap(position, position + len(content), reason, content)
 
 
-def _inflate(archive: BinaryIO, start: int) -> tuple[BinaryIO, int]:
+def _inflate(archive: BinaryIO, start: int) -> tuple[BinaryIO, int | None]:
     """The content and the end of the gzip member at ``start``, whose checksum and length zlib verifies.
 
-    Those come last, so a member of several pages is inflated once to verify it, and again while it is read.
+    Those come last, so a member of several pages is inflated once to verify it, and again while it is read. If the
+    archive ends first, the content is what there is, and the end is None.
     """
     inflater = zlib.decompressobj(GZIP_FORMAT)
     page, stop = _inflate_page(archive, start, inflater)
-    if inflater.eof:
-        return io.BytesIO(page), stop
     size = len(page)
-    while not inflater.eof:
+    while not inflater.eof and len(page) == PAGE_BYTES:
         page, stop = _inflate_page(archive, stop, inflater)
         size += len(page)
-    return io.BufferedReader(_LongMember(archive, start, size)), stop
+    content = io.BytesIO(page) if size == len(page) else io.BufferedReader(_LongMember(archive, start, size))
+    return content, stop if inflater.eof else None
 
 
 def _inflate_page(archive: BinaryIO, start: int, inflater: "zlib._Decompress") -> tuple[bytes, int]:
@@ -130,17 +165,17 @@ def _inflate_page(archive: BinaryIO, start: int, inflater: "zlib._Decompress") -
     archive.seek(start)
     while not inflater.eof and page.tell() < PAGE_BYTES:
         portion = archive.read(READ_STEP)
-        if not portion:
-            raise Damage("truncated gzip member")
         try:
-            page.write(inflater.decompress(portion, PAGE_BYTES - page.tell()))
+            n_inflated = page.write(inflater.decompress(portion, PAGE_BYTES - page.tell()))
         except zlib.error as error:
             raise Damage("corrupt gzip member") from error
+        if not portion and not n_inflated:
+            break
     return page.getvalue(), archive.tell() - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
 
 
 class _LongMember(io.RawIOBase):
-    """The content of a sound gzip member as a seekable file. Pages are inflated from the nearest bookmark before."""
+    """The content of a gzip member as a seekable file. Pages are inflated from the nearest bookmark before."""
 
     def __init__(self, archive: BinaryIO, start: int, size: int) -> None:
         self._archive, self._start, self._size, self._position = archive, start, size, 0
@@ -197,8 +232,7 @@ def _parse_record(archive: BinaryIO, start: int, size: int) -> Record:
     stop = block_start + length + len(BLANK_LINE)
     if stop > size or _read(archive, block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("block does not end at its stated length")
-    if length > MAX_RECORD_BYTES:
-        raise Damage("oversized record")
+    _check_size(fields["warc-record-id"], length)
     block = _read(archive, block_start, length)
     if not _digest_matches(fields.get("warc-block-digest", ""), block):
         raise Damage("block digest mismatch")
@@ -208,7 +242,7 @@ def _parse_record(archive: BinaryIO, start: int, size: int) -> Record:
 def _parse_fields(archive: BinaryIO) -> dict[str, str]:
     """The fields up to the blank line. A line that starts with white space continues the one before."""
     fields, name = {}, None
-    while (line := archive.readline(MAX_FIELD_BYTES)) != b"\r\n":
+    while (line := archive.readline(MAX_RECORD_BYTES)) != b"\r\n":
         field = _FIELD.fullmatch(line)
         if not field or not (field[1] or name):
             raise Damage("malformed header")
@@ -221,9 +255,13 @@ def _parse_fields(archive: BinaryIO) -> dict[str, str]:
     return fields
 
 
+def _split_digest(labelled: str) -> tuple[str, str]:
+    return labelled.lower().replace("-", "").partition(":")[::2]
+
+
 def _digest_matches(labelled: str, block: bytes) -> bool:
     """Digests are written in hex or in base 32. One that is absent, or of an unknown kind, can't fail."""
-    algorithm, _, stated = labelled.lower().replace("-", "").partition(":")
+    algorithm, stated = _split_digest(labelled)
     if algorithm not in DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()

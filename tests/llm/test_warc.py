@@ -4,17 +4,24 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import warc_records
+from starsift.llm import warc, warc_records
+from starsift.llm.queries import archived_pages
+from starsift.llm.raw_files import RawFile
 from starsift.llm.warc import page_records, read_archives, restore_pages, salvage_archives, write_archives
-from starsift.llm.warc_records import READ_STEP, Gap, Record, format_record, salvage
-from tests.llm.corpora import docs_frame
+from starsift.llm.warc_records import READ_STEP, Gap, OversizedRecord, Record, format_record, salvage
+from starsift.session import settings as session_settings
+from starsift.sources.outputs import latest_output
+from starsift.sources.snapshots import open_snapshot
+from tests.llm.corpora import docs_frame, read_rows
 from tests.support import rows_of
 
 PAGES_SCHEMA = "page_id bigint, url string, html string"
@@ -67,11 +74,35 @@ def test_other_writers_records_are_understood():
     assert found == [("two lines", b"body")] * 2
 
 
-def test_the_size_limit_applies_to_a_record_and_not_to_its_member(monkeypatch):
+def test_the_size_limit_applies_to_a_record_and_not_to_its_member_and_is_an_error(monkeypatch):
+    member = gzip.compress(b"".join(map(record, range(8))))
     monkeypatch.setattr(warc_records, "MAX_RECORD_BYTES", len(BLOCKS[6]))
-    *before, gap, last = salvage(io.BytesIO(gzip.compress(b"".join(map(record, [*range(8), 1])))))
-    assert [entry.block for entry in (*before, last)] == [*BLOCKS[:7], BLOCKS[1]]
-    assert (gap.reason, gap.content) == ("oversized record", record(7))
+    entries = salvage(io.BytesIO(member))
+    assert [next(entries).block for _ in range(7)] == BLOCKS[:7]
+    with pytest.raises(OversizedRecord, match="urn:test:7"):
+        next(entries)
+    with pytest.raises(OversizedRecord):
+        format_record({}, BLOCKS[7])
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_truncated_member_is_quarantined_and_gives_each_of_its_verified_records_once(level):
+    member = gzip.compress(b"".join(map(record, range(8))), level)
+    for size in range(20, len(member), 7):
+        archive, n_inflated = b"junk" + member[:size], len(zlib.decompressobj(31).decompress(member[:size]))
+        n_whole = sum(end <= n_inflated for end in accumulate(len(record(i)) for i in range(8)))
+        entries = list(salvage(io.BytesIO(archive)))
+        assert [entry.block for entry in entries if isinstance(entry, Record)] == BLOCKS[:n_whole]
+        assert b"".join(entry.content for entry in entries if isinstance(entry, Gap)) == archive
+
+
+def test_a_long_file_with_a_long_gap_is_read_in_little_memory(monkeypatch):
+    monkeypatch.setattr(warc_records, "MAX_GAP_BYTES", 50_000)
+    archive = (gzip.compress(record(3)) + record(5)) * 2000 + bytes(2_000_000) + record(1)
+    content = RawFile((archive[start : start + 999] for start in range(0, len(archive), 999)), len(archive))
+    found = [(entry.get("damage"), entry["length"], len(content._held)) for entry in warc._entries("file", content)]
+    damages, lengths, held = zip(*found)
+    assert (damages.count(None), sum(lengths)) == (4001, len(archive)) and max(held) < 300_000
 
 
 @pytest.mark.parametrize("page_bytes, n_bookmarks", [(31, 256), (97, 2), (1000, 256)])
@@ -80,7 +111,7 @@ def test_a_member_of_many_pages_reads_like_one_in_memory(monkeypatch, page_bytes
     member = gzip.compress((sound + record(3).replace(b"Length: ", b"Length: 90")) * 12)
     archive = member + record(2) + member[:-8] + bytes(8) + member + member[:-5]
     whole = list(salvage(io.BytesIO(archive)))
-    assert [entry.block for entry in whole if isinstance(entry, Record)] == [*BLOCKS * 12, BLOCKS[2], *BLOCKS * 12]
+    assert [entry.block for entry in whole if isinstance(entry, Record)] == [*BLOCKS * 12, BLOCKS[2], *BLOCKS * 24]
     monkeypatch.setattr(warc_records, "PAGE_BYTES", page_bytes)
     monkeypatch.setattr(warc_records, "MAX_BOOKMARKS", n_bookmarks)
     assert list(salvage(io.BytesIO(archive))) == whole
@@ -116,3 +147,37 @@ def test_damaged_bytes_are_quarantined_and_the_later_pages_are_kept(spark, tmp_p
 
     loaded, streamed = (read_archives(spark, str(tmp_path / "badly*"), limit).collect() for limit in (2**20, 0))
     assert streamed == loaded and len(loaded) == 10
+
+
+def test_large_files_are_read_alike_from_a_store_that_only_spark_can_open(spark, tmp_path):
+    plain = b"".join(map(record, range(8))) * 50
+    for name, content in {"a.warc": plain, "b.warc": plain[:-3], "c.gz": gzip.compress(plain), "d.open": plain}.items():
+        (tmp_path / name).write_bytes(content)
+    mount = {"fs.viewfs.mounttable.crawl.link./in": tmp_path.as_uri(), "spark.sql.files.maxPartitionBytes": "9000"}
+    with session_settings(spark, mount):
+        loaded, streamed = (read_archives(spark, "viewfs://crawl/in", limit).collect() for limit in (2**20, 0))
+    assert sorted(streamed, key=lambda row: row.file) == sorted(loaded, key=lambda row: row.file)
+    assert sum(row.damage is None for row in streamed) == 4 * 400 - 1
+
+
+def test_the_query_lists_what_plain_bookkeeping_expects(spark, awkward_corpus):
+    firsts, expected = {}, []
+    for page_id, html in sorted((page["page_id"], page["html"] or "") for page in read_rows(awkward_corpus, "pages")):
+        first = firsts.setdefault(html, page_id) if len(html.encode()) >= 100 else page_id
+        role = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(html.encode()), hashlib.sha256(html.encode()).hexdigest(), *role))
+    assert rows_of(archived_pages(spark, awkward_corpus)) == expected
+
+
+def test_the_query_publishes_its_gaps_and_refuses_to_lose_a_page(spark, monkeypatch, awkward_corpus):
+    def write_damaged(pages, folder):
+        write_archives(pages, f"{folder}-sound")
+        content = max((file.read_bytes() for file in Path(f"{folder}-sound").glob("*.warc.gz")), key=len)
+        Path(folder).mkdir()
+        Path(folder, "damaged.warc.gz").write_bytes(content[:100] + bytes(10) + content[110:])
+
+    monkeypatch.setattr(warc, "write_archives", write_damaged)
+    with pytest.raises(warc.MissingPages, match="9 of 10 pages"):
+        archived_pages(spark, awkward_corpus)
+    quarantine = open_snapshot(spark, latest_output(spark, "page-archive-audit")).table("quarantine")
+    assert rows_of(quarantine.select("offset", "damage")) == [(0, "corrupt gzip member")]
