@@ -31,7 +31,7 @@ from starsift.sources.scratch import release
 A_TOKENIZER = "byte_bpe_50k.json"
 B_TOKENIZER = "piece_bpe_32k.model"
 
-BATCH_BYTES = 2**20
+BATCH_BYTES = 2**19
 
 # In a group with more links than this, equal ids are counted before they are paired.
 MAX_LISTED_LINKS = 256

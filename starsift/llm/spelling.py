@@ -9,6 +9,7 @@ Near words are found exactly, through an index of variable-length grams (see ``g
 4. The edit distance of the remaining pairs is verified.
 """
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from starsift.operators.ranking import rank_all
 from starsift.sources.scratch import release
 
 # Runs of ASCII letters and of the upper part of Latin-1 are words.
-LETTERS = r"[A-Za-z\u00C0-\u00FF]+"
+LETTERS = r"[A-Za-z\u00C0-\u00FF]"
 
 MIN_LENGTH = 6
 MIN_COUNT = 5
@@ -39,10 +40,13 @@ _POSTINGS_SCHEMA = f"{_ENTRY_COLUMNS}, affected int, slot bigint"
 _PROBES_SCHEMA = f"{_ENTRY_COLUMNS}, skip_start int, skip_size int, slot bigint"
 
 
-def words_in(docs: DataFrame, letters: str = LETTERS) -> DataFrame:
+def words_in(docs: DataFrame, min_length: int = 1, letters: str = LETTERS) -> DataFrame:
     """A row of ``doc_id`` and ``word`` for every run of ``letters`` in every whole text, with A to Z in lower case."""
-    lowered = F.translate(F.col("text").cast("string"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return docs.select("doc_id", F.explode(F.regexp_extract_all(lowered, F.lit(letters), 0)).alias("word"))
+    pattern = F.lit(f"{letters}{{{min_length},}}")
+    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", pattern, 0)).alias("run"))
+    # Where it has the same effect, ``lower`` is several times faster.
+    translated = f"translate(run, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return runs.select("doc_id", *named(word=f"IF(octet_length(run) = char_length(run), lower(run), {translated})"))
 
 
 def count_words(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from starsift.llm.arrays import bytes_of, pack
 
-MAX_REMEMBERED_BYTES = 40 * 2**20
+MAX_REMEMBERED_BYTES = 32 * 2**20
 TEXTS_PER_CALL = 256
 
 # In UTF-8, the second to last byte of every white space character outside ASCII is one of these.
@@ -79,12 +79,22 @@ class TokenizerPair:
     def _encode_by_word(self, texts: pa.StringArray) -> list[pa.BinaryArray]:
         if self._words.nbytes + sum(ids.nbytes for ids in self._word_ids) > MAX_REMEMBERED_BYTES:
             self._forget()
-        (words, bounds), n_known = _split_at_word_starts(texts), len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, numbers = encoded.dictionary, encoded.indices[n_known:]
-        self._word_ids = list(map(pa.concat_arrays, zip(self._word_ids, self._encode_whole(self._words[n_known:]))))
+        words, bounds = _split_at_word_starts(texts)
+        encoded = words.dictionary_encode()
+        numbers = self._remember(encoded.dictionary)[encoded.indices.to_numpy()]
         return [pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(numbers)), b"") for ids in self._word_ids]
 
+    def _remember(self, words: pa.StringArray) -> np.ndarray:
+        """The numbers of distinct words among the remembered ones, to which those that are new are added."""
+        numbers, met = np.full(len(words), -1), pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(met >= 0)
+        numbers[met[known]] = known
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = list(map(pa.concat_arrays, zip(self._word_ids, self._encode_whole(new))))
+        return numbers
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), [pa.array([], pa.binary())] * 2
 
