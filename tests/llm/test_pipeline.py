@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from starsift.llm.rows import store
 from tests.llm.corpora import docs_frame, read_rows
+from tests.support import rows_of
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -57,3 +58,13 @@ def test_an_empty_corpus_gives_no_sequences_and_a_run_leaves_only_its_result(spa
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
     assert len(set(scratch.glob("starsift-*/table-*")) - before) == 1
     assert Path(empty_corpus, "documents.parquet").exists()
+
+
+def test_a_run_over_files_packs_what_the_stages_do_one_by_one(spark, awkward_corpus, stages):
+    """The rows that only ``stages`` has are copies or empty, and are gone before the mix."""
+    assert rows_of(corpus_pipeline.run(spark, awkward_corpus)) == rows_of(stages["packing"])
+
+
+def test_a_table_without_lengths_gets_none(spark, awkward_corpus):
+    docs = docs_frame(spark, [(1, "text")])
+    assert corpus_pipeline.remove_common_lines(spark, docs, awkward_corpus).dtypes == docs.dtypes
