@@ -52,7 +52,7 @@ def numbered_texts(docs: DataFrame, **columns: str) -> DataFrame:
     return store(texts.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Materialize ``rows`` with the ``STORE_SETTINGS``."""
     with settings(rows.sparkSession, STORE_SETTINGS):
-        return materialize(rows)
+        return materialize(rows, partition_by)

@@ -16,6 +16,7 @@ import io
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -90,15 +91,21 @@ class VectorIndex:
     """
 
     def __init__(self, candidates: DataFrame, shard_rows: int = SHARD_ROWS):
+        n_cores = candidates.sparkSession.sparkContext.defaultParallelism
+
+        def round_of(shard: int) -> int:
+            return next(number for number in count() if shard < n_cores * ROUND_GROWTH**number)
+
         def sort(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
             lists = SortedLists(rows["vec_id"].to_numpy(), _matrix(rows))
-            return pa.table({"shard": rows["shard"][:1], "lists": [lists.to_bytes()]})
+            return pa.table({"lists": [lists.to_bytes()], "round": [round_of(rows["shard"][0].as_py())]})
 
         with temporary_tables() as spent:
-            dealt, self.n_shards = deal_vectors(candidates, "shard", shard_rows)
-            self.shards = store(dealt.groupBy("shard").applyInArrow(sort, "shard int, lists binary"))
+            dealt, n_shards = deal_vectors(candidates, "shard", shard_rows)
+            self.shards = store(dealt.groupBy("shard").applyInArrow(sort, "lists binary, round bigint"), "round")
             spent.remove(self.shards)
+        self.n_rounds = round_of(n_shards - 1) + 1
         self.n_scored = candidates.sparkSession.sparkContext.accumulator(0)
 
     def search(self, queries: DataFrame, k: int = NEIGHBORS, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -125,18 +132,16 @@ class VectorIndex:
                     yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
                 n_scored.add(lists.n_scored)
 
-        best, start, stop = empty_table(block.sparkSession, HITS_SCHEMA), 0, context.defaultParallelism
-        while True:
-            shards = self.shards.where(f"shard >= {start} AND shard < {stop}")
-            hits = shards.mapInArrow(visit, HITS_SCHEMA).union(best.drop("place"))
+        best = empty_table(block.sparkSession, HITS_SCHEMA)
+        for number in range(self.n_rounds):
+            if number:
+                kth = best.where(f"place = {k}").toArrow()
+                floors[find(kth["query_id"].to_numpy(), ids)] = kth["score"].to_numpy()
+            hits = self.shards.where(f"round = {number}").mapInArrow(visit, HITS_SCHEMA).union(best.drop("place"))
             previous, best = best, store(top_per_group(hits, "query_id", [F.desc("score"), "vec_id"], k))
             release(previous)
-            if stop >= self.n_shards:
-                vectors.destroy()
-                return best
-            kth = best.where(f"place = {k}").toArrow()
-            floors[find(kth["query_id"].to_numpy(), ids)] = kth["score"].to_numpy()
-            start, stop = stop, ROUND_GROWTH * stop
+        vectors.destroy()
+        return best
 
 
 def deal_vectors(vectors: DataFrame, part: str, rows_per_part: int) -> tuple[DataFrame, int]:
