@@ -46,7 +46,7 @@ def similarity_components(
     A null or wordless text has an empty set, and links with nothing. Every row is a document, also if it repeats
     another or its id. A null id links like any other, and names a component only if that has no other id. Other columns
     are ignored, and an empty table gives no rows. ``block_bytes`` and ``group_tokens`` bound what a task holds, and do
-    not affect the result. A very long text is one whole set, and its task needs some thirty times its size in memory.
+    not affect the result. A very long text is one whole set, and its task needs some twenty times its size in memory.
     """
     components = named(n_shingles="size", component_id="IF(first IS NULL, doc_id, first.doc_id)")
     rows = _classify(docs, width, percent, block_bytes, group_tokens)
@@ -80,9 +80,9 @@ def similar_pairs(
     rows, distinct = _distinct_sets(docs, width, percent, CHUNK_BYTES)
     firsts = store(rows.where("size > 0").groupBy("fingerprint").agg(*named(representative="min(doc_id)")))
     names = store(distinct.join(firsts, "fingerprint").select("node", "representative"))
-    groups = build_groups(without_families(distinct), group_tokens)
-    links = all_links(groups, percent, group_tokens)
-    release(distinct, groups)
+    shelves = build_groups(without_families(distinct), group_tokens)
+    links = all_links(shelves, percent, group_tokens)
+    release(distinct, shelves)
     for end in ("a", "b"):
         links = lookup(links, names.toDF(end, f"{end}_id"), end)
     ends = named(left_id="least(a_id, b_id)", right_id="IF(least(a_id, b_id) <=> a_id, b_id, a_id)")
@@ -121,9 +121,9 @@ def _label_sets(sets: DataFrame, percent: int, group_tokens: int) -> DataFrame:
     """Store each set's ``fingerprint`` with a ``label``, one and the same node of its component. Releases ``sets``."""
     families = find_families(sets, percent)
     release(sets)
-    groups = build_groups(families, group_tokens)
-    edges = spanning_links(groups, percent, group_tokens)
-    release(groups)
+    shelves = build_groups(families, group_tokens)
+    edges = spanning_links(shelves, percent, group_tokens)
+    release(shelves)
     merged = component_labels(edges)
     relabelled = lookup(families.select("fingerprint", "label"), merged.toDF("label", "merged"), "label")
     labels = store(relabelled.select("fingerprint", *named(label="coalesce(merged, label)")))

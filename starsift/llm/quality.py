@@ -98,7 +98,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
     A null text has no words. ``n_dup_lines`` counts lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words inside 3-word windows that occur twice or more. Nothing is shuffled. A very long text
-    is measured whole, in n log n steps and some twenty times its size in memory. An empty table gives no rows.
+    is measured whole, in n log n steps and with all its words in memory. An empty table gives no rows.
     """
     rows = carry(docs, doc_id="doc_id", stratum=quoted(stratum), text="string(text)")
     # A generator keeps later filters from being rewritten to compute the signals once per field.

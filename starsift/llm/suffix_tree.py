@@ -37,7 +37,7 @@ MAX_DEPTH = 4
 # Contexts with this share of the tokens are in the trunk. It decides where a context is counted, and changes no score.
 TRUNK_SHARE = 0.01
 
-# A shard gets the tokens of this much text, and needs some fifty times that in memory.
+# A shard gets the tokens of this much text, which take dozens of times more room with their windows and counts.
 BLOCK_BYTES = 3 * 2**20
 
 # Windows are far larger than their text, so shards take turns in up to this many waves, each freeing its files.
