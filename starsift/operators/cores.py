@@ -4,7 +4,7 @@ The links between users and movies are stored once and never rewritten. Each rou
 the links of the members that have just left. Those soon are few enough to be broadcast, and no link is then shuffled.
 """
 
-from itertools import count
+from itertools import count, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +56,9 @@ def _side(members: DataFrame, key: str, **columns: str) -> DataFrame:
 def _without(members: DataFrame, leaving: DataFrame, links: DataFrame) -> DataFrame:
     """The other members, less their links to those ``leaving``. A popular movie's losses are added up in each task."""
     changes = members.withColumn("stays", F.lit(1)).union(leaving.selectExpr("is_user", "id", "0", "-1"))
-    for key, partner in (("user_id", "false, movie_id"), ("movie_id", "true, user_id")):
+    for key, partner in permutations(_SIDES):
         lost = lookup(links, _side(leaving, key), key, "left_semi")
-        changes = changes.union(lost.selectExpr(*partner.split(", "), "-1", "0"))
+        changes = changes.union(lost.select(F.lit(partner == "user_id"), partner, F.lit(-1), F.lit(0)))
     totals = changes.groupBy("is_user", "id").agg(*named(n="sum(n)", stays="sum(stays)"))
     return totals.where("stays = 1").drop("stays")
 
