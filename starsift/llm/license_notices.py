@@ -5,7 +5,7 @@ the start of a stricter license's name, such as "CC BY", always goes on to a ver
 """
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import permutations, product
 
 # Phrases that name a license wherever their words stand in a row, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -72,9 +72,10 @@ def _templates() -> Iterator[tuple[str, str]]:
     for name, ending in product(("CC BY", "Creative Commons Attribution"), (*CC_VERSIONS, *LICENSE_SPELLINGS)):
         yield "cc-by", f"{name} {ending}"
     for conditions in CC_CONDITIONS:
-        yield f"cc-by-{conditions}", f"CC BY {conditions}"
-        for spelled in product(*map(CC_SPELLINGS.get, conditions.split("-"))):
-            yield f"cc-by-{conditions}", f"Creative Commons Attribution {' '.join(spelled)}"
+        for order in permutations(conditions.split("-")):
+            yield f"cc-by-{conditions}", f"CC BY {'-'.join(order)}"
+            for spelled in product(*map(CC_SPELLINGS.get, order)):
+                yield f"cc-by-{conditions}", f"Creative Commons Attribution {' '.join(spelled)}"
 
 
 TEMPLATES = tuple(_templates())

@@ -76,6 +76,7 @@ def test_near_misses_get_their_own_label_or_none(spark):
         "Licensed under CC BY-NC 3.0, and enlarged by 4.0 percent": "cc-by-nc",
         "Creative Commons Attribution-Non-Commercial 2.5 licence": "cc-by-nc",
         "Creative Commons Attribution-Noncommercial-Share Alike 3.0 United States License": "cc-by-nc-sa",
+        "Creative Commons Attribution-NoDerivs-NonCommercial 1.0 (CC BY-ND-NC 1.0)": "cc-by-nc-nd",
         "Creative Commons Attribution 4.0 International": "cc-by",
         "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa",
         "SPDX-License-Identifier: GPL-3.0-only": "gpl",
