@@ -1,5 +1,7 @@
 """Counts, means, charts and current ratings, kept up to date from the feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ WEEK_AND_MOVIE = ["week_start", "movie_id"]
 RATING_DAY_NUMBER = "unix_date(rating_day)"
 WEEK_NUMBER = "unix_date(week_start)"
 
+# An event whose time is further than this from its arrival is a stray. Strays are filed by eras of this many days.
+STRAY_SECONDS = 28 * SECONDS_PER_DAY
+ERA_DAYS = 7 * 256
+
 RUNNING_TOTALS = {"n": "sum(n)", "n_new": "sum(n_new)", "total": "sum(total)"}
 
 
@@ -116,6 +122,9 @@ class WeeklyTopMovies(FeedJob):
 
     No week ever closes, so a total per week and movie is stored. Counts only grow, so a new chart needs nothing but
     the old chart and the totals that a batch has changed.
+
+    Wrong clocks scatter a few events over hundreds of weeks. The totals of such strays are kept apart and filed by era,
+    so that a batch does not write a tiny file for each of those weeks. A week's total is the sum of both tables.
     """
 
     def __init__(self, spark: SparkSession, output: str, movies: DataFrame, k: int = TOP_K):
@@ -123,23 +132,35 @@ class WeeklyTopMovies(FeedJob):
         self._titles = movies.select("movie_id", "title")
         self._k = k
         self._charts_path = f"{output}/weekly_charts"
-        self._totals = IncrementalTable(
-            spark,
-            f"{output}/weekly_totals",
-            "week_start date, movie_id bigint, n bigint, total double",
-            WEEK_AND_MOVIE,
-            {"n": "sum(n)", "total": "sum(total)"},
-            partition_by=WEEK_NUMBER,
+        totals = partial(
+            IncrementalTable,
+            schema="week_start date, movie_id bigint, n bigint, total double",
+            keys=WEEK_AND_MOVIE,
+            merge={"n": "sum(n)", "total": "sum(total)"},
         )
+        self._totals = totals(spark, f"{output}/weekly_totals", partition_by=WEEK_NUMBER)
+        self._strays = totals(spark, f"{output}/stray_totals", partition_by=f"floor({WEEK_NUMBER} / {ERA_DAYS})")
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.where(on_scale()).where("ts IS NOT NULL").withColumn("week_start", week_start("ts"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._totals.add(rating_stats(batch, *WEEK_AND_MOVIE).drop("avg_rating"), number)
-        totals = self._totals.read(partitions=_distinct(batch, WEEK_NUMBER))
+        def add(table: IncrementalTable, events: DataFrame) -> None:
+            table.add(rating_stats(events, *WEEK_AND_MOVIE).drop("avg_rating"), number)
+
+        is_stray = F.abs(F.unix_seconds("received_at") - F.col("ts")) > STRAY_SECONDS
+        weeks, _, _ = run_together(
+            self.spark,
+            [
+                lambda: _distinct(batch, WEEK_NUMBER),
+                lambda: add(self._totals, batch.where(~is_stray.eqNullSafe(True))),
+                lambda: add(self._strays, batch.where(is_stray)),
+            ],
+        )
+        strays = self._strays.read(partitions={week // ERA_DAYS for week in weeks})
+        totals = self._totals.read(partitions=weeks).unionByName(strays)
         changed = totals.join(batch.select(*WEEK_AND_MOVIE).distinct(), WEEK_AND_MOVIE, "left_semi")
-        changed = changed.select(*WEEK_AND_MOVIE, "n", *named(avg_rating="total / n"))
+        changed = changed.groupBy(*WEEK_AND_MOVIE).agg(*named(n="sum(n)", avg_rating="sum(total) / sum(n)"))
         contenders = changed.unionByName(self._charts().drop("place")).groupBy(*WEEK_AND_MOVIE)
         newest = contenders.agg(*named(n="max(n)", avg_rating="max_by(avg_rating, n)"))
         charts = top_per_group(newest, "week_start", [F.desc("n"), "movie_id"], self._k)

@@ -123,6 +123,17 @@ def test_a_batch_opens_the_totals_of_its_own_days_or_weeks_alone(spark, tmp_path
     assert rows_of(job.result().select("n")) == [(1,), (1,), (1,), (2,)]
 
 
+def test_strays_over_hundreds_of_weeks_take_few_files_and_count_with_the_timely_events(spark, tmp_path):
+    now, a_year_on = int(FEED_START.timestamp()), FEED_START + timedelta(365)
+    times = [now - 7 * DAY * weeks for weeks in range(300)] + [-40 * DAY]
+    first = [(i, i, 1, 4.0, ts, FEED_START) for i, ts in enumerate(times)]
+    second = [(1000 + i, i, 1, 2.0, ts, a_year_on) for i, ts in enumerate(times)]
+    job = WeeklyTopMovies(spark, str(tmp_path / "output"), movies_frame(spark, []))
+    charts = job.backfill(frame(spark, first + second, FEED_SCHEMA), str(tmp_path / "landing"), n_deliveries=2)
+    assert rows_of(charts.select("place", "n", "avg_rating")) == [(1, 2, 3.0)] * len(times)
+    assert len(list(tmp_path.glob("output/*_totals/**/*.parquet"))) < 20
+
+
 def test_each_event_is_judged_by_its_own_delay(spark, tmp_path):
     now = int(FEED_START.timestamp())
     limit = now - 7 * DAY
