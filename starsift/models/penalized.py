@@ -2,7 +2,7 @@
 
 The loss is the sum of squared errors plus ``penalty`` times the sum of squared coefficients. The one-pass fit only
 approaches its minimum. This fit alternates between the user effect and the three effects that follow from the movie,
-at two passes over the ratings per iteration.
+at two passes over the ratings per iteration. The ratings are shuffled at most twice in all, into buckets of each side.
 
 It stops on a proof, not on slow progress: the loss is strongly convex, so it exceeds its minimum by at most
 ``|gradient / 2|^2 / penalty``.
@@ -25,7 +25,7 @@ from starsift.models.effects import (
     overall_mean,
     total_per_movie,
 )
-from starsift.operators.joins import lookup
+from starsift.operators.joins import RepeatedLookup, lookup
 from starsift.sources.scratch import materialize, release
 from starsift.sources.sizes import sized
 from starsift.sources.snapshots import Draft, Snapshot
@@ -72,23 +72,24 @@ def fit_jointly(
 
     start = named(total=f"total - n * {double(mu)}", b_release_year="0D")
     movie_totals, users = per_movie.select("movie_id", "genres", "release_year", "n", *start), None
-    for iteration in range(1, max_iterations + 1):
-        movie_side = _solve_movie_side(movie_totals, lam)
-        previous, users = users, materialize(_solve_users(rows, movie_side, users, lam))
-        release(movie_totals, per_movie if previous is None else previous)
-        loss, lower_bound = _bracket_minimum(movie_side, users, lam)
-        logger.info("iteration %d: loss %.4f, minimum at least %.4f", iteration, loss, lower_bound)
-        if loss <= (1 + tolerance) * lower_bound:
-            model = EffectsModel(mu, n, Shrinkage.of(penalty), _effect_tables(movie_side, users))
-            return JointFit(model, loss, lower_bound, iteration)
-        movie_totals = materialize(_left_by_users(rows, users, movie_side))
-        release(movie_side)
+    with RepeatedLookup(rows, "movie_id") as by_movie, RepeatedLookup(rows, "user_id") as by_user:
+        for iteration in range(1, max_iterations + 1):
+            movie_side = _solve_movie_side(movie_totals, lam)
+            previous, users = users, materialize(_solve_users(by_movie, movie_side, users, lam))
+            release(movie_totals, per_movie if previous is None else previous)
+            loss, lower_bound = _bracket_minimum(movie_side, users, lam)
+            logger.info("iteration %d: loss %.4f, minimum at least %.4f", iteration, loss, lower_bound)
+            if loss <= (1 + tolerance) * lower_bound:
+                model = EffectsModel(mu, n, Shrinkage.of(penalty), _effect_tables(movie_side, users))
+                return JointFit(model, loss, lower_bound, iteration)
+            movie_totals = materialize(_left_by_users(by_user, users, movie_side))
+            release(movie_side)
     raise RuntimeError(f"the joint fit did not converge in {max_iterations} iterations")
 
 
-def _left_by_users(rows: DataFrame, users: DataFrame, movie_side: DataFrame) -> DataFrame:
+def _left_by_users(by_user: RepeatedLookup, users: DataFrame, movie_side: DataFrame) -> DataFrame:
     """Per movie, the ``total`` that the mean and the user effect leave, beside its current release-year effect."""
-    joined = lookup(rows, users.select("user_id", "coef"), "user_id", key_counts=users)
+    joined = by_user.join(users.select("user_id", "coef"), key_counts=users)
     totals = joined.groupBy("movie_id").agg(*named(total="sum(centred - coef)"))
     return totals.join(movie_side.drop("b_movie", "b_genres"), "movie_id")
 
@@ -123,10 +124,10 @@ def _solve_movie_side(movie_totals: DataFrame, lam: str) -> DataFrame:
     return solved
 
 
-def _solve_users(rows: DataFrame, movie_side: DataFrame, previous: DataFrame | None, lam: str) -> DataFrame:
+def _solve_users(by_movie: RepeatedLookup, movie_side: DataFrame, previous: DataFrame | None, lam: str) -> DataFrame:
     """Per user: the best ``coef`` given the movie side, the user's part of the ``loss`` with it, and the ``step``."""
     offsets = movie_side.select("movie_id", *named(offset="b_movie + b_genres + b_release_year"))
-    joined = lookup(rows, offsets, "movie_id", key_counts=movie_side)
+    joined = by_movie.join(offsets, key_counts=movie_side)
     residuals = joined.select("user_id", *named(residual="centred - offset"))
     users = residuals.groupBy("user_id").agg(
         *named(

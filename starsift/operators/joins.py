@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, named, quoted
 from starsift.session import parallelism
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, materialize_buckets, release
 from starsift.sources.sizes import fits_broadcast, fits_decoded
 
 # Hot keys are found in a sample. It decides only how rows are spread over tasks, never which rows are returned.
@@ -48,11 +49,45 @@ def lookup(
     n_salts = _salts_per_key(rows if keys_from is None else keys_from, keys, key_counts)
     if n_salts is None:
         return equi_join(rows, table, keys, how, null_safe=null_safe)
-    same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copies = same_types.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    copies = _copy_per_salt(table, rows, keys, n_salts)
     return equi_join(_with_salt(rows, n_salts), copies, [*keys, SALT], how, null_safe=null_safe).drop(SALT)
 
 
+class RepeatedLookup:
+    """``lookup`` for an iterative job, which joins the same ``rows`` to one table after another on the same keys.
+
+    While the tables are small they are broadcast, and nothing is stored. For the first large one the rows are salted,
+    shuffled and stored in buckets. From then on only the tables are shuffled, and a hot key lies in several buckets.
+
+    Use it in a ``with`` block, and store what the joins give inside it: the buckets are released when it ends.
+    """
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+        self._rows, self._keys = rows, _as_list(on)
+        self._buckets: DataFrame | None = None
+        self._n_salts = F.lit(1)
+
+    def join(self, table: DataFrame, how: str = "left", *, key_counts: DataFrame | None = None) -> DataFrame:
+        """What ``lookup`` of the rows gives. A null key matches nothing."""
+        if fits_broadcast(table) and fits_decoded(table):
+            return self._rows.join(F.broadcast(table), self._keys, how)
+        if self._buckets is None:
+            if (n_salts := _salts_per_key(self._rows, self._keys, key_counts)) is not None:
+                self._n_salts = n_salts
+            salted = _with_salt(self._rows, self._n_salts)
+            self._buckets = materialize_buckets(salted, [*self._keys, SALT], parallelism(table.sparkSession))
+        copies = _copy_per_salt(table, self._rows, self._keys, self._n_salts)
+        return self._buckets.join(copies.hint("merge"), [*self._keys, SALT], how).drop(SALT)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self._buckets is not None:
+            release(self._buckets)
+            self._buckets = None
+
+
 def lookup_all(rows: DataFrame, tables: Sequence[DataFrame], on: str, keys_from: DataFrame | None = None) -> DataFrame:
     """Left-join several tables on one non-null key, shuffling ``rows`` at most once."""
     if all(map(fits_broadcast, tables)) and all(map(fits_decoded, tables)):
@@ -120,5 +155,11 @@ def _with_salt(rows: DataFrame, n_salts: Column) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *integers), n_salts).cast("int"))
 
 
+def _copy_per_salt(table: DataFrame, rows: DataFrame, keys: list[str], n_salts: Column) -> DataFrame:
+    """Hot keys are known by their hashes, so the table's keys first take the types that they have in ``rows``."""
+    same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    return same_types.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -3,14 +3,14 @@
 import os
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.files import list_names, make_temporary_folder, remove_folder
+from starsift.sources.files import absolute_path, list_names, make_temporary_folder, remove_folder
 
 WORK_FOLDER_VARIABLE = "STARSIFT_WORK_DIR"
 
@@ -54,11 +54,23 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path, partitionBy=partition_by)
-    table = spark.read.schema(rows.schema).parquet(path)
-    with _lock:
-        _table_paths[table] = path
-    _scope.get([]).append(table)
-    return table
+    return _registered(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def materialize_buckets(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """As ``materialize``, in a file per bucket of ``keys``. Joins on those keys then leave the rows where they are.
+
+    Spark learns of buckets only through its catalog. The entry is dropped at once, as the DataFrame keeps what it said.
+    """
+    spark = rows.sparkSession
+    path, name = scratch_path(spark, "table"), f"starsift_{uuid.uuid4().hex}"
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=absolute_path(spark, path))
+    try:
+        return _registered(spark.table(name), path)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def materialize_parts(rows: DataFrame, column: str, values: Iterable[int]) -> list[DataFrame]:
@@ -90,3 +102,10 @@ def temporary_tables() -> Iterator[list[DataFrame]]:
     finally:
         _scope.reset(token)
         release(*tables)
+
+
+def _registered(table: DataFrame, path: str) -> DataFrame:
+    with _lock:
+        _table_paths[table] = path
+    _scope.get([]).append(table)
+    return table

@@ -14,6 +14,7 @@ from starsift.models.factors import REGULARIZATION, FactorModel, fit_factors
 from starsift.models.forest import fit_forest
 from starsift.models.penalized import fit_jointly
 from starsift.models.recommend import candidate_movies
+from starsift.operators import joins
 from starsift.queries import modeling, recommending
 from starsift.queries.shared_sql import facts, single_fit, single_scored
 from starsift.session import settings
@@ -84,6 +85,24 @@ def test_neighbors_equal_dense_matrices_and_beat_the_additive_model(spark, data_
     np.testing.assert_allclose(found.prediction, found.baseline + corrections)
 
 
+def test_iterative_fits_give_the_same_models_from_buckets(spark, training):
+    def fit():
+        factors = fit_factors(*training, additive, iterations=2).movie_factors
+        joint = fit_jointly(*training, tolerance=0.05)
+        assert joint.iterations > 1
+        return [factors.selectExpr("movie_id", "posexplode(factors)").toArrow(), joint.model.effects["user"].toArrow()]
+
+    additive = fit_effects(*training)
+    with patch.object(joins, "materialize_buckets", wraps=joins.materialize_buckets) as bucketing:
+        expected = fit()
+        assert bucketing.call_count == 0
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            found = fit()
+        assert bucketing.call_count == 4
+    for tables in zip(found, expected):
+        assert_same_table(*tables)
+
+
 def test_iterative_fits_keep_only_their_last_two_tables(spark, training, ensemble):
     def count_tables():
         return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("starsift-*/table-*")))
