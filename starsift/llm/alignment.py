@@ -72,8 +72,9 @@ def align_tokens(
     - ``links``: the distinct linked id ``pairs``, as ``a_id << ID_BITS | b_id``, and how many links each has.
 
     A text has no tokens if it is null, empty or no valid UTF-8, or if the tokens of either side spell other bytes. A
-    very long text is aligned in pieces that end between words, which changes no result. Every row is a document, also
-    if it repeats another or has a null id. Other columns are ignored, and an empty table gives no rows.
+    very long text is aligned in pieces that end before a space, tab or line feed, which changes no result; a run
+    without any of these is held whole. Every row is a document, also if it repeats another or has a null id. Other
+    columns are ignored, and an empty table gives no rows.
 
     Args:
         a_file: a byte-level BPE file of the ``tokenizers`` library. Both files are read where the application starts.

@@ -21,11 +21,11 @@ TEXTS_PER_CALL = 256
 # In UTF-8, the second to last byte of every white space character outside ASCII is one of these.
 _SPACE_LEADS = b"\x80\x81\x9a\xa0\xc2"
 
-# A space that follows no white space and is not the last byte. Both tokenizers start a token there, whatever the rest.
-WORD_START = re.compile(rb"(?<![\x00-\x20])(?<![" + _SPACE_LEADS + rb"][\x80-\xbf]) (?=.)", re.DOTALL)
+# A space, tab or line feed that follows no white space and is not the last byte. Both tokenizers start a token there.
+WORD_START = re.compile(rb"(?<![\x00-\x20])(?<![" + _SPACE_LEADS + rb"][\x80-\xbf])[ \t\n](?=.)", re.DOTALL)
 
-# Tokenizers are used word by word only if that gives the same ids for this text as encoding it whole.
-PROBE = " One of the  plain words, in a text.\n\n it 's 12 34 ( odd ) naïve\xa0  東京 да \t x . . . "
+# Tokenizers are used word by word only if no token spans a word start, and this text gets the ids that it gets whole.
+PROBE = " One of the  plain words, in a text.\n\n it 's 12 34 ( odd ) naïve\xa0  東京 да \t x\ny\tz\n\n7 . . . "
 
 
 class Tokens(NamedTuple):
@@ -37,7 +37,7 @@ class Tokens(NamedTuple):
 
 
 class TokenizerPair:
-    """Takes texts that start with a space and have more. B gets them without that space, since it adds one itself.
+    """Takes texts that begin at a ``WORD_START``. B adds a space, which stands for the text's own or else is dropped.
 
     Each distinct word is encoded once and remembered, within a fixed number of bytes.
     """
@@ -52,7 +52,8 @@ class TokenizerPair:
         self.spellings = _byte_level_spellings(self._a), _piece_spellings(self._b)
         self._forget()
         probe = pa.array([PROBE])
-        self.word_by_word = self._encode_by_word(probe) == self._encode_whole(probe)
+        spanning = any(map(_spans_word_starts, self.spellings))
+        self.word_by_word = not spanning and self._encode_by_word(probe) == self._encode_whole(probe)
 
     def encode(self, texts: pa.StringArray) -> tuple[Tokens, Tokens]:
         """The tokens by A and by B. An empty text has none, nor has one whose bytes either side does not give back."""
@@ -74,7 +75,8 @@ class TokenizerPair:
         return [encoding.ids for encoding in self._a.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _ids_by_b(self, texts: list[str]) -> list[list[int]]:
-        return self._b.encode([text[1:] for text in texts], num_threads=1)
+        id_lists = self._b.encode([text.removeprefix(" ") for text in texts], num_threads=1)
+        return [ids if text.startswith(" ") else ids[1:] for text, ids in zip(texts, id_lists)]
 
     def _encode_by_word(self, texts: pa.StringArray) -> list[pa.BinaryArray]:
         if self._words.nbytes + sum(ids.nbytes for ids in self._word_ids) > MAX_REMEMBERED_BYTES:
@@ -102,7 +104,7 @@ class TokenizerPair:
 def _split_at_word_starts(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The texts cut at every ``WORD_START``, found for all at once, and the bounds of each text among the parts."""
     content, bounds = bytes_of(texts)
-    cuts = np.append(content == ord(" "), True)
+    cuts = np.append((content == ord(" ")) | (content == ord("\t")) | (content == ord("\n")), True)
     cuts[1:] &= content > ord(" ")
     cuts[2:] &= (content[1:] < 0x80) | ~np.isin(content[:-1], np.frombuffer(_SPACE_LEADS, np.uint8))
     cuts[bounds[1:] - 1], cuts[bounds] = False, True
@@ -110,6 +112,12 @@ def _split_at_word_starts(texts: pa.StringArray) -> tuple[pa.StringArray, np.nda
     return pack(content, edges).view(pa.string()), np.searchsorted(edges, bounds)
 
 
+def _spans_word_starts(spellings: pa.BinaryArray) -> bool:
+    """Whether a word could start inside some token, were a letter to follow it."""
+    parts, _ = _split_at_word_starts(pc.binary_join_element_wise(spellings, b"", b"x"))
+    return len(parts) > len(spellings)
+
+
 def _pack_faithful(id_lists: Iterable[list[int]], spellings: pa.BinaryArray, texts: pa.StringArray) -> pa.BinaryArray:
     flat, ends = array("i"), array("i", [0])
     for own in id_lists:

@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from starsift.llm.alignment import A_TOKENIZER, B_TOKENIZER, ID_BITS, align_tokens, count_links, weigh_links
+from starsift.llm.arrays import cut_texts
 from starsift.llm.queries import aligned_tokens
 from starsift.llm.tokenizer_pair import WORD_START, TokenizerPair, _split_at_word_starts
 from tests.llm.corpora import docs_frame, prose, read_rows, with_odd_rows
@@ -106,6 +107,22 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     assert found.sizes.tolist() == [4, 7, 5]
 
 
+@pytest.mark.parametrize("token", [" New York", "};\n", "end "])
+def test_a_spanning_token_is_noticed_in_the_vocabulary(token):
+    spanning = Tokenizer.from_file(str(A_FILE))
+    spanning.add_tokens([token])
+    found, _ = TokenizerPair(spanning.to_str(), B_FILE.read_bytes()).encode(pa.array([f" x{token}y"]))
+    assert found.ids.tolist() == spanning.encode(f" x{token}y", add_special_tokens=False).ids
+
+
+def test_a_long_text_without_spaces_is_cut_at_its_lines_and_keeps_its_tokens(pair):
+    text = prose(random.Random(3), 3000).replace(" ", "、東").replace("ba", "\t")
+    (pieces,) = cut_texts([pa.record_batch({"text": [" " + text]})], 500, WORD_START)
+    assert max(len(piece.encode()) for piece in pieces["text"].to_pylist()) < 800
+    for found, expected in zip(pair.encode(pieces["text"]), tokens_of(text)):
+        assert found.ids.tolist() == [token for token, *_ in expected] != []
+
+
 @pytest.mark.parametrize("batch_bytes", [200, 2**20])
 def test_every_output_equals_that_of_comparing_whole_texts(spark, rows, batch_bytes):
     def expected(doc_id, text):
