@@ -27,6 +27,10 @@ EQUAL_TEXTS = "unhex(sha2(coalesce(text, ''), 256))"
 
 MIN_PAGE_ROWS = 512
 
+# Groups are stored in order, those of this many rows in a file. A fetch asks the scan for at most this many ranges.
+ROWS_PER_FILE = 2**22
+MAX_RANGES = 64
+
 
 def assign_shards(
     docs: DataFrame,
@@ -56,7 +60,9 @@ def assign_shards(
     rows = store(carry(docs, replacing=("shard", "slot"), **columns, copy="monotonically_increasing_id()"))
     n_rows = rows.count()
     ranked = rank_all(rows, ["key", "doc_id", "copy"])
-    groups = store(ranked.groupBy("key").agg(*named(first="min(place) - 1", size="sum(size)")).drop("key"))
+    groups = ranked.groupBy("key").agg(*named(first="min(place) - 1", size="sum(size)")).drop("key")
+    filed = groups.repartitionById(n_rows // ROWS_PER_FILE + 1, F.expr(f"int(first DIV {ROWS_PER_FILE})"))
+    groups = store(filed.sortWithinPartitions("first"))
 
     page_rows = max(math.isqrt(n_rows // n_shards), min_page_rows)
     cuts = plan_cuts(Boundaries(groups, n_rows, page_rows), n_shards)
@@ -74,7 +80,7 @@ class Boundaries:
     """The byte offsets at which a cut may fall, known at first only between pages, and inside a page once fetched."""
 
     def __init__(self, groups: DataFrame, n_rows: int, page_rows: int):
-        self._groups = groups.withColumn("page", F.expr(f"first DIV {page_rows}"))
+        self._groups, self._page_rows = groups.withColumn("page", F.expr(f"first DIV {page_rows}")), page_rows
         totals = named(first="min(first)", size="sum(size)", largest="max(size)", n_groups="count(*)")
         pages = self._groups.groupBy("page").agg(*totals).toArrow().sort_by("page")
         self._pages = pages["page"].to_numpy()
@@ -123,7 +129,7 @@ class Boundaries:
     def fetch_guessed(self) -> None:
         """Learn the boundaries of all pages in which a guess was needed, with one Spark job."""
         wanted = np.array(sorted(self._wanted))
-        fetched = self._groups.where(f"page IN ({', '.join(map(str, self._pages[wanted]))})").toArrow().sort_by("first")
+        fetched = self.groups_in(self._pages[wanted]).toArrow().sort_by("first")
         counts = np.diff(self._page_groups)[wanted]
         ends, starts = bounds_of(fetched["size"].to_numpy()), bounds_of(counts)[:-1]
         offsets = ends[:-1] + np.repeat(self._page_offsets[wanted] - ends[starts], counts)
@@ -132,6 +138,13 @@ class Boundaries:
         self._known = np.ascontiguousarray(known[:, np.argsort(known[0])])
         self._fetched[wanted] = True
 
+    def groups_in(self, pages: np.ndarray) -> DataFrame:
+        """The groups of the ascending ``pages``. Ranges of ``first`` let the scan skip the widest gaps between them."""
+        widest_gaps = np.sort(np.argsort(-np.diff(pages))[: MAX_RANGES - 1])
+        runs = np.split(pages * self._page_rows, widest_gaps + 1)
+        ranges = " OR ".join(f"first >= {run[0]} AND first < {run[-1] + self._page_rows}" for run in runs)
+        return self._groups.where(ranges).where(f"page IN ({', '.join(map(str, pages))})")
+
     def _is_open(self, offset: int) -> bool:
         page = int(np.searchsorted(self._page_offsets, offset, "right")) - 1
         if offset >= self.total or self._fetched[page]:

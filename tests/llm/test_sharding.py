@@ -1,10 +1,13 @@
 import random
 from collections import Counter
 from functools import cache
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
-from starsift.llm.sharding import assign_shards, write_shards
+from starsift.llm import sharding
+from starsift.llm.sharding import Boundaries, assign_shards, write_shards
 from tests.llm.corpora import CLASHING_NAMES, docs_frame, with_odd_rows
 
 
@@ -40,6 +43,30 @@ def test_no_contiguous_cutting_has_a_smaller_largest_shard(spark, n_groups, n_sh
     assert max(loads.values()) == least_largest_shard(list(groups.values()), n_shards)
 
 
+def test_a_fetch_scans_a_small_part_of_the_groups(spark):
+    groups_in, scanned, n_rows = Boundaries.groups_in, [], 300_000
+
+    def watched(boundaries, pages):
+        groups = groups_in(boundaries, pages)
+        groups.collect()
+        scan = groups._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return groups
+
+    docs = spark.range(n_rows).selectExpr("id AS doc_id")
+    with patch.object(Boundaries, "groups_in", watched), patch.object(sharding, "ROWS_PER_FILE", 110_000):
+        assigned = assign_shards(docs, 2, group="doc_id", size="1")
+    assert dict(assigned.groupBy("shard").count().collect()) == {0: n_rows / 2, 1: n_rows / 2}
+    assert 0 < max(scanned) < n_rows / 5
+
+
+def test_more_pages_than_ranges_are_fetched_exactly(spark):
+    boundaries = Boundaries(spark.range(3000).selectExpr("id AS first", "1L AS size"), 3000, page_rows=3)
+    pages = sorted(random.Random(1).sample(range(1000), 3 * sharding.MAX_RANGES))
+    found = sorted(row.first for row in boundaries.groups_in(np.array(pages)).collect())
+    assert found == [3 * page + row for page in pages for row in range(3)]
+
+
 def test_odd_rows_are_written_once_with_equal_texts_together(spark, tmp_path):
     rows = with_odd_rows(["first", "second", "long " * 100_000])
     assigned = assign_shards(docs_frame(spark, rows).selectExpr("*", "'old' AS shard"), 4)
