@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starsift.llm.arrays import bytes_of, pack
+from starsift.llm.arrays import bounds_of, bytes_of, pack
 
 MAX_REMEMBERED_BYTES = 32 * 2**20
 TEXTS_PER_CALL = 256
+WORDS_PER_RUN = 16
 
 # In UTF-8, the second to last byte of every white space character outside ASCII is one of these.
 _SPACE_LEADS = b"\x80\x81\x9a\xa0\xc2"
@@ -94,19 +95,38 @@ class TokenizerPair:
         new = words.filter(numbers < 0)
         numbers[numbers < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = list(map(pa.concat_arrays, zip(self._word_ids, self._encode_whole(new))))
+        self._word_ids = list(map(pa.concat_arrays, zip(self._word_ids, self._encode_in_runs(new))))
         return numbers
 
+    def _encode_in_runs(self, words: pa.StringArray) -> list[pa.BinaryArray]:
+        """What ``_encode_whole`` gives. Starting on a text costs more than a word does, so several go as one text."""
+        content, bounds = bytes_of(words)
+        apart = ~_word_starts(content)[bounds]
+        apart[::WORDS_PER_RUN] = True
+        sides, split = self._encode_whole(pack(content, bounds[apart]).view(pa.string())), []
+        if any(side.null_count for side in sides):
+            return self._encode_whole(words)
+        for packed, spellings in zip(sides, self.spellings):
+            ids = bytes_of(packed)[0].view(np.int32)
+            split.append(pack(ids, np.searchsorted(bounds_of(pc.binary_length(spellings).to_numpy()[ids]), bounds)))
+        return split
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), [pa.array([], pa.binary())] * 2
 
 
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether it is a ``WORD_START`` if more follows."""
+    starts = np.append((content == ord(" ")) | (content == ord("\t")) | (content == ord("\n")), False)
+    starts[1:] &= content > ord(" ")
+    starts[2:] &= (content[1:] < 0x80) | ~np.isin(content[:-1], np.frombuffer(_SPACE_LEADS, np.uint8))
+    return starts
+
+
 def _split_at_word_starts(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The texts cut at every ``WORD_START``, found for all at once, and the bounds of each text among the parts."""
     content, bounds = bytes_of(texts)
-    cuts = np.append((content == ord(" ")) | (content == ord("\t")) | (content == ord("\n")), True)
-    cuts[1:] &= content > ord(" ")
-    cuts[2:] &= (content[1:] < 0x80) | ~np.isin(content[:-1], np.frombuffer(_SPACE_LEADS, np.uint8))
+    cuts = _word_starts(content)
     cuts[bounds[1:] - 1], cuts[bounds] = False, True
     edges = np.flatnonzero(cuts)
     return pack(content, edges).view(pa.string()), np.searchsorted(edges, bounds)
