@@ -2,7 +2,7 @@
 
 In each batch of documents, an as-of merge keyed by document finds the token of the other side that covers each token's
 first byte. Both directions together give all overlaps. An overlap whose two tokens end together closes a group, and
-every A token of a group is linked with every B token of it. No text is shuffled.
+every A token of a group is linked with every B token of it. Texts are shuffled only if a few files hold them all.
 
 Counted over a corpus, the links say which B token an A token most often corresponds to.
 """
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.expressions import named
 from starsift.llm.arrays import bounds_of, bytes_of, cut_texts, pack, places_within, sum_runs, text_chunks, texts_of
-from starsift.llm.rows import carry, store
+from starsift.llm.rows import carry, spread, store
 from starsift.llm.tokenizer_pair import WORD_START, TokenizerPair, Tokens
 from starsift.sources.scratch import release
 
@@ -101,7 +101,8 @@ def align_tokens(
             yield from rows.to_batches()
 
     spaced = "concat(' ', nullif(try_validate_utf8(string(text)), ''))"
-    return docs.select(*named(doc_id="bigint(doc_id)", text=spaced)).mapInArrow(align, from_arrow_schema(schema))
+    texts = spread(docs).select(*named(doc_id="bigint(doc_id)", text=spaced))
+    return texts.mapInArrow(align, from_arrow_schema(schema))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:

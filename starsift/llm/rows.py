@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import named
 from starsift.session import settings
 from starsift.sources.scratch import materialize
+from starsift.sources.sizes import stored_bytes
 
 # A word is a run of anything but ASCII white space. This is the pattern as SQL text.
 WORD = r"r'[^\x20\x09-\x0D]+'"
@@ -22,6 +23,9 @@ STORE_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# Less than the first is not worth a task of its own. With more than the second for every core, all of them are busy.
+MIN_TASK_BYTES, MAX_TASK_BYTES = 2**20, 2**27
+
 
 def carry(docs: DataFrame, replacing: Sequence[str] = (), **columns: str) -> DataFrame:
     """The named SQL expressions beside one struct, ``row``, of all input columns but those in ``replacing``.
@@ -52,6 +56,18 @@ def numbered_texts(docs: DataFrame, **columns: str) -> DataFrame:
     return store(texts.withColumn("row_id", F.monotonically_increasing_id()))
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal a table over the cores if it has files for half of them or fewer.
+
+    A Parquet row group is read by one task, however many cores are idle. Large tables stay where they are.
+    """
+    n_bytes, n_cores = stored_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_bytes // MIN_TASK_BYTES, n_cores)
+    if n_bytes <= n_cores * MAX_TASK_BYTES and 0 < 2 * len(docs.inputFiles()) <= n_tasks:
+        return docs.repartition(n_tasks)
+    return docs
+
+
 def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Materialize ``rows`` with the ``STORE_SETTINGS``."""
     with settings(rows.sparkSession, STORE_SETTINGS):
