@@ -34,14 +34,52 @@ GNU_NAMES = {
 # Full names.
 NAMES = {
     "apache": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "artistic": ("Artistic License 1.0", "Artistic License 2.0"),
     "bsd": ("BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD"),
     "bsl": ("Boost Software License",),
+    "busl": ("Business Source License",),
+    "cc-by": ("Attribution 3.0 Unported", "Attribution 4.0 International"),
     "cc0": ("CC0 1.0", "Creative Commons Zero"),
+    "cddl": ("Common Development and Distribution License",),
+    "commons-clause": ("Commons Clause License Condition", "with Commons Clause", "with the Commons Clause"),
+    "elastic": ("Elastic License 2.0",),
     "epl": ("Eclipse Public License",),
+    "eupl": ("European Union Public Licence", "European Union Public License"),
     "gfdl": ("GNU Free Documentation License",),
     "lgpl": ("GNU Library General Public License",),
     "mpl": ("Mozilla Public License",),
     "ofl": ("SIL Open Font License",),
+    "polyform-nc": ("PolyForm Noncommercial License",),
+    "sspl": ("Server Side Public License",),
+}
+
+# With one of these versions a label is an SPDX identifier, wherever it stands.
+VERSIONS = {
+    "agpl": ("1.0", "3.0"),
+    "busl": ("1.1",),
+    "cddl": ("1.0", "1.1"),
+    "epl": ("1.0", "2.0"),
+    "eupl": ("1.1", "1.2"),
+    "gfdl": ("1.2", "1.3"),
+    "gpl": ("1.0", "2.0", "3.0"),
+    "lgpl": ("2.0", "2.1", "3.0"),
+    "mpl": ("1.1", "2.0"),
+    "ofl": ("1.1",),
+    "sspl": ("1.0",),
+}
+
+# "Apache 2.0" is also a web server, and counts only after these words.
+APACHE_LEADS = ("License:", "Licensed under", "MIT OR")
+
+# Addresses at which licenses are published.
+ADDRESSES = {
+    "agpl": "gnu.org/licenses/agpl",
+    "apache": "apache.org/licenses/LICENSE-2",
+    "cc0": "creativecommons.org/publicdomain/zero",
+    "gfdl": "gnu.org/licenses/fdl",
+    "gpl": "gnu.org/licenses/gpl",
+    "lgpl": "gnu.org/licenses/lgpl",
+    "mit": "opensource.org/licenses/MIT",
 }
 
 # Labels that are also how a license's SPDX identifier begins.
@@ -58,10 +96,21 @@ CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 LICENSE_SPELLINGS = ("License", "Licence")
 
+# A denial is one choice from each of these in turn, and then a license's name.
+DENIAL_PARTS = (
+    ("not", "no longer"),
+    ("available", "distributed", "licenced", "licensed", "published", "released"),
+    ("under", "under a", "under the", "under the terms of the"),
+)
+DENIALS = tuple(map(" ".join, product(*DENIAL_PARTS)))
+
 
 def _templates() -> Iterator[tuple[str, str]]:
     yield from NOTICES.items()
     yield from ((label, name) for label, names in NAMES.items() for name in names)
+    yield from ((label, f"{label}-{version}") for label, versions in VERSIONS.items() for version in versions)
+    yield from (("apache", f"{lead} Apache-2.0") for lead in APACHE_LEADS)
+    yield from ADDRESSES.items()
     for label in SHORT_NAMES:
         yield label, f"SPDX-License-Identifier: {label}"
         yield from ((label, f"under the {label} {word}") for word in LICENSE_SPELLINGS)
@@ -69,13 +118,20 @@ def _templates() -> Iterator[tuple[str, str]]:
         forms = ["{}-{}.0-only", "{}-{}.0-or-later", "under the {}v{}", "under the {} v{}", "licensed under {}v{}"]
         versioned = [form.format(label, version) for form in forms for version in (2, 3)]
         yield from ((label, text) for text in (name, GNU_NOTICE.format(name), *versioned))
+
+
+def _creative_commons_templates() -> Iterator[tuple[str, str]]:
     for name, ending in product(("CC BY", "Creative Commons Attribution"), (*CC_VERSIONS, *LICENSE_SPELLINGS)):
         yield "cc-by", f"{name} {ending}"
+    yield from (("cc-by", f"org/licenses/by/{version}") for version in CC_VERSIONS)
     for conditions in CC_CONDITIONS:
         for order in permutations(conditions.split("-")):
-            yield f"cc-by-{conditions}", f"CC BY {'-'.join(order)}"
+            texts = [f"{lead}-{'-'.join(order)}" for lead in ("CC BY", "org/licenses/by")]
             for spelled in product(*map(CC_SPELLINGS.get, order)):
-                yield f"cc-by-{conditions}", f"Creative Commons Attribution {' '.join(spelled)}"
+                title = "-".join(["Attribution", *spelled])
+                alone = [title] if len(order) > 1 else [f"{title} {version}" for version in CC_VERSIONS]
+                texts += [f"Creative Commons {title}", *alone]
+            yield from ((f"cc-by-{conditions}", text) for text in texts)
 
 
-TEMPLATES = tuple(_templates())
+TEMPLATES = (*_templates(), *_creative_commons_templates())

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import bigints, named
-from starsift.llm.arrays import as_bytes, bounds_of, find, run_starts, split_words, text_chunks, texts_of
-from starsift.llm.license_notices import PHRASES, TEMPLATES
+from starsift.llm.arrays import as_bytes, bounds_of, find, places_within, run_starts, split_words, text_chunks, texts_of
+from starsift.llm.license_notices import DENIALS, PHRASES, TEMPLATES
 from starsift.llm.rows import store
 
 TOKEN_WORDS = 3
@@ -31,6 +31,9 @@ CONTAINMENT_PERCENT = 75
 # A block starts every so many words and is twice as long, so a notice up to this length lies whole in some block.
 MIN_STRIDE = 24
 
+# A denial strikes itself and so many words after it. That breaks the name it denies, and spares one that comes next.
+DENIED_WORDS = 3
+
 # Digits, letters and all of non-ASCII make words; A to Z are lowered, and every other byte becomes a space.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
@@ -46,7 +49,8 @@ class LicenseScan:
     whole, and its task needs some ten times its size in memory. Templates and phrases are arguments, and so small
     enough to broadcast; a phrase needs a word, and a template the ``width`` words of a token.
 
-    A label says that a license is named, not that it applies: the scan does not understand a denial.
+    A label says that a license is named, not that it applies. A name right after one of the ``denials``, such as "not
+    licensed under", meets no template, though it is still found as a phrase. Other wordings of a denial go unnoticed.
     """
 
     def __init__(
@@ -56,10 +60,11 @@ class LicenseScan:
         phrases: Mapping[str, str] = PHRASES,
         percent: int = CONTAINMENT_PERCENT,
         width: int = TOKEN_WORDS,
+        denials: Sequence[str] = DENIALS,
     ):
-        words, counts = _split(pa.array([*(text for _, text in templates), *phrases], pa.string()))
+        words, counts = _split(pa.array([*(text for _, text in templates), *phrases, *denials], pa.string()))
         if not templates or not counts.all() or not 0 < width <= counts[: len(templates)].min():
-            raise ValueError("templates and phrases need words, and a template as many as a token has")
+            raise ValueError("templates, phrases and denials need words, and a template as many as a token has")
         encoded = words.dictionary_encode()
         vocabulary, spelled = encoded.dictionary, np.split(encoded.indices.to_numpy(), bounds_of(counts)[1:-1])
         if not 0 < percent <= 100 or len(vocabulary) ** width >= 2**63:
@@ -71,10 +76,11 @@ class LicenseScan:
         self._n_tokens = len(tokens)
         self._templates = [(label, set(find(own, tokens).tolist())) for (label, _), own in zip(templates, runs)]
         patterns = list(zip(phrases.values(), spelled[len(templates) :]))
+        denying = spelled[len(templates) + len(phrases) :]
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in text_chunks(batches):
-                yield from _scan(rows, vocabulary, patterns, tokens, width, stride).to_batches()
+                yield from _scan(rows, vocabulary, patterns, denying, tokens, width, stride).to_batches()
 
         scanned = docs.select(*named(doc_id="bigint(doc_id)", text="string(text)")).mapInArrow(scan, _SCAN_SCHEMA)
         self._scanned = store(scanned.withColumn("row_id", F.monotonically_increasing_id()))
@@ -142,26 +148,36 @@ def _runs(words: np.ndarray, starts: np.ndarray, width: int, n_known: int) -> np
 
 
 def _scan(
-    rows: pa.Table, vocabulary: pa.Array, patterns: list[tuple], tokens: np.ndarray, width: int, stride: int
+    rows: pa.Table, vocabulary: pa.Array, patterns: list, denials: list, tokens: np.ndarray, width: int, stride: int
 ) -> pa.Table:
     """Keep of each text what can take part in a match: its phrases, and the tokens that some template has."""
     words, n_words = _split(texts_of(rows))
     words, bounds = pc.index_in(words, vocabulary).fill_null(-1).to_numpy(), bounds_of(n_words)
     known = np.flatnonzero(words >= 0)
     owners = np.searchsorted(bounds, known, "right") - 1
-    places = known - bounds[owners]
+    known_words, places, room = words[known], known - bounds[owners], bounds[owners + 1] - known
+
+    def starts_of(pattern: np.ndarray) -> np.ndarray:
+        starts = np.flatnonzero((known_words == pattern[0]) & (room >= len(pattern)))
+        for step, word in enumerate(pattern[1:], 1):
+            starts = starts[words[known[starts] + step] == word]
+        return starts
 
     phrases = [[] for _ in n_words]
     for label, pattern in patterns:
-        starts = np.flatnonzero(places + len(pattern) <= n_words[owners])
-        for step, word in enumerate(pattern):
-            starts = starts[words[known[starts] + step] == word]
+        starts = starts_of(pattern)
         for owner, place in zip(owners[starts], places[starts]):
             phrases[owner].append((label, place))
     phrases = pa.array(phrases, pa.list_(pa.struct({"label": pa.string(), "start": pa.int64()})))
 
-    starts = np.flatnonzero(places + width <= n_words[owners])
-    numbers = find(_runs(words, known[starts], width, len(vocabulary)), tokens)
+    affirmed = words.copy()
+    for denial in denials:
+        starts = starts_of(denial)
+        n_struck = np.minimum(room[starts], len(denial) + DENIED_WORDS)
+        affirmed[np.repeat(known[starts], n_struck) + places_within(n_struck)] = -1
+
+    starts = np.flatnonzero(room >= width)
+    numbers = find(_runs(affirmed, known[starts], width, len(vocabulary)), tokens)
     starts, n_blocks = starts[numbers >= 0], np.maximum((n_words - 1) // stride, 1)
     blocks = _blocks(owners[starts], places[starts] // stride, numbers[numbers >= 0], n_blocks)
     return pa.table([rows["doc_id"], n_words, phrases, blocks], ["doc_id", "n_words", "phrases", "blocks"])

@@ -93,6 +93,44 @@ def test_near_misses_get_their_own_label_or_none(spark):
     assert labels_of(spark, list(expected)) == expected
 
 
+def test_addresses_titles_expressions_and_added_restrictions_are_labelled(spark):
+    expected = {
+        '<a rel="license" href="https://creativecommons.org/licenses/by-nc-nd/4.0/">': "cc-by-nc-nd",
+        "https://creativecommons.org/licenses/by-nc/2.0/deed.en": "cc-by-nc",
+        "http://creativecommons.org/licenses/by/3.0/": "cc-by",
+        "https://www.gnu.org/licenses/agpl-3.0.html": "agpl",
+        "Attribution-NonCommercial-ShareAlike 4.0 International": "cc-by-nc-sa",
+        "Attribution-NonCommercial 4.0 International": "cc-by-nc",
+        "SPDX-License-Identifier: Apache-2.0 AND GPL-2.0": "apache,gpl",
+        "SPDX-License-Identifier: (MIT AND MPL-2.0)": "mit,mpl",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache,mit",
+        '{"license": "LGPL-2.1+"}': "lgpl",
+        '"Commons Clause" License Condition v1.0. License: Apache 2.0': "apache,commons-clause",
+        "Business Source License 1.1": "busl",
+        "The site runs under Apache 2.0, and its attribution model has version 4.0.": "",
+        "https://example.org/licenses/by-state/": "",
+    }
+    assert labels_of(spark, list(expected)) == expected
+
+
+def test_a_denied_name_meets_no_template_but_stays_a_phrase(spark):
+    expected = {
+        "This work is not licensed under CC BY 4.0.": "",
+        "It is no longer available under a Creative Commons Attribution-ShareAlike 3.0 License.": "",
+        "NOT released under the terms of the Mozilla Public License.": "",
+        "The text is not licensed under CC BY 4.0 but under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY-SA 4.0. The logo is not licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "It is not licensed under the MIT License.": "mit",
+        "It is not only licensed under CC BY-ND 4.0.": "cc-by-nd",
+    }
+    assert labels_of(spark, list(expected)) == expected
+
+
+def test_a_denial_at_the_end_of_a_text_does_not_reach_the_next_one(spark):
+    docs = docs_frame(spark, [(1, "not licensed under"), (2, "CC BY 4.0")]).coalesce(1).sortWithinPartitions("doc_id")
+    assert rows_of(LicenseScan(docs).summary().select("doc_id", "labels")) == [(1, []), (2, ["cc-by"])]
+
+
 def test_each_template_gives_its_own_label_alone_wherever_the_blocks_cut_it(spark):
     cut_anywhere = [("cc-by-nc-nd", "CC BY-NC-ND 4.0"), *(found for found in TEMPLATES if len(found[1]) > 90)]
     cases = [*TEMPLATES, *((label, "x " * n + text + " y" * 99) for label, text in cut_anywhere for n in range(99))]
