@@ -16,6 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from starsift.llm.alignment import A_TOKENIZER, B_TOKENIZER, ID_BITS, align_tokens, count_links, weigh_links
 from starsift.llm.arrays import cut_texts
 from starsift.llm.queries import aligned_tokens
+from starsift.llm.rows import store
 from starsift.llm.tokenizer_pair import WORD_START, TokenizerPair, _split_at_word_starts
 from tests.llm.corpora import docs_frame, prose, read_rows, with_odd_rows
 from tests.support import rows_of
@@ -147,6 +148,14 @@ def test_links_weigh_the_same_if_few_pairs_are_broadcast(spark, rows, no_broadca
     assert Counter(rows_of(weighed.where("row_id = 'own'").drop("row_id"))) == Counter(weighed_by_brute_force(rows))
 
 
+def test_a_corpus_in_one_file_is_aligned_by_all_cores_with_the_same_result(spark, monkeypatch, rows):
+    monkeypatch.setattr("starsift.llm.rows.MIN_TASK_BYTES", 1)
+    aligned = align_tokens(store(docs_frame(spark, rows).coalesce(1)), ["links"])
+    found = rows_of(weigh_links(aligned.selectExpr("spark_partition_id() AS task", "*")))
+    assert len({row[0] for row in found}) == min(spark.sparkContext.defaultParallelism, len(rows))
+    assert Counter(row[1:] for row in found) == Counter(weighed_by_brute_force(rows))
+
+
 def test_all_ties_are_best_and_a_group_of_billions_of_links_is_counted(spark):
     invalid = spark.sql("SELECT 2, string(X'61FF')")
     docs = docs_frame(spark, [(1, "xy" * 150_000)]).select("doc_id", "text").union(invalid)
