@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+import uuid
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,24 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark, action):
+    """Run ``action``, and return what Spark has recorded of each of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(number) for number in sorted(numbers) if tracker.getStageInfo(number)]
+
+
+def rows_shuffled_by(spark, action):
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -1,12 +1,15 @@
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import heavy_keys, lookup, lookup_all, narrow_to
+from starsift import session
+from starsift.operators import joins
+from starsift.operators.joins import TieredLookup, gather, heavy_keys, lookup, lookup_all, narrow_to
 from starsift.session import settings
 from starsift.sources.scratch import materialize
-from starsift.sources.sizes import fits_broadcast
+from starsift.sources.sizes import fits_broadcast, stored_bytes
 from tests.support import plan_of, rows_of
 
 N_ROWS = 90_000
@@ -95,3 +98,23 @@ def test_heavy_keys_get_shards_in_proportion(spark):
     [(key, n_shards)] = heavy_keys(skewed(spark, hot_key=7), "key", limit=3000).collect()
     assert key == 7 and 8 <= n_shards <= 13
     assert heavy_keys(skewed(spark, hot_key=7), "key", limit=N_ROWS) is None
+
+
+@pytest.mark.parametrize("share", [0, 0.5, 1])
+def test_a_tiered_lookup_equals_a_plain_join_whatever_share_may_be_broadcast(spark, share):
+    rows = spark.range(5000).selectExpr("nullif(bigint(sqrt(id)), 3) AS key", "id")
+    counts = materialize(rows.where("key != 9").groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(int(share * stored_bytes(counts)))}):
+        by_key = TieredLookup(counts, "key")
+        early = by_key.attach_rare(rows)
+        assert rows_of(by_key.attach_common(early.repartition("id"))) == rows_of(rows.join(counts, "key", "left"))
+        if share == 0.5:
+            assert 0 < early.where(f"{joins.RARE} IS NOT NULL").count() < 0.4 * 5000
+
+
+def test_gathering_takes_more_tasks_for_more_rows_and_spreads_an_oversized_key(spark):
+    rows = skewed(spark, hot_key=7)
+    with patch.object(session, "ROWS_PER_TASK", 1000), patch.object(joins, "ROWS_PER_TASK", 1000):
+        gathered = gather(rows, "key", N_ROWS)
+    loads = [n for _, n in gathered.groupBy(F.spark_partition_id()).count().collect()]
+    assert gathered.columns == rows.columns and sum(loads) == N_ROWS and max(loads) < N_ROWS / 10
