@@ -8,12 +8,12 @@ Shrinkage pulls levels with few ratings towards zero. A missing value, such as t
 level like any other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, named
@@ -21,9 +21,19 @@ from starsift.functions.numbers import snap_to_zero
 from starsift.models.base import SavedModel
 from starsift.operators.aggregates import rating_stats
 from starsift.operators.features import movie_levels, with_rating_year
-from starsift.operators.joins import TieredLookup, equi_join, gather, guarded, lookup, lookup_all, narrow_to
-from starsift.sources.scratch import materialize, release
-from starsift.sources.sizes import fits_broadcast, sized
+from starsift.operators.joins import (
+    TieredLookup,
+    equi_join,
+    gather,
+    guarded,
+    lookup,
+    lookup_all,
+    narrow_to,
+    oversized_keys,
+)
+from starsift.session import bounded_tasks
+from starsift.sources.scratch import materialize, materialize_parts, release
+from starsift.sources.sizes import sized
 from starsift.sources.snapshots import Draft, Snapshot
 from starsift.sources.tables import RATING_COLUMNS
 
@@ -36,6 +46,7 @@ LEVEL_COLUMNS = {
     "rating_year": "rating_year",
 }
 EFFECTS = tuple(LEVEL_COLUMNS)
+CELL = ("genres", "release_year", "rating_year")
 
 # The shrinkage to use without tuning, and the root mean squared error that a model is meant to stay below.
 DEFAULT_SHRINKAGE = 4.8
@@ -152,38 +163,30 @@ def fit_effects(
 ) -> EffectsModel:
     """Fit the model on valid ``ratings``, around their own mean or around a given ``mu``.
 
-    Five effects take three passes. The first totals the ratings per movie and the second per user. The third totals
-    what remains per cell of genres, release year and rating year, and the last three effects follow from the cells.
+    Five effects take two passes. The first totals the ratings per movie. The second shuffles them by user, fits the
+    user effect, and totals what remains per cell of genres, release year and rating year. The last three effects follow
+    from the cells.
     """
-    shrinkage = Shrinkage.of(shrinkage)
+    return fit_together(ratings, movies, [shrinkage], mu)[0]
+
+
+def fit_together(
+    ratings: DataFrame, movies: DataFrame, shrinkages: Sequence[float | Shrinkage], mu: float | None = None
+) -> list[EffectsModel]:
+    """``fit_effects`` for each of a few ``shrinkages``, in the same two passes."""
+    shrinkages = [Shrinkage.of(shrinkage) for shrinkage in shrinkages]
     per_movie = total_per_movie(ratings, movies)
     n, mean = overall_mean(per_movie)
     mu = mean if mu is None else mu
-    per_movie = per_movie.withColumn("coef", movie_effect(mu, shrinkage.movie))
-
-    movie_side = per_movie.select("movie_id", "genres", "release_year", "coef")
-    rows = lookup(with_rating_year(ratings.select(*RATING_COLUMNS)), movie_side, "movie_id", key_counts=per_movie)
-    residual = named(n="1", total=f"rating - {double(mu)} - coef")
-    rows = rows.select("user_id", "genres", "release_year", "rating_year", *residual)
-    if not fits_broadcast(movie_side):
-        # Two passes follow, and would otherwise both repeat the shuffle of the join.
-        rows = materialize(rows)
-
-    user = materialize(_fit_level(rows, "user_id", shrinkage.user))
-    cells = lookup(rows, _contributions(user, "user"), "user_id", key_counts=user)
-    cells = materialize(_subtract(cells, "user", "genres", "release_year", "rating_year"))
-    release(rows)
-
-    genres = sized(_fit_level(cells, "genres", shrinkage.genres))
-    cells = lookup(cells, _contributions(genres, "genres"), "genres", null_safe=True)
-    cells = _subtract(cells, "genres", "release_year", "rating_year")
-
-    release_year = _fit_level(cells, "release_year", shrinkage.release_year)
-    cells = attach_year_table(cells, _contributions(release_year, "release_year"), "release_year")
-    rating_year = _fit_level(_subtract(cells, "release_year", "rating_year"), "rating_year", shrinkage.rating_year)
+    users, cells = _pass_by_user(ratings, per_movie, n, mu, shrinkages)
 
-    movie = per_movie.select("movie_id", "n", "coef")
-    return EffectsModel(mu, n, shrinkage, dict(zip(EFFECTS, [movie, user, genres, release_year, rating_year])))
+    models = []
+    for i, shrinkage in enumerate(shrinkages):
+        movie = per_movie.select("movie_id", "n", movie_effect(mu, shrinkage.movie).alias("coef"))
+        user = users.select("user_id", "n", *named(coef=f"fit_{i}"))
+        later = _fit_cells(cells.select(*CELL, "n", *named(total=f"fit_{i}")), shrinkage)
+        models.append(EffectsModel(mu, n, shrinkage, dict(zip(EFFECTS, [movie, user, *later]))))
+    return models
 
 
 def total_per_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -206,6 +209,56 @@ def attach_year_table(rows: DataFrame, table: DataFrame, year: str) -> DataFrame
     return equi_join(rows, F.broadcast(table), year, "left", null_safe=True)
 
 
+def _pass_by_user(
+    ratings: DataFrame, per_movie: DataFrame, n: int, mu: float | None, shrinkages: Sequence[Shrinkage]
+) -> list[DataFrame]:
+    """Two stored tables with ``n`` and a ``fit_<i>`` per shrinkage: each user's effect, and each cell's residual total.
+
+    A window gives every rating its user's effect. Only a user who is too large for a task is totalled and joined.
+    """
+    by_movie = TieredLookup(per_movie.drop("avg_rating"), "movie_id")
+    rows = with_rating_year(ratings.select(*RATING_COLUMNS)).drop("ts")
+    residuals = {f"left_{i}": F.col("rating") - mu - movie_effect(mu, own.movie) for i, own in enumerate(shrinkages)}
+    totals = {"n_user": F.count("*"), **{f"user_{name}": F.sum(name) for name in residuals}}
+
+    def with_residuals(some: DataFrame) -> DataFrame:
+        return by_movie.attach_common(some).withColumns(residuals).select("user_id", *CELL, *residuals)
+
+    parts = []
+    if (oversized := oversized_keys(rows, "user_id", n)) is not None:
+        theirs = with_residuals(by_movie.attach_rare(lookup(rows, oversized, "user_id", "left_semi")))
+        parts.append(lookup(theirs, materialize(theirs.groupBy("user_id").agg(*_aliased(totals))), "user_id"))
+        rows = lookup(rows, oversized, "user_id", "left_anti")
+    by_user = by_movie.attach_rare(rows).repartition(bounded_tasks(ratings.sparkSession, n), "user_id")
+    of_user = {name: total.over(Window.partitionBy("user_id")) for name, total in totals.items()}
+    parts.append(with_residuals(by_user).withColumns(of_user))
+
+    fits = {}
+    for i, shrinkage in enumerate(shrinkages):
+        effect = f"user_left_{i} / (n_user + {double(shrinkage.user)})"
+        remains = f"sum(left_{i} - {effect}) FILTER (WHERE has_user)"
+        fits[f"fit_{i}"] = f"IF(grouping(user_id) = 0, max({effect}), {remains})"
+    fitted = reduce(DataFrame.unionByName, parts).select("*", *named(has_user="user_id IS NOT NULL"))
+    both = fitted.groupingSets([["user_id"], list(CELL)], "user_id", *CELL)
+    return materialize_parts(both.agg(*named(n="count(*)", **fits, is_cell="grouping(user_id)")), "is_cell", [0, 1])
+
+
+def _aliased(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _fit_cells(cells: DataFrame, shrinkage: Shrinkage) -> list[DataFrame]:
+    """The last three effects, from the ``n`` ratings and the residual ``total`` of each cell."""
+    genres = sized(_fit_level(cells, "genres", shrinkage.genres))
+    cells = lookup(cells, _contributions(genres, "genres"), "genres", null_safe=True)
+    cells = _subtract(cells, "genres", "release_year", "rating_year")
+
+    release_year = _fit_level(cells, "release_year", shrinkage.release_year)
+    cells = attach_year_table(cells, _contributions(release_year, "release_year"), "release_year")
+    rating_year = _fit_level(_subtract(cells, "release_year", "rating_year"), "rating_year", shrinkage.rating_year)
+    return [genres, release_year, rating_year]
+
+
 def _fit_level(residuals: DataFrame, level: str, shrinkage: float) -> DataFrame:
     """An effect's table from rows that each stand for ``n`` ratings with a residual ``total``."""
     return residuals.groupBy(level).agg(*named(n="sum(n)", coef=f"sum(total) / (sum(n) + {double(shrinkage)})"))

@@ -1,15 +1,19 @@
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from starsift.models import tuning
-from starsift.models.effects import EFFECTS, EffectsModel, Shrinkage, fit_effects
+from starsift.models.effects import EFFECTS, EffectsModel, Shrinkage, fit_effects, fit_together
 from starsift.models.penalized import JointFit, fit_jointly
 from starsift.models.trials import Experiment
+from starsift.operators import joins
 from starsift.queries import modeling
+from starsift.session import settings
 from starsift.sources.tables import read_table, read_valid_ratings
 from tests import brute_force
-from tests.support import frame, movies_frame, ratings_frame, rows_of
+from tests.support import assert_same_table, frame, movies_frame, ratings_frame, rows_of, stages_of
 
 IN_2000, IN_2001, IN_2002 = 960_000_000, 990_000_000, 1_020_000_000
 
@@ -136,3 +140,16 @@ def test_the_joint_fit_says_so_if_it_cannot_prove_convergence(spark):
 def test_iterative_fits_end_on_empty_tables(spark, empty_dir):
     assert modeling.penalized_effects(spark, empty_dir).isEmpty()
     assert [row.rmse for row in modeling.per_effect_lambda_search(spark, empty_dir).collect()] == [None] * 5
+
+
+def test_two_fits_beyond_the_broadcast_limit_shuffle_most_ratings_once_and_store_none(spark):
+    """Nine in ten ratings are of 20 movies, and a user with a fifth of them is spread over several tasks."""
+    keys = "IF(id % 5 = 1, 0, id % 101) AS user_id", "IF(id % 10 = 0, id % 9001, id % 20) AS movie_id"
+    ratings = spark.range(60_000).selectExpr(*keys, "double(1 + id % 7 / 2) AS rating", "0L AS ts")
+    movies = movies_frame(spark, MOVIES)
+    expected, found = [fit_effects(ratings, movies, shrinkage) for shrinkage in (0, 3)], []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8KB"}), patch.object(joins, "ROWS_PER_TASK", 5000):
+        stages = stages_of(spark, lambda: found.extend(fit_together(ratings, movies, [0, 3])))
+    assert sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages) < 1.5 * 60_000
+    for model, reference in zip(found, expected, strict=True):
+        assert_same_table(model.coefficients().toArrow(), reference.coefficients().toArrow())
