@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import ColumnOrName, named
 from starsift.functions.movies import genre_names
 from starsift.operators.features import movie_attributes, with_rating_year
-from starsift.operators.joins import guarded, lookup
+from starsift.operators.joins import TieredLookup, gather, guarded
+from starsift.sources.scratch import materialize
 
 STATS = ("n", "avg_rating")
 
@@ -34,10 +35,15 @@ def genre_audiences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, distinct users and mean rating of each single genre: per rating year and in total (``grain``).
 
     A rating counts once for each genre of its movie. Distinct users are counted by grouping on the user first, which
-    spreads a dominant genre over all tasks.
+    spreads a dominant genre over all tasks. Users are dealt to tasks of bounded size before the genres are split.
     """
-    named_genres = movies.select("movie_id", genre_names().alias("names"))
-    rated = lookup(with_rating_year(ratings).drop("ts"), named_genres, "movie_id", "inner")
+    counts = ratings.groupBy("movie_id").agg(*named(n="count(*)"))
+    named_genres = guarded(movies.select("movie_id", genre_names().alias("names")))
+    per_movie = materialize(counts.join(named_genres, "movie_id", "left"))
+    n_ratings = per_movie.selectExpr("coalesce(sum(n), 0)").first()[0]
+    by_movie = TieredLookup(per_movie, "movie_id")
+    rows = by_movie.attach_rare(with_rating_year(ratings).select("user_id", "movie_id", "rating", "rating_year"))
+    rated = by_movie.attach_common(gather(rows, "user_id", n_ratings, keys_from=ratings))
     user_years = rating_stats(rated.withColumn("genre", F.explode("names")), "genre", "user_id", "rating_year")
     audience = named(n="sum(n)", n_users="count(*)", avg_rating="sum(total) / sum(n)")
 
