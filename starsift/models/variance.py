@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import named
 from starsift.models.effects import movie_effect, overall_mean
-from starsift.operators.joins import lookup
+from starsift.operators.joins import TieredLookup, gather
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import RATING_COLUMNS
 
@@ -23,11 +23,15 @@ def estimate_shrinkage(ratings: DataFrame) -> DataFrame:
     movies = materialize(_spread(ratings, "movie_id").select("*", *named(total="n * mean")))
     of_movies = _variance_components(movies, "movie")
     shrinkage = of_movies.first().lam
-    if shrinkage is not None:
-        effect = movies.select("movie_id", movie_effect(overall_mean(movies)[1], shrinkage).alias("coef"))
-        joined = lookup(ratings, effect, "movie_id", key_counts=movies)
-        ratings = joined.select("user_id", *named(rating="rating - coef"))
-    return of_movies.union(_variance_components(_spread(ratings, "user_id"), "user"))
+    n, mu = overall_mean(movies)
+    if shrinkage is None:
+        by_user = gather(ratings.select("user_id", "rating"), "user_id", n)
+    else:
+        by_movie = TieredLookup(movies.select("movie_id", "n", movie_effect(mu, shrinkage).alias("coef")), "movie_id")
+        rows = by_movie.attach_rare(ratings.select("user_id", "movie_id", "rating"))
+        joined = by_movie.attach_common(gather(rows, "user_id", n, keys_from=ratings))
+        by_user = joined.select("user_id", *named(rating="rating - coef"))
+    return of_movies.union(_variance_components(_spread(by_user, "user_id"), "user"))
 
 
 def noise_floor(ratings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from starsift import session
+from starsift.models.variance import estimate_shrinkage
 from starsift.operators.aggregates import genre_audiences
 from starsift.sources.scratch import materialize
 from tests.support import stages_of
@@ -32,3 +33,7 @@ def most_tasks(spark, action):
 
 def test_genre_audiences_are_counted_in_tasks_of_bounded_size(spark, ratings, movies):
     assert most_tasks(spark, lambda: genre_audiences(ratings, movies).collect()) >= 40
+
+
+def test_the_spread_of_users_is_measured_in_tasks_of_bounded_size(spark, ratings):
+    assert most_tasks(spark, lambda: estimate_shrinkage(ratings).collect()) >= 40
