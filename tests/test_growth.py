@@ -7,8 +7,9 @@ import pytest
 from starsift import session
 from starsift.models.variance import estimate_shrinkage
 from starsift.operators.aggregates import genre_audiences
+from starsift.operators.history import with_past_means
 from starsift.sources.scratch import materialize
-from tests.support import stages_of
+from tests.support import rows_shuffled_by, stages_of
 
 N_RATINGS = 20_000
 
@@ -37,3 +38,7 @@ def test_genre_audiences_are_counted_in_tasks_of_bounded_size(spark, ratings, mo
 
 def test_the_spread_of_users_is_measured_in_tasks_of_bounded_size(spark, ratings):
     assert most_tasks(spark, lambda: estimate_shrinkage(ratings).collect()) >= 40
+
+
+def test_past_means_shuffle_each_rating_three_times_even_if_its_movie_is_hot(spark, ratings):
+    assert rows_shuffled_by(spark, lambda: with_past_means(ratings, hot_rows=500).toArrow()) < 3.5 * N_RATINGS
