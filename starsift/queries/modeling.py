@@ -3,13 +3,11 @@
 Models are trained on ``ratings``, compared and tuned on ``probe_ratings``, and finally judged on ``exam_ratings``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.expressions import double, named
 from starsift.models import evaluation, tuning, variance
-from starsift.models.effects import DEFAULT_SHRINKAGE, EFFECTS, EffectsModel, fit_effects
+from starsift.models.effects import DEFAULT_SHRINKAGE, EFFECTS, EffectsModel, fit_effects, fit_together
 from starsift.models.ensemble import fit_ensemble
 from starsift.models.factors import fit_factors
 from starsift.models.forest import fit_forest
@@ -19,7 +17,6 @@ from starsift.models.trials import Experiment
 from starsift.plans import maintenance, training
 from starsift.plans.study import run_study
 from starsift.queries.loading import delivery_files
-from starsift.session import run_together
 from starsift.sources.outputs import output_path
 from starsift.sources.snapshots import Snapshot, open_snapshot, publish
 from starsift.sources.tables import RATING_COLUMNS, read_table, read_valid_ratings, table_path
@@ -95,7 +92,7 @@ def ladder_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where shrinkage helps: the error with and without it, by the movie's or the user's number of ratings."""
     ratings, movies = training_tables(spark, data_dir)
-    plain, shrunk = run_together(spark, [partial(fit_effects, ratings, movies, lam) for lam in (0, DEFAULT_SHRINKAGE)])
+    plain, shrunk = fit_together(ratings, movies, [0, DEFAULT_SHRINKAGE])
     return evaluation.error_by_support(read_valid_ratings(spark, data_dir, "probe_ratings"), movies, plain, shrunk)
 
 

@@ -8,7 +8,9 @@ from starsift import session
 from starsift.models.variance import estimate_shrinkage
 from starsift.operators.aggregates import genre_audiences
 from starsift.operators.history import with_past_means
+from starsift.queries import modeling
 from starsift.sources.scratch import materialize
+from tests import datasets
 from tests.support import rows_shuffled_by, stages_of
 
 N_RATINGS = 20_000
@@ -42,3 +44,14 @@ def test_the_spread_of_users_is_measured_in_tasks_of_bounded_size(spark, ratings
 
 def test_past_means_shuffle_each_rating_three_times_even_if_its_movie_is_hot(spark, ratings):
     assert rows_shuffled_by(spark, lambda: with_past_means(ratings, hot_rows=500).toArrow()) < 3.5 * N_RATINGS
+
+
+@pytest.fixture(scope="module")
+def folder(ratings, movies, tmp_path_factory):
+    rows, catalogue = ([tuple(row) for row in table.collect()] for table in (ratings, movies))
+    tables = {"ratings": rows, "probe_ratings": rows[::99], "exam_ratings": rows[::101], "movies": catalogue}
+    return datasets.write_tables(tmp_path_factory.mktemp("growth"), tables)
+
+
+def test_comparing_two_shrinkages_shuffles_the_ratings_for_one_fit(spark, folder, no_broadcast):
+    assert rows_shuffled_by(spark, lambda: modeling.error_by_support(spark, folder).collect()) < 2.5 * N_RATINGS
