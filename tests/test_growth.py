@@ -5,6 +5,8 @@ from unittest.mock import patch
 import pytest
 
 from starsift import session
+from starsift.models.effects import fit_effects
+from starsift.models.forest import fit_forest
 from starsift.models.variance import estimate_shrinkage
 from starsift.operators.aggregates import genre_audiences
 from starsift.operators.history import with_past_means
@@ -55,3 +57,9 @@ def folder(ratings, movies, tmp_path_factory):
 
 def test_comparing_two_shrinkages_shuffles_the_ratings_for_one_fit(spark, folder, no_broadcast):
     assert rows_shuffled_by(spark, lambda: modeling.error_by_support(spark, folder).collect()) < 2.5 * N_RATINGS
+
+
+def test_the_forest_stores_no_table_of_examples(spark, ratings, movies):
+    additive = fit_effects(ratings, movies)
+    stages = stages_of(spark, lambda: fit_forest(ratings, movies, additive))
+    assert sum(stage.outputRecords() for stage in stages) < N_RATINGS / 10
