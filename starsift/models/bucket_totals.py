@@ -81,7 +81,9 @@ class _Bucket:
         self.runs, self.heavy_users = runs, heavy_users
         self.rating, self.slice = rows["rating"].to_numpy(), rows["slice"].to_numpy()
         self.movie = pc.index_in(rows["movie_id"], movies["movie_id"]).to_numpy()
-        self.movie_totals = pc.list_flatten(movies["movie_totals"]).to_numpy().reshape(len(movies), -1, 2)
+        self.slice_totals = pc.list_flatten(movies["movie_totals"]).to_numpy().reshape(-1, 3)
+        n_slices = pc.list_value_length(movies["movie_totals"]).to_numpy() // 3
+        self.slice_movies = _Groups(np.arange(len(movies)).repeat(n_slices), movies["movie_id"])
         self.users = _Groups.by(rows["user_id"].combine_chunks())
         self.levels = {effect: _Groups.by(movies[effect].combine_chunks()).among(self.movie) for effect in OF_MOVIE}
         self.levels["rating_year"] = _Groups.by(rows["rating_year"].combine_chunks())
@@ -91,14 +93,15 @@ class _Bucket:
         train = np.flatnonzero(np.isin(self.slice, self.runs.train_slices[split]))
         tested = np.flatnonzero(self.slice == self.runs.test_slices[split])
         user_n = self._completed(self.users.among(train).add_up(), "n", split, head=0)
-        known = self._with_known_levels(tested, split, user_n)
+        movie_n, movie_total = self._movie_totals(split)
+        known = self._with_known_levels(tested, split, movie_n, user_n)
         test = tested if self.runs.score_unseen else known
         yield from self._unscored_pairs(split, np.setdiff1d(tested, test, assume_unique=True))
 
         trained = {effect: groups.among(train) for effect, groups in self.levels.items()}
         scored = {effect: groups.among(test) for effect, groups in self.levels.items()}
         residuals, errors, squares = defaultdict(list), defaultdict(list), []
-        for unexplained in self._unexplained(split, train, user_n):
+        for unexplained in self._unexplained(split, train, movie_n, movie_total, user_n):
             residual, error = unexplained[train], unexplained[test]
             squares.append([error @ error])
             for effect in LATER_EFFECTS:
@@ -111,17 +114,24 @@ class _Bucket:
             sums = {"residual": _per_head(residuals[effect]), "error": _per_head(errors[effect])}
             yield _table(split, effect, level=self.names[effect], **counts, **sums).filter(sum(counts.values()) > 0)
 
-    def _with_known_levels(self, rows: np.ndarray, split: int, user_n: np.ndarray) -> np.ndarray:
+    def _movie_totals(self, split: int) -> list[np.ndarray]:
+        """Each movie's number and total of training ratings, in all buckets."""
+        slices, *totals = self.slice_totals.T
+        trains = np.isin(slices, self.runs.train_slices[split])
+        return [self.slice_movies.add_up(values * trains) for values in totals]
+
+    def _with_known_levels(self, rows: np.ndarray, split: int, movie_n: np.ndarray, user_n: np.ndarray) -> np.ndarray:
         """The rows whose user and movie occur in training; unless unseen levels are scored, their year must too."""
         years = self.levels["rating_year"]
         year_known = np.array([year in self.runs.train_years[split] for year in years.values.to_pylist()])
-        known = (self.movie_totals[self.movie[rows], split, 0] > 0) & (user_n[self.users.of_row[rows]] > 0)
+        known = (movie_n[self.movie[rows]] > 0) & (user_n[self.users.of_row[rows]] > 0)
         return rows[known & (year_known[years.of_row[rows]] | self.runs.score_unseen)]
 
-    def _unexplained(self, split: int, train: np.ndarray, user_n: np.ndarray) -> Iterator[np.ndarray]:
+    def _unexplained(
+        self, split: int, train: np.ndarray, movie_n: np.ndarray, movie_total: np.ndarray, user_n: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """Per head, every rating minus the mean and its movie and user effects. Without training rows, these are 0."""
         mu, training_users = self.runs.means[split], self.users.among(train)
-        movie_n, movie_total = self.movie_totals[:, split].T
         movie_excess = movie_total - movie_n * mu
         centred, movie_n, user_n = self.rating - mu, np.maximum(movie_n, 1.0), np.maximum(user_n, 1.0)
         for head, (movie_shrinkage, user_shrinkage) in enumerate(self.runs.heads):

@@ -13,10 +13,10 @@ shrinkage; trials with the same head share all work on single ratings. Ratings a
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double, doubles, named
@@ -24,15 +24,17 @@ from starsift.models import bucket_totals
 from starsift.models.bucket_totals import LATER_EFFECTS, OF_MOVIE
 from starsift.models.effects import Shrinkage
 from starsift.operators.features import movie_levels, with_rating_year
-from starsift.operators.joins import equi_join, guarded, heavy_keys, lookup
+from starsift.operators.joins import TieredLookup, equi_join, guarded, heavy_keys, lookup
 from starsift.session import parallelism, run_together
 from starsift.sources.scratch import materialize
-from starsift.sources.sizes import fits_broadcast
 
 # A bucket holds about this many numbers. A user with more ratings than the second limit is spread over several.
 VALUES_PER_BUCKET = 4_000_000
 RATINGS_PER_USER_SHARD = 20_000
 
+# The most numbers that the totals of a bucket's movies could take: a movie per rating, each rated in every slice.
+MAX_TOTALS_PER_BUCKET = 48_000_000
+
 TOTALS_KEY = ("split", "effect", "level", "later_effect", "later_level")
 COUNTS = ("n_train", "n_test")
 MEASURES = (*COUNTS, "n_cold", "residual", "error", "squares")
@@ -74,22 +76,25 @@ class Experiment:
                 partial(heavy_keys, rows, "user_id", ratings_per_user_shard),
             ],
         )
-        # One array holds the movie's training count and total for each split in turn.
-        totals = ", ".join(f"sum(IF({split.trains}, {name}, 0))" for split in splits for name in ("n", "total"))
-        per_movie = self._cells.groupBy("movie_id", *OF_MOVIE).agg(*named(movie_totals=f"array({totals})"))
+        # One array holds the number, count and total of each training slice in which the movie was rated.
+        slices = sorted({number for split in splits for number in split.train})
+        of_slice = "array({0}D, sum(IF(slice = {0}, n, 0)), sum(IF(slice = {0}, total, 0)))".format
+        totals = f"flatten(filter(array({', '.join(map(of_slice, slices))}), totals -> totals[1] > 0))"
+        per_movie = self._cells.groupBy("movie_id", *OF_MOVIE).agg(*named(n_movie="sum(n)", movie_totals=totals))
         per_year = self._cells.groupBy("slice", "rating_year").agg(*_sums(["n", "total"]))
         self._movies, self._years = run_together(self.spark, [partial(materialize, per_movie), per_year.collect])
 
-        n_values = sum(year.n for year in self._years) * (len(rows.columns) + len(self._splits))
-        self._n_buckets = max(math.ceil(n_values / VALUES_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
+        share = max((len(rows.columns) + 1) / VALUES_PER_BUCKET, 3 * len(slices) / MAX_TOTALS_PER_BUCKET)
+        n_ratings = sum(year.n for year in self._years)
+        self._n_buckets = max(math.ceil(n_ratings * share), self.spark.sparkContext.defaultParallelism)
         if self._heavy_users is None:
             self._rows = self._with_bucket(rows, shard="0")
         else:
             shard = "pmod(xxhash64(spark_partition_id(), movie_id), coalesce(n_shards, 1))"
             self._rows = materialize(self._with_bucket(lookup(rows, self._heavy_users, "user_id"), shard))
-        visits = self._rows.select(*named(bucket="bucket", movie_id="movie_id")).distinct()
-        visits = visits.join(guarded(self._movies), "movie_id")
-        self._bucket_movies = visits if fits_broadcast(self._movies) else materialize(visits)
+        visits = self._rows.select(*named(bucket="bucket", movie_id="movie_id")).dropna().distinct()
+        self._by_movie = TieredLookup(self._movies, "movie_id", "n_movie")
+        self._bucket_movies = self._by_movie.attach_rare(visits)
 
     @classmethod
     def holdout(cls, train: DataFrame, test: DataFrame, movies: DataFrame, **options: int) -> "Experiment":
@@ -148,7 +153,8 @@ class Experiment:
         if self._heavy_users is not None:
             copies = self._total_heavy_users(heads).select("*", *named(shard="explode(sequence(0L, n_shards - 1))"))
             sides = sides.unionByName(self._with_bucket(copies, "shard"), allowMissingColumns=True)
-        return self._by_bucket(self._rows).cogroup(self._by_bucket(sides)).applyInArrow(
+        sides = self._by_movie.attach_common(self._by_bucket(sides))
+        return self._by_bucket(self._rows).groupBy("bucket").cogroup(sides.groupBy("bucket")).applyInArrow(
             lambda rows, side: bucket_totals.total_bucket(runs, rows, side), bucket_totals.SCHEMA
         )
 
@@ -156,8 +162,8 @@ class Experiment:
         n = self._n_buckets
         return rows.select("*", *named(bucket=f"int((pmod(xxhash64(user_id), {n}) + {shard}) % {n})"))
 
-    def _by_bucket(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(min(self._n_buckets, 4 * parallelism(self.spark)), "bucket").groupBy("bucket")
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(min(self._n_buckets, 4 * parallelism(self.spark)), "bucket")
 
     def _level_pairs(self) -> DataFrame:
         """Per split, how many training and tested ratings each level shares with each level of a later effect."""
@@ -179,7 +185,7 @@ class Experiment:
         b_movie = "(movie_total - movie_n * mu) / (movie_n + shrinkage)"
         theirs = self._rows.where("n_shards IS NOT NULL")
         return (
-            lookup(theirs, self._movies.select("movie_id", "movie_totals"), "movie_id")
+            lookup(theirs, self._totals_per_split, "movie_id")
             .selectExpr("user_id", "n_shards", "rating", per_split)
             .where("trains")
             .selectExpr("*", f"posexplode({doubles(movie for movie, _ in heads)}) AS (head, shrinkage)")
@@ -187,6 +193,12 @@ class Experiment:
             .agg(*named(n="count(*)", total=f"sum(rating - mu - {b_movie})"))
         )
 
+    @cached_property
+    def _totals_per_split(self) -> DataFrame:
+        """A stored table with one array per movie: its training count and total for each split in turn."""
+        sums = ", ".join(f"sum(IF({split.trains}, {name}, 0))" for split in self._splits for name in ("n", "total"))
+        return materialize(self._cells.groupBy("movie_id").agg(*named(movie_totals=f"array({sums})")))
+
     def _training_years(self, split: Split) -> list[Row]:
         return [year for year in self._years if year.slice in split.train]
 

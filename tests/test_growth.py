@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from starsift import session
+from starsift.models import trials
 from starsift.models.effects import fit_effects
 from starsift.models.forest import fit_forest
 from starsift.models.variance import estimate_shrinkage
@@ -63,3 +64,11 @@ def test_the_forest_stores_no_table_of_examples(spark, ratings, movies):
     additive = fit_effects(ratings, movies)
     stages = stages_of(spark, lambda: fit_forest(ratings, movies, additive))
     assert sum(stage.outputRecords() for stage in stages) < N_RATINGS / 10
+
+
+def test_more_splits_do_not_send_the_movie_totals_to_more_buckets(ratings, movies):
+    sliced = ratings.selectExpr("*", "int(user_id % 12) AS slice")
+    splits = [trials.Split(tuple(range(test)), test) for test in range(1, 12)]
+    with patch.object(trials, "VALUES_PER_BUCKET", 1000):
+        one, many = (trials.Experiment(sliced, movies, some)._bucket_movies.count() for some in (splits[:1], splits))
+    assert one == many
