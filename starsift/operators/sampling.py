@@ -10,14 +10,14 @@ the ticket range (Meng, "Scalable Simple Random Sampling and Stratified Sampling
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import bigints, double, doubles, named, quoted
+from starsift.operators.joins import gather
 from starsift.operators.quantiles import count_values, quantiles
-from starsift.session import run_together, tasks_for
+from starsift.session import tasks_for
 from starsift.sources.scratch import materialize
 
 # The quantiles of the outcome at which strata are cut.
@@ -74,10 +74,13 @@ def draw(rows: DataFrame, share: float, seed: int, outcome: str = "rating") -> D
     columns = list(map(quoted, rows.columns))
     # Spark's hash skips nulls, so it is also told where they are.
     row_hash = f"xxhash64({seed}L, {', '.join(f'{name}, {name} IS NULL' for name in columns)})"
-    counts = named(_copies="count(*)", _hash=row_hash, _repeated="int(count(*) > 1)")
+    counts = named(_copies="count(*)", _repeated="int(count(*) > 1)")
+    strata, sizes = _measure_strata(rows, outcome)
+    # Rows that share their first column stay together, which makes every later file and shuffle of them smaller.
+    distinct = gather(rows.withColumn("_lead", F.hash(columns[0])), "_lead", sum(sizes))
+    distinct = distinct.groupBy("_lead", *columns).agg(*counts).sortWithinPartitions("_repeated", "_lead").drop("_lead")
     # The few repeated rows are filed apart, so that numbering their copies does not read the others again.
-    store_counts = partial(materialize, rows.groupBy(*columns).agg(*counts), partition_by="_repeated")
-    (strata, sizes), counted = run_together(rows.sparkSession, [partial(_measure_strata, rows, outcome), store_counts])
+    counted = materialize(distinct, partition_by="_repeated").select("*", *named(_hash=row_hash))
     quotas = [math.ceil(Fraction(str(share)) * n) for n in sizes]
     candidates = _number_copies(counted, sum(sizes)).withColumn("stratum", strata.number_of(outcome))
 

@@ -11,6 +11,7 @@ from starsift.models.forest import fit_forest
 from starsift.models.variance import estimate_shrinkage
 from starsift.operators.aggregates import genre_audiences
 from starsift.operators.history import with_past_means
+from starsift.operators.sampling import draw
 from starsift.queries import modeling
 from starsift.sources.scratch import materialize
 from tests import datasets
@@ -72,3 +73,10 @@ def test_more_splits_do_not_send_the_movie_totals_to_more_buckets(ratings, movie
     with patch.object(trials, "VALUES_PER_BUCKET", 1000):
         one, many = (trials.Experiment(sliced, movies, some)._bucket_movies.count() for some in (splits[:1], splits))
     assert one == many
+
+
+def test_a_draw_stores_the_rows_without_their_hashes(spark, ratings):
+    def stored_by(action):
+        return sum(stage.outputBytes() for stage in stages_of(spark, action))
+
+    assert stored_by(lambda: draw(ratings, 0.2, seed=1)) < stored_by(lambda: materialize(ratings)) + 4 * N_RATINGS
