@@ -5,7 +5,6 @@ per-user table to be shuffled. Over a bucket of whole users, each run is a few a
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -52,6 +51,9 @@ def total_bucket(runs: Runs, rows: pa.Table, side: pa.Table) -> pa.Table:
     heavy_users = side.filter(pc.invert(is_movie))
     bucket = _Bucket(runs, rows, side.filter(is_movie), heavy_users if heavy_users.num_rows else None)
     tables = [table for split in range(len(runs.means)) for table in bucket.totals(split)]
+    # A worker lives through many buckets, and Arrow would keep the memory that earlier ones have freed.
+    del bucket
+    pa.default_memory_pool().release_unused()
     return pa.concat_tables(tables, promote_options="default").combine_chunks()
 
 
@@ -100,19 +102,19 @@ class _Bucket:
 
         trained = {effect: groups.among(train) for effect, groups in self.levels.items()}
         scored = {effect: groups.among(test) for effect, groups in self.levels.items()}
-        residuals, errors, squares = defaultdict(list), defaultdict(list), []
-        for unexplained in self._unexplained(split, train, movie_n, movie_total, user_n):
+        shapes = {effect: (2, len(names), len(self.runs.heads)) for effect, names in self.names.items()}
+        sums, squares = {effect: np.empty(shape) for effect, shape in shapes.items()}, []
+        for head, unexplained in enumerate(self._unexplained(split, train, movie_n, movie_total, user_n)):
             residual, error = unexplained[train], unexplained[test]
-            squares.append([error @ error])
-            for effect in LATER_EFFECTS:
-                residuals[effect].append(trained[effect].add_up(residual))
-                errors[effect].append(scored[effect].add_up(error))
+            squares.append(error @ error)
+            for effect, (residuals, errors) in sums.items():
+                residuals[:, head], errors[:, head] = trained[effect].add_up(residual), scored[effect].add_up(error)
 
-        yield _table(split, n_test=[len(test)], n_cold=[len(test) - len(known)], squares=_per_head(squares))
-        for effect in LATER_EFFECTS:
+        yield _table(split, n_test=[len(test)], n_cold=[len(test) - len(known)], squares=_per_head(np.array([squares])))
+        for effect, (residuals, errors) in sums.items():
             counts = {"n_train": trained[effect].add_up(), "n_test": scored[effect].add_up()}
-            sums = {"residual": _per_head(residuals[effect]), "error": _per_head(errors[effect])}
-            yield _table(split, effect, level=self.names[effect], **counts, **sums).filter(sum(counts.values()) > 0)
+            arrays = {"residual": _per_head(residuals), "error": _per_head(errors)}
+            yield _table(split, effect, level=self.names[effect], **counts, **arrays).filter(sum(counts.values()) > 0)
 
     def _movie_totals(self, split: int) -> list[np.ndarray]:
         """Each movie's number and total of training ratings, in all buckets."""
@@ -157,9 +159,8 @@ class _Bucket:
             yield _table(split, effect, later_effect, n_test=-n, **levels)
 
 
-def _per_head(values_by_head: Sequence[Sequence[float]]) -> pa.Array:
-    """A column of arrays, from one column of values per head."""
-    values = np.column_stack(values_by_head)
+def _per_head(values: np.ndarray) -> pa.Array:
+    """A column of arrays, from a matrix with one column per head."""
     return pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.float64()))
 
 

@@ -82,7 +82,10 @@ class Experiment:
         totals = f"flatten(filter(array({', '.join(map(of_slice, slices))}), totals -> totals[1] > 0))"
         per_movie = self._cells.groupBy("movie_id", *OF_MOVIE).agg(*named(n_movie="sum(n)", movie_totals=totals))
         per_year = self._cells.groupBy("slice", "rating_year").agg(*_sums(["n", "total"]))
-        self._movies, self._years = run_together(self.spark, [partial(materialize, per_movie), per_year.collect])
+        n_genres = self._cells.select("genres").distinct().count
+        self._movies, self._years, self._n_genres = run_together(
+            self.spark, [partial(materialize, per_movie), per_year.collect, n_genres]
+        )
 
         share = max((len(rows.columns) + 1) / VALUES_PER_BUCKET, 3 * len(slices) / MAX_TOTALS_PER_BUCKET)
         n_ratings = sum(year.n for year in self._years)
@@ -121,7 +124,7 @@ class Experiment:
         """
         trials = [Shrinkage.of(shrinkage) for shrinkage in shrinkages]
         heads = sorted({(trial.movie, trial.user) for trial in trials})
-        totals = self._total_buckets(heads, score_unseen).unionByName(self._level_pairs(), allowMissingColumns=True)
+        totals = self._total_heads(heads, score_unseen).unionByName(self._level_pairs(), allowMissingColumns=True)
         totals = materialize(_add_up(totals))
         overlaps = totals.where("head IS NULL").select(*TOTALS_KEY, *COUNTS)
 
@@ -139,6 +142,18 @@ class Experiment:
         stacked = runs.where("effect IS NULL").unionByName(every_run, allowMissingColumns=True)
         return stacked.groupBy("trial", "split").agg(*outcome)
 
+    def _total_heads(self, heads: Sequence[tuple[float, float]], score_unseen: bool) -> DataFrame:
+        """``_total_buckets`` for groups of heads, each with the number of its ``first_head``.
+
+        A task holds two sums per genres text and head. Texts grow with the catalogue, so a task takes fewer heads.
+        """
+        size, parts = max(VALUES_PER_BUCKET // (2 * max(self._n_genres, 1)), 1), []
+        for first in range(0, len(heads), size):
+            part = self._total_buckets(heads[first : first + size], score_unseen).withColumn("first_head", F.lit(first))
+            # The rows without arrays are the same for every group.
+            parts.append(part.where("coalesce(residual, squares) IS NOT NULL") if first else part)
+        return reduce(DataFrame.union, parts)
+
     def _total_buckets(self, heads: Sequence[tuple[float, float]], score_unseen: bool) -> DataFrame:
         """``bucket_totals`` for every split and head."""
         runs = bucket_totals.Runs(
@@ -205,9 +220,9 @@ class Experiment:
 
 def _add_up(totals: DataFrame) -> DataFrame:
     """Add up ``bucket_totals`` with a row per ``head``. Each task combines its own buckets before the shuffle."""
-    per_head = totals.selectExpr("*", "posexplode_outer(coalesce(residual, squares)) AS (head, _)")
-    of_head = named(**{name: f"sum({name}[head])" for name in ("residual", "error", "squares")})
-    return per_head.groupBy(*TOTALS_KEY, "head").agg(*_sums([*COUNTS, "n_cold"]), *of_head)
+    per_head = totals.selectExpr("*", "posexplode_outer(coalesce(residual, squares)) AS (place, _)")
+    of_head = named(**{name: f"sum({name}[place])" for name in ("residual", "error", "squares")})
+    return per_head.groupBy(*TOTALS_KEY, *named(head="first_head + place")).agg(*_sums([*COUNTS, "n_cold"]), *of_head)
 
 
 def _trials_of_head(trials: Sequence[Shrinkage], heads: Sequence[tuple[float, float]]) -> Column:

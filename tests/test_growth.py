@@ -15,7 +15,7 @@ from starsift.operators.sampling import draw
 from starsift.queries import modeling
 from starsift.sources.scratch import materialize
 from tests import datasets
-from tests.support import rows_shuffled_by, stages_of
+from tests.support import assert_same_table, rows_shuffled_by, stages_of
 
 N_RATINGS = 20_000
 
@@ -80,3 +80,12 @@ def test_a_draw_stores_the_rows_without_their_hashes(spark, ratings):
         return sum(stage.outputBytes() for stage in stages_of(spark, action))
 
     assert stored_by(lambda: draw(ratings, 0.2, seed=1)) < stored_by(lambda: materialize(ratings)) + 4 * N_RATINGS
+
+
+def test_many_genres_make_a_task_take_fewer_trials_with_the_same_errors(ratings, movies):
+    experiment = trials.Experiment.holdout(ratings.where("ts < 3e8"), ratings.where("ts % 7 = 0"), movies)
+    expected = experiment.errors([1, 2, 3]).toArrow()
+    spy = patch.object(experiment, "_total_buckets", wraps=experiment._total_buckets)
+    with patch.object(trials, "VALUES_PER_BUCKET", 16), spy as passes:
+        assert_same_table(experiment.errors([1, 2, 3]).toArrow(), expected)
+    assert [len(call.args[0]) for call in passes.call_args_list] == [2, 1]
