@@ -16,7 +16,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import double, named
+from starsift.functions.expressions import double, named, quoted
 from starsift.functions.numbers import snap_to_zero
 from starsift.models.base import SavedModel
 from starsift.operators.aggregates import rating_stats
@@ -86,14 +86,16 @@ class EffectsModel(SavedModel):
         Adds the rows' levels; for each effect its contribution ``b_<effect>`` and its number of training rows
         ``n_<effect>``, both null for a level that training lacked; and the ``prediction``. That is not clipped to
         the rating scale, and is null if any contribution is. ``keys_from`` is as for ``lookup``.
+
+        The users are joined first, so that genre texts and the other four effects arrive after the last shuffle.
         """
         keys_from = rows if keys_from is None else keys_from
-        movie_tables = [movie_levels(movies), self.contributions("movie")]
-        scored = lookup_all(with_rating_year(rows), movie_tables, "movie_id", keys_from)
+        scored = lookup(with_rating_year(rows), self.contributions("user"), "user_id", keys_from=keys_from)
+        scored = lookup_all(scored, [movie_levels(movies), self.contributions("movie")], "movie_id", keys_from)
         scored = self.attach_year_effect(self.attach_attribute_effects(scored))
-        scored = lookup(scored, self.contributions("user"), "user_id", keys_from=keys_from)
         total = " + ".join([double(self.mu), *[f"b_{effect}" for effect in self.effects]])
-        return scored.select("*", *named(prediction=total))
+        others = [quoted(name) for name in scored.columns if name not in ("user_id", "n_user", "b_user")]
+        return scored.select("user_id", *others, "n_user", "b_user", *named(prediction=total))
 
     def residuals(self, ratings: DataFrame, movies: DataFrame) -> DataFrame:
         """A stored table of each user's mean ``residual`` per movie, in the ``ratings`` the model was fitted on."""
