@@ -217,32 +217,46 @@ def _pass_by_user(
     """Two stored tables with ``n`` and a ``fit_<i>`` per shrinkage: each user's effect, and each cell's residual total.
 
     A window gives every rating its user's effect. Only a user who is too large for a task is totalled and joined.
+    Each task stores its users and its share of the cells without a shuffle. There are more tasks and more cells the
+    more ratings there are, so the shares of many tasks are added up before they travel.
     """
     by_movie = TieredLookup(per_movie.drop("avg_rating"), "movie_id")
     rows = with_rating_year(ratings.select(*RATING_COLUMNS)).drop("ts")
     residuals = {f"left_{i}": F.col("rating") - mu - movie_effect(mu, own.movie) for i, own in enumerate(shrinkages)}
     totals = {"n_user": F.count("*"), **{f"user_{name}": F.sum(name) for name in residuals}}
 
-    def with_residuals(some: DataFrame) -> DataFrame:
-        return by_movie.attach_common(some).withColumns(residuals).select("user_id", *CELL, *residuals)
+    def with_residuals(some: DataFrame, *kept: str) -> DataFrame:
+        return by_movie.attach_common(some).withColumns(residuals).select("user_id", *kept, *CELL, *residuals)
 
     parts = []
     if (oversized := oversized_keys(rows, "user_id", n)) is not None:
         theirs = with_residuals(by_movie.attach_rare(lookup(rows, oversized, "user_id", "left_semi")))
-        parts.append(lookup(theirs, materialize(theirs.groupBy("user_id").agg(*_aliased(totals))), "user_id"))
+        theirs = lookup(theirs, materialize(theirs.groupBy("user_id").agg(*_aliased(totals))), "user_id")
+        parts.append(_total_users_and_cells(theirs, shrinkages))
         rows = lookup(rows, oversized, "user_id", "left_anti")
-    by_user = by_movie.attach_rare(rows).repartition(bounded_tasks(ratings.sparkSession, n), "user_id")
-    of_user = {name: total.over(Window.partitionBy("user_id")) for name, total in totals.items()}
-    parts.append(with_residuals(by_user).withColumns(of_user))
+    n_tasks = bounded_tasks(ratings.sparkSession, n)
+    dealt = by_movie.attach_rare(rows).select("*", *named(task=f"int(pmod(xxhash64(user_id), {n_tasks}))"))
+    by_user = with_residuals(dealt.repartitionById(n_tasks, "task"), "task")
+    of_user = {name: total.over(Window.partitionBy("user_id", "task")) for name, total in totals.items()}
+    parts.append(_total_users_and_cells(by_user.withColumns(of_user), shrinkages, "task"))
 
+    users, shares = materialize_parts(reduce(DataFrame.unionByName, parts), "is_cell", [0, 1])
+    sums = {name: F.sum(name) for name in shares.columns if name not in ("user_id", *CELL)}
+    return [users, materialize(shares.groupBy(*CELL).agg(*_aliased(sums)))]
+
+
+def _total_users_and_cells(rows: DataFrame, shrinkages: Sequence[Shrinkage], *within: str) -> DataFrame:
+    """From ratings with their user's totals: a row per user, and one per cell and value of ``within``.
+
+    Unlike grouping sets, ``explode`` keeps the partitioning, so rows that were dealt by ``within`` stay where they are.
+    """
     fits = {}
     for i, shrinkage in enumerate(shrinkages):
         effect = f"user_left_{i} / (n_user + {double(shrinkage.user)})"
-        remains = f"sum(left_{i} - {effect}) FILTER (WHERE has_user)"
-        fits[f"fit_{i}"] = f"IF(grouping(user_id) = 0, max({effect}), {remains})"
-    fitted = reduce(DataFrame.unionByName, parts).select("*", *named(has_user="user_id IS NOT NULL"))
-    both = fitted.groupingSets([["user_id"], list(CELL)], "user_id", *CELL)
-    return materialize_parts(both.agg(*named(n="count(*)", **fits, is_cell="grouping(user_id)")), "is_cell", [0, 1])
+        fits[f"fit_{i}"] = f"IF(is_cell = 0, max({effect}), sum(left_{i} - {effect}) FILTER (WHERE has_user))"
+    keys = {name: F.when(F.col("is_cell") == int(name in CELL), F.col(name)) for name in ("user_id", *CELL)}
+    twice = rows.select("*", *named(has_user="user_id IS NOT NULL", is_cell="explode(array(0, 1))")).withColumns(keys)
+    return twice.groupBy(*within, "is_cell", *keys).agg(*named(n="count(*)", **fits)).drop(*within)
 
 
 def _aliased(columns: Mapping[str, Column]) -> list[Column]:
