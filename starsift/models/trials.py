@@ -95,9 +95,8 @@ class Experiment:
         else:
             shard = "pmod(xxhash64(spark_partition_id(), movie_id), coalesce(n_shards, 1))"
             self._rows = materialize(self._with_bucket(lookup(rows, self._heavy_users, "user_id"), shard))
-        visits = self._rows.select(*named(bucket="bucket", movie_id="movie_id")).dropna().distinct()
         self._by_movie = TieredLookup(self._movies, "movie_id", "n_movie")
-        self._bucket_movies = self._by_movie.attach_rare(visits)
+        self._bucket_movies = self._by_movie.attach_rare(_movies_per_bucket(self._rows))
 
     @classmethod
     def holdout(cls, train: DataFrame, test: DataFrame, movies: DataFrame, **options: int) -> "Experiment":
@@ -218,6 +217,18 @@ class Experiment:
         return [year for year in self._years if year.slice in split.train]
 
 
+def _movies_per_bucket(rows: DataFrame) -> DataFrame:
+    """The distinct pairs of ``bucket`` and ``movie_id``.
+
+    With many buckets, nearly every rating that a task scans is a new pair. So a movie's buckets travel as bits, 64 to
+    a row.
+    """
+    words = rows.where("movie_id IS NOT NULL").groupBy("movie_id", *named(lowest="bucket - bucket % 64"))
+    bits = words.agg(*named(bits="bit_or(shiftleft(1L, bucket % 64))"))
+    pairs = bits.select("*", *named(place="explode(sequence(0, 63))")).where("getbit(bits, place) = 1")
+    return pairs.select(*named(bucket="lowest + place", movie_id="movie_id"))
+
+
 def _add_up(totals: DataFrame) -> DataFrame:
     """Add up ``bucket_totals`` with a row per ``head``. Each task combines its own buckets before the shuffle."""
     per_head = totals.selectExpr("*", "posexplode_outer(coalesce(residual, squares)) AS (place, _)")
