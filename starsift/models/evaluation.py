@@ -82,7 +82,7 @@ def error_by_support(rows: DataFrame, movies: DataFrame, plain: EffectsModel, sh
     first = plain.predict(rows, movies).select(*rows.columns, *named(by_plain="prediction"))
     supports = {side: f"shiftleft(1L, length(bin(n_{side})) - 1)" for side in ("movie", "user")}
     return (
-        shrunk.predict(first, movies)
+        shrunk.predict(first, movies, keys_from=rows)
         .where("prediction IS NOT NULL")
         .select("rating", "by_plain", "prediction", *named(**supports))
         .unpivot(["rating", "by_plain", "prediction"], list(supports), "side", "support")

@@ -96,7 +96,7 @@ class TieredLookup:
     without the table's columns. Only the rows of the other, rare keys are first shuffled to the table.
 
     Args:
-        table: a stored table, whose column ``count`` holds each key's number of rows.
+        table: a stored table, on which the column or SQL expression ``count`` gives each key's number of rows.
     """
 
     def __init__(self, table: DataFrame, key: str, count: str = "n"):
@@ -110,16 +110,21 @@ class TieredLookup:
         else:
             self._common, self._rare = table.where(popularity >= lowest), table.where(popularity < lowest)
 
-    def attach_rare(self, rows: DataFrame) -> DataFrame:
-        """The step before the shuffle. It may read ``rows`` twice, and may add a column for ``attach_common``."""
+    def attach_rare(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        """The step before the shuffle. It may read ``rows`` twice, and may add a column for ``attach_common``.
+
+        If these are not the rows that the table has counted, give ``keys_from`` as for ``lookup``.
+        """
         if self._rare is None:
             return rows
         table = self._rare.select(self._key, F.struct(*self._values).alias(RARE))
-        counts = self._rare.select(self._key, *named(n=self._count))
+        counts = self._rare.select(self._key, *named(n=self._count)) if keys_from is None else None
         if self._common is None:
-            return lookup(rows, table, self._key, key_counts=counts)
+            return lookup(rows, table, self._key, keys_from=keys_from, key_counts=counts)
         common = F.broadcast(self._common.select(self._key))
-        joined = lookup(rows.join(common, self._key, "left_anti"), table, self._key, key_counts=counts)
+        rare_rows = rows.join(common, self._key, "left_anti")
+        rare_keys = None if keys_from is None else keys_from.join(common, self._key, "left_anti")
+        joined = lookup(rare_rows, table, self._key, keys_from=rare_keys, key_counts=counts)
         return joined.unionByName(rows.join(common, self._key, "left_semi"), allowMissingColumns=True)
 
     def attach_common(self, rows: DataFrame) -> DataFrame:
@@ -137,11 +142,21 @@ def stored_for_cogroups(rows: DataFrame, key: str, n_tasks: int, *, dealt: bool
     return materialize_buckets(rows, [key], n_tasks, dealt=dealt)
 
 
-def lookup_all(rows: DataFrame, tables: Sequence[DataFrame], on: str, keys_from: DataFrame | None = None) -> DataFrame:
-    """Left-join several tables on one non-null key, shuffling ``rows`` at most once."""
+def lookup_all(
+    rows: DataFrame, tables: Sequence[DataFrame], on: str, keys_from: DataFrame | None = None, count: str | None = None
+) -> DataFrame:
+    """Left-join several tables on one non-null key, shuffling ``rows`` at most once.
+
+    ``count`` may name a column of one table that tells how common each key is. The rows of the most common keys then
+    stay where they are however large the tables get, at the price of reading ``rows`` twice.
+    """
     if all(map(fits_broadcast, tables)) and all(map(fits_decoded, tables)):
         return reduce(lambda joined, table: joined.join(F.broadcast(table), on, "left"), tables, rows)
-    return lookup(rows, reduce(lambda joined, table: joined.join(table, on, "full"), tables), on, keys_from=keys_from)
+    combined = reduce(lambda joined, table: joined.join(table, on, "full"), tables)
+    if count is None:
+        return lookup(rows, combined, on, keys_from=keys_from)
+    tiers = TieredLookup(materialize(combined), on, f"coalesce({quoted(count)}, 0)")
+    return tiers.attach_common(tiers.attach_rare(rows, rows if keys_from is None else keys_from))
 
 
 def guarded(table: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from starsift.streaming.statistics import RUNNING_TOTALS
 
 
 def score_batch(model: EffectsModel, movies: DataFrame, batch: DataFrame) -> DataFrame:
-    """Score one micro-batch without shuffling the model's tables or the catalogue."""
-    return model.narrowed_to(batch).predict(batch, narrow_to(movies, batch, "movie_id"))
+    """Score one micro-batch without shuffling or storing the model's tables or the catalogue."""
+    return model.narrowed_to(batch).predict(batch, narrow_to(movies, batch, "movie_id"), keys_from=batch)
 
 
 class ScoredEvents(FeedJob):
