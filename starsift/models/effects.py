@@ -144,13 +144,30 @@ class EffectsModel(SavedModel):
 
     def coefficients(self, *, with_mu: bool = True) -> DataFrame:
         """The whole model as one table of ``effect``, ``level`` (as text), ``n`` and ``coef``."""
+        return self._stacked(self.effects, {"coef": self.mu}, with_mu=with_mu)
+
+    def compared_with(self, old: Self) -> DataFrame:
+        """The ``coefficients``, each with its ``old_coef`` in another model, or null if that lacks the level.
+
+        Each effect is joined by itself, so ids travel as numbers, and without the name of their effect.
+        """
+        tables = {}
+        for effect, table in self.effects.items():
+            level = LEVEL_COLUMNS[effect]
+            before = old.effects.get(effect, table.limit(0)).select(level, *named(old_coef="coef"))
+            tables[effect] = equi_join(table, guarded(before), level, "left", null_safe=True)
+        return self._stacked(tables, {"coef": self.mu, "old_coef": old.mu}, with_mu=True)
+
+    def _stacked(self, effects: Mapping[str, DataFrame], mus: Mapping[str, float | None], with_mu: bool) -> DataFrame:
+        """The tables of ``effects`` as one. ``mus`` names their columns of coefficients, each with its mean."""
         tables = [
-            table.selectExpr(f"'{effect}' AS effect", f"string({LEVEL_COLUMNS[effect]}) AS level", "n", "coef")
-            for effect, table in self.effects.items()
+            table.selectExpr(f"'{effect}' AS effect", f"string({LEVEL_COLUMNS[effect]}) AS level", "n", *mus)
+            for effect, table in effects.items()
         ]
         if with_mu:
-            tables.append(tables[0].sparkSession.sql(f"SELECT 'mu', string(NULL), {self.n}L, {double(self.mu)}"))
-        return reduce(DataFrame.union, tables).withColumn("coef", snap_to_zero("coef"))
+            means = ", ".join(map(double, mus.values()))
+            tables.append(tables[0].sparkSession.sql(f"SELECT 'mu', string(NULL), {self.n}L, {means}"))
+        return reduce(DataFrame.union, tables).withColumns({name: snap_to_zero(name) for name in mus})
 
     def write_to(self, draft: Draft) -> None:
         draft.write(**{f"{effect}_effect": table for effect, table in self.effects.items()})

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import on_scale
 from starsift.models.effects import EffectsModel, fit_effects
-from starsift.operators.joins import equi_join
 from starsift.operators.upserts import CLAIM_TYPE, PAIR, claims_that_win, strongest_claims, upsert_movies
 from starsift.plans.ingest import movie_tables
 from starsift.session import run_together
@@ -89,8 +88,7 @@ def refresh_model(model_path: str, history: DataFrame, feed: DataFrame, movies:
     old = EffectsModel.read_from(saved)
     events = materialize(feed.where(on_scale()).select("event_id", *RATING_COLUMNS).distinct().drop("event_id"))
     new = fit_effects(history.where(on_scale()).unionByName(events), movies, old.shrinkage).save(spark, model_path)
-    before = old.coefficients().selectExpr("effect", "level", "coef AS old_coef")
-    return equi_join(new.coefficients(), before, ["effect", "level"], "left", null_safe=True)
+    return new.compared_with(old)
 
 
 def _add_unseen(quarantine: IncrementalTable, rejected: DataFrame, key: str) -> None:
