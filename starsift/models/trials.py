@@ -35,9 +35,13 @@ RATINGS_PER_USER_SHARD = 20_000
 # The most numbers that the totals of a bucket's movies could take: a movie per rating, each rated in every slice.
 MAX_TOTALS_PER_BUCKET = 48_000_000
 
+# The most heads whose sums share a row in a shuffle. Wider rows make generated methods too large to compile.
+HEADS_PER_ROW = 14
+
 TOTALS_KEY = ("split", "effect", "level", "later_effect", "later_level")
 COUNTS = ("n_train", "n_test")
-MEASURES = (*COUNTS, "n_cold", "residual", "error", "squares")
+PER_HEAD = ("residual", "error", "squares")
+MEASURES = (*COUNTS, "n_cold", *PER_HEAD)
 
 
 @dataclass(frozen=True)
@@ -124,7 +128,7 @@ class Experiment:
         trials = [Shrinkage.of(shrinkage) for shrinkage in shrinkages]
         heads = sorted({(trial.movie, trial.user) for trial in trials})
         totals = self._total_heads(heads, score_unseen).unionByName(self._level_pairs(), allowMissingColumns=True)
-        totals = materialize(_add_up(totals))
+        totals = materialize(_add_up(totals, len(heads)))
         overlaps = totals.where("head IS NULL").select(*TOTALS_KEY, *COUNTS)
 
         trial = _trials_of_head(trials, heads).alias("trial")
@@ -229,11 +233,20 @@ def _movies_per_bucket(rows: DataFrame) -> DataFrame:
     return pairs.select(*named(bucket="lowest + place", movie_id="movie_id"))
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    """Add up ``bucket_totals`` with a row per ``head``. Each task combines its own buckets before the shuffle."""
-    per_head = totals.selectExpr("*", "posexplode_outer(coalesce(residual, squares)) AS (place, _)")
-    of_head = named(**{name: f"sum({name}[place])" for name in ("residual", "error", "squares")})
-    return per_head.groupBy(*TOTALS_KEY, *named(head="first_head + place")).agg(*_sums([*COUNTS, "n_cold"]), *of_head)
+def _add_up(totals: DataFrame, n_heads: int) -> DataFrame:
+    """Add up ``bucket_totals`` to a row per ``head``. Each task combines its own buckets before the shuffle.
+
+    Tasks and levels both grow with the ratings. So a level's sums travel many heads to a row, which share its key and
+    its counts, and get rows of their own only when they are complete.
+    """
+    width, arrays = math.ceil(n_heads / math.ceil(n_heads / HEADS_PER_ROW)), "coalesce(residual, squares)"
+    pieces = totals.select("*", *named(start=f"explode_outer(sequence(0, array_size({arrays}) - 1, {width}))"))
+    piece = named(lowest="first_head + start", length=f"array_size(slice({arrays}, start + 1, {width}))")
+    sums = {name: f"array({', '.join(f'sum(get({name}, start + {i}))' for i in range(width))})" for name in PER_HEAD}
+    added = pieces.groupBy(*TOTALS_KEY, *piece).agg(*_sums([*COUNTS, "n_cold"]), *named(**sums))
+    per_head = added.select("*", *named(place="explode_outer(sequence(0, length - 1))"))
+    of_head = named(**{name: f"{name}[place]" for name in PER_HEAD})
+    return per_head.select(*TOTALS_KEY, *named(head="lowest + place"), *COUNTS, "n_cold", *of_head)
 
 
 def _trials_of_head(trials: Sequence[Shrinkage], heads: Sequence[tuple[float, float]]) -> Column:
