@@ -32,7 +32,7 @@ from starsift.operators.joins import (
     oversized_keys,
 )
 from starsift.session import bounded_tasks
-from starsift.sources.scratch import materialize, materialize_parts, release
+from starsift.sources.scratch import materialize, materialize_bucket_parts, materialize_parts, release
 from starsift.sources.sizes import sized
 from starsift.sources.snapshots import Draft, Snapshot
 from starsift.sources.tables import RATING_COLUMNS
@@ -237,7 +237,8 @@ def _pass_by_user(
 
     A window gives every rating its user's effect. Only a user who is too large for a task is totalled and joined.
     Each task stores its users and its share of the cells without a shuffle. There are more tasks and more cells the
-    more ratings there are, so the shares of many tasks are added up before they travel.
+    more ratings there are, so the shares of many tasks are added up before they travel. A fit with more tasks than
+    cores keeps each task's users as a bucket, so that scoring need not shuffle them either.
     """
     by_movie = TieredLookup(per_movie.drop("avg_rating"), "movie_id")
     rows = with_rating_year(ratings.select(*RATING_COLUMNS)).drop("ts")
@@ -254,12 +255,16 @@ def _pass_by_user(
         parts.append(_total_users_and_cells(theirs, shrinkages))
         rows = lookup(rows, oversized, "user_id", "left_anti")
     n_tasks = bounded_tasks(ratings.sparkSession, n)
-    dealt = by_movie.attach_rare(rows).select("*", *named(task=f"int(pmod(xxhash64(user_id), {n_tasks}))"))
+    dealt = by_movie.attach_rare(rows).select("*", *named(task=f"int(pmod(hash(user_id), {n_tasks}))"))
     by_user = with_residuals(dealt.repartitionById(n_tasks, "task"), "task")
     of_user = {name: total.over(Window.partitionBy("user_id", "task")) for name, total in totals.items()}
     parts.append(_total_users_and_cells(by_user.withColumns(of_user), shrinkages, "task"))
 
-    users, shares = materialize_parts(reduce(DataFrame.unionByName, parts), "is_cell", [0, 1])
+    fitted = reduce(DataFrame.unionByName, parts)
+    if n_tasks > ratings.sparkSession.sparkContext.defaultParallelism:
+        users, shares = materialize_bucket_parts(fitted, "is_cell", [0, 1], "user_id", n_tasks)
+    else:
+        users, shares = materialize_parts(fitted, "is_cell", [0, 1])
     sums = {name: F.sum(name) for name in shares.columns if name not in ("user_id", *CELL)}
     return [users, materialize(shares.groupBy(*CELL).agg(*_aliased(sums)))]
 

@@ -10,6 +10,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.functions.expressions import quoted
 from starsift.sources.files import absolute_path, list_names, make_temporary_folder, remove_folder
 
 WORK_FOLDER_VARIABLE = "STARSIFT_WORK_DIR"
@@ -79,9 +80,32 @@ def materialize_parts(rows: DataFrame, column: str, values: Iterable[int]) -> li
     whole = materialize(rows, partition_by=column)
     with _lock:
         path = _table_paths[whole]
-    empty, written = whole.drop(column).limit(0), list_names(rows.sparkSession, path)
-    reader, names = rows.sparkSession.read.schema(empty.schema), [f"{column}={value}" for value in values]
-    return [reader.parquet(f"{path}/{name}") if name in written else empty for name in names]
+    return _read_parts(whole, path, column, values)
+
+
+def materialize_bucket_parts(
+    rows: DataFrame, column: str, values: Sequence[int], key: str, n_buckets: int
+) -> list[DataFrame]:
+    """As ``materialize_parts``, for rows that were dealt to tasks by ``pmod(hash(key), n_buckets)``.
+
+    The first part keeps these buckets, so that a join on ``key`` leaves its rows where they are.
+    """
+    spark = rows.sparkSession
+    if n_buckets > int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")):
+        return materialize_parts(rows, column, values)
+    path, name = scratch_path(spark, "table"), f"starsift_{uuid.uuid4().hex}"
+    location, first = absolute_path(spark, path), f"{column}={values[0]}"
+    rows.write.partitionBy(column).bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=location)
+    spark.sql(f"DROP TABLE {name}")
+    parts = _read_parts(_registered(spark.read.schema(rows.schema).parquet(path), path), path, column, values)
+    if first not in list_names(spark, path):
+        return parts
+    layout = f"({parts[0].schema.toDDL()}) USING parquet CLUSTERED BY ({quoted(key)}) INTO {n_buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} {layout} LOCATION {f'{location}/{first}'!r}")
+    try:
+        return [spark.table(name), *parts[1:]]
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def release(*tables: DataFrame) -> None:
@@ -105,6 +129,12 @@ def temporary_tables() -> Iterator[list[DataFrame]]:
         release(*tables)
 
 
+def _read_parts(whole: DataFrame, path: str, column: str, values: Iterable[int]) -> list[DataFrame]:
+    empty, written = whole.drop(column).limit(0), list_names(whole.sparkSession, path)
+    reader, names = whole.sparkSession.read.schema(empty.schema), [f"{column}={value}" for value in values]
+    return [reader.parquet(f"{path}/{name}") if name in written else empty for name in names]
+
+
 def _registered(table: DataFrame, path: str) -> DataFrame:
     with _lock:
         _table_paths[table] = path
