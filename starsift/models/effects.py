@@ -211,8 +211,12 @@ def fit_together(
 
 
 def total_per_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """A stored table of each rated movie's ``rating_stats``, genres and release year."""
-    return materialize(rating_stats(ratings, "movie_id").join(guarded(movie_levels(movies)), "movie_id", "left"))
+    """A stored table of each rated movie's number ``n`` of ratings, their ``total``, its genres and its release year.
+
+    Its size decides how many movies are broadcast, so it leaves out their means, which hardly compress.
+    """
+    totals = rating_stats(ratings, "movie_id").drop("avg_rating")
+    return materialize(totals.join(guarded(movie_levels(movies)), "movie_id", "left"))
 
 
 def overall_mean(stats: DataFrame) -> tuple[int, float | None]:
@@ -240,7 +244,7 @@ def _pass_by_user(
     more ratings there are, so the shares of many tasks are added up before they travel. A fit with more tasks than
     cores keeps each task's users as a bucket, so that scoring need not shuffle them either.
     """
-    by_movie = TieredLookup(per_movie.drop("avg_rating"), "movie_id")
+    by_movie = TieredLookup(per_movie, "movie_id")
     rows = with_rating_year(ratings.select(*RATING_COLUMNS)).drop("ts")
     residuals = {f"left_{i}": F.col("rating") - mu - movie_effect(mu, own.movie) for i, own in enumerate(shrinkages)}
     totals = {"n_user": F.count("*"), **{f"user_{name}": F.sum(name) for name in residuals}}
