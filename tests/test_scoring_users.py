@@ -26,6 +26,6 @@ def test_scoring_does_not_shuffle_the_users_of_a_large_fit(spark, user):
     assert not spark.catalog.listTables(pattern="starsift_*")
 
     expected = effect_gains(reference.predict(probe, movies), reference).toArrow()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         gains = effect_gains(model.predict(probe, movies), model)
         assert rows_shuffled_by(spark, lambda: assert_same_table(gains.toArrow(), expected)) < N_USERS / 5
